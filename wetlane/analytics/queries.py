@@ -17,8 +17,7 @@ from wetlane.analytics import (
     weather_history,
 )
 from wetlane.analytics.filters import DashboardFilter
-from wetlane.plans.mart import enrich_from_raw, read_mart
-from wetlane.plans.queries import store_mart
+from wetlane.plans.mart import enrich_from_raw, read_mart, store_mart
 from wetlane.plans.staging import stage_accidents, stage_weather, type_accidents
 from wetlane.plans.weather_hours import weather_hours, with_weather
 from wetlane.schemas import HIGHWAY, NUMERIC_MEASURES
@@ -40,19 +39,23 @@ def _keyed_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_accidents(raw_accidents(spark, data_dir), nearby_weather.WHEN_AND_WHERE)
 
 
+def _stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_mart(spark, store_mart(raw_accidents(spark, data_dir), raw_weather(spark, data_dir)))
+
+
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the five dashboard panels over the whole stored mart."""
-    return dashboard.panels(read_mart(spark, store_mart(spark, data_dir)))
+    return dashboard.panels(_stored_mart(spark, data_dir))
 
 
 def dashboard_state_recent(spark: SparkSession, data_dir: str, setting: DashboardFilter = RIO_LAST_12_MONTHS) -> DataFrame:
     """Answer the five panels for one state and the previous 12 months."""
-    return dashboard.panels(read_mart(spark, store_mart(spark, data_dir)), setting)
+    return dashboard.panels(_stored_mart(spark, data_dir), setting)
 
 
 def dashboard_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the five panels for every saved filter."""
-    mart = read_mart(spark, store_mart(spark, data_dir))
+    mart = _stored_mart(spark, data_dir)
     return dashboard.panels_per_filter(mart, read_table(spark, data_dir, "dashboard_filters"))
 
 

@@ -1,0 +1,268 @@
+"""The command line: the whole job, each of its steps, and any query. It exits with 1 if a step or check fails."""
+
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wetlane.analytics.dashboard import panels
+from wetlane.analytics.filters import PERIOD_UNITS, DashboardFilter
+from wetlane.catalog import all_queries
+from wetlane.extraction.calls import NO_PAUSES, CallPolicy
+from wetlane.extraction.job import WeatherExtraction
+from wetlane.extraction.ledger import Ledger
+from wetlane.extraction.offline import recorded_archive
+from wetlane.extraction.services import HttpService
+from wetlane.maintenance.mart import StoredMart
+from wetlane.plans.full_run import RunResult, check_models, run_all
+from wetlane.plans.mart import MART, STAGED_ACCIDENTS, STAGED_WEATHER, publish_models
+from wetlane.plans.staging import stage_accidents, stage_weather
+from wetlane.quality.suite import DEFAULT_BOUNDS, Bounds
+from wetlane.schemas import ACCIDENT_COLUMNS, UPDATE_SCHEMA, WEATHER_COLUMNS
+from wetlane.session import build_session
+from wetlane.sources.accident_files import as_raw_accidents, convert_sources, source_records
+from wetlane.sources.database import read_database
+from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, arrival_report, land, sync_tables
+from wetlane.sources.warehouse import LAYER_SCHEMAS, Warehouse
+from wetlane.sources.weather_files import read_weather_files
+
+SHOWN_ROWS = 200
+
+log = logging.getLogger(__name__)
+
+
+class ChecksFailed(Exception):
+    """At least one data check failed."""
+
+
+def run(spark: SparkSession, args: Namespace) -> None:
+    """Run everything: convert, load, fetch weather, build the mart and check it."""
+    extraction, warehouse, bounds = _extraction(spark, args), _warehouse(spark, args), _from_options(Bounds, args)
+    _report(run_all(args.accident_folder, args.converted_folder, extraction, warehouse, bounds, args.strict))
+
+
+def convert(spark: SparkSession, args: Namespace) -> None:
+    """Convert a folder of Latin-1 accident files, or one file, to UTF-8."""
+    convert_sources(spark, args.source, args.converted_folder)
+
+
+def load_accidents(spark: SparkSession, args: Namespace) -> None:
+    """Replace the landed accident table by the delivered files."""
+    land(_warehouse(spark, args), RAW_ACCIDENTS, as_raw_accidents(source_records(spark, [args.accident_folder])))
+
+
+def extract(spark: SparkSession, args: Namespace) -> None:
+    """Fetch the weather of the landed accidents' pending dates."""
+    _extraction(spark, args).run(_warehouse(spark, args).read("landing", RAW_ACCIDENTS))
+
+
+def load_weather(spark: SparkSession, args: Namespace) -> None:
+    """Replace the landed weather table by the extracted files."""
+    warehouse, rows = _warehouse(spark, args), read_weather_files(spark, args.weather_folder)
+    if args.if_empty:
+        print(warehouse.load_if_empty("landing", RAW_WEATHER, rows))
+    else:
+        land(warehouse, RAW_WEATHER, rows)
+
+
+def sync(spark: SparkSession, args: Namespace) -> None:
+    """Copy both raw tables to the raw layer, from the landing layer or from a database."""
+    warehouse, columns = _warehouse(spark, args), {RAW_ACCIDENTS: ACCIDENT_COLUMNS, RAW_WEATHER: WEATHER_COLUMNS}
+
+    def source(name: str) -> DataFrame:
+        if args.jdbc_url:
+            return read_database(spark, args.jdbc_url, name, columns[name], args.credentials, args.connections)
+        return warehouse.read("landing", name)
+
+    _show(arrival_report(sync_tables(warehouse, {name: source(name) for name in columns})))
+
+
+def build(spark: SparkSession, args: Namespace) -> None:
+    """Build the mart from the raw layer."""
+    warehouse = _warehouse(spark, args)
+    publish_models(warehouse.read("raw", RAW_ACCIDENTS), warehouse.read("raw", RAW_WEATHER), warehouse, args.strict)
+
+
+def check(spark: SparkSession, args: Namespace) -> None:
+    """Run the 15 data checks on the staged raw layer and the stored mart."""
+    warehouse = _warehouse(spark, args)
+    models = {
+        STAGED_ACCIDENTS: stage_accidents(warehouse.read("raw", RAW_ACCIDENTS)),
+        STAGED_WEATHER: stage_weather(warehouse.read("raw", RAW_WEATHER)),
+        MART: _mart(warehouse).read(),
+    }
+    _report(check_models(models, _from_options(Bounds, args)))
+
+
+def dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Show the five dashboard panels from the stored mart."""
+    answers = panels(_mart(_warehouse(spark, args)).read(), _from_options(DashboardFilter, args))
+    _show(answers.orderBy("panel", answers["accidents"].desc()))
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Apply a Parquet table of late and corrected reports to the stored mart."""
+    warehouse, updates = _warehouse(spark, args), spark.read.schema(UPDATE_SCHEMA).parquet(args.updates)
+    log.info("rewrote %d dates", len(_mart(warehouse).refresh(updates, warehouse.read("raw", RAW_WEATHER))))
+    warehouse.rescan("marts", MART)
+
+
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Give the weather in a folder to the stored mart's rows that have none."""
+    warehouse = _warehouse(spark, args)
+    log.info("filled %d rows", _mart(warehouse).backfill(read_weather_files(spark, args.weather_folder)).count())
+    warehouse.rescan("marts", MART)
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one query on a dataset folder."""
+    result = all_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, {**LAYER_SCHEMAS, **dict(args.schema)})
+
+
+def _mart(warehouse: Warehouse) -> StoredMart:
+    return StoredMart(warehouse.spark, warehouse.path_of("marts", MART))
+
+
+def _extraction(spark: SparkSession, args: Namespace) -> WeatherExtraction:
+    if args.recorded:
+        service, policy = recorded_archive(spark, args.recorded), NO_PAUSES
+    else:
+        service, policy = HttpService(args.service_url, args.credentials), _from_options(CallPolicy, args)
+    return WeatherExtraction(service, args.weather_folder, Ledger(spark, args.ledger), policy)
+
+
+def _from_options(settings: type, args: Namespace):
+    """An instance of the dataclass `settings`, from the options named like its fields."""
+    return settings(**{field.name: getattr(args, field.name) for field in fields(settings)})
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(SHOWN_ROWS, truncate=60)
+
+
+def _report(result: RunResult) -> None:
+    for row in result.checks:
+        verdict = "pass" if row.passed else "FAIL"
+        print(f"{verdict}  {row.model}.{row.column_name} {row.check_name}: {row.failures} failures")
+    if not result.passed:
+        raise ChecksFailed
+
+
+def _json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _warehouse_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    parser.add_argument("--schema", nargs=2, action="append", default=[], metavar=("LAYER", "NAME"))
+
+
+def _credential_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--credentials", type=_json_file, default={}, metavar="FILE", help="JSON object of secrets")
+
+
+def _extraction_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--weather-folder", required=True)
+    parser.add_argument("--ledger", required=True, help="folder of the ledger of settled dates")
+    service = parser.add_mutually_exclusive_group(required=True)
+    service.add_argument("--service-url", help="address of the hourly weather archive")
+    service.add_argument("--recorded", metavar="DATA_DIR", help="answer offline from this dataset instead")
+    for name in ("timeout", "pause", "retry_pause"):
+        parser.add_argument(_option(name), type=float, default=getattr(CallPolicy, name), metavar="SECONDS")
+    for name in ("max_retries", "lanes"):
+        parser.add_argument(_option(name), type=int, default=getattr(CallPolicy, name))
+    _credential_options(parser)
+
+
+def _database_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc-url")
+    parser.add_argument("--connections", type=int, default=8)
+    _credential_options(parser)
+
+
+def _guard_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--if-empty", action="store_true", help="leave a table that has rows as it is")
+
+
+def _strict_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--strict", action="store_true", help="stop on an unreadable date, time or weather key")
+
+
+def _bound_options(parser: ArgumentParser) -> None:
+    for name, kind in {"dates": date.fromisoformat, "deaths": int, "latitudes": float, "town_ratio": float}.items():
+        default = getattr(DEFAULT_BOUNDS, name)
+        parser.add_argument(_option(name), nargs=2, type=kind, default=default, metavar=("LOW", "HIGH"))
+
+
+def _filter_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--uf", help="state")
+    parser.add_argument("--last-n", type=int, help="length of the relative period, which also needs --as-of")
+    parser.add_argument("--last-unit", choices=PERIOD_UNITS, default="month")
+    for name in ("date_from", "date_to", "as_of"):
+        parser.add_argument(_option(name), type=date.fromisoformat, metavar="YYYY-MM-DD")
+
+
+def _query_options(parser: ArgumentParser) -> None:
+    parser.add_argument("name", choices=all_queries())
+    parser.add_argument("data_dir")
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
+
+
+def _option(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="wetlane", description=__doc__)
+    parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
+    commands = parser.add_subparsers(required=True)
+
+    def add(command: Callable, paths: Sequence[str], *options: Callable[[ArgumentParser], None]) -> None:
+        own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
+        own.set_defaults(command=command)
+        for name in paths:
+            own.add_argument(name)
+        for add_options in options:
+            add_options(own)
+
+    folders = ["accident_folder", "converted_folder"]
+    add(run, folders, _warehouse_options, _extraction_options, _strict_option, _bound_options)
+    add(convert, ["source", "converted_folder"])
+    add(load_accidents, ["accident_folder"], _warehouse_options)
+    add(extract, [], _warehouse_options, _extraction_options)
+    add(load_weather, ["weather_folder"], _warehouse_options, _guard_option)
+    add(sync, [], _warehouse_options, _database_options)
+    add(build, [], _warehouse_options, _strict_option)
+    add(check, [], _warehouse_options, _bound_options)
+    add(dashboard, [], _warehouse_options, _filter_options)
+    add(refresh, ["updates"], _warehouse_options)
+    add(backfill, ["weather_folder"], _warehouse_options)
+    add(query, [], _query_options)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("wetlane").setLevel(logging.INFO)
+    try:
+        args.command(build_session(args.master), args)
+    except ChecksFailed:
+        return 1
+    except Exception:
+        log.exception("%s failed", args.command.__name__)
+        return 1
+    return 0

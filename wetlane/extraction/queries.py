@@ -3,9 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wetlane.extraction import ledger, lookups, providers, replies, requests
-from wetlane.extraction.calls import NO_PAUSES
-from wetlane.extraction.job import WeatherExtraction
-from wetlane.extraction.services import RecordedArchive
+from wetlane.extraction.offline import offline_extraction
 from wetlane.operators.columns import literal_rows
 from wetlane.plans.staging import stage_accidents
 from wetlane.schemas import WEATHER_COLUMNS, text_schema
@@ -15,17 +13,6 @@ from wetlane.sources.weather_files import read_weather_files
 from wetlane.sources.workspace import materialize, scratch_folder
 
 
-def recorded_archive(spark: SparkSession, data_dir: str) -> RecordedArchive:
-    return RecordedArchive(read_table(spark, data_dir, "archive_days"), read_table(spark, data_dir, "service_faults"))
-
-
-def offline_extraction(spark: SparkSession, data_dir: str, weather_folder: str) -> WeatherExtraction:
-    """An extraction that starts from a copy of the dataset's ledger and calls its recorded archive."""
-    own_ledger = ledger.Ledger(spark, scratch_folder(spark, "ledger"))
-    own_ledger.take_over(read_table(spark, data_dir, "fetch_ledger"))
-    return WeatherExtraction(recorded_archive(spark, data_dir), weather_folder, own_ledger, NO_PAUSES)
-
-
 def _places(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.needed_places(raw_accidents(spark, data_dir))
 

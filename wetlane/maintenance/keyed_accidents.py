@@ -19,7 +19,9 @@ class KeyedAccidents:
         self._files = AppendTable(spark, f"{folder}/files", "file_name string, path string")
 
     def start_from(self, raw_accidents: DataFrame) -> None:
-        self._rows.append(stage_accidents(raw_accidents).withColumn("is_new", F.lit(False)), step=0)
+        """Store the first rows, unless the table has been started before."""
+        if not self._rows.steps():
+            self._rows.append(stage_accidents(raw_accidents).withColumn("is_new", F.lit(False)), step=0)
 
     def append_files(self, folder: str) -> None:
         """Append the source files that were not appended before, numbering on from the largest key.

@@ -16,7 +16,7 @@ from wetlane.plans.weather_hours import weather_hours
 from wetlane.schemas import MART_ACCIDENT_COLUMNS, MART_COLUMNS, MATCH_FLAG, UPDATE_VERSION, typed_schema
 from wetlane.sources.committed import AppendTable, KeyedTable
 from wetlane.sources.filesystem import exists, make_folder
-from wetlane.sources.workspace import materialize
+from wetlane.sources.workspace import materialize, write_scratch_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,7 +48,8 @@ class StoredMart:
         """
         self._finish_last_change()
         typed = type_accidents(updates.where(is_given("id")), [*TYPED_ACCIDENT_COLUMNS, *UPDATE_VERSION])
-        winners = materialize(newer_versions(typed, self._applied_updates.read(), ["id_origen"], UPDATE_VERSION))
+        newer = newer_versions(typed, self._applied_updates.read(), ["id_origen"], UPDATE_VERSION)
+        winners = write_scratch_table(newer, "updates")
         stored, ids = self.read(), winners.select("id_origen")
         replaced = materialize(
             lookup_join(stored.select("id_origen", "id_accidente", MART_PARTITION), ids, ["id_origen"], "left_semi")
@@ -56,7 +57,7 @@ class StoredMart:
         dates = distinct_dates(winners.select(MART_PARTITION).union(replaced.select(MART_PARTITION)), MART_PARTITION)
         if dates:
             last_key = stored.agg(F.max("id_accidente")).first()[0] or 0
-            fresh = enrich_from_raw(_with_keys(winners, replaced, last_key), raw_weather).select(*MART_COLUMNS)
+            fresh = _with_keys(enrich_from_raw(winners, raw_weather), ids, replaced, last_key).select(*MART_COLUMNS)
             kept = lookup_join(stored.where(on_dates(MART_PARTITION, dates)), ids, ["id_origen"], "left_anti")
             self._replace_dates(dates, kept.unionByName(fresh))
             self._applied_updates.merge(winners)
@@ -102,8 +103,8 @@ class StoredMart:
             no_rows.write.parquet(f"{self.path}/{MART_PARTITION}={day or _NULL_PARTITION}", "overwrite")
 
 
-def _with_keys(reports: DataFrame, replaced: DataFrame, last_key: int) -> DataFrame:
+def _with_keys(reports: DataFrame, ids: DataFrame, replaced: DataFrame, last_key: int) -> DataFrame:
     known = replaced.groupBy("id_origen").agg(F.min("id_accidente").alias("id_accidente"))
-    unknown = reports.select("id_origen").join(known, "id_origen", "left_anti")
+    unknown = ids.join(known, "id_origen", "left_anti")
     keys = known.unionByName(number_rows(unknown, ["id_origen"], "id_accidente", first=last_key + 1))
     return reports.join(keys, "id_origen")

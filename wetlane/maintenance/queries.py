@@ -7,7 +7,7 @@ from wetlane.maintenance.keyed_accidents import KeyedAccidents
 from wetlane.maintenance.mart import StoredMart
 from wetlane.maintenance.reports import ReportTable, report_history
 from wetlane.maintenance.weather import WeatherTable
-from wetlane.plans.queries import store_mart
+from wetlane.plans.mart import store_mart
 from wetlane.plans.weather_hours import weather_hours
 from wetlane.schemas import MART_WEATHER_COLUMNS
 from wetlane.sources.dataset import raw_accidents, raw_weather, read_table, unpack_folder
@@ -15,6 +15,10 @@ from wetlane.sources.warehouse import scratch_warehouse
 from wetlane.sources.workspace import scratch_folder
 
 
+def _stored_mart(spark: SparkSession, data_dir: str) -> StoredMart:
+    return StoredMart(spark, store_mart(raw_accidents(spark, data_dir), raw_weather(spark, data_dir)))
+
+
 def upsert_accident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late and corrected reports into the stored raw accident table."""
     table = ReportTable(spark, scratch_folder(spark, "reports"))
@@ -48,12 +52,12 @@ def append_with_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_mart_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored mart up to date with late and corrected reports, rewriting only the dates they touch."""
-    mart = StoredMart(spark, store_mart(spark, data_dir))
+    mart = _stored_mart(spark, data_dir)
     mart.refresh(read_table(spark, data_dir, "accident_updates"), raw_weather(spark, data_dir))
     return mart.read().drop("id_accidente")
 
 
 def backfill_mart_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the pending dates, fill in the stored mart rows that had no weather and show them."""
-    filled = StoredMart(spark, store_mart(spark, data_dir)).backfill(extract_hourly_weather(spark, data_dir))
+    filled = _stored_mart(spark, data_dir).backfill(extract_hourly_weather(spark, data_dir))
     return filled.select("id_accidente", "data_inversa", *MART_WEATHER_COLUMNS)

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wetlane.models.training import LINEAR_SETTINGS, apply_saved, scaled, train
+from wetlane.models.training import LINEAR_SETTINGS, scaled, train, with_features
 
 # The conditions that an officer can report, the most common first.
 CONDITIONS = ["Céu Claro", "Nublado", "Chuva", "Garoa", "Nevoeiro/Neblina", "Vento"]
@@ -42,8 +42,9 @@ def train_conditions(accidents: DataFrame, path: str) -> None:
 
 
 def predict_conditions(accidents: DataFrame, path: str) -> DataFrame:
+    scored = LogisticRegressionModel.load(path).transform(with_features(accidents, FEATURES))
     predicted = F.get(F.lit(CONDITIONS), F.col("prediction").cast("int"))
-    return apply_saved(accidents, FEATURES, path).select("id_accidente", "role", "reported", predicted.alias("predicted"))
+    return scored.select("id_accidente", "role", "reported", predicted.alias("predicted"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wetlane.models.training import LINEAR_SETTINGS, apply_saved, scaled, train
+from wetlane.models.training import LINEAR_SETTINGS, scaled, train, with_features
 
 LABEL_COLUMNS = ("uf", "causa_acidente", "tipo_acidente", "fase_dia", "dia_semana", "tipo_pista", "uso_solo")
 ACCIDENT_INPUTS = (*LABEL_COLUMNS, "tracado_via", "veiculos")
@@ -38,7 +38,7 @@ def train_fatality(accidents: DataFrame, cutoff: date, path: str) -> None:
 
 def score_fatality(accidents: DataFrame, path: str) -> DataFrame:
     """Each accident's `probability` of being fatal by the saved model, beside whether it was."""
-    return apply_saved(accidents, FEATURES, path).select(
+    return LogisticRegressionModel.load(path).transform(with_features(accidents, FEATURES)).select(
         "id_accidente",
         F.expr("IF(mortos >= 0, mortos > 0, NULL) AS fatal"),
         vector_to_array("probability")[1].alias("probability"),
@@ -62,7 +62,8 @@ def train_injuries(accidents: DataFrame, cutoff: date, path: str) -> None:
 
 def score_injuries(accidents: DataFrame, path: str) -> DataFrame:
     """Each accident's `predicted` number of injured by the saved model, beside the reported one."""
-    return apply_saved(accidents, FEATURES, path).selectExpr("id_accidente", "feridos", "greatest(prediction, 0) AS predicted")
+    scored = LinearRegressionModel.load(path).transform(with_features(accidents, FEATURES))
+    return scored.selectExpr("id_accidente", "feridos", "greatest(prediction, 0) AS predicted")
 
 
 def injury_errors(scores: DataFrame, accidents: DataFrame, cutoff: date) -> Row:

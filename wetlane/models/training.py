@@ -1,10 +1,11 @@
-"""What the linear models share: hashed features, training, saving and loading."""
+"""What the linear models share: hashed features and training."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wetlane.operators.columns import literal_rows
 
@@ -12,7 +13,7 @@ from wetlane.operators.columns import literal_rows
 Features = Mapping[str, str]
 
 # Without standardisation the penalty pulls rare labels towards the average, as it should.
-LINEAR_SETTINGS = {"regParam": 1e-3, "standardization": False, "maxIter": 40, "tol": 1e-4}
+LINEAR_SETTINGS = {"regParam": 1e-3, "standardization": False, "maxIter": 25, "tol": 1e-4}
 _HASH_BUCKETS = 2**14
 
 
@@ -21,21 +22,17 @@ def scaled(name: str, low: float, high: float, usual: float) -> str:
     return f"(least(greatest(double(coalesce({name}, {usual})), {low}), {high}) - ({low})) / {high - low}"
 
 
-def _with_features(rows: DataFrame, features: Features) -> DataFrame:
-    return rows.selectExpr("*", *(f"{value} AS feature_{name}" for name, value in features.items()))
+def with_features(rows: DataFrame, features: Features) -> DataFrame:
+    """Add the vector `features`. Hashing gathers no vocabulary, and null or unseen labels need no special case."""
+    columns = {f"feature_{name}": F.expr(value) for name, value in features.items()}
+    hasher = FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=_HASH_BUCKETS)
+    return hasher.transform(rows.withColumns(columns))
 
 
-def train(examples: DataFrame, features: Features, estimator: Estimator, prior_labels: Sequence[float], path: str) -> None:
+def train(examples: DataFrame, features: Features, estimator: Estimator, priors: Sequence[float], path: str) -> None:
     """Fit `estimator` to the column `label` and save the model in the new folder `path`.
 
-    Features are hashed, so no vocabulary is gathered and null or unseen labels need no special case.
-    One blank example per prior label is added, so that a class without examples still has a chance.
+    One blank example is added for each label in `priors`, so that a class without examples still has a chance.
     """
-    prior = literal_rows(examples.sparkSession, [[label] for label in prior_labels], "label double")
-    hasher = FeatureHasher(inputCols=[f"feature_{name}" for name in features], outputCol="features", numFeatures=_HASH_BUCKETS)
-    smoothed = examples.unionByName(prior.coalesce(1), allowMissingColumns=True)
-    Pipeline(stages=[hasher, estimator]).fit(_with_features(smoothed, features)).save(path)
-
-
-def apply_saved(rows: DataFrame, features: Features, path: str) -> DataFrame:
-    return PipelineModel.load(path).transform(_with_features(rows, features))
+    blanks = literal_rows(examples.sparkSession, [[label] for label in priors], "label double").coalesce(1)
+    estimator.fit(with_features(examples.unionByName(blanks, allowMissingColumns=True), features)).save(path)

@@ -23,6 +23,13 @@ def prefix_columns(rows: DataFrame, columns: Sequence[str], prefix: str) -> Data
     return rows.withColumnsRenamed({name: prefix + name for name in columns})
 
 
+def value_counts(rows: DataFrame) -> DataFrame:
+    """`n` for each `column_name` and `value`, in one scan. One more row with 0 keeps empty columns listed."""
+    counts = rows.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
+    zeros = literal_rows(rows.sparkSession, [(name, 0) for name in rows.columns], "column_name string, count bigint")
+    return counts.unionByName(zeros, allowMissingColumns=True).withColumnRenamed("count", "n")
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows as a plan literal. Unlike `createDataFrame` on a list, it starts no Python workers."""
     struct = StructType.fromDDL(schema)

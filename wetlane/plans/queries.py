@@ -2,23 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wetlane.extraction.queries import offline_extraction
+from wetlane.extraction.offline import offline_extraction
 from wetlane.plans import staging
 from wetlane.plans.full_run import run_all
-from wetlane.plans.mart import MART, build_mart, publish_models, write_mart
+from wetlane.plans.mart import MART, publish_models
 from wetlane.plans.weather_hours import compact_weather
 from wetlane.sources.dataset import raw_accidents, raw_weather, unpack_folder
 from wetlane.sources.warehouse import scratch_warehouse
 from wetlane.sources.workspace import scratch_folder
 
 
-def store_mart(spark: SparkSession, data_dir: str) -> str:
-    """Build a private copy of the dataset's mart, for the queries that start from one, and return its path."""
-    path = scratch_folder(spark, MART)
-    write_mart(build_mart(raw_accidents(spark, data_dir), raw_weather(spark, data_dir)), path)
-    return path
-
-
 def stage_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the raw accidents and add a gap-free key and the grid cell."""
     return staging.stage_accidents(raw_accidents(spark, data_dir))

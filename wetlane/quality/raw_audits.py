@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wetlane.functions import parsing
 from wetlane.functions.aggregates import row_count, sums
 from wetlane.functions.text import NOT_AVAILABLE
+from wetlane.operators.columns import value_counts
 from wetlane.plans.staging import Reader, unreadable_values
 
 _CALENDAR_FORMS = {"data_inversa": parsing.DATE_FORM, "horario": parsing.TIME_FORM, "timestamp": parsing.TIMESTAMP_FORM}
@@ -36,8 +37,7 @@ def format_failures(raw: DataFrame, table: str, readers: Mapping[str, Reader]) -
 
 def column_profile(raw: DataFrame, table: str) -> DataFrame:
     """Missing markers, exact distinct count, longest and most frequent value of every column, in one scan."""
-    counts = raw.unpivot([], raw.columns, "column_name", "value").groupBy("column_name", "value").agg(row_count("n"))
-    profile = counts.groupBy("column_name").agg(
+    return value_counts(raw).groupBy(F.lit(table).alias("table_name"), "column_name").agg(
         F.expr("sum(IF(value IS NULL, n, 0)) AS n_null"),
         F.expr("sum(IF(value = '', n, 0)) AS n_empty"),
         F.expr(f"sum(IF(value = '{NOT_AVAILABLE}', n, 0)) AS n_na"),
@@ -46,4 +46,3 @@ def column_profile(raw: DataFrame, table: str) -> DataFrame:
         F.expr("min(IF(value IS NOT NULL, struct(-n, value), NULL)).value AS top_value"),
         F.expr("max(IF(value IS NOT NULL, n, 0)) AS top_count"),
     )
-    return profile.select(F.lit(table).alias("table_name"), "*")

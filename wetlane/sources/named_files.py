@@ -36,6 +36,8 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Write one UTF-8 file per `file_name` with its `line` values in the order of `line_no`.
 
+    A null line adds nothing, so it can stand for an empty file.
+
     The lines are sorted and written in evenly sized pieces, however unequal the files are. All that
     is left to a single task is to copy a file's pieces end to end.
     """
@@ -58,7 +60,7 @@ def write_lines(lines: DataFrame, folder: str) -> None:
                     with filesystem.open_input_stream(f"{path}/{piece}") as source:
                         shutil.copyfileobj(source, target)
 
-    encoded = lines.selectExpr("file_name", "bigint(line_no)", r"binary(line || '\n') AS data")
+    encoded = lines.selectExpr("file_name", "coalesce(line_no, 0L) AS line_no", r"binary(coalesce(line || '\n', '')) AS data")
     ordered = encoded.orderBy("file_name", "line_no")
     pieces = ordered.mapInArrow(write_pieces, "file_name string, line_no bigint, piece string")
     in_order = F.expr("sort_array(collect_list(struct(line_no, piece))).piece")

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from wetlane.functions.clock import seconds_between, wall_time
 from wetlane.operators.columns import prefix_columns
-from wetlane.operators.dates import distinct_dates, on_dates
 from wetlane.operators.joins import lookup_join, prefilter
 from wetlane.plans.mart import enrich
 from wetlane.plans.staging import type_accidents
-from wetlane.plans.weather_hours import with_accident_hour
+from wetlane.plans.weather_hours import weather_hours, with_accident_hour
 from wetlane.schemas import CELL, CELL_HOUR, MART_WEATHER_COLUMNS, MATCH_FLAG, RAW_WEATHER_KEY, typed_schema
 from wetlane.sources.committed import AppendTable
-from wetlane.streaming.ingest import SeenHours
 from wetlane.streaming.job import StreamJob
+from wetlane.streaming.memory import append_unseen, on_dates_of
 
 _REPORT = ("id_origen", "data_inversa", "horario", "uf")
 JOINED_MEASURES = ("precipitation", "weather_code", "temperature_2m")
@@ -41,7 +40,7 @@ def accident_weather_job(raw_accidents: DataFrame, raw_weather: DataFrame, folde
     """
     spark, accident_columns = raw_accidents.sparkSession, (*_REPORT, *CELL_HOUR)
     accidents = AppendTable(spark, f"{folder}/accidents", typed_schema(accident_columns))
-    hours = SeenHours(spark, f"{folder}/hours", JOINED_MEASURES)
+    hours = AppendTable(spark, f"{folder}/hours", typed_schema((*CELL_HOUR, *JOINED_MEASURES)))
     matches = AppendTable(spark, f"{folder}/matches", typed_schema((*accident_columns, *JOINED_MEASURES)))
 
     typed = with_accident_hour(type_accidents(raw_accidents, (*_REPORT, *CELL)))
@@ -52,7 +51,8 @@ def accident_weather_job(raw_accidents: DataFrame, raw_weather: DataFrame, folde
 
     def store(batch: DataFrame, batch_id: int) -> None:
         accidents.append(batch.where("is_accident").sortWithinPartitions("fecha"), batch_id)
-        hours.add(batch.where("NOT is_accident").select(*readings.columns), batch_id)
+        new_readings = batch.where("NOT is_accident").select(*readings.columns)
+        append_unseen(hours, weather_hours(new_readings, JOINED_MEASURES), CELL_HOUR, batch_id)
         new_accidents, new_hours = accidents.read_step(batch_id), hours.read_step(batch_id)
         earlier_hours = _relevant_to(hours.read(before=batch_id), new_accidents)
         waiting = _relevant_to(accidents.read(before=batch_id + 1), new_hours)
@@ -71,4 +71,4 @@ def accident_weather_job(raw_accidents: DataFrame, raw_weather: DataFrame, folde
 
 def _relevant_to(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The part of a large stored table that a batch can match, so that the rest is neither read nor shuffled."""
-    return prefilter(stored.where(on_dates("fecha", distinct_dates(batch, "fecha"))), batch, CELL_HOUR)
+    return prefilter(on_dates_of(stored, batch), batch, CELL_HOUR)

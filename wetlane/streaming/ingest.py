@@ -1,17 +1,14 @@
 """Streams that land new files and new weather hours."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wetlane.operators.dates import distinct_dates, on_dates
 from wetlane.plans.weather_hours import unplaced_weather, weather_hours
 from wetlane.schemas import ACCIDENT_COLUMNS, CELL_HOUR, MEASURES, text_schema, typed_schema
 from wetlane.sources.accident_files import as_raw_accidents, is_source, source_records
 from wetlane.sources.committed import AppendTable
 from wetlane.sources.delimited import file_name
-from wetlane.sources.workspace import cached
 from wetlane.streaming.job import StreamJob
+from wetlane.streaming.memory import append_unseen
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -32,28 +29,14 @@ def accident_files_job(spark: SparkSession, watched: str, folder: str, files_per
     return StreamJob(files.select("path", file_name()), store, table.read, folder)
 
 
-class SeenHours(AppendTable):
-    """The weather hours that a stream has passed on so far. The table itself is the stream's memory."""
-
-    def __init__(self, spark: SparkSession, folder: str, measures: Sequence[str] = MEASURES):
-        super().__init__(spark, folder, typed_schema((*CELL_HOUR, *measures)))
-        self.measures = measures
-
-    def add(self, raw_weather: DataFrame, batch_id: int) -> None:
-        """Store the batch's hours that no earlier batch had. Only stored keys of the batch's dates are read."""
-        with cached(weather_hours(raw_weather, self.measures)) as hours:
-            seen = self.read(before=batch_id).where(on_dates("fecha", distinct_dates(hours, "fecha")))
-            self.append(hours.join(seen, list(CELL_HOUR), "left_anti").sortWithinPartitions("fecha"), batch_id)
-
-
 def weather_hours_job(raw_weather: DataFrame, folder: str) -> StreamJob:
     """Type a stream of raw weather and store each cell and hour once. Unplaced rows are set aside."""
     spark = raw_weather.sparkSession
-    hours = SeenHours(spark, f"{folder}/hours")
+    hours = AppendTable(spark, f"{folder}/hours", typed_schema((*CELL_HOUR, *MEASURES)))
     unplaced = AppendTable(spark, f"{folder}/unplaced", raw_weather.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         unplaced.append(unplaced_weather(batch), batch_id)
-        hours.add(batch, batch_id)
+        append_unseen(hours, weather_hours(batch), CELL_HOUR, batch_id)
 
     return StreamJob(raw_weather, store, hours.read, folder)

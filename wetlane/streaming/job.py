@@ -7,8 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wetlane.sources.filesystem import visible_names
 from wetlane.sources.workspace import scratch_folder
 
+_MIN_FILE_ROWS = 30_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -42,6 +45,9 @@ def table_stream(spark: SparkSession, path: str, schema: str, portions: int = 3)
     table = spark.read.schema(schema).parquet(path)
     n_files = len(table.inputFiles())
     if n_files < max(portions, 2):
-        path, n_files = scratch_folder(spark, "portions"), portions * max(table.rdd.getNumPartitions(), 1)
-        table.repartition(n_files).write.parquet(path)
+        portion_rows = math.ceil(table.count() / portions)
+        files_per_portion = min(spark.sparkContext.defaultParallelism, portion_rows // _MIN_FILE_ROWS + 1)
+        path = scratch_folder(spark, "portions")
+        table.write.option("maxRecordsPerFile", math.ceil(portion_rows / files_per_portion)).parquet(path)
+        n_files = len(visible_names(spark, path))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(n_files / portions)).parquet(path)

@@ -11,7 +11,7 @@ from wetlane.sources.dataset import TABLE_SCHEMAS, raw_weather, read_table, tabl
 from wetlane.sources.filesystem import make_folder
 from wetlane.sources.named_files import write_whole_files
 from wetlane.sources.workspace import scratch_folder, write_scratch_table
-from wetlane.streaming import bursts, enrichment, ingest, totals
+from wetlane.streaming import bursts, enrichment, health, ingest, totals
 from wetlane.streaming.job import table_stream
 
 
@@ -74,4 +74,4 @@ def stream_accident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the weather extraction's calls hour by hour."""
-    return totals.fetch_health_job(_replay(spark, data_dir, "hourly_replies"), _new_folder(spark)).catch_up()
+    return health.fetch_health_job(_replay(spark, data_dir, "hourly_replies"), _new_folder(spark)).catch_up()
