@@ -46,7 +46,7 @@ def test_dashboard_filters_reach_the_files(spark, plan_of):
     assert "EqualTo(uf,RJ)" in plan
 
 
-def test_a_hot_cell_hour_is_split_on_both_sides_when_nothing_can_be_broadcast(spark, tiny_dir, plan_of, set_conf):
+def test_hot_weather_shrinks_before_its_shuffle_and_hot_accidents_are_split(spark, tiny_dir, plan_of, set_conf):
     def with_copies(rows, hot, copies):
         repeated = hot.selectExpr("*", f"explode(sequence(1, {copies})) AS copy").drop("copy")
         return write_scratch_table(rows.union(repeated).repartition(8), "skewed")
@@ -61,4 +61,6 @@ def test_a_hot_cell_hour_is_split_on_both_sides_when_nothing_can_be_broadcast(sp
 
     joined = with_weather(type_accidents(skewed_accidents), skewed_weather).groupBy("is_day").count()
     assert sum(count for _, count in joined.collect()) == skewed_accidents.count()
-    assert plan_of(joined).count("SortMergeJoin(skew=true)") == 2
+    plan = plan_of(joined)
+    assert "SortMergeJoin(skew=true)" in plan
+    assert "Exchange" not in re.search("WindowGroupLimit [^\\n]*Partial.*?FileScan", plan, re.DOTALL)[0]

@@ -80,4 +80,8 @@ def parse_time(name: str) -> Column:
 
 def parse_timestamp(name: str) -> Column:
     """A real wall-clock time written YYYY-MM-DDTHH:MM. No time zone is applied."""
-    return F.expr(f"IF({_has_form(name, _NOT_YEAR_ZERO + TIMESTAMP_FORM)}, try_cast(`{name}` AS TIMESTAMP_NTZ), NULL)")
+    # A full hour with its separators in place has the right form if it casts, and needs no regular expression.
+    separators = f"substr(`{name}`, 5, 1) = '-' AND substr(`{name}`, 11, 1) = 'T'"
+    usual = f"`{name}` >= '1' AND {separators} AND substr(`{name}`, 14) = ':00'"
+    well_formed = f"{usual} OR {_has_form(name, _NOT_YEAR_ZERO + TIMESTAMP_FORM)}"
+    return F.expr(f"IF({well_formed}, try_cast(`{name}` AS TIMESTAMP_NTZ), NULL)")

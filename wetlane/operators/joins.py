@@ -1,16 +1,13 @@
-"""Joins of a large table with hot keys to a table with few rows per key.
-
-Neither side is forced into a broadcast: Spark broadcasts one only if it is under the session's
-size threshold. Otherwise adaptive execution splits the oversized partitions of the large side.
-It can do that only when both sides come straight from a shuffle, which is not the case after an
-aggregation by the join keys. Joining on a hash of the keys as well guarantees that shuffle.
-"""
+"""Joins that stay balanced when the large side has hot keys."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The prefilter's bitmap has at most 2**20 words of 64 bits, which bounds its broadcast.
+_BITMAP_WORD_BITS = 20
+
 
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in columns)})"
@@ -25,7 +22,13 @@ def _require_same_types(left: DataFrame, right: DataFrame, keys: Sequence[str])
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on equally named `keys`, where null matches null. `rows` may have hot keys."""
+    """Join `rows`, which may have hot keys, to a table with few rows per key. Null matches null.
+
+    Spark broadcasts a side only if it is under the session's size threshold. Otherwise adaptive
+    execution splits the oversized partitions of `rows`. It can do that only when both sides come
+    straight from a shuffle, which is not so after an aggregation by the join keys. Joining on a hash
+    of the keys as well guarantees that shuffle.
+    """
     _require_same_types(rows, lookup, keys)
     renamed = {key: f"_lookup_{key}" for key in keys}
     conditions = [f"{_hash(keys)} = {_hash(list(renamed.values()))}"]
@@ -35,10 +38,13 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Discard rows whose keys do not occur in `wanted`, ahead of costly work and an exact join.
+    """Discard most rows whose keys do not occur in `wanted`, ahead of costly work and an exact join.
 
-    Only a 64-bit hash is compared, so a rare unwanted key may stay, with all of its rows.
+    The wanted keys are hashed into a bitmap of bounded size, so `rows` are never shuffled. An
+    unwanted key whose bit is set stays, with all of its rows. With hundreds of millions of wanted
+    keys every bit is set, and the filter does nothing.
     """
     _require_same_types(rows, wanted, keys)
-    hashes = wanted.select(*keys).distinct().selectExpr(f"{_hash(keys)} AS _wanted")
-    return rows.join(hashes, F.expr(f"{_hash(keys)} = _wanted"), "left_semi")
+    word, bit = f"shiftrightunsigned({_hash(keys)}, {64 - _BITMAP_WORD_BITS})", f"int({_hash(keys)} & 63)"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), "left_semi")
