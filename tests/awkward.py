@@ -25,7 +25,9 @@ ACCIDENT_VALUES = {
     "tracado_via": ["Reta", "Reta;Reta", " Curva ; Reta;", ";", "", "\tReta"],
     "mortos": ["0", "0", "1", "-1", "0.5", "100", "101", "2147483647", "1,0"],
     "feridos": ["0", "1", "2.5", "2147483647", "x"],
-    "latitude": ["0", "-0,004", "0,005", "-0,005", "0.01", "0,02", "0,04", "-0,03", "-8,075", "1e-3", "12345,6", "1e999"],
+    "latitude": [
+        "0", "-0,004", "0,005", "-0,005", "0.01", "0,02", "0,04", "-0,03", "-8,075", "1e-3", "12345,6", "1e999"
+    ],
     "longitude": ["-48,29", "-48,295", "-48.3", "-48,26", " -48,33 ", "-4829e-2", "0"],
 }
 WEATHER_VALUES = {
@@ -45,7 +47,11 @@ def _reply(generator: random.Random, number: int) -> dict:
     def location() -> dict:
         series = {name: generator.choices([0, 1.5, 61, None], k=generator.randint(0, 4)) for name in MEASURES[:8]}
         times = generator.choices([f"{DAYS[1]}T00:00", f"{DAYS[1]}T01:00", "cut"], k=3)
-        return {"latitude": generator.choice([0.004, -0.006, None]), "longitude": -48.29, "hourly": {"time": times, **series}}
+        return {
+            "latitude": generator.choice([0.004, -0.006, None]),
+            "longitude": -48.29,
+            "hourly": {"time": times, **series},
+        }
 
     return {
         "reply_id": -number,

@@ -39,11 +39,18 @@ def test_dashboard_filters(spark, setting, passing):
 @pytest.mark.parametrize(("metre_step", "second_step"), [(1, 1), (500, 600), (2000, 3600)])
 def test_secondary_accidents_equal_comparing_all_pairs(spark, metre_step, second_step):
     generator = random.Random(metre_step)
-    points = [(generator.randrange(-8000, 40_000, metre_step), generator.randrange(0, 86_400, second_step)) for _ in range(400)]
+    points = [
+        (generator.randrange(-8000, 40_000, metre_step), generator.randrange(0, 86_400, second_step))
+        for _ in range(400)
+    ]
     raw = accidents(
         spark,
         *(
-            {"id": f"{number:03d}", "km": str(metre / 1000), "horario": f"{at // 3600:02d}:{at // 60 % 60:02d}:{at % 60:02d}"}
+            {
+                "id": f"{number:03d}",
+                "km": str(metre / 1000),
+                "horario": f"{at // 3600:02d}:{at // 60 % 60:02d}:{at % 60:02d}",
+            }
             for number, (metre, at) in enumerate(points)
         ),
     )
@@ -58,7 +65,9 @@ def test_secondary_accidents_equal_comparing_all_pairs(spark, metre_step, second
 
 def test_interpolation_bridges_midnight_but_no_more_than_three_hours(spark):
     readings = [("04T23", "10"), ("05T00", ""), ("05T01", "20"), ("05T09", "50")]
-    raw_weather = weather(spark, *({"timestamp": f"2026-01-{at}:00", "temperature_2m": value} for at, value in readings))
+    raw_weather = weather(
+        spark, *({"timestamp": f"2026-01-{at}:00", "temperature_2m": value} for at, value in readings)
+    )
     expected = {"00:30:00": 17.5, "01:00:00": 20.0, "04:00:00": 20.0, "04:00:01": None, "06:00:00": 50.0, "NA": None}
     staged = stage_accidents(accidents(spark, *({"horario": time} for time in expected)))
     found = nearby_weather.interpolated_weather(staged, raw_weather).select("id_accidente", "temperature_2m")
@@ -104,9 +113,15 @@ def test_distinct_places_are_exact_while_they_are_few(spark, awkward_dir):
 
 def test_many_distinct_places_are_estimated_closely_whatever_the_repeats(spark):
     rows = spark.range(200_000).selectExpr(
-        "'RJ' AS uf", "DATE '2026-01-31' + int(id % 2) AS data_inversa", "string(id) AS municipio", "id / 100 AS lat_r", "0D AS lon_r"
+        "'RJ' AS uf",
+        "DATE '2026-01-31' + int(id % 2) AS data_inversa",
+        "string(id) AS municipio",
+        "id / 100 AS lat_r",
+        "0D AS lon_r",
+    )
+    once, twice = (
+        estimates.distinct_places(estimates.place_summaries(each)) for each in (rows, rows.union(rows).repartition(3))
     )
-    once, twice = (estimates.distinct_places(estimates.place_summaries(each)) for each in (rows, rows.union(rows).repartition(3)))
     assert_same_rows(once, twice.withColumn("accidents", (twice["accidents"] / 2).cast("bigint")))
     assert once.where("level = 'national'").first()[-3:] == pytest.approx([200_000] * 3, rel=0.05)
 

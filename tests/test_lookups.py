@@ -130,7 +130,8 @@ def test_coverage(log, log_rows):
 def test_agreement(log, log_rows):
     in_order = sorted(log_rows, key=lambda row: row["lookup_id"])
     point, archive = (
-        {row["case_id"]: row for row in decoded_by_hand(in_order, provider) if row["status"] == "OK"} for provider in BY_HAND
+        {row["case_id"]: row for row in decoded_by_hand(in_order, provider) if row["status"] == "OK"}
+        for provider in BY_HAND
     )
     expected = []
     for variable in providers.COMPARED_VARIABLES:

@@ -52,8 +52,10 @@ def test_weather_merges_may_be_split_reordered_and_repeated(spark, awkward_dir,
 
 
 def test_appended_files_are_numbered_after_the_stored_rows(spark, tiny_dir):
-    sql = f"SELECT id_accidente, id_origen, data_inversa, horario, uf, municipio, mortos FROM ({statement('stage_accidents')})"
-    stored, new = as_rows(run_sql(tiny_dir, sql)), as_rows(run_sql(tiny_dir, sql, accidentes_raw=accidents_in_files(tiny_dir)))
+    columns = "id_accidente, id_origen, data_inversa, horario, uf, municipio, mortos"
+    sql = f"SELECT {columns} FROM ({statement('stage_accidents')})"
+    stored = as_rows(run_sql(tiny_dir, sql))
+    new = as_rows(run_sql(tiny_dir, sql, accidentes_raw=accidents_in_files(tiny_dir)))
     expected = [(*row, False) for row in stored] + [(key + len(stored), *rest, True) for key, *rest in new]
     assert_same_rows(queries.append_with_stable_keys(spark, tiny_dir), expected)
 
@@ -83,7 +85,13 @@ def test_a_refresh_rewrites_only_the_dates_it_touches(spark, mart):
     assert not mart.refresh(delivered.union(outdated), weather(spark, {}))
     assert_same_rows(
         mart.read().select("id_accidente", "id_origen", "data_inversa", "clima_join_match"),
-        [(1, "a", FIFTH, True), (2, "b", FIFTH, True), (3, "c", FIFTH, True), (4, "d", SEVENTH, False), (5, "new", SIXTH, False)],
+        [
+            (1, "a", FIFTH, True),
+            (2, "b", FIFTH, True),
+            (3, "c", FIFTH, True),
+            (4, "d", SEVENTH, False),
+            (5, "new", SIXTH, False),
+        ],
     )
     assert untouched and files_of(mart, SEVENTH) == untouched
 
@@ -107,5 +115,7 @@ def test_a_backfill_fills_only_rows_without_weather(spark, mart):
     fetched = weather(spark, {"precipitation": "9"}, {"timestamp": f"{SEVENTH}T04:00", "precipitation": "7"})
     assert_same_rows(mart.backfill(fetched).select("id_origen"), [["d"]])
     assert mart.backfill(fetched).isEmpty()
-    assert_same_rows(mart.read().select("id_accidente", "clima_precipitation"), [(1, 1.5), (2, 1.5), (3, None), (4, 7.0)])
+    assert_same_rows(
+        mart.read().select("id_accidente", "clima_precipitation"), [(1, 1.5), (2, 1.5), (3, None), (4, 7.0)]
+    )
     assert untouched and files_of(mart, FIFTH) == untouched

@@ -14,7 +14,9 @@ from wetlane.sources.warehouse import Warehouse
 def test_na_is_null_only_in_typed_columns_and_severity(spark):
     marked = dict.fromkeys(("km", "mortos", "classificacao_acidente", "uf", "data_inversa"), "NA")
     staged = stage_accidents(accidents(spark, {}, marked)).select(*marked)
-    assert_same_rows(staged, [(Decimal("10.500"), 0, "Com Vítimas", "RJ", date(2026, 1, 5)), (None, None, None, "NA", None)])
+    assert_same_rows(
+        staged, [(Decimal("10.500"), 0, "Com Vítimas", "RJ", date(2026, 1, 5)), (None, None, None, "NA", None)]
+    )
 
 
 def test_strict_staging_stops_on_unreadable_values_but_not_on_nulls(spark):
@@ -34,7 +36,8 @@ def test_the_kept_weather_row_is_the_first_as_text_with_nulls_last(spark):
 
 
 def test_two_spellings_double_the_accident_but_make_one_weather_hour(spark, tmp_path):
-    raw, warehouse = weather(spark, {}, {}, {"latitude": "-7.30"}, {"timestamp": "cut"}), Warehouse(spark, str(tmp_path))
+    raw = weather(spark, {}, {}, {"latitude": "-7.30"}, {"timestamp": "cut"})
+    warehouse = Warehouse(spark, str(tmp_path))
     assert_same_rows(build_mart(accidents(spark, {}), raw).select("id_accidente"), [(1,), (1,)])
     assert_same_rows(compact_weather(raw, warehouse).select("n_rows", "n_versions"), [(3, 1)])
     assert_same_rows(warehouse.read("staging", "clima_unplaced").select("timestamp"), [("cut",)])
@@ -42,7 +45,10 @@ def test_two_spellings_double_the_accident_but_make_one_weather_hour(spark, tmp_
 
 def test_matching_by_cell_and_started_hour(spark):
     raw_accidents = accidents(
-        spark, {"id": "late", "horario": "04:59:59"}, {"id": "blank", "horario": "05:00:00"}, {"id": "lost", "latitude": "NA"}
+        spark,
+        {"id": "late", "horario": "04:59:59"},
+        {"id": "blank", "horario": "05:00:00"},
+        {"id": "lost", "latitude": "NA"},
     )
     raw_weather = weather(spark, {}, {"timestamp": "2026-01-05T05:00", "weather_code": ""}, {"latitude": None})
     assert_same_rows(

@@ -35,7 +35,9 @@ def test_later_accidents_do_not_influence_the_model_and_odd_ones_are_scored(spar
     later = [blank, {"tipo_acidente": "never seen", "veiculos": "2147483647"}, {"tipo_acidente": "Frontal"}]
 
     def probabilities(deaths):
-        raw = accidents(spark, *earlier, *(report | {"data_inversa": str(CUTOFF), "mortos": deaths} for report in later))
+        raw = accidents(
+            spark, *earlier, *(report | {"data_inversa": str(CUTOFF), "mortos": deaths} for report in later)
+        )
         examples = materialize(with_weather(stage_accidents(raw), weather(spark, {})))
         severity.train_fatality(examples, CUTOFF, str(tmp_path / deaths))
         scores = severity.score_fatality(examples, str(tmp_path / deaths)).orderBy("id_accidente")
@@ -64,7 +66,9 @@ def test_conditions_are_predicted_better_than_by_the_commonest_label(spark, data
 
 def test_regimes_explain_nearly_half_of_the_variation(spark, data_dir):
     hours = run_sql(data_dir, statement("unique_weather_hours")).to_pandas().dropna(subset=REGIME_MEASURES)
-    assigned = hours.merge(queries.weather_regimes(spark, data_dir).toPandas(), "outer", list(CELL_HOUR), validate="1:1")
+    assigned = hours.merge(
+        queries.weather_regimes(spark, data_dir).toPandas(), "outer", list(CELL_HOUR), validate="1:1"
+    )
     scaled = (assigned[REGIME_MEASURES] - assigned[REGIME_MEASURES].mean()) / assigned[REGIME_MEASURES].std()
     residuals = scaled - scaled.groupby(assigned["regime"]).transform("mean")
     assert len(assigned) == len(hours) and set(assigned["regime"]) == set(range(1, 7))
@@ -73,7 +77,9 @@ def test_regimes_explain_nearly_half_of_the_variation(spark, data_dir):
 
 def fit(spark, cells, terms=("one", "x")):
     rows = [(1.0, x, 2 * x, label) for (x, label), count in cells.items() for _ in range(count)]
-    return odds.fit_logistic(literal_rows(spark, rows, "one double, x double, twice double, label double").coalesce(1), terms)
+    return odds.fit_logistic(
+        literal_rows(spark, rows, "one double, x double, twice double, label double").coalesce(1), terms
+    )
 
 
 def test_a_two_by_two_table_gives_the_textbook_odds_ratio(spark):
@@ -112,7 +118,9 @@ def test_the_forecast_ignores_a_holiday_and_everything_from_its_first_day_on(spa
     future = [{"data_inversa": str(CUTOFF)}] * 9 + [{"data_inversa": str(CUTOFF), "uf": "SP"}]
     found = forecast_accidents(type_accidents(accidents(spark, *saturdays * 3, *odd, *future)), CUTOFF)
     days = [CUTOFF + timedelta(days=ahead) for ahead in range(14)]
-    assert_same_rows(found.drop("last_week"), [("RJ", day, 9 * (day == CUTOFF), 3.0 * (day.weekday() == 5)) for day in days])
+    assert_same_rows(
+        found.drop("last_week"), [("RJ", day, 9 * (day == CUTOFF), 3.0 * (day.weekday() == 5)) for day in days]
+    )
 
 
 def test_planted_faults_rank_as_the_least_plausible_reports(spark):
@@ -124,7 +132,9 @@ def test_planted_faults_rank_as_the_least_plausible_reports(spark):
         "severity_for_counts": {"classificacao_acidente": "Com Mortos"},
         "condition_for_weather": {"condicao_metereologica": "Céu Claro"},
     }
-    raw = accidents(spark, *[{}] * 50, dict.fromkeys(ACCIDENT_COLUMNS), *({"id": name} | fault for name, fault in faults.items()))
+    raw = accidents(
+        spark, *[{}] * 50, dict.fromkeys(ACCIDENT_COLUMNS), *({"id": name} | fault for name, fault in faults.items())
+    )
     ranked = plausibility.rank_implausible(materialize(with_weather(stage_accidents(raw), weather(spark, {}))))
     assert_same_rows(ranked.where("rank <= 5").select("id_origen", "main_aspect"), [(name, name) for name in faults])
     assert ranked.where("surprise = 0 AND main_aspect IS NULL").count() == 51

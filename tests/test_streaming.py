@@ -57,10 +57,14 @@ def test_each_accident_file_is_loaded_once(spark, tmp_path):
 
 def test_a_late_respelled_repeat_adds_no_weather_hour(spark, feed, tmp_path):
     first = weather(spark, {}, {"timestamp": "2099-01-01T00:00"})
-    late = weather(spark, {"latitude": "-7.30", "precipitation": "0"}, {"timestamp": "2018-01-01T01:00"}, {"latitude": "x"})
+    late = weather(
+        spark, {"latitude": "-7.30", "precipitation": "0"}, {"timestamp": "2018-01-01T01:00"}, {"latitude": "x"}
+    )
     hours = feed(ingest.weather_hours_job, [first], [late])
     assert_same_rows(hours.select("hora", "precipitation"), [(4, 1.5), (0, 1.5), (1, 1.5)])
-    assert_same_rows(AppendTable(spark, str(tmp_path / "job/unplaced"), late.schema).read(), late.where("latitude = 'x'"))
+    assert_same_rows(
+        AppendTable(spark, str(tmp_path / "job/unplaced"), late.schema).read(), late.where("latitude = 'x'")
+    )
 
 
 def test_updates_are_enriched_once(spark, feed):
@@ -72,10 +76,14 @@ def test_updates_are_enriched_once(spark, feed):
 
 
 def test_accidents_meet_weather_that_came_before_with_or_after_them(spark, feed):
-    first = [accidents(spark, {"id": "before", "horario": "05:00:00"}, {"id": "never", "latitude": None}), weather(spark, {})]
+    first = [
+        accidents(spark, {"id": "before", "horario": "05:00:00"}, {"id": "never", "latitude": None}), weather(spark, {})
+    ]
     second = [
         accidents(spark, {"id": "after"}, {"id": "after"}, {"id": "together", "horario": "05:30:00"}),
-        weather(spark, {"latitude": "-7.30"}, {"timestamp": "2026-01-05T05:00", "precipitation": "5"}, {"latitude": None}),
+        weather(
+            spark, {"latitude": "-7.30"}, {"timestamp": "2026-01-05T05:00", "precipitation": "5"}, {"latitude": None}
+        ),
     ]
     assert_same_rows(
         feed(enrichment.accident_weather_job, first, second).select("id_origen", "clima_precipitation"),
@@ -104,7 +112,9 @@ def test_a_correction_empties_its_old_group_and_an_older_version_changes_nothing
 
 
 def test_a_late_row_joins_two_bursts(spark, feed):
-    first = accidents(spark, *({"horario": time} for time in ("03:00:00", "03:30:00", "05:30:00", "05:40:00", "06:40:01")))
+    first = accidents(
+        spark, *({"horario": time} for time in ("03:00:00", "03:30:00", "05:30:00", "05:40:00", "06:40:01"))
+    )
     assert_same_rows(
         feed(bursts.bursts_job, [first], [accidents(spark, {"mortos": "1"}, {"horario": "05:30:00"})]),
         [("RJ", "VILA", datetime(2026, 1, 5, 3), datetime(2026, 1, 5, 5, 40), 6, 1)],

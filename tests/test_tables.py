@@ -69,7 +69,9 @@ def test_merges_replace_and_remove_keys(spark, tmp_path, compact_after):
 @pytest.mark.parametrize("connections", [1, 5])
 def test_every_database_row_is_read_once(spark, connections):
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    rows = accidents(spark, {}, {}, {"id": ""}, {"id": "x ç "}, {"causa_acidente": "é" * 40_000}, dict.fromkeys(ACCIDENT_COLUMNS))
+    rows = accidents(
+        spark, {}, {}, {"id": ""}, {"id": "x ç "}, {"causa_acidente": "é" * 40_000}, dict.fromkeys(ACCIDENT_COLUMNS)
+    )
     embedded = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
     rows.write.jdbc(f"{embedded};create=true", "reports")
     read = read_database(spark, embedded, "reports", ACCIDENT_COLUMNS, connections=connections)
@@ -79,6 +81,7 @@ def test_every_database_row_is_read_once(spark, connections):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/work"}, sparkContext=context)) == "hdfs:/work"
+    configured = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:/work"}, sparkContext=context)
+    assert shared_folder(configured) == "hdfs:/work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

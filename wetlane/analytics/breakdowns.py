@@ -20,9 +20,13 @@ def top_causes(accidents: DataFrame, k: int = 5) -> DataFrame:
     )
     top = top_k(counts, group, [F.desc("accidents"), *ascending("causa_acidente")], k)
     totals = counts.groupBy(*group).agg(F.sum("accidents").alias("total"))
-    shared = top.withColumn("share_top_pct", share_of_total("accidents", *group))
-    return lookup_join(shared, totals, group).select(
-        *group, "rank", "causa_acidente", "accidents", "share_top_pct", percent("accidents", "total").alias("share_all_pct")
+    return lookup_join(top, totals, group).select(
+        *group,
+        "rank",
+        "causa_acidente",
+        "accidents",
+        share_of_total("accidents", *group).alias("share_top_pct"),
+        percent("accidents", "total").alias("share_all_pct"),
     )
 
 
@@ -43,7 +47,9 @@ def casualties_by_condition(mart: DataFrame) -> DataFrame:
     )
 
 
-def severity_rates(accidents: DataFrame, dimensions: Sequence[str] = ("dia_semana", "condicao_metereologica")) -> DataFrame:
+def severity_rates(
+    accidents: DataFrame, dimensions: Sequence[str] = ("dia_semana", "condicao_metereologica")
+) -> DataFrame:
     """Deaths, and dead plus injured, per accident for each label of each dimension."""
     totals = (
         accidents.unpivot(["mortos", "feridos"], dimensions, "dimension", "label")
@@ -80,7 +86,8 @@ def state_vs_national(
 
 def daily_trend(accidents: DataFrame) -> DataFrame:
     """Per state and day with an accident: the last seven days against the seven before, and the year's deaths."""
-    days = accidents.groupBy("uf", "data_inversa").agg(row_count(), *sums_or_zero("mortos")).dropna(subset="data_inversa")
+    dated = accidents.dropna(subset="data_inversa")
+    days = dated.groupBy("uf", "data_inversa").agg(row_count(), *sums_or_zero("mortos"))
     calendar = Window.partitionBy("uf").orderBy(F.unix_date("data_inversa"))
     year = Window.partitionBy("uf", F.year("data_inversa")).orderBy("data_inversa")
     weeks = days.select(

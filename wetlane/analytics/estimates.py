@@ -42,7 +42,9 @@ def distinct_places(summaries: DataFrame) -> DataFrame:
     return levelled.unionByName(summaries.agg(F.lit("national").alias("level"), *estimates), allowMissingColumns=True)
 
 
-def monthly_quantiles(hours: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001) -> DataFrame:
+def monthly_quantiles(
+    hours: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001
+) -> DataFrame:
     """Percentiles of each numeric measure of the weather hours, per month, each off by at most `rank_error` in rank."""
     values = hours.withColumn("month", F.trunc("fecha", "month")).unpivot("month", NUMERIC_MEASURES, "measure", "value")
     fractions = [percentile / 100 for percentile in percentiles]

@@ -23,8 +23,8 @@ def frequent_factors(accidents: DataFrame, min_percent: float = 1) -> DataFrame:
     """
     baskets = materialize(accidents.select(_factors().alias("items"), F.expr("mortos > 0 AS fatal")))
     n_accidents, n_fatal = baskets.agg(row_count(), F.count_if("fatal")).first()
-    # FPGrowth rounds its threshold up, so half an accident of slack absorbs floating-point error.
     min_count = math.ceil(n_accidents * Fraction(str(min_percent)) / 100)
+    # FPGrowth rounds its threshold up, so half an accident of slack absorbs floating-point error.
     mined = FPGrowth(minSupport=max(min_count - 0.5, 0) / max(n_accidents, 1)).fit(baskets).freqItemsets
     frequent = materialize(mined.selectExpr("sort_array(items) AS items", "freq AS accidents"))
 
@@ -53,9 +53,15 @@ def _count_sets(baskets: DataFrame, frequent: DataFrame) -> DataFrame:
     a time and drops those that are not, instead of meeting all sets or listing all of its subsets.
     """
     sets = frequent.select("items")
-    subsets = baskets.groupBy("items").agg(row_count("n")).selectExpr("n", "slice(items, 1, 0) AS items", "items AS rest")
-    finished = "array(struct(items, slice(rest, 1, 0) AS rest))"
-    grown = "transform(rest, (item, i) -> struct(array_append(items, item) AS items, slice(rest, i + 2, size(rest)) AS rest))"
-    for _ in range(frequent.agg(F.max(F.size("items"))).first()[0] or 0):
-        subsets = lookup_join(subsets.selectExpr("n", f"inline({finished} || {grown})"), sets, ["items"], "left_semi")
+    longest = sets.agg(F.max(F.size("items"))).first()[0] or 0
+    as_it_is = "array(struct(items, slice(rest, 1, 0) AS rest))"
+    with_one_more = """transform(
+        rest, (item, i) -> struct(array_append(items, item) AS items, slice(rest, i + 2, size(rest)) AS rest)
+    )"""
+
+    distinct_baskets = baskets.groupBy("items").agg(row_count("n"))
+    subsets = distinct_baskets.selectExpr("n", "slice(items, 1, 0) AS items", "items AS rest")
+    for _ in range(longest):
+        grown = subsets.selectExpr("n", f"inline({as_it_is} || {with_one_more})")
+        subsets = lookup_join(grown, sets, ["items"], "left_semi")
     return subsets.groupBy("items").agg(*sums("n"))

@@ -16,6 +16,7 @@ from wetlane.schemas import CELL, CELL_DAY, CELL_HOUR
 WHEN_AND_WHERE = ("data_inversa", "horario", *CELL)
 NEAREST_MEASURES = ("precipitation", "weather_code", "temperature_2m")
 SMOOTH_MEASURES = ("temperature_2m", "relative_humidity_2m", "wind_speed_10m")
+_AXES = ("lat", "lon")
 
 
 def nearest_cell_weather(
@@ -26,19 +27,20 @@ def nearest_cell_weather(
     Cells are grouped into square blocks as wide as the search area. Each distinct accident hour
     looks into at most four blocks, so it meets a fixed number of candidates however busy the place is.
     """
-    width, block_hour = 2 * max_steps + 1, ["lat_block", "lon_block", "fecha", "hora"]
-    own_block = {f"{axis}_block": F.floor(grid_steps(f"{axis}_r") / width) for axis in ("lat", "lon")}
+    width = 2 * max_steps + 1
+    block_hour = ["lat_block", "lon_block", "fecha", "hora"]
+    own_block = {f"{axis}_block": F.floor(grid_steps(f"{axis}_r") / width) for axis in _AXES}
 
     timed = with_accident_hour(accidents)
     searches = timed.select(*CELL_HOUR).dropna().distinct()
-    for axis in ("lat", "lon"):
+    for axis in _AXES:
         ends = (F.floor((grid_steps(f"{axis}_r") + shift) / width) for shift in (-max_steps, max_steps))
         searches = searches.withColumn(f"{axis}_block", F.explode(F.array_distinct(F.array(*ends))))
 
     searched = prefilter(with_weather_keys(raw_weather).withColumns(own_block), searches, block_hour)
     hours = pick_hours(searched, measures).withColumns(own_block)
     candidates = searches.join(hours.withColumnsRenamed({"lat_r": "weather_lat", "lon_r": "weather_lon"}), block_hour)
-    offsets = {f"{axis}_steps": grid_steps(F.abs(F.col(f"weather_{axis}") - F.col(f"{axis}_r"))) for axis in ("lat", "lon")}
+    offsets = {f"{axis}_steps": grid_steps(F.expr(f"abs(weather_{axis} - {axis}_r)")) for axis in _AXES}
     nearest = (
         candidates.withColumns(offsets)
         .where(F.greatest(*offsets) <= max_steps)
@@ -85,15 +87,16 @@ def interpolated_weather(
         usable = f"{name} IS NOT NULL AND ahead {side} AND abs(ahead) <= {max_hours * HOUR}"
         return f"min(IF({usable}, struct(abs(ahead) AS gap, {name} AS value), NULL))"
 
-    def blend(before: str, after: str) -> str:
+    def blend(name: str) -> str:
+        before, after = f"{name}_before", f"{name}_after"
         between = f"{before}.value + ({after}.value - {before}.value) * {before}.gap / ({before}.gap + {after}.gap)"
-        return f"coalesce({between}, {before}.value, {after}.value)"
+        return f"coalesce({between}, {before}.value, {after}.value) AS {name}"
 
     sides = timed.groupBy("id_accidente").agg(
         *(F.expr(f"{closest(name, '<= 0')} AS {name}_before") for name in measures),
         *(F.expr(f"{closest(name, '> 0')} AS {name}_after") for name in measures),
     )
-    return sides.selectExpr("id_accidente", *(f"{blend(f'{name}_before', f'{name}_after')} AS {name}" for name in measures))
+    return sides.selectExpr("id_accidente", *map(blend, measures))
 
 
 def rain_before(accidents: DataFrame, raw_weather: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def hotspots(accidents: DataFrame, min_accidents: int = 5) -> DataFrame:
     # Looking at half of the eight neighbours finds every touching pair once.
     neighbours = dense.selectExpr("node AS a", "stack(4, y, x + 1, y + 1, x - 1, y + 1, x, y + 1, x + 1) AS (y, x)")
     edges = neighbours.join(dense.selectExpr("node AS b", "y", "x"), ["y", "x"])
-    members = dense.join(connected_components(edges), "node", "left").withColumn("hotspot", F.coalesce("component", "node"))
+    components = connected_components(edges)
+    members = dense.join(components, "node", "left").withColumn("hotspot", F.coalesce("component", "node"))
     totals = members.groupBy("hotspot").agg(
         F.min_by("lat_r", "node").alias("hotspot_lat"),
         F.min_by("lon_r", "node").alias("hotspot_lon"),
@@ -47,20 +48,22 @@ def zone_centres(accidents: DataFrame, zones: int = 20, passes: int = 10) -> Dat
     """
     cells = materialize(_cell_counts(accidents)).where(in_country(*CELL))
     busiest = cells.orderBy(F.desc("accidents"), *CELL).limit(zones).select("y", "x").collect()
-    centres, sizes = np.array(busiest, dtype=float).reshape(-1, 2), {}
+    centres = np.array(busiest, dtype=float).reshape(-1, 2)
+    sizes = {}
     for _ in range(passes if busiest else 0):
         zone_totals = _assign(cells, centres).collect()
         sizes = {zone: size for zone, size, _, _ in zone_totals}
         for zone, size, y_sum, x_sum in zone_totals:
             centres[zone - 1] = y_sum / size, x_sum / size
     rows = [(zone, *(centre / STEPS_PER_DEGREE), sizes.get(zone, 0)) for zone, centre in enumerate(centres, 1)]
-    return literal_rows(accidents.sparkSession, rows, "centre_no int, latitude double, longitude double, accidents bigint")
+    schema = "centre_no int, latitude double, longitude double, accidents bigint"
+    return literal_rows(accidents.sparkSession, rows, schema)
 
 
 def _assign(cells: DataFrame, centres: np.ndarray) -> DataFrame:
     """Per nearest centre, its accidents and their coordinate sums, in integers so that row order cannot matter."""
     placed = cells.withColumns({"ys": F.lit(centres[:, 0]), "xs": F.lit(centres[:, 1])})
-    measured = placed.withColumn("distances", F.expr("zip_with(ys, xs, (b, a) -> (y - b) * (y - b) + (x - a) * (x - a))"))
+    measured = placed.selectExpr("*", "zip_with(ys, xs, (b, a) -> (y - b) * (y - b) + (x - a) * (x - a)) AS distances")
     return measured.groupBy(F.expr("array_position(distances, array_min(distances))")).agg(
         F.sum("accidents"), F.expr("sum(bigint(y) * accidents)"), F.expr("sum(bigint(x) * accidents)")
     )

@@ -48,7 +48,9 @@ def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.panels(_stored_mart(spark, data_dir))
 
 
-def dashboard_state_recent(spark: SparkSession, data_dir: str, setting: DashboardFilter = RIO_LAST_12_MONTHS) -> DataFrame:
+def dashboard_state_recent(
+    spark: SparkSession, data_dir: str, setting: DashboardFilter = RIO_LAST_12_MONTHS
+) -> DataFrame:
     """Answer the five panels for one state and the previous 12 months."""
     return dashboard.panels(_stored_mart(spark, data_dir), setting)
 
@@ -76,7 +78,8 @@ def weekday_accidents_and_deaths(spark: SparkSession, data_dir: str) -> DataFram
 
 def casualties_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find which reported weather condition has the most deaths and injuries."""
-    return breakdowns.casualties_by_condition(enrich_from_raw(_accidents(spark, data_dir), raw_weather(spark, data_dir)))
+    enriched = enrich_from_raw(_accidents(spark, data_dir), raw_weather(spark, data_dir))
+    return breakdowns.casualties_by_condition(enriched)
 
 
 def severity_rates(spark: SparkSession, data_dir: str) -> DataFrame:

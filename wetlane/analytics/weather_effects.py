@@ -53,7 +53,9 @@ def severity_by_band(accidents: DataFrame, widths: Mapping[str, float] = BAND_WI
         .groupBy("measure", "band_from")
         .agg(row_count(), *sums_or_zero("mortos", "feridos"))
     )
-    return totals.selectExpr("*", "mortos / accidents AS deaths_per_accident", "feridos / accidents AS injured_per_accident")
+    return totals.selectExpr(
+        "*", "mortos / accidents AS deaths_per_accident", "feridos / accidents AS injured_per_accident"
+    )
 
 
 def casualty_correlations(accidents: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def casualty_correlations(accidents: DataFrame) -> DataFrame:
         row_count("n_pairs"),
         F.expr(f"IF({both_vary}, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL) AS correlation"),
     )
-    wanted = literal_rows(accidents.sparkSession, list(product(NUMERIC_MEASURES, OUTCOMES)), "measure string, outcome string")
+    every_pair = list(product(NUMERIC_MEASURES, OUTCOMES))
+    wanted = literal_rows(accidents.sparkSession, every_pair, "measure string, outcome string")
     return wanted.join(found, ["measure", "outcome"], "left").fillna({"n_pairs": 0})
 
 
@@ -94,12 +97,14 @@ def rain_relative_risk(accidents: DataFrame, raw_weather: DataFrame) -> DataFram
     counted = (
         lookup_join(timed, strata, CELL_DAY, "inner")
         .where("getbit(wet_hours | dry_hours, hora) = 1")
-        .groupBy("tipo_acidente", *CELL_DAY, F.bit_count("wet_hours").alias("n_wet"), F.bit_count("dry_hours").alias("n_dry"))
+        .withColumns({"n_wet": F.bit_count("wet_hours"), "n_dry": F.bit_count("dry_hours")})
+        .groupBy("tipo_acidente", *CELL_DAY, "n_wet", "n_dry")
         .agg(F.expr("sum(getbit(wet_hours, hora)) AS in_wet"), F.expr("sum(getbit(dry_hours, hora)) AS in_dry"))
+        .withColumn("n_hours", F.expr("n_wet + n_dry"))
     )
     return counted.groupBy("tipo_acidente").agg(
         F.sum("in_wet").alias("wet_accidents"),
         F.sum("in_dry").alias("dry_accidents"),
         F.expr("count_if(n_wet > 0 AND n_dry > 0) AS n_strata"),
-        F.expr("try_divide(sum(in_wet * n_dry / (n_wet + n_dry)), sum(in_dry * n_wet / (n_wet + n_dry))) AS rate_ratio"),
+        F.expr("try_divide(sum(in_wet * n_dry / n_hours), sum(in_dry * n_wet / n_hours)) AS rate_ratio"),
     )

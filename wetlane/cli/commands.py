@@ -1,38 +1,52 @@
-"""The command line: the whole job, each of its steps, and any query. It exits with 1 if a step or check fails."""
+"""What each command does. Its docstring is its help text."""
 
-import json
 import logging
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import Namespace
 from dataclasses import fields
-from datetime import date
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wetlane.analytics.dashboard import panels
-from wetlane.analytics.filters import PERIOD_UNITS, DashboardFilter
+from wetlane.analytics.filters import DashboardFilter
 from wetlane.catalog import all_queries
 from wetlane.extraction.calls import NO_PAUSES, CallPolicy
 from wetlane.extraction.job import WeatherExtraction
 from wetlane.extraction.ledger import Ledger
+from wetlane.extraction.lookups import LOOKUP_INPUTS, look_up
 from wetlane.extraction.offline import recorded_archive
+from wetlane.extraction.providers import STRATUM, coverage, trial_sample
 from wetlane.extraction.services import HttpService
 from wetlane.maintenance.mart import StoredMart
 from wetlane.plans.full_run import RunResult, check_models, run_all
 from wetlane.plans.mart import MART, STAGED_ACCIDENTS, STAGED_WEATHER, publish_models
 from wetlane.plans.staging import stage_accidents, stage_weather
-from wetlane.quality.suite import DEFAULT_BOUNDS, Bounds
+from wetlane.plans.weather_hours import weather_hours
+from wetlane.quality.suite import Bounds
 from wetlane.schemas import ACCIDENT_COLUMNS, UPDATE_SCHEMA, WEATHER_COLUMNS
-from wetlane.session import build_session
 from wetlane.sources.accident_files import as_raw_accidents, convert_sources, source_records
 from wetlane.sources.database import read_database
+from wetlane.sources.dataset import TABLE_SCHEMAS, raw_weather, table_path
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, arrival_report, land, sync_tables
 from wetlane.sources.warehouse import LAYER_SCHEMAS, Warehouse
 from wetlane.sources.weather_files import read_weather_files
+from wetlane.sources.workspace import write_scratch_table
+from wetlane.streaming import bursts, enrichment, health, ingest, totals
+from wetlane.streaming.job import StreamJob
 
 SHOWN_ROWS = 200
 
+# Each streaming job, and the tables that it reads as streams.
+STREAM_JOBS = {
+    "weather-hours": (ingest.weather_hours_job, [RAW_WEATHER]),
+    "enriched-updates": (enrichment.enriched_updates_job, ["accident_updates"]),
+    "accident-weather": (enrichment.accident_weather_job, [RAW_ACCIDENTS, RAW_WEATHER]),
+    "daily-totals": (totals.daily_totals_job, [RAW_ACCIDENTS]),
+    "corrected-totals": (totals.corrected_totals_job, ["accident_updates"]),
+    "highway-alerts": (totals.highway_alerts_job, [RAW_ACCIDENTS]),
+    "bursts": (bursts.bursts_job, [RAW_ACCIDENTS]),
+    "fetch-health": (health.fetch_health_job, ["hourly_replies"]),
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -119,6 +133,31 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     warehouse.rescan("marts", MART)
 
 
+def try_provider(spark: SparkSession, args: Namespace) -> None:
+    """Look up a sample of accidents at one weather provider, store its replies and show what they hold."""
+    raw = _warehouse(spark, args).read("raw", RAW_ACCIDENTS)
+    accidents = stage_accidents(raw, ["id_origen", *LOOKUP_INPUTS, *STRATUM])
+    drawn = accidents.join(trial_sample(accidents, args.per_stratum, args.seed), "id_accidente", "left_semi")
+    service = HttpService(args.service_url, args.credentials)
+    replies = look_up(drawn, args.provider, service, _from_options(CallPolicy, args))
+    replies.write.parquet(args.output)
+    _show(coverage(replies).where(f"provider = '{args.provider}'"))
+
+
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Load each accident file that appears in a folder, once."""
+    _run_stream(ingest.accident_files_job(spark, args.accident_folder, args.state_folder), args)
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on a dataset whose tables are folders that receive new Parquet files."""
+    make_job, tables = STREAM_JOBS[args.job]
+    inputs = [spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(table_path(args.data_dir, name)) for name in tables]
+    if make_job is enrichment.enriched_updates_job:
+        inputs.append(write_scratch_table(weather_hours(raw_weather(spark, args.data_dir)), "weather_hours"))
+    _run_stream(make_job(*inputs, args.state_folder), args)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one query on a dataset folder."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -141,7 +180,14 @@ def _extraction(spark: SparkSession, args: Namespace) -> WeatherExtraction:
         service, policy = recorded_archive(spark, args.recorded), NO_PAUSES
     else:
         service, policy = HttpService(args.service_url, args.credentials), _from_options(CallPolicy, args)
-    return WeatherExtraction(service, args.weather_folder, Ledger(spark, args.ledger), policy)
+    return WeatherExtraction(service, args.weather_folder, Ledger(spark, args.ledger), policy, args.by_join_cell)
+
+
+def _run_stream(job: StreamJob, args: Namespace) -> None:
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        _show(job.catch_up())
 
 
 def _from_options(settings: type, args: Namespace):
@@ -159,110 +205,3 @@ def _report(result: RunResult) -> None:
         print(f"{verdict}  {row.model}.{row.column_name} {row.check_name}: {row.failures} failures")
     if not result.passed:
         raise ChecksFailed
-
-
-def _json_file(path: str) -> dict[str, str]:
-    return json.loads(Path(path).read_text(encoding="utf-8"))
-
-
-def _warehouse_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
-    parser.add_argument("--schema", nargs=2, action="append", default=[], metavar=("LAYER", "NAME"))
-
-
-def _credential_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--credentials", type=_json_file, default={}, metavar="FILE", help="JSON object of secrets")
-
-
-def _extraction_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--weather-folder", required=True)
-    parser.add_argument("--ledger", required=True, help="folder of the ledger of settled dates")
-    service = parser.add_mutually_exclusive_group(required=True)
-    service.add_argument("--service-url", help="address of the hourly weather archive")
-    service.add_argument("--recorded", metavar="DATA_DIR", help="answer offline from this dataset instead")
-    for name in ("timeout", "pause", "retry_pause"):
-        parser.add_argument(_option(name), type=float, default=getattr(CallPolicy, name), metavar="SECONDS")
-    for name in ("max_retries", "lanes"):
-        parser.add_argument(_option(name), type=int, default=getattr(CallPolicy, name))
-    _credential_options(parser)
-
-
-def _database_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--jdbc-url")
-    parser.add_argument("--connections", type=int, default=8)
-    _credential_options(parser)
-
-
-def _guard_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--if-empty", action="store_true", help="leave a table that has rows as it is")
-
-
-def _strict_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--strict", action="store_true", help="stop on an unreadable date, time or weather key")
-
-
-def _bound_options(parser: ArgumentParser) -> None:
-    for name, kind in {"dates": date.fromisoformat, "deaths": int, "latitudes": float, "town_ratio": float}.items():
-        default = getattr(DEFAULT_BOUNDS, name)
-        parser.add_argument(_option(name), nargs=2, type=kind, default=default, metavar=("LOW", "HIGH"))
-
-
-def _filter_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--uf", help="state")
-    parser.add_argument("--last-n", type=int, help="length of the relative period, which also needs --as-of")
-    parser.add_argument("--last-unit", choices=PERIOD_UNITS, default="month")
-    for name in ("date_from", "date_to", "as_of"):
-        parser.add_argument(_option(name), type=date.fromisoformat, metavar="YYYY-MM-DD")
-
-
-def _query_options(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=all_queries())
-    parser.add_argument("data_dir")
-    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
-
-
-def _option(name: str) -> str:
-    return f"--{name.replace('_', '-')}"
-
-
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="wetlane", description=__doc__)
-    parser.add_argument("--master", help="Spark master, unless spark-submit gives one")
-    commands = parser.add_subparsers(required=True)
-
-    def add(command: Callable, paths: Sequence[str], *options: Callable[[ArgumentParser], None]) -> None:
-        own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
-        own.set_defaults(command=command)
-        for name in paths:
-            own.add_argument(name)
-        for add_options in options:
-            add_options(own)
-
-    folders = ["accident_folder", "converted_folder"]
-    add(run, folders, _warehouse_options, _extraction_options, _strict_option, _bound_options)
-    add(convert, ["source", "converted_folder"])
-    add(load_accidents, ["accident_folder"], _warehouse_options)
-    add(extract, [], _warehouse_options, _extraction_options)
-    add(load_weather, ["weather_folder"], _warehouse_options, _guard_option)
-    add(sync, [], _warehouse_options, _database_options)
-    add(build, [], _warehouse_options, _strict_option)
-    add(check, [], _warehouse_options, _bound_options)
-    add(dashboard, [], _warehouse_options, _filter_options)
-    add(refresh, ["updates"], _warehouse_options)
-    add(backfill, ["weather_folder"], _warehouse_options)
-    add(query, [], _query_options)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("wetlane").setLevel(logging.INFO)
-    try:
-        args.command(build_session(args.master), args)
-    except ChecksFailed:
-        return 1
-    except Exception:
-        log.exception("%s failed", args.command.__name__)
-        return 1
-    return 0

@@ -149,7 +149,8 @@ def _reply(fields: str) -> Column:
 
 
 def _status(is_ok: Column) -> Column:
-    return F.when(is_ok, "OK").otherwise(F.expr("IF(http_status != 200, 'HTTP ' || http_status, 'ERROR')")).alias("status")
+    failure = F.expr("IF(http_status != 200, 'HTTP ' || http_status, 'ERROR')")
+    return F.when(is_ok, "OK").otherwise(failure).alias("status")
 
 
 def _number(text: str, name: str) -> Column:

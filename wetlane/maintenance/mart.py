@@ -19,6 +19,7 @@ from wetlane.sources.filesystem import exists, make_folder
 from wetlane.sources.workspace import materialize, write_scratch_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_APPLIED_SCHEMA = "id_origen string, received_at timestamp_ntz, update_id bigint"
 
 
 class StoredMart:
@@ -33,9 +34,7 @@ class StoredMart:
         self.spark, self.path = spark, path
         # Spark's readers skip names with a leading underscore, and a full rebuild clears this folder too.
         self._journal = AppendTable(spark, f"{path}/_changes/journal", typed_schema(MART_COLUMNS))
-        self._applied_updates = KeyedTable(
-            spark, f"{path}/_changes/updates", "id_origen string, received_at timestamp_ntz, update_id bigint", ["id_origen"]
-        )
+        self._applied_updates = KeyedTable(spark, f"{path}/_changes/updates", _APPLIED_SCHEMA, ["id_origen"])
 
     def read(self) -> DataFrame:
         return read_mart(self.spark, self.path)
@@ -77,7 +76,8 @@ class StoredMart:
         dates = distinct_dates(filled, MART_PARTITION)
         touched = on_dates(MART_PARTITION, dates)
         if dates:
-            self._replace_dates(dates, stored.where(touched).join(filled, "id_accidente", "left_anti").unionByName(filled))
+            kept = stored.where(touched).join(filled, "id_accidente", "left_anti")
+            self._replace_dates(dates, kept.unionByName(filled))
         return self.read().where(touched).join(filled, "id_accidente", "left_semi")
 
     def _replace_dates(self, dates: Dates, rows: DataFrame) -> None:

@@ -47,7 +47,9 @@ def append_with_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedAccidents(spark, scratch_folder(spark, "keyed_accidents"))
     table.start_from(raw_accidents(spark, data_dir))
     table.append_files(unpack_folder(spark, data_dir, "accident_files"))
-    return table.read().select("id_accidente", "id_origen", "data_inversa", "horario", "uf", "municipio", "mortos", "is_new")
+    return table.read().select(
+        "id_accidente", "id_origen", "data_inversa", "horario", "uf", "municipio", "mortos", "is_new"
+    )
 
 
 def refresh_mart_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:

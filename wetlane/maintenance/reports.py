@@ -42,7 +42,7 @@ def report_history(updates: DataFrame) -> DataFrame:
     """
     ordered = number_rows(updates.where(is_given("id")), ["id", *UPDATE_VERSION], "row_no")
     previous = ordered.select("id", F.expr("row_no + 1 AS row_no"), F.struct(*ACCIDENT_COLUMNS).alias("previous"))
-    differing = ", ".join(f"IF(previous IS NULL OR {name} <=> previous.{name}, NULL, '{name}')" for name in ACCIDENT_COLUMNS)
+    differing = ", ".join(f"IF(is_first OR {name} <=> previous.{name}, NULL, '{name}')" for name in ACCIDENT_COLUMNS)
     compared = ordered.join(previous, ["id", "row_no"], "left").selectExpr(
         "* EXCEPT (previous)", "previous IS NULL AS is_first", f"array_compact(array({differing})) AS changed_columns"
     )

@@ -17,10 +17,7 @@ def forecast_accidents(accidents: DataFrame, first_day: date, days: int = 14, hi
     The forecast is the nation's median count on that weekday, which holidays and reporting gaps do
     not move, times the state's share. Only days before `first_day` are learned from.
     """
-    daily = accidents.groupBy("uf", F.datediff("data_inversa", F.lit(first_day)).alias("day")).agg(row_count("actual")).dropna()
-    states = daily.where("day < 0").select("uf").distinct()
-    calendar = states.selectExpr("uf", f"explode(sequence({-7 * history_weeks}, {days - 1})) AS day")
-    counts = calendar.join(daily, ["uf", "day"], "left").fillna({"actual": 0}).withColumn("weekday", F.expr("pmod(day, 7)"))
+    counts = _daily_counts(accidents, first_day, range(-7 * history_weeks, days))
 
     def past_total(*keys: str) -> Column:
         return F.sum(F.expr("IF(day < 0, actual, 0)")).over(Window.partitionBy(*keys))
@@ -40,6 +37,17 @@ def forecast_accidents(accidents: DataFrame, first_day: date, days: int = 14, hi
     return forecasts.select("uf", F.date_add(F.lit(first_day), "day").alias("fecha"), "actual", "forecast", "last_week")
 
 
+def _daily_counts(accidents: DataFrame, first_day: date, days: range) -> DataFrame:
+    """The `actual` count, 0 included, per known state and `day` from `first_day`: a few dozen rows per state."""
+    day = F.datediff("data_inversa", F.lit(first_day)).alias("day")
+    daily = accidents.groupBy("uf", day).agg(row_count("actual")).dropna()
+    states = daily.where("day < 0").select("uf").distinct()
+    calendar = states.selectExpr("uf", f"explode(sequence({days[0]}, {days[-1]})) AS day")
+    filled = calendar.join(daily, ["uf", "day"], "left").fillna({"actual": 0})
+    return filled.withColumn("weekday", F.expr("pmod(day, 7)"))
+
+
 def forecast_errors(forecasts: DataFrame) -> Row:
     """The mean absolute errors of the `model` and of the `baseline` that repeats the last known week."""
-    return forecasts.selectExpr("avg(abs(forecast - actual)) AS model", "avg(abs(last_week - actual)) AS baseline").first()
+    errors = forecasts.selectExpr("avg(abs(forecast - actual)) AS model", "avg(abs(last_week - actual)) AS baseline")
+    return errors.first()

@@ -44,7 +44,8 @@ def fatality_odds(accidents: DataFrame) -> DataFrame:
     fit = fit_logistic(examples, list(TERMS)) if n_accidents else None
     estimates = zip(np.exp(fit.coefficients), fit.std_errors, strict=True) if fit else [(None, None)] * len(TERMS)
     rows = [(term, *estimate, n_accidents) for term, estimate in zip(TERMS, estimates, strict=True)]
-    return literal_rows(accidents.sparkSession, rows, "term string, odds_ratio double, std_error double, n_accidents bigint")
+    schema = "term string, odds_ratio double, std_error double, n_accidents bigint"
+    return literal_rows(accidents.sparkSession, rows, schema)
 
 
 def fit_logistic(examples: DataFrame, terms: Sequence[str]) -> Fit | None:
@@ -72,7 +73,9 @@ def fit_logistic(examples: DataFrame, terms: Sequence[str]) -> Fit | None:
     return None
 
 
-def _derivatives(examples: DataFrame, terms: Sequence[str], coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _derivatives(
+    examples: DataFrame, terms: Sequence[str], coefficients: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The log-likelihood, its gradient and the information matrix."""
     log_odds = " + ".join(f"coefficients[{index}] * `{term}`" for index, term in enumerate(terms))
     fitted = (

@@ -1,4 +1,4 @@
-"""Ranking reports by how badly their parts fit together, judged by what the other reports say."""
+"""Ranking reports by how badly their parts fit together, going by what the other reports say."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ ASPECTS = {
     "condition_for_weather": ("weather_code", "condicao_metereologica"),
     "phase_for_daylight": ("is_day || ', ' || hora", "fase_dia"),
 }
+_FACT = ("aspect", "given", "value")
 
 
 def rank_implausible(accidents: DataFrame) -> DataFrame:
@@ -28,13 +29,17 @@ def rank_implausible(accidents: DataFrame) -> DataFrame:
     with the reported one. `surprise` adds these up; an aspect with a missing part adds nothing.
     """
     pairs = ", ".join(f"'{name}', string({given}), string({value})" for name, (given, value) in ASPECTS.items())
-    facts = accidents.selectExpr("id_accidente", "id_origen", f"stack({len(ASPECTS)}, {pairs}) AS (aspect, given, value)")
-    counts = facts.dropna(subset=["given", "value"]).groupBy("aspect", "given", "value").agg(row_count("n"))
-    usual = counts.groupBy("aspect", "given").agg(F.max("n").alias("n_usual"))
-    model = lookup_join(counts, usual, ["aspect", "given"]).selectExpr("aspect", "given", "value", "log2(n_usual / n) AS bits")
-    scored = lookup_join(facts, model, ["aspect", "given", "value"]).groupBy("id_accidente", "id_origen").agg(
+    stacked = f"stack({len(ASPECTS)}, {pairs}) AS (aspect, given, value)"
+    facts = accidents.selectExpr("id_accidente", "id_origen", stacked)
+    scored = lookup_join(facts, _surprises(facts), _FACT).groupBy("id_accidente", "id_origen").agg(
         F.expr("-round(coalesce(sum(bits), 0), 6) AS plausibility"),
         F.expr("max(IF(bits > 0, struct(bits, aspect), NULL)).aspect AS main_aspect"),
     )
     ranked = number_rows(materialize(scored), ["plausibility", "id_accidente"], "rank")
     return ranked.selectExpr("rank", "id_accidente", "id_origen", "abs(plausibility) AS surprise", "main_aspect")
+
+
+def _surprises(facts: DataFrame) -> DataFrame:
+    counts = facts.dropna(subset=_FACT).groupBy(*_FACT).agg(row_count("n"))
+    usual = counts.groupBy("aspect", "given").agg(F.max("n").alias("n_usual"))
+    return lookup_join(counts, usual, ["aspect", "given"]).selectExpr(*_FACT, "log2(n_usual / n) AS bits")

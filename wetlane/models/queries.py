@@ -19,7 +19,9 @@ CUTOFF = date(2026, 4, 1)
 log = logging.getLogger(__name__)
 
 
-def _examples(spark: SparkSession, data_dir: str, columns: Sequence[str], measures: Sequence[str] = MEASURES) -> DataFrame:
+def _examples(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], measures: Sequence[str] = MEASURES
+) -> DataFrame:
     """Staged accidents with their weather, computed once for training, scoring and evaluation."""
     needed = list(dict.fromkeys(["data_inversa", "horario", *CELL, *columns]))
     accidents = stage_accidents(raw_accidents(spark, data_dir), needed)
@@ -42,7 +44,8 @@ def injury_count_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
     path = scratch_folder(spark, "injury_model")
     severity.train_injuries(accidents, cutoff, path)
     scores = severity.score_injuries(accidents.where(F.col("data_inversa") >= cutoff), path)
-    log.info("saved %s; squared error %s, of the training mean %s", path, *severity.injury_errors(scores, accidents, cutoff))
+    errors = severity.injury_errors(scores, accidents, cutoff)
+    log.info("saved %s; mean squared error %s, of the training mean %s", path, errors.model, errors.baseline)
     return scores
 
 
@@ -58,13 +61,14 @@ def impute_officer_condition(spark: SparkSession, data_dir: str, cutoff: date =
 
 def weather_fatality_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how rain, wind, low cloud and darkness change the odds that an accident is fatal."""
-    return odds.fatality_odds(with_weather(type_accidents(raw_accidents(spark, data_dir)), raw_weather(spark, data_dir)))
+    accidents = type_accidents(raw_accidents(spark, data_dir))
+    return odds.fatality_odds(with_weather(accidents, raw_weather(spark, data_dir)))
 
 
 def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover six typical kinds of weather and assign every hour to one."""
-    complete = weather_hours(raw_weather(spark, data_dir), regimes.REGIME_MEASURES)
-    hours = write_scratch_table(complete, "weather_hours").dropna()
+    measured = weather_hours(raw_weather(spark, data_dir), regimes.REGIME_MEASURES)
+    hours = write_scratch_table(measured, "weather_hours").dropna()
     if hours.isEmpty():
         return hours.select(*CELL_HOUR, F.lit(1).alias("regime"))
     return regimes.assign_regimes(hours, regimes.learn_regimes(hours, scratch_folder(spark, "regimes")))

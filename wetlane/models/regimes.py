@@ -9,7 +9,8 @@ from wetlane.operators.columns import literal_rows
 from wetlane.schemas import CELL_HOUR
 
 REGIME_MEASURES = [
-    "precipitation", "temperature_2m", "relative_humidity_2m", "cloud_cover_low", "wind_gusts_10m", "shortwave_radiation",
+    "precipitation", "temperature_2m", "relative_humidity_2m",
+    "cloud_cover_low", "wind_gusts_10m", "shortwave_radiation",
 ]
 
 

@@ -70,4 +70,5 @@ def injury_errors(scores: DataFrame, accidents: DataFrame, cutoff: date) -> Row:
     """The mean squared errors of the `model` and of the `baseline` that always predicts the training mean."""
     training_mean = _injury_examples(accidents, cutoff).agg(F.avg("label")).scalar()
     known = scores.where("feridos >= 0").withColumn("usual", training_mean)
-    return known.selectExpr("avg(pow(feridos - predicted, 2)) AS model", "avg(pow(feridos - usual, 2)) AS baseline").first()
+    errors = known.selectExpr("avg(pow(feridos - predicted, 2)) AS model", "avg(pow(feridos - usual, 2)) AS baseline")
+    return errors.first()

@@ -47,7 +47,8 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
     preferred = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS component"
     offers = edges.selectExpr("explode(array(a, b)) AS node", preferred)
-    return materialize(offers.groupBy("node").agg(F.expr(f"min_by(component, xxhash64({seed}, component)) AS component")))
+    best_offer = F.expr(f"min_by(component, xxhash64({seed}, component)) AS component")
+    return materialize(offers.groupBy("node").agg(best_offer))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

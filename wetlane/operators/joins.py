@@ -45,6 +45,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     keys every bit is set, and the filter does nothing.
     """
     _require_same_types(rows, wanted, keys)
-    word, bit = f"shiftrightunsigned({_hash(keys)}, {64 - _BITMAP_WORD_BITS})", f"int({_hash(keys)} & 63)"
+    word = f"shiftrightunsigned({_hash(keys)}, {64 - _BITMAP_WORD_BITS})"
+    bit = f"int({_hash(keys)} & 63)"
     bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
     return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1"), "left_semi")

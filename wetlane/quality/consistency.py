@@ -22,7 +22,7 @@ EVENT = ("data_inversa", "horario", "latitude", "longitude")
 
 
 def casualty_consistency(accidents: DataFrame, by: str = "regional") -> DataFrame:
-    """Per group and rule, the typed accidents that keep it, break it or cannot be judged."""
+    """Per group and rule, the typed accidents that keep it, break it or lack a value for it."""
     verdicts = accidents.selectExpr(by, *(f"{rule} AS {name}" for name, rule in CASUALTY_RULES.items()))
     counts = verdicts.unpivot(by, list(CASUALTY_RULES), "rule", "kept").groupBy(by, "rule").agg(
         F.expr("count_if(kept) AS n_passed"),

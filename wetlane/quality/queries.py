@@ -41,7 +41,8 @@ def duplicate_accident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_format_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw dates, times and weather keys that would stop a strict build."""
     accidents = raw_audits.format_failures(raw_accidents(spark, data_dir), RAW_ACCIDENTS, STRICT_ACCIDENT_COLUMNS)
-    return accidents.union(raw_audits.format_failures(raw_weather(spark, data_dir), RAW_WEATHER, STRICT_WEATHER_COLUMNS))
+    weather = raw_audits.format_failures(raw_weather(spark, data_dir), RAW_WEATHER, STRICT_WEATHER_COLUMNS)
+    return accidents.union(weather)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,12 @@ def repeated_ids(raw_accidents: DataFrame) -> DataFrame:
     return (
         versions.withColumn("day", parsing.parse_date("data_inversa"))
         .groupBy("id")
-        .agg(*sums("n_rows"), row_count("n_versions"), F.min("day").alias("first_date"), F.max("day").alias("last_date"))
+        .agg(
+            *sums("n_rows"),
+            row_count("n_versions"),
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+        )
         .where("n_rows > 1")
     )
 
@@ -28,11 +33,12 @@ def repeated_ids(raw_accidents: DataFrame) -> DataFrame:
 def format_failures(raw: DataFrame, table: str, readers: Mapping[str, Reader]) -> DataFrame:
     """The values that would stop a strict build: `impossible` like 2026-02-30, or else `malformed`."""
     counted = unreadable_values(raw, readers).groupBy("column_name", "raw_value").agg(row_count("n_rows"))
-    well_formed = F.coalesce(
-        *(F.when(F.col("column_name") == name, parsing.has_form("raw_value", form)) for name, form in _CALENDAR_FORMS.items())
+    has_own_form = (
+        F.when(F.col("column_name") == name, parsing.has_form("raw_value", form))
+        for name, form in _CALENDAR_FORMS.items()
     )
-    problem = F.when(well_formed, "impossible").otherwise("malformed")
-    return counted.select(F.lit(table).alias("table_name"), "column_name", "raw_value", problem.alias("problem"), "n_rows")
+    problem = F.when(F.coalesce(*has_own_form), "impossible").otherwise("malformed").alias("problem")
+    return counted.select(F.lit(table).alias("table_name"), "column_name", "raw_value", problem, "n_rows")
 
 
 def column_profile(raw: DataFrame, table: str) -> DataFrame:

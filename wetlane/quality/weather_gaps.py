@@ -27,7 +27,8 @@ def match_outcomes(accidents: DataFrame, raw_weather: DataFrame, ledger: DataFra
     held = placed.groupBy(*CELL_DAY).agg(F.bit_or(hour_bit()).alias("held"))
     counted = with_accident_hour(accidents).groupBy("uf", *CELL_HOUR).agg(row_count())
     with_held = lookup_join(counted, held, CELL_DAY).withColumn("ledger_date", F.col("fecha").cast("string"))
-    with_status = lookup_join(with_held, settled_dates(ledger).withColumnRenamed("fecha", "ledger_date"), ["ledger_date"])
+    settled = settled_dates(ledger).withColumnRenamed("fecha", "ledger_date")
+    with_status = lookup_join(with_held, settled, ["ledger_date"])
     outcome = (
         F.when(F.col("held").bitwiseAND(hour_bit()) != 0, "matched")
         .when(~all_present(*CELL), "no_place")

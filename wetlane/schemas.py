@@ -1,4 +1,4 @@
-"""Column names and schemas. They are the data contract, so nothing is ever inferred from the data."""
+"""Column names and schemas. They are fixed: nothing is ever inferred from the data."""
 
 from collections.abc import Iterable
 

@@ -28,7 +28,8 @@ class AppendTable:
 
     def steps(self, before: int | None = None) -> dict[int, str]:
         """The folder of each finished step. Of several attempts at one step, one counts."""
-        found = {int(name.partition("-")[0]): f"{self.folder}/{name}" for name in finished_outputs(self.spark, self.folder)}
+        names = finished_outputs(self.spark, self.folder)
+        found = {int(name.partition("-")[0]): f"{self.folder}/{name}" for name in names}
         return {step: path for step, path in found.items() if before is None or step < before}
 
     def next_step(self) -> int:

@@ -60,7 +60,9 @@ def write_lines(lines: DataFrame, folder: str) -> None:
                     with filesystem.open_input_stream(f"{path}/{piece}") as source:
                         shutil.copyfileobj(source, target)
 
-    encoded = lines.selectExpr("file_name", "coalesce(line_no, 0L) AS line_no", r"binary(coalesce(line || '\n', '')) AS data")
+    encoded = lines.selectExpr(
+        "file_name", "coalesce(line_no, 0L) AS line_no", r"binary(coalesce(line || '\n', '')) AS data"
+    )
     ordered = encoded.orderBy("file_name", "line_no")
     pieces = ordered.mapInArrow(write_pieces, "file_name string, line_no bigint, piece string")
     in_order = F.expr("sort_array(collect_list(struct(line_no, piece))).piece")

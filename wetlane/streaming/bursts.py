@@ -12,7 +12,9 @@ from wetlane.sources.committed import KeyedTable
 from wetlane.streaming.job import StreamJob
 
 TOWN = ("uf", "municipio")
-_SCHEMA = "uf string, municipio string, started_at timestamp_ntz, ended_at timestamp_ntz, accidents bigint, mortos bigint"
+_SCHEMA = (
+    "uf string, municipio string, started_at timestamp_ntz, ended_at timestamp_ntz, accidents bigint, mortos bigint"
+)
 
 
 def bursts_job(raw_accidents: DataFrame, folder: str, gap_seconds: int = HOUR, min_accidents: int = 2) -> StreamJob:
@@ -22,7 +24,8 @@ def bursts_job(raw_accidents: DataFrame, folder: str, gap_seconds: int = HOUR, m
     one task. Here a batch is first summed per town and slot of `gap_seconds`, within which no burst
     can end, so even the busiest town has one row per slot.
     """
-    table = KeyedTable(raw_accidents.sparkSession, f"{folder}/bursts", _SCHEMA, [*TOWN, "started_at"], live="accidents > 0")
+    spark = raw_accidents.sparkSession
+    table = KeyedTable(spark, f"{folder}/bursts", _SCHEMA, [*TOWN, "started_at"], live="accidents > 0")
     typed = type_accidents(raw_accidents, [*TOWN, "data_inversa", "horario", "mortos"])
 
     def store(batch: DataFrame, batch_id: int) -> None:

@@ -20,7 +20,8 @@ JOINED_MEASURES = ("precipitation", "weather_code", "temperature_2m")
 
 def enriched_updates_job(updates: DataFrame, hours: DataFrame, folder: str) -> StreamJob:
     """Store each streamed report with its delay and its row of the stored weather `hours`."""
-    schema = f"update_id bigint, {typed_schema(_REPORT)}, delay_seconds bigint, {typed_schema((*MART_WEATHER_COLUMNS, MATCH_FLAG))}"
+    weather_columns = typed_schema((*MART_WEATHER_COLUMNS, MATCH_FLAG))
+    schema = f"update_id bigint, {typed_schema(_REPORT)}, delay_seconds bigint, {weather_columns}"
     table = AppendTable(updates.sparkSession, f"{folder}/reports", schema)
     typed = type_accidents(updates, ["update_id", "received_at", *_REPORT, *CELL])
     reports = with_accident_hour(typed).withColumn("delay_seconds", seconds_between(wall_time(), F.col("received_at")))
@@ -38,7 +39,8 @@ def accident_weather_job(raw_accidents: DataFrame, raw_weather: DataFrame, folde
     and all accidents so far with its new hours, and no match is ever found twice. Accidents that are
     still waiting appear in the result without weather.
     """
-    spark, accident_columns = raw_accidents.sparkSession, (*_REPORT, *CELL_HOUR)
+    spark = raw_accidents.sparkSession
+    accident_columns = (*_REPORT, *CELL_HOUR)
     accidents = AppendTable(spark, f"{folder}/accidents", typed_schema(accident_columns))
     hours = AppendTable(spark, f"{folder}/hours", typed_schema((*CELL_HOUR, *JOINED_MEASURES)))
     matches = AppendTable(spark, f"{folder}/matches", typed_schema((*accident_columns, *JOINED_MEASURES)))
@@ -64,7 +66,8 @@ def accident_weather_job(raw_accidents: DataFrame, raw_weather: DataFrame, folde
         everything = matches.read().withColumn(MATCH_FLAG, F.lit(True)).unionByName(
             waiting.withColumn(MATCH_FLAG, F.lit(False)), allowMissingColumns=True
         )
-        return prefix_columns(everything.select(*_REPORT, *CELL, MATCH_FLAG, *JOINED_MEASURES), JOINED_MEASURES, "clima_")
+        shown = everything.select(*_REPORT, *CELL, MATCH_FLAG, *JOINED_MEASURES)
+        return prefix_columns(shown, JOINED_MEASURES, "clima_")
 
     return StreamJob(both, store, result, folder)
 

@@ -19,7 +19,9 @@ def accident_files_job(spark: SparkSession, watched: str, folder: str, files_per
     The stream carries only paths. The batch reader opens the files, so a large one is still split.
     """
     table = AppendTable(spark, f"{folder}/accidents", text_schema(("file_name", *ACCIDENT_COLUMNS)))
-    files = spark.readStream.load(watched, "binaryFile", _BINARY_FILE, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    # By default Spark would ignore a late file whose modification time is a week behind the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    files = reader.load(watched, "binaryFile", _BINARY_FILE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         paths = [row.path for row in batch.where(is_source()).collect()]

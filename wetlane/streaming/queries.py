@@ -43,7 +43,8 @@ def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enrich_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach stored weather to reports as they arrive, and note how late each is."""
     hours = write_scratch_table(weather_hours(raw_weather(spark, data_dir)), "weather_hours")
-    return enrichment.enriched_updates_job(_replay(spark, data_dir, "accident_updates"), hours, _new_folder(spark)).catch_up()
+    updates = _replay(spark, data_dir, "accident_updates")
+    return enrichment.enriched_updates_job(updates, hours, _new_folder(spark)).catch_up()
 
 
 def stream_accident_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
