@@ -79,7 +79,7 @@ def test_a_stopped_append_neither_skips_nor_repeats_a_file(spark, tmp_path, monk
 def test_a_refresh_rewrites_only_the_dates_it_touches(spark, mart):
     untouched = files_of(mart, SEVENTH)
     delivered = updates(spark, {"id": "c", "update_id": 2}, {"id": "new", "data_inversa": str(SIXTH)})
-    assert mart.refresh(delivered, weather(spark, {})) == {None, FIFTH, SIXTH}
+    assert mart.refresh(delivered, weather(spark, {"timestamp": f" {FIFTH}T04:00"})) == {None, FIFTH, SIXTH}
 
     outdated = updates(spark, {"id": "c", "received_at": datetime(2026, 1, 1), "data_inversa": str(SEVENTH)})
     assert not mart.refresh(delivered.union(outdated), weather(spark, {}))

@@ -6,14 +6,14 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wetlane.functions.aggregates import row_count, sums, sums_or_zero
+from wetlane.functions.aggregates import row_count, sums_or_zero
 from wetlane.functions.clock import hour_bit
 from wetlane.functions.weather_codes import standard_label
 from wetlane.operators.columns import literal_rows
 from wetlane.operators.joins import lookup_join
 from wetlane.operators.ranking import share_of_total
-from wetlane.plans.weather_hours import weather_hours, with_accident_hour
-from wetlane.schemas import CELL_DAY, CELL_HOUR, NUMERIC_MEASURES
+from wetlane.plans.weather_hours import weather_hours, with_accident_hour, with_accident_totals
+from wetlane.schemas import CELL_DAY, NUMERIC_MEASURES
 
 BAND_WIDTHS = {
     "precipitation": 2.5,
@@ -74,10 +74,8 @@ def casualty_correlations(accidents: DataFrame) -> DataFrame:
 
 def rate_by_weather(accidents: DataFrame, raw_weather: DataFrame) -> DataFrame:
     """Typed accidents per 1000 hours of each kind of weather, by day and night, counting quiet hours too."""
-    per_hour = with_accident_hour(accidents).groupBy(*CELL_HOUR).agg(row_count(), *sums("mortos"))
     exposure = (
-        weather_hours(raw_weather, ["weather_code", "is_day"])
-        .join(per_hour, list(CELL_HOUR), "left")
+        with_accident_totals(weather_hours(raw_weather, ["weather_code", "is_day"]), accidents)
         .groupBy(standard_label().alias("weather_desc"), "is_day")
         .agg(row_count("n_hours"), *sums_or_zero("accidents", "mortos"))
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wetlane.functions.aggregates import row_count, sums, sums_or_zero
 from wetlane.functions.clock import hour_bit, hour_number, hours_in, start_of_hour
 from wetlane.functions.weather_codes import standard_label, verbose_label
-from wetlane.plans.weather_hours import with_accident_hour
-from wetlane.schemas import CELL, CELL_DAY, CELL_HOUR
+from wetlane.plans.weather_hours import with_accident_totals
+from wetlane.schemas import CELL, CELL_DAY
 
 DAILY_MEASURES = ("precipitation", "weather_code", "temperature_2m", "wind_gusts_10m")
 
@@ -40,8 +40,7 @@ def rain_spells(hours: DataFrame, accidents: DataFrame) -> DataFrame:
 
     A cell's window holds at most one row per clock hour, however often its raw rows repeat.
     """
-    per_hour = with_accident_hour(accidents).groupBy(*CELL_HOUR).agg(row_count())
-    wet = hours.where("precipitation > 0").join(per_hour, list(CELL_HOUR), "left").withColumn("hour_no", hour_number())
+    wet = with_accident_totals(hours.where("precipitation > 0"), accidents).withColumn("hour_no", hour_number())
     spell = F.col("hour_no") - F.row_number().over(Window.partitionBy(*CELL).orderBy("hour_no"))
     spells = wet.withColumn("spell", spell).groupBy(*CELL, "spell").agg(
         start_of_hour(F.min("hour_no")).alias("started_at"),

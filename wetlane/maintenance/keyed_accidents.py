@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wetlane.plans.staging import stage_accidents
+from wetlane.plans.staging import next_key, stage_accidents
 from wetlane.schemas import STAGED_ACCIDENT_COLUMNS, typed_schema
 from wetlane.sources.accident_files import as_raw_accidents, is_source, source_records
 from wetlane.sources.committed import AppendTable
@@ -37,8 +37,8 @@ class KeyedAccidents:
                     return
                 self._files.append(waiting.orderBy("file_name").limit(self.files_per_step), step)
             paths = [row.path for row in self._files.read_step(step).collect()]
-            last_key = self.read().agg(F.max("id_accidente")).first()[0] or 0
-            staged = stage_accidents(as_raw_accidents(source_records(self.spark, paths)), first_key=last_key + 1)
+            raw = as_raw_accidents(source_records(self.spark, paths))
+            staged = stage_accidents(raw, first_key=next_key(self.read()))
             self._rows.append(staged.withColumn("is_new", F.lit(True)), step)
 
     def read(self) -> DataFrame:

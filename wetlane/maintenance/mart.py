@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from wetlane.functions.grid import grid_cell
 from wetlane.functions.text import is_given
 from wetlane.operators.columns import literal_rows
-from wetlane.operators.dates import Dates, distinct_dates, on_dates
+from wetlane.operators.dates import Dates, distinct_dates, may_start_with_dates, on_dates
 from wetlane.operators.joins import lookup_join
 from wetlane.operators.numbering import number_rows
 from wetlane.operators.versions import newer_versions
 from wetlane.plans.mart import MART_PARTITION, arrange_by_date, enrich, enrich_from_raw, read_mart
-from wetlane.plans.staging import TYPED_ACCIDENT_COLUMNS, type_accidents
+from wetlane.plans.staging import TYPED_ACCIDENT_COLUMNS, next_key, type_accidents
 from wetlane.plans.weather_hours import weather_hours
 from wetlane.schemas import MART_ACCIDENT_COLUMNS, MART_COLUMNS, MATCH_FLAG, UPDATE_VERSION, typed_schema
 from wetlane.sources.committed import AppendTable, KeyedTable
@@ -49,17 +49,21 @@ class StoredMart:
         typed = type_accidents(updates.where(is_given("id")), [*TYPED_ACCIDENT_COLUMNS, *UPDATE_VERSION])
         newer = newer_versions(typed, self._applied_updates.read(), ["id_origen"], UPDATE_VERSION)
         winners = write_scratch_table(newer, "updates")
-        stored, ids = self.read(), winners.select("id_origen")
-        replaced = materialize(
-            lookup_join(stored.select("id_origen", "id_accidente", MART_PARTITION), ids, ["id_origen"], "left_semi")
-        )
-        dates = distinct_dates(winners.select(MART_PARTITION).union(replaced.select(MART_PARTITION)), MART_PARTITION)
-        if dates:
-            last_key = stored.agg(F.max("id_accidente")).first()[0] or 0
-            fresh = _with_keys(enrich_from_raw(winners, raw_weather), ids, replaced, last_key).select(*MART_COLUMNS)
-            kept = lookup_join(stored.where(on_dates(MART_PARTITION, dates)), ids, ["id_origen"], "left_anti")
-            self._replace_dates(dates, kept.unionByName(fresh))
-            self._applied_updates.merge(winners)
+        ids = winners.select("id_origen")
+
+        stored = self.read()
+        stored_keys = stored.select("id_origen", "id_accidente", MART_PARTITION)
+        replaced = materialize(lookup_join(stored_keys, ids, ["id_origen"], "left_semi"))
+        new_dates = distinct_dates(winners, MART_PARTITION)
+        dates = new_dates | distinct_dates(replaced, MART_PARTITION)
+        if not dates:
+            return dates
+
+        enriched = enrich_from_raw(winners, raw_weather.where(may_start_with_dates("timestamp", new_dates)))
+        fresh = enriched.join(_keys_for(ids, replaced, stored_keys), "id_origen").select(*MART_COLUMNS)
+        kept = lookup_join(stored.where(on_dates(MART_PARTITION, dates)), ids, ["id_origen"], "left_anti")
+        self._replace_dates(dates, kept.unionByName(fresh))
+        self._applied_updates.merge(winners)
         return dates
 
     def backfill(self, new_raw_weather: DataFrame) -> DataFrame:
@@ -103,8 +107,8 @@ class StoredMart:
             no_rows.write.parquet(f"{self.path}/{MART_PARTITION}={day or _NULL_PARTITION}", "overwrite")
 
 
-def _with_keys(reports: DataFrame, ids: DataFrame, replaced: DataFrame, last_key: int) -> DataFrame:
+def _keys_for(ids: DataFrame, replaced: DataFrame, stored: DataFrame) -> DataFrame:
+    """`id_accidente` for each source id: the smallest of the rows that it replaces, or else a new one."""
     known = replaced.groupBy("id_origen").agg(F.min("id_accidente").alias("id_accidente"))
     unknown = ids.join(known, "id_origen", "left_anti")
-    keys = known.unionByName(number_rows(unknown, ["id_origen"], "id_accidente", first=last_key + 1))
-    return reports.join(keys, "id_origen")
+    return known.unionByName(number_rows(unknown, ["id_origen"], "id_accidente", first=next_key(stored)))

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Dates = Collection[date | None]
+_MOST_PREFIXES = 62
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
@@ -19,3 +20,14 @@ def on_dates(column: str, dates: Dates) -> Column:
     listed = ", ".join(f"DATE '{day}'" for day in sorted(filter(None, dates)))
     condition = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
     return condition | F.isnull(column) if None in dates else condition
+
+
+def may_start_with_dates(column: str, dates: Dates) -> Column:
+    """Like `on_dates` for raw text that begins with a date, so that raw files can be skipped before parsing.
+
+    It also lets through padded text, and everything if there are too many dates to list.
+    """
+    if len(dates) > _MOST_PREFIXES:
+        return F.lit(True)
+    prefixes = [" ", *sorted(filter(None, dates))]
+    return F.expr(" OR ".join(f"startswith(`{column}`, '{prefix}')" for prefix in prefixes))

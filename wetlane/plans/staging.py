@@ -89,6 +89,11 @@ def stage_accidents(
     return number_rows(raw, key_order, "id_accidente", [accident_column(name) for name in columns], first_key)
 
 
+def next_key(accidents: DataFrame) -> int:
+    """The first `id_accidente` after those in use."""
+    return (accidents.agg(F.max("id_accidente")).first()[0] or 0) + 1
+
+
 def with_weather_keys(raw: DataFrame) -> DataFrame:
     """Raw weather plus its cell, date and hour. Despite its name, `timestamp_utc` is local wall-clock time."""
     keys = {

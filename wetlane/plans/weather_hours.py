@@ -17,13 +17,16 @@ from wetlane.plans.staging import typed_measures, with_weather_keys
 from wetlane.schemas import CELL_HOUR, MEASURES
 from wetlane.sources.warehouse import Warehouse
 
+# Shuffling and sorting in this order leaves the hours sorted by date, by which stored copies can then be skipped.
+_DATE_FIRST = ("fecha", "lat_r", "lon_r", "hora")
+
 
 def pick_hours(keyed: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Weather hours with the typed `measures`, from rows of `with_weather_keys`."""
     # Later measures only break ties between rows that agree on those asked for, so they are never read.
-    deciding = MEASURES[: max(map(MEASURES.index, measures), default=-1) + 1]
+    deciding = MEASURES[: max(map(MEASURES.index, measures)) + 1]
     placed = keyed.where(all_present(*CELL_HOUR)).select(*CELL_HOUR, *deciding)
-    kept = first_per_key(placed, CELL_HOUR, ascending(*deciding)) if deciding else placed.distinct()
+    kept = first_per_key(placed, _DATE_FIRST, ascending(*deciding))
     return kept.select(*CELL_HOUR, *typed_measures(measures))
 
 
@@ -54,6 +57,12 @@ def with_weather(accidents: DataFrame, raw_weather: DataFrame, measures: Sequenc
     return attach_hours(accidents, weather_hours(raw_weather, measures, wanted))
 
 
+def with_accident_totals(hours: DataFrame, accidents: DataFrame) -> DataFrame:
+    """Each weather hour once, with its number of typed `accidents` and their `mortos`; null without any."""
+    per_hour = with_accident_hour(accidents).groupBy(*_DATE_FIRST).agg(row_count(), *sums("mortos"))
+    return hours.join(per_hour, list(_DATE_FIRST), "left")
+
+
 def unplaced_weather(raw: DataFrame) -> DataFrame:
     """The raw rows without a readable place or hour."""
     return with_weather_keys(raw).where(~all_present(*CELL_HOUR)).select(*raw.columns)

@@ -18,6 +18,9 @@ from wetlane.operators.joins import lookup_join
 from wetlane.operators.ranking import first_per_key
 from wetlane.sources.filesystem import finished_outputs, literal_path
 
+# Some clusters turn the marker off by default.
+_WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 class AppendTable:
     """A table that holds the rows of all its steps."""
@@ -36,7 +39,8 @@ class AppendTable:
         return max(self.steps(), default=-1) + 1
 
     def append(self, rows: DataFrame, step: int) -> None:
-        rows.selectExpr(*self.schema.names).write.parquet(f"{self.folder}/{step:08d}-{uuid.uuid4().hex}")
+        writer = rows.selectExpr(*self.schema.names).write.option(_WRITE_MARKER, True)
+        writer.parquet(f"{self.folder}/{step:08d}-{uuid.uuid4().hex}")
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.scan(*self.steps(before).values())

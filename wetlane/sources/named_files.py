@@ -41,16 +41,17 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     The lines are sorted and written in evenly sized pieces, however unequal the files are. All that
     is left to a single task is to copy a file's pieces end to end.
     """
-    folder, piece_folder = _prepare(lines, folder), _prepare(lines, scratch_folder(lines.sparkSession, "pieces"))
+    folder = _prepare(lines, folder)
+    piece_folder = _prepare(lines, scratch_folder(lines.sparkSession, "pieces"))
 
     def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
         for name, run in groupby(rows, itemgetter(0)):
             piece = uuid.uuid4().hex
+            _, first_line_no, first_line = next(run)
             with _publishing(piece_folder, piece) as target:
-                for _, last_line_no, data in run:
-                    target.write(data)
-            yield pa.record_batch({"file_name": [name], "line_no": [last_line_no], "piece": [piece]})
+                target.writelines(chain([first_line], map(itemgetter(2), run)))
+            yield pa.record_batch({"file_name": [name], "line_no": [first_line_no], "piece": [piece]})
 
     def join_pieces(files: Iterator) -> None:
         filesystem, path = _locate(piece_folder)

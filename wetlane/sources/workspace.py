@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,12 +39,3 @@ def write_scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for a few uses. Lost parts are recomputed from their lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wetlane.operators.dates import distinct_dates, on_dates
 from wetlane.operators.joins import lookup_join
 from wetlane.sources.committed import AppendTable
-from wetlane.sources.workspace import cached
+from wetlane.sources.workspace import materialize
 
 
 def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -17,6 +17,6 @@ def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def append_unseen(table: AppendTable, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
     """Append the `rows`, whose `keys` are distinct, that no earlier batch had, however long ago that was."""
-    with cached(rows):
-        seen = on_dates_of(table.read(before=batch_id), rows).select(*keys)
-        table.append(lookup_join(rows, seen, keys, "left_anti").sortWithinPartitions("fecha"), batch_id)
+    rows = materialize(rows)
+    seen = on_dates_of(table.read(before=batch_id), rows).select(*keys)
+    table.append(lookup_join(rows, seen, keys, "left_anti").sortWithinPartitions("fecha"), batch_id)
