@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wetlane.functions.aggregates import row_count, sums_or_zero
@@ -46,13 +46,17 @@ def monthly_quantiles(
     hours: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001
 ) -> DataFrame:
     """Percentiles of each numeric measure of the weather hours, per month, each off by at most `rank_error` in rank."""
-    values = hours.withColumn("month", F.trunc("fecha", "month")).unpivot("month", NUMERIC_MEASURES, "measure", "value")
-    fractions = [percentile / 100 for percentile in percentiles]
-    summaries = values.dropna().groupBy("month", "measure").agg(
-        row_count("n_values"), F.percentile_approx("value", fractions, round(1 / rank_error)).alias("estimate")
-    )
-    listed = summaries.withColumn("percentile", F.lit(list(percentiles))).select(
-        "month", "measure", "n_values", F.inline(F.arrays_zip("percentile", "estimate"))
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+
+    def summary(measure: str) -> Column:
+        estimates = F.percentile_approx(F.col(measure).cast("double"), fractions, round(1 / rank_error))
+        return F.struct(F.count(measure).alias("n_values"), estimates.alias("estimate")).alias(measure)
+
+    per_month = hours.groupBy(F.trunc("fecha", "month").alias("month")).agg(*map(summary, NUMERIC_MEASURES))
+    listed = (
+        per_month.unpivot("month", NUMERIC_MEASURES, "measure", "summary")
+        .select("month", "measure", "summary.*", F.lit(list(percentiles)).alias("percentile"))
+        .select("month", "measure", "n_values", F.inline(F.arrays_zip("percentile", "estimate")))
     )
     return listed.select("month", "measure", "percentile", "n_values", "estimate")
 

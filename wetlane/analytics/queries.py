@@ -44,162 +44,171 @@ def _stored_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the five dashboard panels over the whole stored mart."""
+    """The unfiltered dashboard, one row per panel and label, read from a stored mart."""
     return dashboard.panels(_stored_mart(spark, data_dir))
 
 
 def dashboard_state_recent(
     spark: SparkSession, data_dir: str, setting: DashboardFilter = RIO_LAST_12_MONTHS
 ) -> DataFrame:
-    """Answer the five panels for one state and the previous 12 months."""
+    """The dashboard under one filter setting; by default Rio de Janeiro in the 12 months before April 2026."""
     return dashboard.panels(_stored_mart(spark, data_dir), setting)
 
 
 def dashboard_saved_filters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the five panels for every saved filter."""
+    """The dashboard under each saved filter setting, so that all of them can be served without a query."""
     mart = _stored_mart(spark, data_dir)
     return dashboard.panels_per_filter(mart, read_table(spark, data_dir, "dashboard_filters"))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store totals for every combination of state, month, weekday and condition."""
+    """Stored totals by any subset of state, month, weekday and condition, for drilling down without a scan."""
     return scratch_warehouse(spark).replace("marts", "accident_cube", dashboard.cube(_accidents(spark, data_dir)))
 
 
 def top_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the five most frequent causes nationally and in each state."""
+    """The five leading causes of the country and of each state, as shares of those five and of all accidents."""
     return breakdowns.top_causes(_accidents(spark, data_dir))
 
 
 def weekday_accidents_and_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how accidents and deaths move through the week."""
+    """Accidents and deaths per weekday label, Monday first, each also as a share of the week."""
     return breakdowns.by_weekday(_accidents(spark, data_dir))
 
 
 def casualties_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which reported weather condition has the most deaths and injuries."""
+    """Dead and injured per weather condition that officers reported, with the heaviest rain measured under it."""
     enriched = enrich_from_raw(_accidents(spark, data_dir), raw_weather(spark, data_dir))
     return breakdowns.casualties_by_condition(enriched)
 
 
 def severity_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare deaths and people affected per accident across weekdays and conditions."""
+    """Dead, and dead plus injured, per accident by weekday and by condition: how bad accidents are, not how many."""
     return breakdowns.severity_rates(_accidents(spark, data_dir))
 
 
 def state_vs_national_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each cause's and condition's share in every state beside its national share."""
+    """How much more or less common each cause and condition is in a state than in the whole country."""
     return breakdowns.state_vs_national(_accidents(spark, data_dir))
 
 
 def daily_state_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow accidents and deaths day by day in each state."""
+    """Per state and day: accidents, the change against the week before, and deaths since New Year."""
     return breakdowns.daily_trend(_accidents(spark, data_dir))
 
 
 def split_road_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the road layout into one row per accident and layout."""
+    """Each accident's road layouts as separate rows in written order, so that they can be counted and joined."""
     return highways.road_layouts(stage_accidents(raw_accidents(spark, data_dir), ["tracado_via"]))
 
 
 def highway_black_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the three deadliest kilometres of each highway in each state."""
+    """The three kilometres with the most deaths on each state's part of a highway, and their accidents in rain.
+
+    They are where road works would save the most lives.
+    """
     return highways.black_spots(_accidents_with(spark, data_dir, ["precipitation"]))
 
 
 def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accidents that follow another within 2 km and two hours."""
+    """Accidents with an earlier one at most 2 km and two hours away, which may have caused them."""
     accidents = stage_accidents(raw_accidents(spark, data_dir), [*HIGHWAY, "km", "data_inversa", "horario"])
     return highways.secondary_accidents(accidents)
 
 
 def officer_vs_measured_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the weather that officers reported with the weather measured."""
+    """Accidents per pair of reported condition and measured weather, to see how far the reports can be trusted."""
     return weather_effects.reported_vs_measured(_accidents_with(spark, data_dir, ["precipitation", "weather_code"]))
 
 
 def severity_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how severity changes with rain, gusts, low cloud, sunlight and temperature."""
+    """Dead and injured per accident in bands of five weather measures, to find where severity starts to rise."""
     return weather_effects.severity_by_band(_accidents_with(spark, data_dir, list(weather_effects.BAND_WIDTHS)))
 
 
 def weather_casualty_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate each weather measure with the deaths, injuries and vehicles of accidents."""
+    """The correlation of each of eight weather measures with an accident's deaths, injuries and vehicles."""
     return weather_effects.casualty_correlations(_accidents_with(spark, data_dir, NUMERIC_MEASURES))
 
 
 def accident_rate_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate accidents to the hours of exposure in each kind of weather."""
+    """Accidents per 1000 hours of each kind of weather, by day and night.
+
+    Plain counts would only show that clear skies are common.
+    """
     return weather_effects.rate_by_weather(_accidents(spark, data_dir), raw_weather(spark, data_dir))
 
 
 def rain_relative_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much rain raises each kind of accident."""
+    """Per kind of accident, how many times likelier it is in a wet hour than in a dry one of the same cell and day."""
     return weather_effects.rain_relative_risk(_accidents(spark, data_dir), raw_weather(spark, data_dir))
 
 
 def nearest_cell_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each accident the weather of the nearest cell that has its hour."""
+    """Every accident with weather from at most three cells away, for when its own cell has none at that hour."""
     return nearby_weather.nearest_cell_weather(_keyed_places(spark, data_dir), raw_weather(spark, data_dir))
 
 
 def interpolated_accident_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate temperature, humidity and wind at the exact time of each accident."""
+    """Every accident with temperature, humidity and wind interpolated between the readings around it."""
     return nearby_weather.interpolated_weather(_keyed_places(spark, data_dir), raw_weather(spark, data_dir))
 
 
 def rain_before_accident(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the rain in the hours leading up to each accident."""
+    """Every placed and timed accident with the rain of its last 3 and 24 hours: a road stays wet after rain ends."""
     return nearby_weather.rain_before(_keyed_places(spark, data_dir), raw_weather(spark, data_dir))
 
 
 def decode_weather_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the weather codes in both wordings and count the hours of each."""
+    """Staged weather rows per WMO code with both of its labels, which also shows codes that have no label."""
     return weather_history.code_counts(stage_weather(raw_weather(spark, data_dir)))
 
 
 def daily_weather_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll hourly weather up to one row per cell and day."""
+    """One row per cell and day with rain, temperature range, strongest gust, main code and the hours it lacks."""
     return weather_history.daily_summary(weather_hours(raw_weather(spark, data_dir), weather_history.DAILY_MEASURES))
 
 
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find unbroken spells of rain and the accidents during them."""
+    """One row per run of consecutive wet hours in a cell, with its accidents overall and in its first hour."""
     hours = weather_hours(raw_weather(spark, data_dir), ["precipitation"])
     return weather_history.rain_spells(hours, _accidents(spark, data_dir))
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join neighbouring cells with many accidents into hotspots."""
+    """Every cell with at least five accidents, with the name and size of the connected area that it belongs to."""
     return places.hotspots(_accidents(spark, data_dir))
 
 
 def accident_location_centres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the accidents into 20 zones and find the centre of each."""
+    """Twenty centres that lie close to as many accidents as possible, for example to place rescue bases."""
     return places.zone_centres(_accidents(spark, data_dir))
 
 
 def frequent_accident_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find frequent combinations of cause, road and weather, and how deadly each is."""
+    """Sets of circumstances shared by at least 1 percent of accidents, and how much likelier they are to be fatal."""
     return factors.frequent_factors(_accidents_with(spark, data_dir, ["weather_code"]))
 
 
 def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct towns, cells and cell days from summaries stored per state and month."""
+    """Estimated numbers of towns, cells and cell days per state and month, per state and nationally.
+
+    They come from stored monthly sketches, which can be merged where distinct counts cannot.
+    """
     summaries = estimates.place_summaries(_accidents(spark, data_dir))
     return estimates.distinct_places(scratch_warehouse(spark).replace("marts", "place_summaries", summaries))
 
 
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the monthly distribution of each weather measure."""
+    """Estimated percentiles of each weather measure per month, which say what counts as extreme in that season."""
     return estimates.monthly_quantiles(weather_hours(raw_weather(spark, data_dir), NUMERIC_MEASURES))
 
 
 def approx_busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the cells with at least a thousandth of all accidents."""
+    """The cells with at least a thousandth of all accidents, found in bounded memory."""
     return estimates.busiest_cells(_accidents(spark, data_dir))
 
 
 def bootstrap_death_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put 95 percent intervals on deaths per accident by reported condition."""
+    """Deaths per accident for each reported condition, with an interval that shows how little a rare one proves."""
     return estimates.death_rate_intervals(_accidents(spark, data_dir))

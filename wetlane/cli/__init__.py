@@ -3,8 +3,11 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
+
 from wetlane.cli.arguments import build_parser
 from wetlane.cli.commands import ChecksFailed
+from wetlane.plans.staging import UnreadableValue
 from wetlane.session import build_session
 
 log = logging.getLogger(__name__)
@@ -19,6 +22,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.command(build_session(args.master), args)
     except ChecksFailed:
         return 1
+    except (AnalysisException, FileNotFoundError, UnreadableValue) as problem:
+        log.error("%s failed: %s", args.command.__name__, problem)
+        return 1
     except Exception:
         log.exception("%s failed", args.command.__name__)
         return 1

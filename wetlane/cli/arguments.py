@@ -75,10 +75,11 @@ def _bound_options(parser: ArgumentParser) -> None:
 
 def _filter_options(parser: ArgumentParser) -> None:
     parser.add_argument("--uf", help="state")
-    parser.add_argument("--last-n", type=int, help="length of the relative period, which also needs --as-of")
+    parser.add_argument("--last-n", type=int, help="keep the N whole units before the one that holds --as-of")
     parser.add_argument("--last-unit", choices=PERIOD_UNITS, default="month")
     for name in ("date_from", "date_to", "as_of"):
         parser.add_argument(_option(name), type=date.fromisoformat, metavar="YYYY-MM-DD")
+    parser.set_defaults(as_of=date.today())
 
 
 def _trigger_option(parser: ArgumentParser) -> None:
@@ -92,7 +93,7 @@ def _stream_options(parser: ArgumentParser) -> None:
 
 
 def _query_options(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=all_queries())
+    parser.add_argument("name", choices=all_queries(), metavar="name", help="as listed by the queries command")
     parser.add_argument("data_dir")
     parser.add_argument("--output", help="write the whole result to this new Parquet folder")
 
@@ -129,5 +130,6 @@ def build_parser() -> ArgumentParser:
     add(commands.try_provider, ["output"], _warehouse_options, _provider_options)
     add(commands.watch, ["accident_folder", "state_folder"], _trigger_option)
     add(commands.stream, [], _stream_options, _trigger_option)
+    add(commands.queries, [])
     add(commands.query, [], _query_options)
     return parser

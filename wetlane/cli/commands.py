@@ -1,6 +1,8 @@
 """What each command does. Its docstring is its help text."""
 
+import inspect
 import logging
+import textwrap
 from argparse import Namespace
 from dataclasses import fields
 
@@ -158,6 +160,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     _run_stream(make_job(*inputs, args.state_folder), args)
 
 
+def queries(spark: SparkSession, args: Namespace) -> None:
+    """List the queries and what each returns."""
+    for name, function in all_queries().items():
+        print(f"{name}\n{textwrap.indent(inspect.getdoc(function), '    ')}\n")
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one query on a dataset folder."""
     result = all_queries()[args.name](spark, args.data_dir)

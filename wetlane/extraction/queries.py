@@ -18,28 +18,34 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plan_weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dates and rounded coordinates that need weather, in request order."""
+    """Each date and rounded place that has an accident, with its position among that date's places.
+
+    Asking once per place and day, not once per accident, keeps the number of calls down.
+    """
     return requests.in_request_order(_places(spark, data_dir))
 
 
 def batch_pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the coordinates of unsettled dates into batches and build each batch's request."""
+    """The calls still to be made: one query string per unsettled date and batch of up to 100 places."""
     pending = requests.pending_places(_places(spark, data_dir), read_table(spark, data_dir, "fetch_ledger"))
     return requests.batch_requests(pending).drop("latitudes", "longitudes")
 
 
 def request_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size the extraction: coordinates and requests per date and in total."""
+    """How many places and calls each date needs, plus a total row, to foresee how long fetching will take."""
     return requests.summarize_requests(_places(spark, data_dir))
 
 
 def extraction_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the needed dates that are complete, failed and pending."""
+    """Where the extraction stands: one row each for its complete, failed and pending dates."""
     return ledger.progress(_places(spark, data_dir), read_table(spark, data_dir, "fetch_ledger"))
 
 
 def extract_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the weather of all unsettled dates and return the rows that were stored."""
+    """The raw weather rows that a run over all unsettled dates adds to the weather folder.
+
+    A refused batch marks its date as failed but stops nothing.
+    """
     folder = scratch_folder(spark, "weather")
     offline_extraction(spark, data_dir, folder).run(raw_accidents(spark, data_dir))
     if not exists(spark, folder):
@@ -48,7 +54,10 @@ def extract_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_weather_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: stop between storing weather and marking its dates, restart, and show the ledger."""
+    """The ledger after a recovery drill, one row per date.
+
+    Weather is stored without marking its dates, as after a crash, and a normal run then takes over.
+    """
     extraction = offline_extraction(spark, data_dir, scratch_folder(spark, "weather"))
     first_step = next(extraction.pending_steps(_places(spark, data_dir)), None)
     if first_step is not None:
@@ -58,48 +67,57 @@ def resume_weather_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_hourly_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn logged JSON replies into raw weather rows."""
+    """One raw weather row per logged reply, location and hour. Refused and cut-off replies give none."""
     return replies.flatten_replies(read_table(spark, data_dir, "hourly_replies"), ["reply_id"]).drop("body_position")
 
 
 def date_status_from_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Settle each date from the call log and enter the complete and failed ones in a ledger."""
+    """Each date's status and request counts, rebuilt from the call log.
+
+    Complete and failed dates are also written to a ledger, so a lost ledger can be recovered this way.
+    """
     outcomes = materialize(ledger.date_outcomes(read_table(spark, data_dir, "hourly_replies")))
     ledger.Ledger(spark, scratch_folder(spark, "ledger")).mark(outcomes)
     return outcomes
 
 
 def reply_grid_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map each requested cell to the cells that the service answered for."""
+    """Pairs of requested and answered cells, with their distance in steps and their frequency.
+
+    Where the two differ, weather is stored under a cell in which no accident looks for it.
+    """
     return replies.grid_offsets(read_table(spark, data_dir, "hourly_replies"))
 
 
 def plan_point_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare each accident's parameters for a single lookup, with its local time as Unix seconds."""
+    """Place, date, hour and Unix time of every accident that can be looked up on its own."""
     return lookups.plan_lookups(stage_accidents(raw_accidents(spark, data_dir), lookups.LOOKUP_INPUTS))
 
 
 def point_weather_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the point provider's stored replies into typed fields and a day phase."""
+    """One typed row per stored lookup at the point provider; a failed one has only its status."""
     return lookups.decode_point(read_table(spark, data_dir, "lookup_replies"))
 
 
 def archive_hour_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each accident's hour from the archive provider's stored replies."""
+    """One typed row per stored lookup at the archive provider, taken from the accident's hour of the day."""
     return lookups.decode_archive(read_table(spark, data_dir, "lookup_replies"))
 
 
 def provider_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the providers by successful lookups and filled variables."""
+    """How often each provider fills each of 16 variables, as a basis for choosing between them."""
     return providers.coverage(read_table(spark, data_dir, "lookup_replies"))
 
 
 def provider_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far the providers disagree about the same accidents."""
+    """Bias and spread between the two providers for seven variables, over accidents that both answered."""
     return providers.agreement(read_table(spark, data_dir, "lookup_replies"))
 
 
 def provider_trial_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable sample of five accidents per state and condition for trying out a provider."""
+    """Up to five accidents per state and reported condition, with sampling weights.
+
+    Rare conditions are included on purpose, since they are the hardest test of a provider.
+    """
     columns = (*lookups.LOOKUP_INPUTS, *providers.STRATUM)
     return providers.trial_sample(stage_accidents(raw_accidents(spark, data_dir), columns))

@@ -11,7 +11,7 @@ from wetlane.sources.delimited import list_files
 
 
 class KeyedAccidents:
-    """Each step stores some files' names and then their rows. It counts only once the rows are stored."""
+    """Each step stores the names of up to `files_per_step` files, and counts once their rows are stored too."""
 
     def __init__(self, spark: SparkSession, folder: str, files_per_step: int = 100_000):
         self.spark, self.files_per_step = spark, files_per_step

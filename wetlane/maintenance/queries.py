@@ -20,7 +20,7 @@ def _stored_mart(spark: SparkSession, data_dir: str) -> StoredMart:
 
 
 def upsert_accident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge late and corrected reports into the stored raw accident table."""
+    """The stored raw accident table after all updates: one row per updated id, other rows as they were."""
     table = ReportTable(spark, scratch_folder(spark, "reports"))
     table.start_from(raw_accidents(spark, data_dir))
     table.upsert(read_table(spark, data_dir, "accident_updates"))
@@ -28,14 +28,17 @@ def upsert_accident_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accident_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every version of each updated report, and show when it was valid and what changed."""
+    """An audit trail: one row per version of an updated report, with its validity and changed columns.
+
+    The stored table also holds each version's whole report.
+    """
     history = report_history(read_table(spark, data_dir, "accident_updates"))
     stored = scratch_warehouse(spark).replace("staging", "report_history", history)
     return stored.select("id", "version_no", "update_id", "valid_from", "valid_to", "changed_columns")
 
 
 def merge_weather_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge refetched weather into the compact weather table, the newest reply winning."""
+    """The stored weather hours after refetched replies have replaced or added hours, with the reply behind each."""
     table = WeatherTable(spark, scratch_folder(spark, "weather_hours"))
     table.start_from(weather_hours(raw_weather(spark, data_dir)))
     table.merge_replies(read_table(spark, data_dir, "hourly_replies"))
@@ -43,7 +46,10 @@ def merge_weather_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_with_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the delivered files to the keyed accident table without renumbering its rows."""
+    """The keyed accident table after the delivered files are added.
+
+    Earlier rows keep their keys, so whatever points to them stays valid.
+    """
     table = KeyedAccidents(spark, scratch_folder(spark, "keyed_accidents"))
     table.start_from(raw_accidents(spark, data_dir))
     table.append_files(unpack_folder(spark, data_dir, "accident_files"))
@@ -53,13 +59,16 @@ def append_with_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_mart_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring the stored mart up to date with late and corrected reports, rewriting only the dates they touch."""
+    """The stored mart, without keys, after late and corrected reports.
+
+    Its rows equal those of a rebuild, but dates that no update touches are not written again.
+    """
     mart = _stored_mart(spark, data_dir)
     mart.refresh(read_table(spark, data_dir, "accident_updates"), raw_weather(spark, data_dir))
     return mart.read().drop("id_accidente")
 
 
 def backfill_mart_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch the pending dates, fill in the stored mart rows that had no weather and show them."""
+    """The stored mart rows that got their weather from fetching the dates that were still pending."""
     filled = _stored_mart(spark, data_dir).backfill(extract_hourly_weather(spark, data_dir))
     return filled.select("id_accidente", "data_inversa", *MART_WEATHER_COLUMNS)

@@ -29,7 +29,7 @@ def _examples(
 
 
 def fatal_accident_classifier(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Learn which accidents are fatal, and score those from the cutoff on."""
+    """The probability of a death for each accident from the cutoff on, by a model saved from earlier ones."""
     accidents = _examples(spark, data_dir, [*severity.ACCIDENT_INPUTS, "mortos"], severity.WEATHER_INPUTS)
     path = scratch_folder(spark, "fatality_model")
     severity.train_fatality(accidents, cutoff, path)
@@ -39,7 +39,7 @@ def fatal_accident_classifier(spark: SparkSession, data_dir: str, cutoff: date =
 
 
 def injury_count_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Learn how many people an accident injures, and predict it for those from the cutoff on."""
+    """The expected number of injured for each accident from the cutoff on, by a model saved from earlier ones."""
     accidents = _examples(spark, data_dir, [*severity.ACCIDENT_INPUTS, "feridos"], severity.WEATHER_INPUTS)
     path = scratch_folder(spark, "injury_model")
     severity.train_injuries(accidents, cutoff, path)
@@ -50,7 +50,10 @@ def injury_count_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
 
 
 def impute_officer_condition(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Predict the officer's weather label from measured weather, to fill in unknown labels and question others."""
+    """The condition that an officer would probably report, for each accident with measured weather.
+
+    It can stand in where the report gives none, and marks a report as doubtful where it differs.
+    """
     accidents = conditions.with_roles(_examples(spark, data_dir, ["condicao_metereologica"]), cutoff)
     path = scratch_folder(spark, "condition_model")
     conditions.train_conditions(accidents, path)
@@ -60,13 +63,13 @@ def impute_officer_condition(spark: SparkSession, data_dir: str, cutoff: date =
 
 
 def weather_fatality_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how rain, wind, low cloud and darkness change the odds that an accident is fatal."""
+    """The odds ratio of a death for four weather measures, night and rural roads, each holding the others fixed."""
     accidents = type_accidents(raw_accidents(spark, data_dir))
     return odds.fatality_odds(with_weather(accidents, raw_weather(spark, data_dir)))
 
 
 def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover six typical kinds of weather and assign every hour to one."""
+    """Every fully measured weather hour with its regime, one of six that are learned from the measures themselves."""
     measured = weather_hours(raw_weather(spark, data_dir), regimes.REGIME_MEASURES)
     hours = write_scratch_table(measured, "weather_hours").dropna()
     if hours.isEmpty():
@@ -75,12 +78,12 @@ def weather_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_daily_accidents(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Forecast each state's daily accidents for the two weeks from the cutoff on."""
+    """Forecast and actual accidents per state for the 14 days from the cutoff on, for planning patrols."""
     forecasts = materialize(forecast.forecast_accidents(type_accidents(raw_accidents(spark, data_dir)), cutoff))
     log.info("mean absolute error %s, of repeating the last week %s", *forecast.forecast_errors(forecasts))
     return forecasts.drop("last_week")
 
 
 def flag_implausible_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the reports whose place, counts and weather do not fit together."""
+    """All reports, ranked from the most surprising, to catch errors that no fixed check anticipates."""
     return plausibility.rank_implausible(_examples(spark, data_dir, TYPED_ACCIDENT_COLUMNS))

@@ -13,27 +13,30 @@ from wetlane.sources.workspace import scratch_folder
 
 
 def stage_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the raw accidents and add a gap-free key and the grid cell."""
+    """One typed row per raw accident, with its own key and the cell in which its weather is sought."""
     return staging.stage_accidents(raw_accidents(spark, data_dir))
 
 
 def stage_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeated weather rows, type them and add the join keys and a label."""
+    """One typed, labelled row per place and hour as spelled in the raw weather, which refetching repeats."""
     return staging.stage_weather(raw_weather(spark, data_dir))
 
 
 def unique_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the raw weather to one stored row per cell and hour."""
+    """The stored weather hours: one row per cell and hour, with the number of raw rows and versions behind it.
+
+    Unlike staged weather, it can be joined without ever doubling an accident.
+    """
     return compact_weather(raw_weather(spark, data_dir), scratch_warehouse(spark))
 
 
 def build_accident_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach each accident's weather and publish the 40-column mart."""
+    """The published mart: accidents beside the weather of their cell and hour, so that reports need no join."""
     return publish_models(raw_accidents(spark, data_dir), raw_weather(spark, data_dir), scratch_warehouse(spark))[MART]
 
 
 def run_full_elt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job from the delivered files and return the mart, even if checks fail."""
+    """The mart that the whole job makes from the delivered files. It is returned even if checks fail."""
     accident_folder = unpack_folder(spark, data_dir, "accident_files")
     extraction = offline_extraction(spark, data_dir, unpack_folder(spark, data_dir, "weather_files"))
     return run_all(accident_folder, scratch_folder(spark, "converted"), extraction, scratch_warehouse(spark)).mart

@@ -14,13 +14,13 @@ from wetlane.sources.warehouse import scratch_warehouse
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and write the mart, then run the 15 data checks and say which pass."""
+    """Failures and verdict of each of the 15 standard checks, on a freshly written mart and its staged inputs."""
     models = publish_models(raw_accidents(spark, data_dir), raw_weather(spark, data_dir), scratch_warehouse(spark))
     return run_checks(models, suite.standard_suite())
 
 
 def check_raw_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that raw dates and times are written exactly in their agreed forms, to notice a changed export."""
+    """How many raw dates, times and timestamps depart from their agreed form, to notice a changed export."""
     patterns = {
         RAW_ACCIDENTS: [Matches("data_inversa", parsing.DATE_FORM), Matches("horario", parsing.TIME_FORM)],
         RAW_WEATHER: [Matches("timestamp", parsing.TIMESTAMP_FORM)],
@@ -29,35 +29,44 @@ def check_raw_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failing_accident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the accidents behind each failed null or range check."""
+    """A correction list: one row per accident and null or range check that it fails, with the raw text at fault."""
     return suite.failing_reports(raw_accidents(spark, data_dir), suite.report_checks())
 
 
 def duplicate_accident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the source ids that occur more than once, telling copies from conflicts."""
+    """Each source id with several rows, their number of distinct versions and their span of dates.
+
+    Copies are harmless; differing versions need a look.
+    """
     return raw_audits.repeated_ids(raw_accidents(spark, data_dir))
 
 
 def strict_format_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw dates, times and weather keys that would stop a strict build."""
+    """Each unreadable date, time and weather key with its frequency: what to fix before turning strict mode on."""
     accidents = raw_audits.format_failures(raw_accidents(spark, data_dir), RAW_ACCIDENTS, STRICT_ACCIDENT_COLUMNS)
     weather = raw_audits.format_failures(raw_weather(spark, data_dir), RAW_WEATHER, STRICT_WEATHER_COLUMNS)
     return accidents.union(weather)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of both raw tables."""
+    """One row of statistics per raw column, as a first look at an unfamiliar delivery."""
     accidents = raw_audits.column_profile(raw_accidents(spark, data_dir), RAW_ACCIDENTS)
     return accidents.union(raw_audits.column_profile(raw_weather(spark, data_dir), RAW_WEATHER))
 
 
 def casualty_count_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per police region how often a report's counts and severity contradict each other."""
+    """Per police region and rule, how many reports have casualty counts that do not add up or fit their severity.
+
+    A high share points to a reporting habit in that region.
+    """
     return consistency.casualty_consistency(type_accidents(raw_accidents(spark, data_dir)))
 
 
 def duplicate_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the reports that may describe the same accident."""
+    """Every accident with the group of reports that share its id or its time and place, directly or through others.
+
+    A group of several rows may be one accident counted more than once.
+    """
     return consistency.report_groups(stage_accidents(raw_accidents(spark, data_dir), ["id_origen", *consistency.EVENT]))
 
 
@@ -67,21 +76,30 @@ def _match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per state how many accidents found weather, and why the others did not."""
+    """Accidents per state and outcome of the weather match: found, or the first reason why not."""
     return weather_gaps.match_coverage(_match_outcomes(spark, data_dir))
 
 
 def missing_weather_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the places and settled dates whose accidents still have no weather."""
+    """The cells and hours without weather on dates that the ledger already counts as done.
+
+    Normal runs skip those dates, so this is the list for a refetch.
+    """
     return weather_gaps.refetch_list(_match_outcomes(spark, data_dir))
 
 
 def grid_rounding_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find accidents whose weather is requested for one cell but looked up in another."""
+    """Requested places that differ from their accidents' join cell, and how many accidents each affects.
+
+    They lie exactly on a rounding edge and so miss the weather that was fetched for them.
+    """
     return weather_gaps.rounding_mismatches(raw_accidents(spark, data_dir))
 
 
 def locate_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate missing coordinates from other accidents at the same highway kilometre."""
+    """A likely place for each accident with no coordinates or impossible ones, so that it can get weather too.
+
+    It is the median place of the accidents at the same kilometre of the same highway.
+    """
     accidents = stage_accidents(raw_accidents(spark, data_dir), [*HIGHWAY, "km", "latitude", "longitude"])
     return weather_gaps.estimate_coordinates(accidents)

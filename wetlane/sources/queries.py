@@ -12,30 +12,42 @@ from wetlane.sources.workspace import scratch_folder
 
 
 def convert_accident_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the Latin-1 accident files to trimmed UTF-8 files and list the written records."""
+    """Every record of the UTF-8 copies made of the delivered files, with its file and number.
+
+    The copies are for tools that cannot cope with Latin-1 or padded fields.
+    """
     folder = unpack_folder(spark, data_dir, "accident_files")
     return accident_files.convert_sources(spark, folder, scratch_folder(spark, "converted")).drop("fields")
 
 
 def load_accidents_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all delivered accident files into one all-text table."""
+    """The landed accident table: one all-text row per delivered record, repeats included.
+
+    Nothing is typed yet, so no bad value can make the load fail.
+    """
     records = accident_files.source_records(spark, [unpack_folder(spark, data_dir, "accident_files")])
     return raw_tables.land(scratch_warehouse(spark), RAW_ACCIDENTS, accident_files.as_raw_accidents(records))
 
 
 def load_weather_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all extracted weather files into one all-text table."""
+    """The landed weather table: one all-text row per line of the weather folder, exactly as spelled."""
     rows = read_weather_files(spark, unpack_folder(spark, data_dir, "weather_files"))
     return raw_tables.land(scratch_warehouse(spark), RAW_WEATHER, rows)
 
 
 def load_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each accident file's records, with those that are too short or too long."""
+    """Records per source file and overall, and how many lack or exceed the 30 fields.
+
+    A file with many such records was probably cut off or exported differently.
+    """
     return accident_files.count_records(spark, unpack_folder(spark, data_dir, "accident_files"))
 
 
 def load_weather_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a guarded weather load into a missing, an empty and an already filled table."""
+    """What the guarded weather load does to a missing, an empty and a filled table: one row each.
+
+    Only the filled one is skipped, which is what makes a retry safe.
+    """
     warehouse, weather = scratch_warehouse(spark), raw_weather(spark, data_dir)
     targets = {"missing": RAW_WEATHER, "empty": f"{RAW_WEATHER}_prepared", "filled": RAW_WEATHER}
     warehouse.replace("landing", targets["empty"], weather.where("false"))
@@ -44,11 +56,17 @@ def load_weather_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy both raw tables to the warehouse as a full refresh and report what arrived."""
+    """Rows, nulls, empty texts and characters per column of freshly made warehouse copies of both raw tables.
+
+    The figures are read from the copies, so they show what really arrived.
+    """
     sources = {RAW_ACCIDENTS: raw_accidents(spark, data_dir), RAW_WEATHER: raw_weather(spark, data_dir)}
     return raw_tables.arrival_report(raw_tables.sync_tables(scratch_warehouse(spark), sources))
 
 
 def preview_multivalued_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows whose road layout kept a semicolon and show five of them."""
+    """Five raw rows with several road layouts, and how many such rows exist.
+
+    Their semicolons survive a load only if quotes were honoured, so this is a quick test of one.
+    """
     return raw_tables.preview_multivalued(raw_accidents(spark, data_dir))

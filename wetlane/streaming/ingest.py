@@ -16,7 +16,8 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def accident_files_job(spark: SparkSession, watched: str, folder: str, files_per_batch: int = 10_000) -> StreamJob:
     """Append the records of each source file that appears in `watched` to a raw table, once.
 
-    The stream carries only paths. The batch reader opens the files, so a large one is still split.
+    The stream carries only paths, at most `files_per_batch` at a time. The batch reader opens the
+    files, so a large one is still split.
     """
     table = AppendTable(spark, f"{folder}/accidents", text_schema(("file_name", *ACCIDENT_COLUMNS)))
     # By default Spark would ignore a late file whose modification time is a week behind the newest.

@@ -24,7 +24,10 @@ def _new_folder(spark: SparkSession) -> str:
 
 
 def stream_accident_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the accident files to a watched folder in three portions, oldest first, and load each once."""
+    """The raw accidents with their file names, loaded from a watched folder.
+
+    The files arrive there in three portions, oldest first, and the stream is restarted for each.
+    """
     files = read_table(spark, data_dir, "accident_files").withColumn("second", wall_seconds(F.col("modified_at")))
     watched = scratch_folder(spark, "deliveries")
     make_folder(spark, watched)
@@ -36,43 +39,43 @@ def stream_accident_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weather_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type weather rows as they arrive and pass on each cell and hour once."""
+    """The stored weather hours after all raw weather has streamed by. The first portion with an hour provides it."""
     return ingest.weather_hours_job(_replay(spark, data_dir, "clima_raw"), _new_folder(spark)).catch_up()
 
 
 def stream_enrich_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach stored weather to reports as they arrive, and note how late each is."""
+    """Every streamed update with its weather and the seconds that it took to arrive after the accident."""
     hours = write_scratch_table(weather_hours(raw_weather(spark, data_dir)), "weather_hours")
     updates = _replay(spark, data_dir, "accident_updates")
     return enrichment.enriched_updates_job(updates, hours, _new_folder(spark)).catch_up()
 
 
 def stream_accident_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join a stream of accidents with a stream of weather, whichever side arrives first."""
+    """Every streamed accident once, with its weather if that came on the other stream at any time."""
     accidents, weather = _replay(spark, data_dir, "accidentes_raw"), _replay(spark, data_dir, "clima_raw")
     return enrichment.accident_weather_job(accidents, weather, _new_folder(spark)).catch_up()
 
 
 def stream_daily_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily totals per state and condition current as reports arrive."""
+    """The stored running totals per date, state and condition after all reports have streamed by."""
     return totals.daily_totals_job(_replay(spark, data_dir, "accidentes_raw"), _new_folder(spark)).catch_up()
 
 
 def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily totals per state right while corrections replace earlier versions."""
+    """The stored running totals per state and date, counting each report only in its newest version."""
     return totals.corrected_totals_job(_replay(spark, data_dir, "accident_updates"), _new_folder(spark)).catch_up()
 
 
 def stream_highway_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a highway has three or more accidents within three hours."""
+    """The stored alerts: each three-hour period in which a highway had at least three accidents."""
     return totals.highway_alerts_job(_replay(spark, data_dir, "accidentes_raw"), _new_folder(spark)).catch_up()
 
 
 def stream_accident_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each town's accidents into bursts separated by more than an hour of quiet."""
+    """The stored bursts: runs of two or more accidents in a town, at most an hour apart from one to the next."""
     return bursts.bursts_job(_replay(spark, data_dir, "accidentes_raw"), _new_folder(spark)).catch_up()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the weather extraction's calls hour by hour."""
+    """The stored counts of service calls per hour and outcome, which show when the pace was too fast."""
     return health.fetch_health_job(_replay(spark, data_dir, "hourly_replies"), _new_folder(spark)).catch_up()
