@@ -10,7 +10,7 @@ from tests.comparison import assert_same_rows
 from wetlane.operators.columns import literal_rows
 from wetlane.operators.components import connected_components
 from wetlane.operators.dates import on_dates
-from wetlane.operators.joins import lookup_join, prefilter
+from wetlane.operators.joins import lookup_join, prefilter, salted_join
 from wetlane.operators.numbering import exact_median, number_rows, number_within
 from wetlane.operators.ranking import ascending
 
@@ -71,6 +71,21 @@ def test_lookup_join_matches_nulls_and_refuses_mixed_types(spark):
         lookup_join(rows.selectExpr("bigint(key) AS key"), lookup, ["key"])
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, skewed, how):
+    lookup = literal_rows(spark, [("hot", 1), ("hot", 2), ("3", 3), (None, 4), ("unused", 5)], "key string, n int")
+    assert_same_rows(salted_join(skewed, lookup, ["key"], how), lookup_join(skewed, lookup, ["key"], how))
+
+
+def test_salting_spreads_copies_even_without_adaptive_execution(spark, set_conf):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(0, 200_000, numPartitions=40).selectExpr("IF(id % 2 = 0, 0, id) AS key")
+    joined = salted_join(rows, spark.range(200_000).selectExpr("id AS key", "1 AS found"), ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).sum("found").collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 50_000
+
+
 @pytest.mark.parametrize("small_graph_edges", [0, 60, 10_000])
 def test_components_of_a_chain_a_star_and_random_edges(spark, small_graph_edges):
     generator = random.Random(3)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wetlane.functions.aggregates import row_count, sums_or_zero
 from wetlane.functions.clock import HOUR, wall_seconds, wall_time
 from wetlane.functions.text import all_present, is_given, split_pieces
-from wetlane.operators.joins import lookup_join
+from wetlane.operators.joins import salted_join
 from wetlane.operators.ranking import share_of_total, top_k
 from wetlane.schemas import HIGHWAY
 
@@ -36,7 +36,7 @@ def secondary_accidents(accidents: DataFrame, max_metres: int = 2000, max_second
         "id_accidente", *HIGHWAY, F.expr("bigint(km * 1000) AS metre"), wall_seconds(wall_time()).alias("second")
     )
     points = placed.groupBy(*point).agg(F.min("id_accidente").alias("id"))
-    return lookup_join(placed, _latest_nearby(points, max_metres, max_seconds), point, "inner").selectExpr(
+    return salted_join(placed, _latest_nearby(points, max_metres, max_seconds), point, "inner").selectExpr(
         "id_accidente",
         "-previous.negated_id AS previous_id",
         "second - previous.second AS gap_seconds",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wetlane.functions.clock import HOUR, hour_number, wall_seconds, wall_time
 from wetlane.functions.grid import grid_steps
 from wetlane.functions.text import all_present
-from wetlane.operators.joins import lookup_join, prefilter
+from wetlane.operators.joins import prefilter, salted_join
 from wetlane.plans.staging import with_weather_keys
 from wetlane.plans.weather_hours import pick_hours, weather_hours, with_accident_hour
 from wetlane.schemas import CELL, CELL_DAY, CELL_HOUR
@@ -49,7 +49,7 @@ def nearest_cell_weather(
         .agg(F.min(F.struct("steps_squared", "weather_lat", "weather_lon", *measures)).alias("nearest"))
         .select(*CELL_HOUR, "nearest.*")
     )
-    return lookup_join(timed, nearest, CELL_HOUR).select(
+    return salted_join(timed, nearest, CELL_HOUR).select(
         "id_accidente", "weather_lat", "weather_lon", "steps_squared", *measures
     )
 
@@ -70,7 +70,7 @@ def with_readings(
         .groupBy(*CELL, F.date_add("fecha", "shift").alias("fecha"))
         .agg(F.sort_array(F.collect_list("reading")).alias("readings"))
     )
-    joined = lookup_join(with_accident_hour(accidents).withColumn("hour_no", hour_number()), days, CELL_DAY)
+    joined = salted_join(with_accident_hour(accidents).withColumn("hour_no", hour_number()), days, CELL_DAY)
     in_reach = f"reading.hour_no >= hour_no - {hours_before} AND reading.hour_no <= hour_no + {hours_after}"
     return joined.withColumn("readings", F.expr(f"filter(readings, reading -> {in_reach})"))
 

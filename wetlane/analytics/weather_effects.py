@@ -10,7 +10,7 @@ from wetlane.functions.aggregates import row_count, sums_or_zero
 from wetlane.functions.clock import hour_bit
 from wetlane.functions.weather_codes import standard_label
 from wetlane.operators.columns import literal_rows
-from wetlane.operators.joins import lookup_join
+from wetlane.operators.joins import salted_join
 from wetlane.operators.ranking import share_of_total
 from wetlane.plans.weather_hours import weather_hours, with_accident_hour, with_accident_totals
 from wetlane.schemas import CELL_DAY, NUMERIC_MEASURES
@@ -93,7 +93,7 @@ def rain_relative_risk(accidents: DataFrame, raw_weather: DataFrame) -> DataFram
         F.bit_or(F.when(F.col("precipitation") <= 0, hour_bit()).otherwise(0)).alias("dry_hours"),
     )
     counted = (
-        lookup_join(timed, strata, CELL_DAY, "inner")
+        salted_join(timed, strata, CELL_DAY, "inner")
         .where("getbit(wet_hours | dry_hours, hora) = 1")
         .withColumns({"n_wet": F.bit_count("wet_hours"), "n_dry": F.bit_count("dry_hours")})
         .groupBy("tipo_acidente", *CELL_DAY, "n_wet", "n_dry")

@@ -7,7 +7,7 @@ from wetlane.functions.grid import grid_cell
 from wetlane.functions.text import is_given
 from wetlane.operators.columns import literal_rows
 from wetlane.operators.dates import Dates, distinct_dates, may_start_with_dates, on_dates
-from wetlane.operators.joins import lookup_join
+from wetlane.operators.joins import salted_join
 from wetlane.operators.numbering import number_rows
 from wetlane.operators.versions import newer_versions
 from wetlane.plans.mart import MART_PARTITION, arrange_by_date, enrich, enrich_from_raw, read_mart
@@ -53,7 +53,7 @@ class StoredMart:
 
         stored = self.read()
         stored_keys = stored.select("id_origen", "id_accidente", MART_PARTITION)
-        replaced = materialize(lookup_join(stored_keys, ids, ["id_origen"], "left_semi"))
+        replaced = materialize(salted_join(stored_keys, ids, ["id_origen"], "left_semi"))
         new_dates = distinct_dates(winners, MART_PARTITION)
         dates = new_dates | distinct_dates(replaced, MART_PARTITION)
         if not dates:
@@ -61,7 +61,7 @@ class StoredMart:
 
         enriched = enrich_from_raw(winners, raw_weather.where(may_start_with_dates("timestamp", new_dates)))
         fresh = enriched.join(_keys_for(ids, replaced, stored_keys), "id_origen").select(*MART_COLUMNS)
-        kept = lookup_join(stored.where(on_dates(MART_PARTITION, dates)), ids, ["id_origen"], "left_anti")
+        kept = salted_join(stored.where(on_dates(MART_PARTITION, dates)), ids, ["id_origen"], "left_anti")
         self._replace_dates(dates, kept.unionByName(fresh))
         self._applied_updates.merge(winners)
         return dates

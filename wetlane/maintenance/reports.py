@@ -14,7 +14,7 @@ class ReportTable:
     """The raw accident table with updates merged in: the latest version of each id replaces all its rows."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._reports = KeyedTable(spark, f"{folder}/reports", UPDATE_SCHEMA, ["id"])
+        self._reports = KeyedTable(spark, f"{folder}/reports", UPDATE_SCHEMA, ["id"], hot_keys=True)
         self._rejected = KeyedTable(spark, f"{folder}/rejected", UPDATE_SCHEMA, ["update_id"])
 
     def start_from(self, raw_accidents: DataFrame) -> None:

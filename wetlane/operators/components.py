@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wetlane.operators.joins import lookup_join
+from wetlane.operators.joins import salted_join
 from wetlane.sources.workspace import materialize
 
 # Contraction stops at this many edges, 8 MB, which one task finishes faster than another pass would.
@@ -53,7 +53,7 @@ def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels. A node without a label stays."""
-    labelled = lookup_join(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column])
+    labelled = salted_join(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column])
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # The prefilter's bitmap has at most 2**20 words of 64 bits, which bounds its broadcast.
 _BITMAP_WORD_BITS = 20
 
+_MOST_HOT_KEYS = 100
+_ROWS_PER_SALT = 1000
+_MOST_SALTS = 4096
+
 
 def _hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{name}`' for name in columns)})"
@@ -37,6 +41,27 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `lookup_join` that spreads the hottest keys itself, at the price of one more pass over the keys.
+
+    Adaptive execution goes by compressed bytes and can overlook a mass of identical rows. Here the
+    rows of the most frequent keys are salted by input partition, which a retried task repeats
+    exactly, and only their lookup rows are copied for every salt. All other keys join as usual.
+    """
+    # Counts are exact and ties are broken, since both sides must see the very same hot keys.
+    counts = rows.groupBy(F.expr(f"{_hash(keys)} AS _hot")).count().where(f"count > {_ROWS_PER_SALT}")
+    hottest = counts.orderBy(F.desc("count"), "_hot").limit(_MOST_HOT_KEYS)
+    hot = hottest.selectExpr("_hot", f"int(least(ceil(count / {_ROWS_PER_SALT}), {_MOST_SALTS})) AS _salts")
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.expr(f"{_hash(keys)} = _hot"), "left")
+        return marked.selectExpr("* EXCEPT (_hot, _salts)", f"{salt} AS _salt")
+
+    spread = with_salt(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    copied = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    return lookup_join(spread, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Discard most rows whose keys do not occur in `wanted`, ahead of costly work and an exact join.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wetlane.functions.aggregates import row_count, sums
 from wetlane.functions.clock import hour_of_day
 from wetlane.functions.text import all_present
-from wetlane.operators.joins import lookup_join, prefilter
+from wetlane.operators.joins import prefilter, salted_join
 from wetlane.operators.ranking import ascending, first_per_key
 from wetlane.plans.staging import typed_measures, with_weather_keys
 from wetlane.schemas import CELL_HOUR, MEASURES
@@ -48,7 +48,7 @@ def with_accident_hour(accidents: DataFrame) -> DataFrame:
 def attach_hours(accidents: DataFrame, hours: DataFrame) -> DataFrame:
     """Typed accidents with the columns of their weather row and `has_weather`. Null keys match nothing."""
     flagged = hours.where(all_present(*CELL_HOUR)).withColumn("has_weather", F.lit(True))
-    return lookup_join(with_accident_hour(accidents), flagged, CELL_HOUR).fillna({"has_weather": False})
+    return salted_join(with_accident_hour(accidents), flagged, CELL_HOUR).fillna({"has_weather": False})
 
 
 def with_weather(accidents: DataFrame, raw_weather: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:

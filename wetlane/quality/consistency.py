@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wetlane.functions.aggregates import percent, row_count
 from wetlane.functions.text import all_present, is_given
 from wetlane.operators.components import connected_components
-from wetlane.operators.joins import lookup_join
+from wetlane.operators.joins import salted_join
 
 # Each rule is null if a column that it names is null.
 CASUALTY_RULES = {
@@ -42,7 +42,7 @@ def report_groups(accidents: DataFrame) -> DataFrame:
     same_id = _links_to_first(accidents.where(is_given("id_origen")), ["id_origen"])
     same_event = _links_to_first(accidents.where(all_present(*EVENT)), EVENT)
     components = connected_components(same_id.union(same_event)).withColumnRenamed("node", "id_accidente")
-    sized = lookup_join(components, components.groupBy("component").agg(row_count("size")), ["component"])
+    sized = salted_join(components, components.groupBy("component").agg(row_count("size")), ["component"])
     return accidents.join(sized, "id_accidente", "left").selectExpr(
         "id_accidente", "coalesce(component, id_accidente) AS group_id", "coalesce(size, 1) AS group_size"
     )
@@ -50,4 +50,4 @@ def report_groups(accidents: DataFrame) -> DataFrame:
 
 def _links_to_first(accidents: DataFrame, keys: Sequence[str]) -> DataFrame:
     firsts = accidents.groupBy(*keys).agg(F.min("id_accidente").alias("a"), row_count("n")).where("n > 1")
-    return lookup_join(accidents, firsts, keys, "inner").selectExpr("a", "id_accidente AS b")
+    return salted_join(accidents, firsts, keys, "inner").selectExpr("a", "id_accidente AS b")

@@ -9,7 +9,7 @@ from wetlane.functions.clock import hour_bit, hours_in
 from wetlane.functions.grid import STEPS_PER_DEGREE, grid_steps, in_country, request_coordinate
 from wetlane.functions.text import all_present, is_given
 from wetlane.operators.columns import with_costly_columns
-from wetlane.operators.joins import lookup_join, prefilter
+from wetlane.operators.joins import lookup_join, prefilter, salted_join
 from wetlane.operators.numbering import exact_median
 from wetlane.operators.ranking import share_of_total
 from wetlane.plans.staging import accident_column, with_weather_keys
@@ -83,6 +83,6 @@ def estimate_coordinates(accidents: DataFrame) -> DataFrame:
         F.expr("max(IF(axis = 'latitude', median, NULL)) AS latitude"),
         F.expr("max(IF(axis = 'longitude', median, NULL)) AS longitude"),
     )
-    return lookup_join(lost, places, segment).selectExpr(
+    return salted_join(lost, places, segment).selectExpr(
         "id_accidente", "coalesce(group_size, 0) AS n_donors", "latitude", "longitude"
     )

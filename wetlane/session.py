@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Joins leave the splitting of hot keys to adaptive execution; see `wetlane.operators.joins`.
+    # Joins leave the skew that they do not salt to adaptive execution; see `wetlane.operators.joins`.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

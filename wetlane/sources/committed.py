@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wetlane.operators.joins import lookup_join
+from wetlane.operators.joins import lookup_join, salted_join
 from wetlane.operators.ranking import first_per_key
 from wetlane.sources.filesystem import finished_outputs, literal_path
 
@@ -58,7 +58,7 @@ class KeyedTable:
 
     A merge writes only its own rows, so its cost does not grow with the table. Readers apply them to
     the last full copy, and every `compact_after` merges a new full copy is written. A merged row that
-    fails the SQL condition `live` removes its key.
+    fails the SQL condition `live` removes its key. Set `hot_keys` if the starting rows may repeat keys.
     """
 
     def __init__(
@@ -69,10 +69,12 @@ class KeyedTable:
         keys: Sequence[str],
         live: str = "true",
         compact_after: int = 16,
+        hot_keys: bool = False,
     ):
         self.copies = AppendTable(spark, f"{folder}/copies", schema)
         self.merges = AppendTable(spark, f"{folder}/merges", self.copies.schema)
         self.keys, self.live, self.compact_after = keys, live, compact_after
+        self._join = salted_join if hot_keys else lookup_join
 
     def next_step(self) -> int:
         return max(self.copies.next_step(), self.merges.next_step())
@@ -101,4 +103,4 @@ class KeyedTable:
             return base
         merged = reduce(DataFrame.union, merges)
         latest = (merged if len(merges) == 1 else first_per_key(merged, self.keys, [F.desc("_step")])).drop("_step")
-        return lookup_join(base, latest.select(*self.keys), self.keys, "left_anti").union(latest.where(self.live))
+        return self._join(base, latest.select(*self.keys), self.keys, "left_anti").union(latest.where(self.live))

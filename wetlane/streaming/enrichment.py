@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wetlane.functions.clock import seconds_between, wall_time
 from wetlane.operators.columns import prefix_columns
-from wetlane.operators.joins import lookup_join, prefilter
+from wetlane.operators.joins import prefilter, salted_join
 from wetlane.plans.mart import enrich
 from wetlane.plans.staging import type_accidents
 from wetlane.plans.weather_hours import weather_hours, with_accident_hour
@@ -58,11 +58,11 @@ def accident_weather_job(raw_accidents: DataFrame, raw_weather: DataFrame, folde
         new_accidents, new_hours = accidents.read_step(batch_id), hours.read_step(batch_id)
         earlier_hours = _relevant_to(hours.read(before=batch_id), new_accidents)
         waiting = _relevant_to(accidents.read(before=batch_id + 1), new_hours)
-        at_once = lookup_join(new_accidents, earlier_hours, CELL_HOUR, "inner")
-        matches.append(at_once.unionByName(lookup_join(waiting, new_hours, CELL_HOUR, "inner")), batch_id)
+        at_once = salted_join(new_accidents, earlier_hours, CELL_HOUR, "inner")
+        matches.append(at_once.unionByName(salted_join(waiting, new_hours, CELL_HOUR, "inner")), batch_id)
 
     def result() -> DataFrame:
-        waiting = lookup_join(accidents.read(), hours.read().select(*CELL_HOUR), CELL_HOUR, "left_anti")
+        waiting = salted_join(accidents.read(), hours.read().select(*CELL_HOUR), CELL_HOUR, "left_anti")
         everything = matches.read().withColumn(MATCH_FLAG, F.lit(True)).unionByName(
             waiting.withColumn(MATCH_FLAG, F.lit(False)), allowMissingColumns=True
         )
