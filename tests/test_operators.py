@@ -86,8 +86,7 @@ def test_salting_spreads_copies_even_without_adaptive_execution(spark, set_conf)
     assert sum(sizes) == 200_000 and max(sizes) < 50_000
 
 
-@pytest.mark.parametrize("small_graph_edges", [0, 60, 10_000])
-def test_components_of_a_chain_a_star_and_random_edges(spark, small_graph_edges):
+def test_components_of_a_chain_a_star_and_random_edges(spark):
     generator = random.Random(3)
     chain = generator.sample(range(1000, 1200), 200)
     edges = [*zip(chain, chain[1:], strict=False), *((500, leaf) for leaf in range(450, 550)), (7777, 7777)]
@@ -98,7 +97,7 @@ def test_components_of_a_chain_a_star_and_random_edges(spark, small_graph_edges)
         if a != b:
             groups.update(dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b]))
 
-    found = connected_components(literal_rows(spark, edges, "a bigint, b bigint"), small_graph_edges)
+    found = connected_components(literal_rows(spark, edges, "a bigint, b bigint"))
     assert_same_rows(found, [(node, min(group)) for node, group in groups.items()])
 
 

@@ -1,69 +1,61 @@
 """Connected components of a graph held as an edge table.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020): every node joins the neighbour with the smallest hash. That removes a
-constant share of the nodes per pass whatever the graph's shape, so long chains need only a
-logarithmic number of passes, and a hub costs no more than a pre-aggregated `min_by`.
+component analysis", 2020) until no edge is left: every node joins the neighbour that comes first in
+a random order. That removes a constant share of the nodes whatever the graph's shape, so long chains
+need only a logarithmic number of passes, and a hub costs no more than a pre-aggregated `min`.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wetlane.functions.aggregates import row_count
 from wetlane.operators.joins import salted_join
-from wetlane.sources.workspace import materialize
+from wetlane.sources.workspace import write_scratch_table
 
-# Contraction stops at this many edges, 8 MB, which one task finishes faster than another pass would.
-SMALL_GRAPH_EDGES = 500_000
 
-
-def connected_components(edges: DataFrame, small_graph_edges: int = SMALL_GRAPH_EDGES) -> DataFrame:
-    """`node` and `component`, the smallest node connected to it, for bigint edges `a` to `b`.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`node` and `component`, the smallest node connected to it, for edges `a` to `b` of any ordered type.
 
     Nodes that are linked to no other node are left out.
     """
     edges = _simplify(edges)
     merges = []
-    while edges.count() > small_graph_edges:
-        merges.append(_choose_representatives(edges, seed=len(merges)))
-        edges = _simplify(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
-
-    labels = edges.groupBy().applyInArrow(_label_small_graph, "node bigint, component bigint")
+    while not edges.isEmpty():
+        # Each order serves twice: one pass finds the first leaf of a star, and the next pulls in the others.
+        merges.append(merge := _choose_representatives(edges, seed=len(merges) // 2))
+        edges = _simplify(_relabel(_relabel(edges, "a", merge), "b", merge))
     if not merges:
-        return materialize(labels)
+        return edges.selectExpr("a AS node", "b AS component")
+
+    labels = merges.pop().drop("count")
     for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "component", labels))
-    smallest = labels.groupBy(F.col("component").alias("node")).agg(F.min("node").alias("component"))
-    return _relabel(labels, "component", smallest)
+        labels = _relabel(merge.drop("count"), "component", labels)
+    labels = write_scratch_table(labels, "components")
+    members = labels.groupBy(F.col("component").alias("node"))
+    return _relabel(labels, "component", members.agg(F.min("node").alias("component"), row_count("count")))
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return write_scratch_table(ordered.distinct(), "edges")
 
 
 def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the smallest hash among itself and its neighbours."""
-    preferred = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b) AS component"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", preferred)
-    best_offer = F.expr(f"min_by(component, xxhash64({seed}, component)) AS component")
-    return materialize(offers.groupBy("node").agg(best_offer))
+    """For each node, the first among itself and its neighbours, and the `count` of its edges.
+
+    Seed 0 is the nodes' own order, which suits the common input of groups linked to their smallest member.
+    """
+    ranks = [f"struct({f'xxhash64({seed}, {end})' if seed else 0} AS rank, {end} AS node)" for end in "ab"]
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ranks)}) AS offer")
+    chosen = offers.groupBy("node").agg(F.min("offer")["node"].alias("component"), row_count("count"))
+    return write_scratch_table(chosen, "merges")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their labels. A node without a label stays."""
-    labelled = salted_join(rows, labels.selectExpr(f"node AS {column}", "component AS _label"), [column])
+    counts = labels.selectExpr(f"node AS {column}", "count") if "count" in labels.columns else None
+    renamed = labels.selectExpr(f"node AS {column}", "component AS _label")
+    labelled = salted_join(rows, renamed, [column], counts=counts, spread_by=rows.columns)
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
-
-
-def _label_small_graph(edges: pa.Table) -> pa.Table:
-    """Union-find on arrays: hook each root under its smallest neighbouring root, then flatten the trees."""
-    nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return pa.table({"node": nodes, "component": nodes[root]})

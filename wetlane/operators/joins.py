@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 # The prefilter's bitmap has at most 2**20 words of 64 bits, which bounds its broadcast.
 _BITMAP_WORD_BITS = 20
 
-_MOST_HOT_KEYS = 100
-_ROWS_PER_SALT = 1000
-_MOST_SALTS = 4096
+_ROWS_PER_SALT = 250
 
 
 def _hash(columns: Sequence[str]) -> str:
@@ -41,23 +39,38 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """A `lookup_join` that spreads the hottest keys itself, at the price of one more pass over the keys.
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """A `lookup_join` that spreads hot keys itself, whatever the session's skew settings are.
 
-    Adaptive execution goes by compressed bytes and can overlook a mass of identical rows. Here the
-    rows of the most frequent keys are salted by input partition, which a retried task repeats
-    exactly, and only their lookup rows are copied for every salt. All other keys join as usual.
+    As many of the most frequent keys are salted as there are shuffle partitions. That bounds the
+    broadcast, and no other key can hold more than one partition's fair share of the rows. Only the
+    lookup rows of salted keys are copied.
+
+    `counts` has the `keys` and their `count` in `rows`; without it, `rows` are read once more. The
+    salt is a hash of the `spread_by` columns, or else the input partition, which parts even
+    identical rows. A retried task repeats either exactly.
     """
-    # Counts are exact and ties are broken, since both sides must see the very same hot keys.
-    counts = rows.groupBy(F.expr(f"{_hash(keys)} AS _hot")).count().where(f"count > {_ROWS_PER_SALT}")
-    hottest = counts.orderBy(F.desc("count"), "_hot").limit(_MOST_HOT_KEYS)
-    hot = hottest.selectExpr("_hot", f"int(least(ceil(count / {_ROWS_PER_SALT}), {_MOST_SALTS})) AS _salts")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.expr(f"{_hash(keys)} AS _hot")
+    counts = rows.groupBy(key_hash).count() if counts is None else counts.select(key_hash, "count")
+    # Ties are broken, since both sides must see the very same hot keys.
+    hottest = counts.where(f"count > {_ROWS_PER_SALT}").orderBy(F.desc("count"), "_hot").limit(partitions)
+    salts = F.expr(f"int(least(ceil(sum(count) / {_ROWS_PER_SALT}), {partitions})) AS _salts")
+    hot = hottest.groupBy("_hot").agg(salts)
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.expr(f"{_hash(keys)} = _hot"), "left")
         return marked.selectExpr("* EXCEPT (_hot, _salts)", f"{salt} AS _salt")
 
-    spread = with_salt(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    origin = _hash(spread_by) if spread_by else "spark_partition_id()"
+    spread = with_salt(rows, f"int(pmod({origin}, coalesce(_salts, 1)))")
     copied = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return lookup_join(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
