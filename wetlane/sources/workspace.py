@@ -9,6 +9,8 @@ from wetlane.sources.filesystem import qualified
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a local session may fall back to a temporary one."""
@@ -35,7 +37,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def write_scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `materialize`, but as Parquet, for rows of which later readers want only some columns or dates."""
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Like `materialize`, but as Parquet, for rows of which later readers want only some columns or dates.
+
+    Nothing depends on the write's shuffle files afterwards, so Spark is asked to free them at once and
+    not whenever they happen to be garbage collected. A job then needs disk for one step at a time.
+    """
+    spark = rows.sparkSession
+    path, earlier = scratch_folder(spark, purpose), spark.conf.get(_FREE_SHUFFLES_SETTING)
+    spark.conf.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES_SETTING, earlier)
+    return spark.read.schema(rows.schema).parquet(path)
