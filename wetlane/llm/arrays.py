@@ -1,5 +1,6 @@
 """Arrow batches of texts as flat NumPy arrays, so that tasks find and hash words without a Python loop."""
 
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,6 +22,8 @@ def byte_set(members: bytes) -> np.ndarray:
 
 
 NOT_SPACE = ~byte_set(b" \t\n\v\f\r")
+# ASCII letters and digits, and everything beyond ASCII.
+WORD_BYTES = byte_set((string.ascii_letters + string.digits).encode() + bytes(range(128, 256)))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -100,9 +103,14 @@ class Texts:
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
-    def to_arrow(self) -> pa.LargeBinaryArray:
+    def to_arrow(self) -> pa.BinaryArray:
         buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).cast(pa.binary())
+
+    def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> "Texts":
+        """The given byte ranges as texts of their own."""
+        parts = [self.data[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist(), strict=True)]
+        return Texts(np.concatenate([self.data[:0], *parts]), offsets_of(lengths))
 
     def words(self, word_bytes: np.ndarray = NOT_SPACE) -> Spans:
         """The longest runs of `word_bytes` in each text."""

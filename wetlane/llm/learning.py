@@ -20,6 +20,12 @@ def softmax(logits: np.ndarray, axis: int) -> np.ndarray:
     return shares
 
 
+def rows_gradient(table: np.ndarray, rows: np.ndarray, by_row: np.ndarray) -> np.ndarray:
+    """The gradient of a lookup `table`, from that of the `rows` that were taken from it."""
+    cells = rows.reshape(-1, 1).astype(np.intp) * table.shape[1] + np.arange(table.shape[1])
+    return np.bincount(cells.ravel(), by_row.ravel(), table.size).reshape(table.shape).astype(table.dtype)
+
+
 class Adam:
     """Updates `weights` in place (Kingma and Ba, 2015)."""
 
@@ -30,12 +36,19 @@ class Adam:
 
     def step(self, gradients: Weights, rate: float) -> None:
         self._steps += 1
-        unbiased = rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in gradients.items():
             mean, square = self._means[name], self._squares[name]
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
-            self._weights[name] -= unbiased * mean / (np.sqrt(square) + 1e-8)
+            self._weights[name] -= float(rate) / (1 - 0.9**self._steps) * mean / self._scale(name)
+
+    def shrink(self, name: str, amount: float) -> None:
+        """The proximal step of an L1 penalty: move weights towards zero, and no further."""
+        values, limit = self._weights[name], amount / self._scale(name)
+        values -= np.clip(values, -limit, limit)
+
+    def _scale(self, name: str) -> np.ndarray:
+        return np.sqrt(self._squares[name] / (1 - 0.99**self._steps)) + 1e-8
 
 
 def sample_per_label(rows: DataFrame, identity: str, most_rows: int) -> DataFrame:

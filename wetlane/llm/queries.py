@@ -1,6 +1,6 @@
-"""The corpus operators applied to the tables of a dataset, with their production settings."""
+"""The corpus operators applied to the whole tables of a dataset, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wetlane.llm import tables
@@ -8,16 +8,33 @@ from wetlane.llm.decontamination import Decontaminator
 from wetlane.llm.documents import ascii_lower, keyed_texts
 from wetlane.llm.exact_dedup import copy_groups
 from wetlane.llm.jaccard_join import JaccardJoin
+from wetlane.llm.language_id import ByteConvTrainer
+from wetlane.llm.language_model import LanguageModelTrainer
 from wetlane.llm.packing import standard_packer
+from wetlane.llm.pii import PiiTrainer
+from wetlane.llm.pii_rules import PATTERNS
+from wetlane.llm.quality import CLEAN, OrdinalTrainer, grades_from_flags
+from wetlane.llm.repeats import RepeatRemover
 from wetlane.operators.joins import lookup_join
 
 
+def _held_out(fold: int, folds: int) -> Column:
+    """Whether a row's id falls into the fold that no model learns from. A null id does not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, named by its smallest id, and its number of links."""
     classes = JaccardJoin().classes(tables.documents(spark, data_dir))
     return classes.selectExpr("key.doc_id", "leader.doc_id AS class_id", "n_links", "class_size", "similarity")
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its probability of being clean, and whether it is kept."""
+    docs = tables.documents(spark, data_dir)
+    return OrdinalTrainer().fit(docs, grades_from_flags(tables.labels(spark, data_dir))).score(docs, CLEAN)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a benchmark passage, and a digest of the items they come from."""
     report = Decontaminator().report(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
@@ -31,11 +48,45 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string stays only where it first occurs."""
+    return RepeatRemover().remove(tables.documents(spark, data_dir)).selectExpr(
+        "key.doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model and under unigrams, learned from four fifths."""
+    docs, held_out = tables.documents(spark, data_dir), _held_out(1, 5)
+    model = LanguageModelTrainer().fit(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select("doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 1024 tokens."""
     return standard_packer().pack(tables.documents(spark, data_dir))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that patterns found."""
+    docs = tables.documents(spark, data_dir)
+    found = PiiTrainer().fit(docs).find(docs).withColumn("base", F.expr("filter(spans, s -> s.source = 'pattern')"))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
+    counts = (f"bigint(size(filter(base, s -> s.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in PATTERNS)
+    return found.selectExpr("doc_id", *counts, f"sha2({listed('base')}, 256) AS base_sha256", f"{listed('spans')} AS spans")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that learned from three quarters of them."""
+    docs, held_out = tables.documents(spark, data_dir), _held_out(2, 4)
+    return ByteConvTrainer().fit(docs.where(~held_out)).predict(docs).select("doc_id", held_out, "lang_pred", "score")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every row, the document that stays among those with its text, apart from the case of A to Z."""
     docs = tables.documents(spark, data_dir)

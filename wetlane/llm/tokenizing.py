@@ -57,7 +57,7 @@ def _split_before_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     cut[spaces[~_MAY_START_SPACE[texts.data[spaces + 1]]]] = True
     cut[texts.offsets] = True
     cuts = np.flatnonzero(cut)
-    return Texts(texts.data, cuts).to_arrow().cast(pa.binary()), np.searchsorted(cuts, texts.offsets)
+    return Texts(texts.data, cuts).to_arrow(), np.searchsorted(cuts, texts.offsets)
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
