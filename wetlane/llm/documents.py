@@ -31,8 +31,8 @@ def ascii_lower(text: Column | str) -> Column:
 
 
 def document_key() -> Column:
-    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64(text_or_empty()).alias("variant")).alias("key")
+    """Typed exactly like a stored key. A join would otherwise cast it, and shuffle the texts once more."""
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast(KEY_TYPE).alias("key")
 
 
 def keyed_texts(docs: DataFrame, *extra: Column | str) -> DataFrame:
