@@ -35,6 +35,7 @@ _BLOCK_BYTES = 4096
 _BLOCK_MASK = 2**31 // _BLOCK_BYTES - 1
 _ANCHOR_SLICE_BYTES = 2**16
 _INDEX_BYTES = 2**21
+_MULTIPLIER = 0x2545F4914F6CDD1D
 
 
 @dataclass(frozen=True)
@@ -103,11 +104,14 @@ class RepeatRemover:
         for batch in slices(batches, _ANCHOR_SLICE_BYTES):
             texts = Texts.of(batch["text"])
             counts = np.maximum(np.diff(texts.offsets) - self.min_bytes + 1, 0)
-            anchors = _window_anchors(texts.data, anchor_bytes, self.min_bytes)
+            anchors, at_end = _window_anchors(texts.data, anchor_bytes, self.min_bytes)
             heads = np.append(run_heads(anchors), True)
             blocks = -(-counts // _BLOCK_BYTES)
             heads[np.repeat(texts.offsets[:-1], blocks) + _BLOCK_BYTES * ranges(np.zeros_like(blocks), blocks)] = True
             heads[texts.offsets[:-1] + counts] = True
+            # Periodic text repeats within one run. Cut where its anchor first comes again, it counts twice.
+            again = np.flatnonzero(at_end & ~heads[:-1])
+            heads[again[run_heads(np.searchsorted(np.flatnonzero(heads), again))]] = True
             cuts = np.flatnonzero(heads)
             firsts, ends = np.searchsorted(cuts, [texts.offsets[:-1], texts.offsets[:-1] + counts])
             own = ranges(firsts, ends - firsts)
@@ -184,9 +188,12 @@ class RepeatRemover:
         return pa.record_batch({"key": keys, "start": starts, "end": starts + lengths, "text": text})
 
 
-def _window_anchors(data: np.ndarray, anchor_bytes: int, window_bytes: int) -> np.ndarray:
-    """For each position, the smallest hash of `anchor_bytes` within the next `window_bytes`. Both widen by doubling."""
-    anchors = np.empty(len(data), np.int64)
+def _window_anchors(data: np.ndarray, anchor_bytes: int, window_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each position, the smallest hash of `anchor_bytes` in the next `window_bytes`, and if they end with it.
+
+    Both the hashes and the minima widen by doubling.
+    """
+    anchors, at_end = np.empty(len(data), np.int64), np.empty(len(data), bool)
     for first in range(0, len(data), 2 * _ANCHOR_SLICE_BYTES):
         part = anchors[first : first + 2 * _ANCHOR_SLICE_BYTES]
         padded = np.pad(data[first : first + len(part) + window_bytes], (0, window_bytes + 8))
@@ -194,16 +201,17 @@ def _window_anchors(data: np.ndarray, anchor_bytes: int, window_bytes: int) -> n
         values = np.ndarray(len(padded) - 7, "<i8", padded, strides=(1,)) << (64 - 8 * width)
         while width < anchor_bytes:
             step = min(width, anchor_bytes - width)
-            values = values[:-step] * 0x2545F4914F6CDD1D + values[step:]
+            values = values[:-step] * _MULTIPLIER + values[step:]
             values ^= values >> 29
             width += step
-        values *= 0x2545F4914F6CDD1D
+        hashes = values = values * _MULTIPLIER
         while width < window_bytes:
             step = min(width - anchor_bytes + 1, window_bytes - width)
             values = np.minimum(values[:-step], values[step:])
             width += step
         part[:] = values[: len(part)]
-    return anchors
+        at_end[first : first + len(part)] = hashes[window_bytes - anchor_bytes :][: len(part)] == part
+    return anchors, at_end
 
 
 def _rank_among_equals(values: np.ndarray) -> np.ndarray:
