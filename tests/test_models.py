@@ -123,6 +123,13 @@ def test_the_forecast_ignores_a_holiday_and_everything_from_its_first_day_on(spa
     )
 
 
+def test_the_forecast_remembers_a_state_that_was_seen_only_long_ago(spark):
+    every_day = [{"data_inversa": str(CUTOFF - timedelta(back))} for back in range(1, 91)]
+    reports = type_accidents(accidents(spark, *every_day, {"data_inversa": "2026-01-02", "uf": "AC"}))
+    forecasts = [row.forecast for row in forecast_accidents(reports, CUTOFF).where("uf = 'AC'").collect()]
+    assert len(forecasts) == 14 and all(0 < forecast < 1 / 90 for forecast in forecasts)
+
+
 def test_planted_faults_rank_as_the_least_plausible_reports(spark):
     # Deliberately corrupted reports, made up for the test.
     faults = {

@@ -5,46 +5,52 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wetlane.functions.aggregates import row_count
+from wetlane.functions.aggregates import row_count, sums_or_zero
+from wetlane.sources.workspace import materialize
 
 # A state's own weekday pattern counts as much as the national one once it rests on this many accidents.
 _PRIOR_ACCIDENTS = 100
+_LEAST_WEIGHT = 2.0**-30
 
 
-def forecast_accidents(accidents: DataFrame, first_day: date, days: int = 14, history_weeks: int = 6) -> DataFrame:
+def forecast_accidents(accidents: DataFrame, first_day: date, days: int = 14, half_life_weeks: float = 4) -> DataFrame:
     """A `forecast` per state and day from `first_day` on, beside the `actual` count and that of `last_week`.
 
     The forecast is the nation's median count on that weekday, which holidays and reporting gaps do
-    not move, times the state's share. Only days before `first_day` are learned from.
+    not move, times the state's share. All days before `first_day` are learned from, and no others.
+    A day's weight halves every `half_life_weeks` but never reaches zero.
     """
-    counts = _daily_counts(accidents, first_day, range(-7 * history_weeks, days))
-
-    def past_total(*keys: str) -> Column:
-        return F.sum(F.expr("IF(day < 0, actual, 0)")).over(Window.partitionBy(*keys))
-
-    totals = counts.withColumns({
-        "national": F.sum("actual").over(Window.partitionBy("day")),
-        "overall": past_total(),
-        "of_state": past_total("uf"),
-        "of_weekday": past_total("weekday"),
-        "of_both": past_total("uf", "weekday"),
-        "last_week": F.max(F.expr("IF(day BETWEEN -7 AND -1, actual, NULL)")).over(Window.partitionBy("uf", "weekday")),
-    })
-    typical = F.median(F.expr("IF(day < 0, national, NULL)")).over(Window.partitionBy("weekday"))
-    share = F.expr("coalesce(try_divide(of_state, overall), 0)")
-    own_pattern = (F.col("of_both") + _PRIOR_ACCIDENTS) / (share * F.col("of_weekday") + _PRIOR_ACCIDENTS)
-    forecasts = totals.withColumn("forecast", typical * share * own_pattern).where("day >= 0")
-    return forecasts.select("uf", F.date_add(F.lit(first_day), "day").alias("fecha"), "actual", "forecast", "last_week")
-
-
-def _daily_counts(accidents: DataFrame, first_day: date, days: range) -> DataFrame:
-    """The `actual` count, 0 included, per known state and `day` from `first_day`: a few dozen rows per state."""
+    weekday = F.pmod("day", F.lit(7)).alias("weekday")
+    weight = F.greatest(F.pow(0.5, F.floor(-(F.col("day") + 1) / 7) / half_life_weeks), F.lit(_LEAST_WEIGHT))
     day = F.datediff("data_inversa", F.lit(first_day)).alias("day")
-    daily = accidents.groupBy("uf", day).agg(row_count("actual")).dropna()
-    states = daily.where("day < 0").select("uf").distinct()
-    calendar = states.selectExpr("uf", f"explode(sequence({days[0]}, {days[-1]})) AS day")
-    filled = calendar.join(daily, ["uf", "day"], "left").fillna({"actual": 0})
-    return filled.withColumn("weekday", F.expr("pmod(day, 7)"))
+    daily = materialize(accidents.groupBy("uf", day).agg(row_count("actual")).dropna())
+    past = daily.where("day < 0")
+
+    calendar = past.agg(F.explode(F.sequence(F.least(F.min("day"), F.lit(-7)), F.lit(-1))).alias("day"))
+    national = calendar.unionByName(past, allowMissingColumns=True).groupBy("day").agg(*sums_or_zero("actual"))
+    frequency = (weight / _LEAST_WEIGHT).cast("bigint")
+    typical = national.groupBy(weekday).agg(F.percentile("actual", 0.5, frequency).alias("typical"))
+
+    shares = _state_shares(past.select("uf", weekday, (F.col("actual") * weight).alias("weighted")))
+    ahead = shares.join(typical, "weekday").withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    last_week = past.where("day >= -7").select("uf", weekday, F.col("actual").alias("last_week"))
+    compared = ahead.where("day % 7 = weekday").join(daily, ["uf", "day"], "left").join(last_week, ["uf", "weekday"], "left")
+    return compared.fillna(0, ["actual", "last_week"]).select(
+        "uf", F.date_add(F.lit(first_day), "day").alias("fecha"), "actual", F.expr("typical * share AS forecast"), "last_week"
+    )
+
+
+def _state_shares(past: DataFrame) -> DataFrame:
+    """Each state's `share` of the nation on each weekday, from seven rows of `weighted` accidents per state."""
+    every_weekday = past.select("uf").distinct().withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    cells = past.unionByName(every_weekday, allowMissingColumns=True).groupBy("uf", "weekday").agg(*sums_or_zero("weighted"))
+
+    def total(*keys: str) -> Column:
+        return F.sum("weighted").over(Window.partitionBy(*keys))
+
+    overall = total("uf") / total()
+    own_pattern = (F.col("weighted") + _PRIOR_ACCIDENTS) / (overall * total("weekday") + _PRIOR_ACCIDENTS)
+    return cells.select("uf", "weekday", (overall * own_pattern).alias("share"))
 
 
 def forecast_errors(forecasts: DataFrame) -> Row:
