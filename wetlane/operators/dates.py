@@ -2,12 +2,12 @@
 
 from collections.abc import Collection
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Dates = Collection[date | None]
-_MOST_PREFIXES = 62
 
 
 def distinct_dates(rows: DataFrame, column: str) -> set[date | None]:
@@ -25,9 +25,10 @@ def on_dates(column: str, dates: Dates) -> Column:
 def may_start_with_dates(column: str, dates: Dates) -> Column:
     """Like `on_dates` for raw text that begins with a date, so that raw files can be skipped before parsing.
 
-    It also lets through padded text, and everything if there are too many dates to list.
+    Consecutive dates make one range of texts. Padded text passes too.
     """
-    if len(dates) > _MOST_PREFIXES:
-        return F.lit(True)
-    prefixes = [" ", *sorted(filter(None, dates))]
-    return F.expr(" OR ".join(f"startswith(`{column}`, '{prefix}')" for prefix in prefixes))
+    conditions = [f"startswith(`{column}`, ' ')"]
+    for _, run in groupby(enumerate(sorted(filter(None, dates))), lambda entry: entry[1].toordinal() - entry[0]):
+        days = [day for _, day in run]
+        conditions.append(f"`{column}` BETWEEN '{days[0]}' AND '{days[-1]}~'")
+    return F.expr(" OR ".join(conditions))
