@@ -11,6 +11,7 @@ from tests.comparison import as_rows, assert_same_rows, run_sql
 from wetlane.extraction import lookups, providers, queries
 from wetlane.extraction.calls import NO_PAUSES
 from wetlane.extraction.services import Reply, Service
+from wetlane.functions.grid import plain_decimal
 from wetlane.functions.weather_codes import VERBOSE_LABELS
 from wetlane.operators.columns import literal_rows
 from wetlane.plain_sql import statement
@@ -26,6 +27,21 @@ ODD_BODIES = [
 ]
 
 
+# The providers' own names for our columns.
+POINT_NAMES = """precip_mm=rain.1h nieve_mm=snow.1h visibility_m=visibility temp_c=temp sensacion_c=feels_like
+    dew_point_c=dew_point humedad_pct=humidity presion_hpa=pressure nubes_pct=clouds viento_ms=wind_speed
+    rafaga_ms=wind_gust viento_dir=wind_deg uvi=uvi sunrise_unix=sunrise sunset_unix=sunset"""
+ARCHIVE_NAMES = """precip_mm=precipitation lluvia_mm=rain nieve_mm=snowfall visibility_m=visibility
+    temp_c=temperature_2m sensacion_c=apparent_temperature dew_point_c=dew_point_2m humedad_pct=relative_humidity_2m
+    presion_hpa=surface_pressure nubes_pct=cloud_cover nubes_bajas_pct=cloud_cover_low viento_ms=wind_speed_10m
+    rafaga_ms=wind_gusts_10m viento_dir=wind_direction_10m radiacion_wm2=shortwave_radiation
+    sol_segundos=sunshine_duration es_dia=is_day weather_code=weather_code"""
+
+
+def pairs(names):
+    return [pair.split("=") for pair in names.split()]
+
+
 def moment(text, form):
     try:
         return datetime.strptime(text, form)
@@ -63,7 +79,7 @@ def point_by_hand(row):
     if isinstance(reply, str):
         return {"epoch": epoch, "status": reply}
     reading = dig(reply, "data", 0)
-    values = {name: dig(reading, *path.replace("`", "").split(".")) for name, path in lookups.POINT_FIELDS.items()}
+    values = {name: dig(reading, *path.split(".")) for name, path in pairs(POINT_NAMES)}
     times = [values["sunrise_unix"], epoch, values["sunset_unix"]]
     return values | {
         "epoch": epoch,
@@ -82,7 +98,7 @@ def archive_by_hand(row):
         return {"status": reply}
     try:
         hour = moment(row["horario"], "%H:%M:%S").hour
-        values = {name: reply["hourly"][field][hour] for name, field in lookups.ARCHIVE_FIELDS.items()}
+        values = {name: reply["hourly"][field][hour] for name, field in pairs(ARCHIVE_NAMES)}
     except (AttributeError, LookupError, TypeError):
         return {"status": "ERROR"}
     label = VERBOSE_LABELS.get(values["weather_code"], f"WMO {values['weather_code']}")
@@ -97,7 +113,7 @@ def log_rows(data_dir):
     rows = stored_rows(data_dir, "lookup_replies")
     usual = rows[0] | {"fecha": "2026-01-05", "horario": "04:30:00", "http_status": 200}
     odd = [usual | {"provider": provider, "body": body} for provider in (*BY_HAND, "other") for body in ODD_BODIES]
-    return rows + [row | {"lookup_id": -number} for number, row in enumerate(odd)]
+    return rows + [row | {"lookup_id": -number} for number, row in enumerate(odd, 1)]
 
 
 @pytest.fixture(scope="module")
@@ -110,8 +126,8 @@ def decoded_by_hand(log_rows, provider):
 
 
 @pytest.mark.parametrize(("provider", "decode"), [("point", lookups.decode_point), ("archive", lookups.decode_archive)])
-def test_decoding_equals_reading_the_json_by_hand(log, log_rows, provider, decode):
-    found = decode(log)
+def test_replayed_lookups_equal_reading_the_json_by_hand(log, log_rows, provider, decode):
+    found = decode(lookups.replay_lookups(log, provider))
     expected = [tuple(map(row.get, found.columns)) for row in decoded_by_hand(log_rows, provider)]
     assert sorted(as_rows(found)) == sorted(expected)
 
@@ -158,6 +174,34 @@ def test_a_lookup_is_made_once_and_its_failure_is_recorded(spark):
     assert_same_rows(lookups.decode_point(point).select("status"), [["HTTP 429"]])
 
 
+def test_coordinates_are_sent_as_plain_decimals(spark):
+    texts = ["0.0005", "-0.000012345", "-7.0", "-22471234.0", "10000000.0", "123456789.25", "-48.29", "0.0"]
+    values = literal_rows(spark, [[float(text)] for text in (*texts, "-0.0")], "degrees double")
+    assert_same_rows(values.select(plain_decimal("degrees")), [[text] for text in (*texts, "0.0")])
+
+
+def test_each_accident_gets_the_newest_matching_reply_of_each_provider(spark):
+    def reply(lookup_id, provider, time, status, body=None):
+        return lookup_id, 0, provider, "any", " 2026-01-05", time, -7.3, -48.29, status, body
+
+    replies = [
+        reply(1, "point", "04:30:00", 500),
+        reply(2, "point", "04:30:00", 200, '{"data":[{"temp":21.5}]}'),
+        reply(3, "point", "04:30:01", 500),
+        reply(4, "archive", "unreadable", 429),
+    ]
+    staged = stage_accidents(accidents(spark, {}, {}, {"id": "2", "latitude": "0,0005"}, {"id": "3", "horario": "NA"}))
+    found = lookups.look_up_at_both(staged, {}, literal_rows(spark, replies, TABLE_SCHEMAS["lookup_replies"]))
+    answered = [("point", 2, "OK", 21.5), ("archive", 4, "HTTP 429", None)]
+    assert_same_rows(
+        found.select("id_accidente", "provider", "lookup_id", "status", "temp_c"),
+        [(key, *row) for key in (1, 2) for row in answered] + [(3, provider, None, "HTTP 404", None) for provider in BY_HAND],
+    )
+    day = "start_date=2026-01-05&end_date=2026-01-05&timezone=America%2FSao_Paulo&wind_speed_unit=ms"
+    asked = [["lat=0.0005&lon=-48.29&dt=1767598200&units=metric"], [f"latitude=0.0005&longitude=-48.29&{day}"]]
+    assert_same_rows(found.where("id_accidente = 3").select("query"), asked)
+
+
 def test_planned_lookups(spark, data_dir):
     sql = f"SELECT id_accidente, latitude, longitude, fecha, hora, happened_at FROM ({statement('timed_accidents')})"
     expected = [(*row[:-1], epoch_of(row[-1])) for row in as_rows(run_sql(data_dir, sql)) if None not in row]

@@ -1,23 +1,33 @@
 """Looking up single accidents at two providers: `point` answers for an instant, `archive` for a day."""
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wetlane.extraction.calls import CallPolicy, send_requests
+from wetlane.extraction.calls import NO_PAUSES, CallPolicy, send_requests
 from wetlane.extraction.requests import archive_query
-from wetlane.extraction.services import Service
+from wetlane.extraction.services import Reply, Request, Service
 from wetlane.functions.clock import hour_of_day, local_epoch, wall_time
+from wetlane.functions.grid import plain_decimal
 from wetlane.functions.json import parse_object
 from wetlane.functions.parsing import parse_date, parse_time
 from wetlane.functions.text import all_present
 from wetlane.functions.weather_codes import DAYTIME, NIGHTTIME, day_phase, verbose_label
 from wetlane.operators.columns import with_costly_columns
+from wetlane.operators.joins import salted_join
+from wetlane.operators.ranking import first_per_key
 
 POINT, ARCHIVE = "point", "archive"
 LOOKUP_INPUTS = ("data_inversa", "horario", "latitude", "longitude")
+LIVE_POLICIES = {POINT: CallPolicy(timeout=15, pause=0.3), ARCHIVE: CallPolicy(timeout=20, pause=0.5)}
+SHARED_ANSWER = (
+    "status", "precip_mm", "temp_c", "dew_point_c", "humedad_pct", "nubes_pct", "viento_ms", "rafaga_ms",
+    "cond_desc", "fase",
+)
 
 # Our column for each number of the point provider's reading.
 POINT_FIELDS = {
@@ -83,36 +93,93 @@ def plan_lookups(accidents: DataFrame) -> DataFrame:
     )
 
 
-def look_up(accidents: DataFrame, provider: str, service: Service, policy: CallPolicy) -> DataFrame:
-    """Ask a provider once about each staged accident. A failure is logged, not retried.
+@dataclass(frozen=True)
+class RecordedLookups(Service):
+    """Answers a lookup with the newest of the stored `replies` that has its `keys`, and else with 404."""
+
+    replies: DataFrame
+    keys: Sequence[str]
+
+    @classmethod
+    def by_place(cls, replies: DataFrame, provider: str) -> "RecordedLookups":
+        """Matches what the provider is asked about: the place and date, and for `point` the time too."""
+        own = replies.where(F.col("provider") == provider).withColumns(_readable_moment())
+        keys = ["latitude", "longitude", "fecha", *(["horario"] if provider == POINT else [])]
+        return cls(own.withColumn("fecha", F.col("fecha").cast("string")), keys)
+
+    def prepare(self, requests: DataFrame) -> DataFrame:
+        newest = first_per_key(self.replies, self.keys, [F.desc("lookup_id")])
+        answers = newest.select(*self.keys, F.struct("http_status", "body", "lookup_id").alias("answer"))
+        return salted_join(requests, answers, self.keys)
+
+    @staticmethod
+    def call(request: Request, attempt: int, timeout: float) -> Reply:
+        return Reply(*request["answer"].values()) if request["answer"] else Reply(HTTPStatus.NOT_FOUND.value)
+
 
-    Returns a lookup log for `decode_point` or `decode_archive`. The accident's key is its case.
+def send_lookups(lookups: DataFrame, provider: str, service: Service, policy: CallPolicy) -> DataFrame:
+    """Ask a provider once about each row's `latitude`, `longitude`, `fecha` and `horario`.
+
+    A failure is logged, not retried. Returns a call log for `decode_point` or `decode_archive`.
     """
-    latitude, longitude, date = F.col("latitude"), F.col("longitude"), F.col("data_inversa").cast("string")
-    queries = {
-        POINT: F.format_string("lat=%s&lon=%s&dt=%d&units=metric", latitude, longitude, local_epoch(wall_time())),
-        ARCHIVE: F.concat(
-            archive_query(latitude, longitude, date, tuple(ARCHIVE_FIELDS.values())), F.lit("&wind_speed_unit=ms")
-        ),
-    }
-    requests = accidents.where(all_present(*LOOKUP_INPUTS)).select(
-        (F.col("id_accidente") * len(queries) + list(queries).index(provider)).alias("lookup_id"),
-        F.col("id_accidente").alias("case_id"),
-        F.lit(provider).alias("provider"),
-        F.col("id_origen").alias("id"),
-        date.alias("fecha"),
+    latitude, longitude, moment = plain_decimal("latitude"), plain_decimal("longitude"), _readable_moment()
+    if provider == POINT:
+        epoch = local_epoch(F.concat(moment["fecha"].cast("string"), F.lit(" "), moment["horario"]).cast("timestamp_ntz"))
+        query = F.format_string("lat=%s&lon=%s&dt=%d&units=metric", latitude, longitude, epoch)
+    else:
+        day = archive_query(latitude, longitude, moment["fecha"].cast("string"), tuple(ARCHIVE_FIELDS.values()))
+        query = F.concat(day, F.lit("&wind_speed_unit=ms"))
+    requests = lookups.withColumns({"provider": F.lit(provider), "query": query})
+    return send_requests(requests, service, replace(policy, max_retries=0))
+
+
+def look_up(accidents: DataFrame, provider: str, service: Service, policy: CallPolicy) -> DataFrame:
+    """`send_lookups` for each staged accident with a date, time and place. The accident's key is its case."""
+    lookups = accidents.where(all_present(*LOOKUP_INPUTS)).selectExpr(
+        f"2 * id_accidente + {(POINT, ARCHIVE).index(provider)} AS lookup_id",
+        "id_accidente AS case_id",
+        "id_origen AS id",
+        "string(data_inversa) AS fecha",
         "horario",
-        latitude,
-        longitude,
-        queries[provider].alias("query"),
+        "latitude",
+        "longitude",
     )
-    return send_requests(requests, service, replace(policy, max_retries=0))
+    return send_lookups(lookups, provider, service, policy)
+
+
+def replay_lookups(replies: DataFrame, provider: str) -> DataFrame:
+    """Send each of a provider's stored lookups again, to be answered by its own stored reply."""
+    own = replies.where(F.col("provider") == provider)
+    return send_lookups(own.drop("http_status", "body"), provider, RecordedLookups(own, ["lookup_id"]), NO_PAUSES)
+
+
+def look_up_at_both(accidents: DataFrame, live: Mapping[str, Service], replies: DataFrame) -> DataFrame:
+    """Per staged accident and provider, what was asked and the fields of the answer that both providers have.
+
+    A provider without a `live` service is answered by the stored `replies`; `lookup_id` names the one used.
+    """
+    answers = []
+    for provider, decode in {POINT: decode_point, ARCHIVE: decode_archive}.items():
+        if provider in live:
+            calls = look_up(accidents, provider, live[provider], LIVE_POLICIES[provider])
+        else:
+            calls = look_up(accidents, provider, RecordedLookups.by_place(replies, provider), NO_PAUSES)
+        answers.append(
+            decode(calls, keep=["case_id", "provider", "query", "recording"]).selectExpr(
+                "case_id AS id_accidente",
+                "provider",
+                "regexp_replace(query, '&hourly=[^&]*', '') AS query",
+                "recording AS lookup_id",
+                *SHARED_ANSWER,
+            )
+        )
+    return reduce(DataFrame.union, answers)
 
 
 def decode_point(lookups: DataFrame, keep: Sequence[str] = ("lookup_id", "id")) -> DataFrame:
     """The point provider's lookups as `status`, 17 typed fields and the day phase, all null unless OK."""
     own = lookups.where(F.col("provider") == POINT)
-    timed = own.withColumns({"fecha": parse_date("fecha"), "horario": parse_time("horario")})
+    timed = own.withColumns(_readable_moment())
     parsed = with_costly_columns(timed, {"reply": _reply(f"data: array<struct<{_POINT_READING}>>")})
     is_ok = F.col("reply").isNotNull()
     decoded = parsed.withColumn("reading", F.get("reply.data", 0)).select(
@@ -144,6 +211,10 @@ def decode_archive(lookups: DataFrame, keep: Sequence[str] = ("lookup_id", "id")
     return _with_columns_if_ok(decoded, cond_desc=verbose_label(), fase=phase)
 
 
+def _readable_moment() -> dict[str, Column]:
+    return {"fecha": parse_date("fecha"), "horario": parse_time("horario")}
+
+
 def _reply(fields: str) -> Column:
     return F.when(F.col("http_status") == 200, parse_object(F.col("body"), fields))
 

@@ -1,9 +1,13 @@
 """Weather extraction, run offline on a dataset folder whose tables answer for the services."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wetlane.extraction import ledger, lookups, providers, replies, requests
-from wetlane.extraction.offline import offline_extraction
+from wetlane.extraction.calls import NO_PAUSES, CallPolicy, send_requests
+from wetlane.extraction.offline import offline_extraction, recorded_archive
+from wetlane.extraction.services import HttpService
 from wetlane.operators.columns import literal_rows
 from wetlane.plans.staging import stage_accidents
 from wetlane.schemas import WEATHER_COLUMNS, text_schema
@@ -66,6 +70,20 @@ def resume_weather_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.ledger_summary(extraction.ledger.lines())
 
 
+def fetch_live_weather(spark: SparkSession, data_dir: str, service_url: str | None = None) -> DataFrame:
+    """The log of calling the weather archive for all pending batches, one row per attempt.
+
+    With a `service_url`, all workers really call it at one shared pace. Without one, the dataset's
+    recorded archive answers, and nothing needs to pause.
+    """
+    pending = requests.pending_places(_places(spark, data_dir), read_table(spark, data_dir, "fetch_ledger"))
+    service = HttpService(service_url) if service_url else recorded_archive(spark, data_dir)
+    calls = send_requests(requests.batch_requests(pending), service, CallPolicy() if service_url else NO_PAUSES)
+    return replies.with_locations(calls).selectExpr(
+        "fecha", "batch_no", "attempt", "n_coords", "http_status", "array_size(locations) AS n_locations"
+    )
+
+
 def flatten_hourly_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw weather row per logged reply, location and hour. Refused and cut-off replies give none."""
     return replies.flatten_replies(read_table(spark, data_dir, "hourly_replies"), ["reply_id"]).drop("body_position")
@@ -95,13 +113,28 @@ def plan_point_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_weather_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per stored lookup at the point provider; a failed one has only its status."""
-    return lookups.decode_point(read_table(spark, data_dir, "lookup_replies"))
+    """One typed row per replayed lookup at the point provider; a failed one has only its status."""
+    return lookups.decode_point(lookups.replay_lookups(read_table(spark, data_dir, "lookup_replies"), lookups.POINT))
 
 
 def archive_hour_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per stored lookup at the archive provider, taken from the accident's hour of the day."""
-    return lookups.decode_archive(read_table(spark, data_dir, "lookup_replies"))
+    """One typed row per replayed lookup at the archive provider, taken from the accident's hour of the day."""
+    stored = read_table(spark, data_dir, "lookup_replies")
+    return lookups.decode_archive(lookups.replay_lookups(stored, lookups.ARCHIVE))
+
+
+def fetch_accident_lookups(
+    spark: SparkSession, data_dir: str, addresses: Mapping[str, str] | None = None, access_key: str = ""
+) -> DataFrame:
+    """Each accident's lookup at both providers: the parameters sent, the outcome and the decoded answer.
+
+    A provider with one of the `addresses` is really called; the point provider's `access_key` is never
+    stored. The others are answered from the dataset's recorded lookups.
+    """
+    credentials = {lookups.POINT: {"appid": access_key}, lookups.ARCHIVE: {}}
+    live = {provider: HttpService(url, credentials[provider]) for provider, url in (addresses or {}).items()}
+    accidents = stage_accidents(raw_accidents(spark, data_dir), ["id_origen", *lookups.LOOKUP_INPUTS])
+    return lookups.look_up_at_both(accidents, live, read_table(spark, data_dir, "lookup_replies"))
 
 
 def provider_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

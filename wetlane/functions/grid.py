@@ -27,6 +27,11 @@ def grid_cell(degrees: Column | str) -> Column:
     return grid_steps(degrees) / STEPS_PER_DEGREE
 
 
+def grid_cell_sql(degrees: str) -> str:
+    """`grid_cell` of an SQL expression, as SQL."""
+    return f"round({degrees} * {STEPS_PER_DEGREE}) / {STEPS_PER_DEGREE}"
+
+
 def request_coordinate(name: str) -> Column:
     """The coordinate at which weather is requested: exact decimal rounding to six places, then to two."""
     return F.round(parse_decimal(name, 10, 6, comma=True), 2).cast("decimal(7,2)")
@@ -37,6 +42,17 @@ def coordinate_text(degrees: Column) -> Column:
     return degrees.cast("double").cast("string")
 
 
+def plain_decimal(name: str) -> Column:
+    """Any double like `coordinate_text`, but never with an exponent or as negative zero: 0.0005, not 5.0E-4."""
+    text = f"string(abs(`{name}`))"
+    digits = f"trim(TRAILING '0' FROM replace(split_part({text}, 'E', 1), '.'))"
+    point = f"(try_cast(split_part({text}, 'E', 2) AS INT) + 1)"
+    return F.expr(f"""IF(`{name}` < 0, '-', '') || CASE
+        WHEN NOT contains({text}, 'E') THEN {text}
+        WHEN {point} <= 0 THEN '0.' || repeat('0', -{point}) || {digits}
+        ELSE rpad({digits}, {point}, '0') || '.' || coalesce(nullif(substr({digits}, {point} + 1), ''), '0') END""")
+
+
 def in_country(latitude: str, longitude: str) -> Column:
     """Whether the place lies in the country's bounding box. A missing coordinate does not."""
     inside = F.col(latitude).between(*LATITUDE_RANGE) & F.col(longitude).between(*LONGITUDE_RANGE)

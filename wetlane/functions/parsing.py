@@ -2,6 +2,8 @@
 
 Spark's casts alone accept too much (`1.5d`, `NaN`, the date `2026`), so each reader checks the
 form first. Surrounding spaces are ignored. The results do not depend on ANSI mode.
+
+The readers of weather columns also exist as SQL text, from which a stored view is defined.
 """
 
 from pyspark.sql import Column
@@ -36,7 +38,7 @@ def _unbounded_double(name: str, comma: bool) -> str:
     return f"coalesce({plain}, IF({_has_form(name, _NUMBER_FORM)}, try_cast({text} AS DOUBLE), NULL))"
 
 
-def _double(name: str, comma: bool) -> str:
+def double_sql(name: str, comma: bool = False) -> str:
     # Zero times infinity is NaN, so an overflow becomes null. Spark computes the repeated value
     # once and in a method of its own, which keeps wide projections small enough for the JIT compiler.
     value = _unbounded_double(name, comma)
@@ -45,7 +47,7 @@ def _double(name: str, comma: bool) -> str:
 
 def parse_double(name: str, comma: bool = False) -> Column:
     """A finite plain or exponent decimal. With `comma`, a comma is a decimal point too."""
-    return F.expr(_double(name, comma))
+    return F.expr(double_sql(name, comma))
 
 
 def parse_decimal(name: str, precision: int, scale: int, comma: bool = False) -> Column:
@@ -58,14 +60,22 @@ def parse_decimal(name: str, precision: int, scale: int, comma: bool = False) ->
     )
 
 
+def whole_sql(name: str) -> str:
+    return f"try_cast(round({double_sql(name)}) AS INT)"
+
+
+def flag_sql(name: str) -> str:
+    return f"{whole_sql(name)} = 1"
+
+
 def parse_whole(name: str) -> Column:
     """A number rounded to an int with halves away from zero, so `3.0` and `2.5` both give 3."""
-    return F.expr(f"try_cast(round({_double(name, comma=False)}) AS INT)")
+    return F.expr(whole_sql(name))
 
 
 def parse_flag(name: str) -> Column:
     """True for the whole number 1, false for any other number."""
-    return parse_whole(name) == 1
+    return F.expr(flag_sql(name))
 
 
 def parse_date(name: str) -> Column:
@@ -80,8 +90,12 @@ def parse_time(name: str) -> Column:
 
 def parse_timestamp(name: str) -> Column:
     """A real wall-clock time written YYYY-MM-DDTHH:MM. No time zone is applied."""
+    return F.expr(timestamp_sql(name))
+
+
+def timestamp_sql(name: str) -> str:
     # A full hour with its separators in place has the right form if it casts, and needs no regular expression.
     separators = f"substr(`{name}`, 5, 1) = '-' AND substr(`{name}`, 11, 1) = 'T'"
     usual = f"`{name}` >= '1' AND {separators} AND substr(`{name}`, 14) = ':00'"
     well_formed = f"{usual} OR {_has_form(name, _NOT_YEAR_ZERO + TIMESTAMP_FORM)}"
-    return F.expr(f"IF({well_formed}, try_cast(`{name}` AS TIMESTAMP_NTZ), NULL)")
+    return f"IF({well_formed}, try_cast(`{name}` AS TIMESTAMP_NTZ), NULL)"

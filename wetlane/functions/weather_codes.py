@@ -48,19 +48,23 @@ VERBOSE_LABELS = {
 DAYTIME, NIGHTTIME, UNKNOWN_PHASE = "Día", "Noche", "?"
 
 
-def _label(code: str, labels: Mapping[int, str]) -> Column:
+def _label(code: str, labels: Mapping[int, str]) -> str:
     entries = ", ".join(f"{number}, '{label}'" for number, label in labels.items())
-    return F.expr(f"try_element_at(map({entries}), `{code}`)")
+    return f"try_element_at(map({entries}), `{code}`)"
+
+
+def standard_label_sql(code: str = "weather_code") -> str:
+    return f"coalesce({_label(code, STANDARD_LABELS)}, '{UNKNOWN_LABEL}')"
 
 
 def standard_label(code: str = "weather_code") -> Column:
     """The mart's label of a weather code; an unknown or null code is `Desconocido`."""
-    return F.coalesce(_label(code, STANDARD_LABELS), F.lit(UNKNOWN_LABEL))
+    return F.expr(standard_label_sql(code))
 
 
 def verbose_label(code: str = "weather_code") -> Column:
     """The lookup label of a weather code; one without a label reads `WMO 86`, null reads `WMO None`."""
-    return F.coalesce(_label(code, VERBOSE_LABELS), F.expr(f"concat('WMO ', coalesce(string(`{code}`), 'None'))"))
+    return F.expr(f"coalesce({_label(code, VERBOSE_LABELS)}, concat('WMO ', coalesce(string(`{code}`), 'None')))")
 
 
 def day_phase(epoch: str, sunrise: str, sunset: str) -> Column:
