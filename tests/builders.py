@@ -68,6 +68,17 @@ def accidents_in_files(data_dir: str) -> pa.Table:
     return _loaded(source_files(data_dir).values(), ACCIDENT_COLUMNS)
 
 
+def accidents_in_converted_files(data_dir: str) -> pa.Table:
+    """The rows of the sources, and of the converted files that no source replaces."""
+    files = stored_rows(data_dir, "accident_files")
+    earlier = {
+        file["file_name"].removesuffix("_utf8.csv") + ".csv": csv_records(file["content"], "utf-8")
+        for file in files
+        if file["file_name"].endswith("_utf8.csv")
+    }
+    return _loaded((earlier | source_files(data_dir)).values(), ACCIDENT_COLUMNS)
+
+
 def weather_in_files(data_dir: str) -> pa.Table:
     files = stored_rows(data_dir, "weather_files")
     return _loaded((csv_records(file["content"], "utf-8") for file in files), WEATHER_COLUMNS)

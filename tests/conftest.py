@@ -1,11 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_dataset
 from wetlane.session import build_session
+from wetlane.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -44,14 +46,29 @@ def many_partitions(set_conf: Callable[[str, str], None]) -> None:
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Iterator[Warehouse]:
+    """An empty warehouse. Its catalog names are freed afterwards, or the next one could not take them."""
+    yield Warehouse(spark, str(tmp_path / "warehouse"))
+    for (schema,) in spark.sql("SHOW SCHEMAS").collect():
+        if schema != "default":
+            spark.sql(f"DROP SCHEMA `{schema}` CASCADE")
+
+
+def dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the datasets")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")

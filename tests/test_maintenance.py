@@ -63,7 +63,7 @@ def test_appended_files_are_numbered_after_the_stored_rows(spark, tiny_dir):
 def test_a_stopped_append_neither_skips_nor_repeats_a_file(spark, tmp_path, monkeypatch):
     folder = tmp_path / "delivered"
     folder.mkdir()
-    table = KeyedAccidents(spark, str(tmp_path / "table"), files_per_step=1)
+    table = KeyedAccidents(spark, str(tmp_path / "table"))
     table.start_from(accidents(spark, {"id": "z"}))
     (folder / "2.csv").write_text("id\ny\nx\n")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -71,9 +71,10 @@ def test_a_stopped_append_neither_skips_nor_repeats_a_file(spark, tmp_path, monk
         table.append_files(str(folder))
     (folder / "1.csv").write_text("id\nx\n")
     (folder / "3.csv").write_text("id\n")
+    (folder / "_4:00.csv").write_text("id\na\n")
     for _ in range(2):
         table.append_files(str(folder))
-        assert_same_rows(table.read().select("id_accidente", "id_origen"), [(1, "z"), (2, "x"), (3, "y"), (4, "x")])
+        assert_same_rows(table.read().select("id_accidente", "id_origen"), list(enumerate("zxyax", 1)))
 
 
 def test_a_refresh_rewrites_only_the_dates_it_touches(spark, mart):

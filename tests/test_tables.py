@@ -8,9 +8,9 @@ from tests.comparison import assert_same_rows
 from wetlane.operators.columns import literal_rows
 from wetlane.schemas import ACCIDENT_COLUMNS
 from wetlane.sources.committed import AppendTable, KeyedTable
-from wetlane.sources.database import read_database
+from wetlane.sources.database import range_shares, read_database
 from wetlane.sources.raw_tables import arrival_report, sync_tables
-from wetlane.sources.warehouse import Warehouse
+from wetlane.sources.warehouse import ForeignTable, Warehouse, scratch_warehouse
 from wetlane.sources.workspace import shared_folder
 
 PAIR = "key string, n int"
@@ -21,24 +21,38 @@ def test_layer_schemas_are_trimmed_or_default(spark, tmp_path):
     assert [warehouse.schema_of(layer) for layer in ("marts", "raw", "other")] == ["reports", "main", "main"]
 
 
-def test_sync_replaces_everything(spark, tmp_path):
-    warehouse, rows = Warehouse(spark, str(tmp_path)), weather(spark, {"is_day": ""}, {"is_day": None}, {}, {})
+def test_sync_replaces_everything(spark, warehouse):
+    rows = weather(spark, {"is_day": ""}, {"is_day": None}, {}, {})
     sync_tables(warehouse, {"clima_raw": weather(spark, {"latitude": "old"})})
     copies = sync_tables(warehouse, {"clima_raw": rows})
     assert_same_rows(spark.table("raw.clima_raw"), rows)
     assert_same_rows(arrival_report(copies).where("column_name = 'is_day'"), [("clima_raw", "is_day", 4, 1, 1, 2)])
 
 
-def test_replacing_clears_old_partitions_in_any_session(spark, tmp_path, set_conf):
+def test_replacing_clears_old_partitions_in_any_session(spark, warehouse, set_conf):
     set_conf("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    warehouse = Warehouse(spark, str(tmp_path))
     for key in ("old", "new"):
         stored = warehouse.replace("marts", "pairs", literal_rows(spark, [(key, 1)], PAIR), partition_by=["key"])
     assert_same_rows(stored, [("new", 1)])
 
 
-def test_a_guarded_load_leaves_rows_alone(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
+def test_a_failed_write_leaves_the_old_table_readable(spark, warehouse):
+    warehouse.replace("marts", "pairs", literal_rows(spark, [("old", 1)], PAIR))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.replace("marts", "pairs", spark.range(9).selectExpr("IF(id = 8, raise_error('stopped'), id) AS n"))
+    for table in (warehouse.read("marts", "pairs"), spark.table("marts.pairs")):
+        assert_same_rows(table, [("old", 1)])
+
+
+def test_a_query_cannot_take_over_the_table_of_a_real_warehouse(spark, warehouse):
+    scratch_warehouse(spark).replace("marts", "pairs", literal_rows(spark, [("trial", 1)], PAIR))
+    warehouse.replace("marts", "pairs", literal_rows(spark, [("real", 1)], PAIR))
+    with pytest.raises(ForeignTable, match="belongs to"):
+        scratch_warehouse(spark).replace("marts", "pairs", literal_rows(spark, [], PAIR))
+    assert_same_rows(spark.table("marts.pairs"), [("real", 1)])
+
+
+def test_a_guarded_load_leaves_rows_alone(spark, warehouse):
     assert warehouse.load_if_empty("landing", "guarded", weather(spark)) == (True, 0)
     assert warehouse.load_if_empty("landing", "guarded", weather(spark, {})) == (True, 1)
     assert warehouse.load_if_empty("landing", "guarded", weather(spark, {}, {})) == (False, 1)
@@ -77,6 +91,9 @@ def test_every_database_row_is_read_once(spark, connections):
     read = read_database(spark, embedded, "reports", ACCIDENT_COLUMNS, connections=connections)
     assert read.rdd.getNumPartitions() == connections
     assert_same_rows(read, rows)
+    ranges = range_shares(embedded, "id", ["0", "1", "o'clock", "x", "z"][:connections])
+    comparable = '(SELECT CAST("id" AS VARCHAR(20)) AS "id" FROM reports) AS ids'
+    assert_same_rows(read_database(spark, embedded, comparable, ["id"], shares=ranges), rows.select("id"))
 
 
 def test_a_cluster_must_name_its_shared_folder():

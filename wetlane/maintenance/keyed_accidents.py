@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from wetlane.plans.staging import next_key, stage_accidents
 from wetlane.schemas import STAGED_ACCIDENT_COLUMNS, typed_schema
-from wetlane.sources.accident_files import as_raw_accidents, is_source, source_records
+from wetlane.sources.accident_files import as_raw_accidents, list_sources, source_records
 from wetlane.sources.committed import AppendTable
-from wetlane.sources.delimited import list_files
+from wetlane.sources.intake import FileIntake
 
 
 class KeyedAccidents:
-    """Each step stores the names of up to `files_per_step` files, and counts once their rows are stored too."""
+    """Each step claims all waiting files, and counts once their rows are stored too."""
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_step: int = 100_000):
-        self.spark, self.files_per_step = spark, files_per_step
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self._rows = AppendTable(spark, f"{folder}/rows", f"{typed_schema(STAGED_ACCIDENT_COLUMNS)}, is_new boolean")
-        self._files = AppendTable(spark, f"{folder}/files", "file_name string, path string")
+        self._intake = FileIntake(spark, f"{folder}/files")
 
     def start_from(self, raw_accidents: DataFrame) -> None:
         """Store the first rows, unless the table has been started before."""
@@ -24,21 +24,13 @@ class KeyedAccidents:
             self._rows.append(stage_accidents(raw_accidents).withColumn("is_new", F.lit(False)), step=0)
 
     def append_files(self, folder: str) -> None:
-        """Append the source files that were not appended before, numbering on from the largest key.
+        """Append the source files that were not appended before, numbering them together on from the largest key.
 
-        A step that was stopped after storing its names is finished with exactly those files.
+        A step that was stopped after its claim is first finished with exactly those files.
         """
-        delivered = list_files(self.spark, [folder]).where(is_source())
-        while True:
-            step = self._rows.next_step()
-            if step not in self._files.steps():
-                waiting = delivered.join(self._files.read(), "file_name", "left_anti")
-                if waiting.isEmpty():
-                    return
-                self._files.append(waiting.orderBy("file_name").limit(self.files_per_step), step)
-            paths = [row.path for row in self._files.read_step(step).collect()]
-            raw = as_raw_accidents(source_records(self.spark, paths))
-            staged = stage_accidents(raw, first_key=next_key(self.read()))
+        delivered = list_sources(self.spark, folder, required=False)
+        while (files := self._intake.claim(delivered, step := self._rows.next_step())) is not None:
+            staged = stage_accidents(as_raw_accidents(source_records(files)), first_key=next_key(self.read()))
             self._rows.append(staged.withColumn("is_new", F.lit(True)), step)
 
     def read(self) -> DataFrame:

@@ -22,6 +22,18 @@ from wetlane.sources.filesystem import finished_outputs, literal_path
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def finished_steps(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The subfolder of each finished step. Of several attempts at one step, one counts."""
+    return {int(name.partition("-")[0]): f"{folder}/{name}" for name in finished_outputs(spark, folder)}
+
+
+def write_step(rows: DataFrame, folder: str, step: int, partition_by: Sequence[str] = ()) -> str:
+    """Write a step to a subfolder that nothing has used before, and return that."""
+    path = f"{folder}/{step:08d}-{uuid.uuid4().hex}"
+    rows.write.option(_WRITE_MARKER, True).parquet(path, partitionBy=list(partition_by) or None)
+    return path
+
+
 class AppendTable:
     """A table that holds the rows of all its steps."""
 
@@ -30,17 +42,14 @@ class AppendTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def steps(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each finished step. Of several attempts at one step, one counts."""
-        names = finished_outputs(self.spark, self.folder)
-        found = {int(name.partition("-")[0]): f"{self.folder}/{name}" for name in names}
+        found = finished_steps(self.spark, self.folder)
         return {step: path for step, path in found.items() if before is None or step < before}
 
     def next_step(self) -> int:
         return max(self.steps(), default=-1) + 1
 
     def append(self, rows: DataFrame, step: int) -> None:
-        writer = rows.selectExpr(*self.schema.names).write.option(_WRITE_MARKER, True)
-        writer.parquet(f"{self.folder}/{step:08d}-{uuid.uuid4().hex}")
+        write_step(rows.selectExpr(*self.schema.names), self.folder, step)
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.scan(*self.steps(before).values())

@@ -31,18 +31,7 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    filesystem, hadoop_pattern = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in filesystem.globStatus(hadoop_pattern) or ())
-
-
-def visible_names(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder, or that of a single file. Like Spark, it hides those that start with `.` or `_`."""
-    filesystem, hadoop_path = _resolve(spark, path)
-    pattern = literal_path(path) if filesystem.isFile(hadoop_path) else f"{literal_path(path)}/[!._]*"
-    return [match.rpartition("/")[2] for match in _glob(spark, pattern)]
-
-
 def finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the subfolders that a Spark job has written to the end."""
-    return [marker.split("/")[-2] for marker in _glob(spark, f"{literal_path(folder)}/*/_SUCCESS")]
+    filesystem, markers = _resolve(spark, f"{literal_path(folder)}/*/_SUCCESS")
+    return sorted(marker.getPath().toString().split("/")[-2] for marker in filesystem.globStatus(markers) or ())

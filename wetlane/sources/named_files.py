@@ -1,25 +1,84 @@
-"""Writing files under names of our choosing, which Spark's own writers cannot do.
+"""Listing, reading and writing files by their own names.
 
-Tasks write under a hidden name and then rename, so a reader never sees half a file and a repeated
-task does no harm.
+Spark's writers choose names themselves. Its readers pass over empty files and names that start with
+`.` or `_`, and fail on a colon. Delivered files can have any name, so tasks open them through Arrow's
+file systems. They write under a temporary name and then rename, so a reader never sees half a file
+and a repeated task does no harm.
 """
 
+import re
 import shutil
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wetlane.operators.columns import literal_rows
 from wetlane.sources.filesystem import make_folder, qualified
 from wetlane.sources.workspace import scratch_folder
 
+FILE_SCHEMA = "file_name string, path string, size bigint"
+
+# What writers leave beside their files: Hadoop's checksums and marker, and our own unfinished files.
+_BOOKKEEPING = re.compile(r"\..*\.(crc|writing)|_SUCCESS")
+
+
+def locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a qualified path, and the path within it."""
+    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def names_in(folder: str) -> list[str]:
+    """The names of the files and subfolders of a qualified folder, which need not exist."""
+    filesystem, inner = locate(folder)
+    return sorted(entry.base_name for entry in filesystem.get_file_info(FileSelector(inner, allow_not_found=True)))
+
+
+def list_files(spark: SparkSession, path: str, chosen: Callable[[str], bool] = bool, required: bool = True) -> DataFrame:
+    """`file_name`, `path` and `size` of the files in a folder, or of a single file, whose names are `chosen`.
+
+    If files are `required`, finding none raises `FileNotFoundError`.
+    """
+    path = qualified(spark, path)
+    filesystem, inner = locate(path)
+    if (itself := filesystem.get_file_info(inner)).is_file:
+        folder, entries = path.rpartition("/")[0], [itself]
+    else:
+        folder, entries = path, filesystem.get_file_info(FileSelector(inner, allow_not_found=True))
+    files = [
+        (entry.base_name, f"{folder}/{entry.base_name}", entry.size)
+        for entry in entries
+        if entry.is_file and chosen(entry.base_name) and not _BOOKKEEPING.fullmatch(entry.base_name)
+    ]
+    if required and not files:
+        raise FileNotFoundError(f"no file to read in {path}")
+    return literal_rows(spark, sorted(files), FILE_SCHEMA)
+
+
+def open_file(path: str) -> pa.NativeFile:
+    filesystem, inner = locate(path)
+    return filesystem.open_input_file(inner)
+
+
+@contextmanager
+def publishing(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A file that appears under `name`, replacing any earlier one, once it is written whole."""
+    if "/" in name:
+        raise ValueError(f"{name!r} is not a plain file name")
+    filesystem, path = locate(folder)
+    hidden = f"{path}/.{uuid.uuid4().hex}.writing"
+    with filesystem.open_output_stream(hidden, buffer_size=2**20) as target:
+        yield target
+    filesystem.move(hidden, f"{path}/{name}")
+
 
 def write_whole_files(files: DataFrame, folder: str) -> None:
     """Write each row's binary `content` as its `file_name` in `folder`, replacing a file of that name."""
@@ -27,7 +86,7 @@ def write_whole_files(files: DataFrame, folder: str) -> None:
 
     def write(rows: Iterator) -> None:
         for name, content in rows:
-            with _publishing(folder, name) as target:
+            with publishing(folder, name) as target:
                 target.write(content)
 
     files.select("file_name", "content").foreachPartition(write)
@@ -45,20 +104,18 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     piece_folder = _prepare(lines, scratch_folder(lines.sparkSession, "pieces"))
 
     def write_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
-        for name, run in groupby(rows, itemgetter(0)):
+        for name, runs in groupby(chain.from_iterable(map(_file_runs, batches)), itemgetter(0)):
             piece = uuid.uuid4().hex
-            _, first_line_no, first_line = next(run)
-            with _publishing(piece_folder, piece) as target:
-                target.writelines(chain([first_line], map(itemgetter(2), run)))
+            _, first_line_no, first_data = next(runs)
+            with publishing(piece_folder, piece) as target:
+                target.writelines(chain([first_data], map(itemgetter(2), runs)))
             yield pa.record_batch({"file_name": [name], "line_no": [first_line_no], "piece": [piece]})
 
     def join_pieces(files: Iterator) -> None:
-        filesystem, path = _locate(piece_folder)
         for name, pieces in files:
-            with _publishing(folder, name) as target:
+            with publishing(folder, name) as target:
                 for piece in pieces:
-                    with filesystem.open_input_stream(f"{path}/{piece}") as source:
+                    with open_file(f"{piece_folder}/{piece}") as source:
                         shutil.copyfileobj(source, target)
 
     encoded = lines.selectExpr(
@@ -71,25 +128,18 @@ def write_lines(lines: DataFrame, folder: str) -> None:
     spread = pieces.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_name")
     spread.groupBy("file_name").agg(in_order).foreachPartition(join_pieces)
 
-    filesystem, path = _locate(piece_folder)
+    filesystem, path = locate(piece_folder)
     filesystem.delete_dir(path)
 
 
+def _file_runs(lines: pa.RecordBatch) -> Iterator[tuple[str, int, pa.Buffer]]:
+    """For each run of lines of one file: its name, the first line number and all their bytes in one buffer."""
+    bounds = [0, *pc.run_end_encode(lines["file_name"]).run_ends.to_pylist()]
+    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["data"]), pa.scalar(b"", lines["data"].type))
+    for (first, _), data in zip(pairwise(bounds), joined, strict=True):
+        yield lines["file_name"][first].as_py(), lines["line_no"][first].as_py(), data.as_buffer()
+
+
 def _prepare(rows: DataFrame, folder: str) -> str:
     make_folder(rows.sparkSession, folder)
     return qualified(rows.sparkSession, folder)
-
-
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
-@contextmanager
-def _publishing(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    if "/" in name:
-        raise ValueError(f"{name!r} is not a plain file name")
-    filesystem, path = _locate(folder)
-    hidden = f"{path}/.{uuid.uuid4().hex}.writing"
-    with filesystem.open_output_stream(hidden, buffer_size=2**20) as target:
-        yield target
-    filesystem.move(hidden, f"{path}/{name}")

@@ -11,13 +11,16 @@ from wetlane.sources.weather_files import read_weather_files
 from wetlane.sources.workspace import scratch_folder
 
 
+def _sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accident_files.list_sources(spark, unpack_folder(spark, data_dir, "accident_files"))
+
+
 def convert_accident_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the UTF-8 copies made of the delivered files, with its file and number.
 
     The copies are for tools that cannot cope with Latin-1 or padded fields.
     """
-    folder = unpack_folder(spark, data_dir, "accident_files")
-    return accident_files.convert_sources(spark, folder, scratch_folder(spark, "converted")).drop("fields")
+    return accident_files.convert_sources(_sources(spark, data_dir), scratch_folder(spark, "converted"))
 
 
 def load_accidents_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +28,20 @@ def load_accidents_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is typed yet, so no bad value can make the load fail.
     """
-    records = accident_files.source_records(spark, [unpack_folder(spark, data_dir, "accident_files")])
+    records = accident_files.source_records(_sources(spark, data_dir))
     return raw_tables.land(scratch_warehouse(spark), RAW_ACCIDENTS, accident_files.as_raw_accidents(records))
 
 
+def load_converted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed accident table, loaded from the UTF-8 files of a folder after its sources were converted there.
+
+    Converted files whose sources are gone are loaded too.
+    """
+    folder = unpack_folder(spark, data_dir, "accident_files")
+    accident_files.convert_sources(accident_files.list_sources(spark, folder), folder)
+    return accident_files.load_converted(scratch_warehouse(spark), folder)
+
+
 def load_weather_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed weather table: one all-text row per line of the weather folder, exactly as spelled."""
     rows = read_weather_files(spark, unpack_folder(spark, data_dir, "weather_files"))
@@ -40,7 +53,7 @@ def load_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file with many such records was probably cut off or exported differently.
     """
-    return accident_files.count_records(spark, unpack_folder(spark, data_dir, "accident_files"))
+    return accident_files.count_records(_sources(spark, data_dir))
 
 
 def load_weather_if_empty(spark: SparkSession, data_dir: str) -> DataFrame:
