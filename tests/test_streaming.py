@@ -1,10 +1,11 @@
 """Each job is fed by hand, and is made to fail after storing its last portion, so that Spark replays it."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.builders import accidents, accidents_in_files, updates, weather
 from tests.comparison import assert_same_rows, run_sql
@@ -14,6 +15,7 @@ from wetlane.plans.weather_hours import weather_hours
 from wetlane.schemas import CELL_HOUR
 from wetlane.sources.committed import AppendTable
 from wetlane.streaming import bursts, enrichment, health, ingest, queries, totals
+from wetlane.streaming.memory import PartedTable
 
 
 def catch_up_after_a_crash(job):
@@ -30,14 +32,14 @@ def catch_up_after_a_crash(job):
 def feed(spark, tmp_path):
     """Runs `make_job(*streams, folder)` anew for each portion, a list with one DataFrame per stream."""
 
-    def run(make_job, *portions):
+    def run(make_job, *portions, crash=True):
         for number, portion in enumerate(portions, 1):
             streams = []
             for side, rows in enumerate(portion):
                 rows.coalesce(1).write.parquet(str(tmp_path / f"input{side}"), mode="append")
                 streams.append(spark.readStream.schema(rows.schema).parquet(str(tmp_path / f"input{side}")))
             job = make_job(*streams, str(tmp_path / "job"))
-            result = catch_up_after_a_crash(job) if number == len(portions) else job.catch_up()
+            result = catch_up_after_a_crash(job) if crash and number == len(portions) else job.catch_up()
         return result
 
     return run
@@ -51,8 +53,8 @@ def test_each_accident_file_is_loaded_once(spark, tmp_path):
     assert job.catch_up().isEmpty()
     (watched / "first [a].csv").write_text("id\n1\n1\n")
     job.catch_up()
-    (watched / "second.csv").write_text("id\n1\n")
-    assert_same_rows(catch_up_after_a_crash(job).select("file_name"), [["first [a].csv"]] * 2 + [["second.csv"]])
+    (watched / "_at 10:00.csv").write_text("id\n1\n")
+    assert_same_rows(catch_up_after_a_crash(job).select("file_name"), [["first [a].csv"]] * 2 + [["_at 10:00.csv"]])
 
 
 def test_a_late_respelled_repeat_adds_no_weather_hour(spark, feed, tmp_path):
@@ -121,6 +123,60 @@ def test_a_late_row_joins_two_bursts(spark, feed):
     )
 
 
+def test_a_burst_of_several_days_is_found_from_either_end(spark, feed):
+    hourly = [{"data_inversa": f"2026-01-0{day}", "horario": f"{hour:02d}:30:00"} for day in range(1, 6) for hour in range(24)]
+    portions = [[accidents(spark, *rows)] for rows in (hourly[1:20], hourly[20:-1], [hourly[-1]], [hourly[0], hourly[50]])]
+    expected = [("RJ", "VILA", datetime(2026, 1, 1, 0, 30), datetime(2026, 1, 5, 23, 30), 121, 0)]
+    assert_same_rows(feed(bursts.bursts_job, *portions), expected)
+
+
+def history(spark, kind, days):
+    stamps = [date(2026, 1, 1) + timedelta(day) for day in days]
+    if kind == "weather":
+        return weather(spark, *({"timestamp": f"{day}T04:00"} for day in stamps))
+    if kind == "calls":
+        calls = [(1, 1, datetime(day.year, day.month, day.day), 200) for day in stamps]
+        return literal_rows(spark, calls, "request_id bigint, attempt int, sent_at timestamp_ntz, http_status int")
+    return {"accidents": accidents, "updates": updates}[kind](spark, *({"id": str(day), "data_inversa": str(day)} for day in stamps))
+
+
+@pytest.mark.parametrize(
+    ("make_job", "kinds"),
+    [
+        (ingest.weather_hours_job, ["weather"]),
+        (enrichment.accident_weather_job, ["accidents", "weather"]),
+        (health.fetch_health_job, ["calls"]),
+        (totals.highway_alerts_job, ["accidents"]),
+        (totals.corrected_totals_job, ["updates"]),
+        (bursts.bursts_job, ["accidents"]),
+    ],
+)
+def test_a_small_batch_opens_only_its_own_part_of_a_long_history(spark, feed, monkeypatch, make_job, kinds):
+    opened, read = [], PartedTable.read
+
+    def watched_read(table, before=None, parts=None):
+        rows = read(table, before, parts)
+        if before is not None:
+            opened.append(len(rows.inputFiles()))
+        return rows
+
+    feed(make_job, [history(spark, kind, range(25)) for kind in kinds], crash=False)
+    monkeypatch.setattr(PartedTable, "read", watched_read)
+    feed(make_job, [history(spark, kind, [12]) for kind in kinds], crash=False)
+    assert 1 <= max(opened) <= 2
+
+
+def test_a_part_is_compacted_and_a_replay_changes_nothing(spark, tmp_path):
+    schema = "key int, n int"
+    table = PartedTable(spark, str(tmp_path), schema, F.col("key") % 2, ["key"], live="n > 0", most_folders=2)
+    batches = [[(0, 1), (1, 1), (None, 1)], [(0, 2), (2, 2)], [(2, 0)], [(0, 4)], []]
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        table.add(literal_rows(spark, batches[batch_id], schema), batch_id)
+    assert_same_rows(table.read(), [(0, 4), (1, 1), (None, 1)])
+    assert_same_rows(table.read(before=2, parts=["0"]), [(0, 2), (2, 2)])
+    assert len(table.read(parts=["0"]).inputFiles()) <= 2
+
+
 def test_a_call_logged_again_later_counts_once(spark, feed):
     schema = "request_id bigint, attempt int, sent_at timestamp_ntz, http_status int"
     timeout, throttled = (1, 1, datetime(2026, 5, 1, 9, 59), None), (1, 2, datetime(2026, 5, 1, 9), 429)

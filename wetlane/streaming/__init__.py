@@ -2,5 +2,5 @@
 
 Reports arrive weeks late and some carry dates years ahead, so no job uses a watermark: it would
 drop the former as soon as it saw the latter. Small totals are kept in Spark's state store. What
-grows with the data is kept in stored tables instead, which executors need not hold in memory.
+grows with the data is kept in stored tables instead, partitioned so that a batch reads only its own dates or buckets.
 """

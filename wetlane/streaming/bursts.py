@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wetlane.functions.aggregates import row_count, sums_or_zero
-from wetlane.functions.clock import HOUR, seconds_between, wall_seconds, wall_time
+from wetlane.functions.clock import DAY, HOUR, seconds_between, wall_seconds, wall_time
 from wetlane.functions.text import all_present
-from wetlane.operators.joins import prefilter
 from wetlane.plans.staging import type_accidents
-from wetlane.sources.committed import KeyedTable
+from wetlane.sources.workspace import materialize
 from wetlane.streaming.job import StreamJob
+from wetlane.streaming.memory import PartedTable
 
 TOWN = ("uf", "municipio")
+_KEYS = (*TOWN, "started_at", "ended_at")
+_LONG = "long"
 _SCHEMA = (
     "uf string, municipio string, started_at timestamp_ntz, ended_at timestamp_ntz, accidents bigint, mortos bigint"
 )
@@ -23,9 +25,13 @@ def bursts_job(raw_accidents: DataFrame, folder: str, gap_seconds: int = HOUR, m
     Spark's session windows need a watermark or re-emit everything, and sort all of a town's rows in
     one task. Here a batch is first summed per town and slot of `gap_seconds`, within which no burst
     can end, so even the busiest town has one row per slot.
+
+    Bursts are stored by the date they start on, and the few that last over a day apart. A batch reads
+    those and the dates around its own.
     """
-    spark = raw_accidents.sparkSession
-    table = KeyedTable(spark, f"{folder}/bursts", _SCHEMA, [*TOWN, "started_at"], live="accidents > 0")
+    is_short = seconds_between(F.col("started_at"), F.col("ended_at")) <= DAY
+    part = F.when(is_short, F.to_date("started_at").cast("string")).otherwise(_LONG)
+    table = PartedTable(raw_accidents.sparkSession, f"{folder}/bursts", _SCHEMA, part, _KEYS, live="accidents > 0")
     typed = type_accidents(raw_accidents, [*TOWN, "data_inversa", "horario", "mortos"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -36,8 +42,9 @@ def bursts_job(raw_accidents: DataFrame, folder: str, gap_seconds: int = HOUR, m
             row_count(),
             *sums_or_zero("mortos"),
         )
-        stored = prefilter(table.read(before=batch_id), batch, TOWN)
-        table.merge(_changed_bursts(stored, arrived.drop("slot"), gap_seconds), batch_id)
+        arrived = materialize(arrived.drop("slot"))
+        nearby = table.read(batch_id, {_LONG, *_dates_within_reach(arrived, gap_seconds)})
+        table.add(_changed_bursts(nearby.join(arrived, list(TOWN), "left_semi"), arrived, gap_seconds), batch_id)
 
     def result() -> DataFrame:
         return table.read().where(F.col("accidents") >= min_accidents)
@@ -45,6 +52,13 @@ def bursts_job(raw_accidents: DataFrame, folder: str, gap_seconds: int = HOUR, m
     return StreamJob(typed.select(*TOWN, wall_time().alias("happened_at"), "mortos"), store, result, folder)
 
 
+def _dates_within_reach(arrived: DataFrame, gap_seconds: int) -> set[str]:
+    """The dates on which a burst of at most a day can start and still touch an arrived piece."""
+    first = f"date(started_at - INTERVAL {DAY + gap_seconds} SECONDS)"
+    dates = arrived.selectExpr(f"explode(sequence({first}, date(ended_at + INTERVAL {gap_seconds} SECONDS))) AS day")
+    return {day for (day,) in dates.distinct().selectExpr("string(day)").collect()}
+
+
 def _changed_bursts(stored: DataFrame, arrived: DataFrame, gap_seconds: int) -> DataFrame:
     """The bursts that the arrived pieces start or extend, and with 0 accidents the stored ones they absorb."""
     pieces = stored.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
@@ -53,11 +67,9 @@ def _changed_bursts(stored: DataFrame, arrived: DataFrame, gap_seconds: int) ->
     opens = F.coalesce(seconds_between(quiet_since, F.col("started_at")) > gap_seconds, F.lit(True))
     numbered = pieces.withColumn("opens", opens).withColumn("burst", F.count_if("opens").over(in_town))
 
-    burst = Window.partitionBy(*TOWN, "burst")
-    merged = numbered.withColumns({
-        "changed": F.bool_or("is_new").over(burst),
-        "ended_at": F.max("ended_at").over(burst),
-        "accidents": F.when(F.col("opens"), F.sum("accidents").over(burst)).otherwise(0),
-        "mortos": F.sum("mortos").over(burst),
-    })
-    return merged.where("changed AND (opens OR NOT is_new)")
+    touched = numbered.withColumn("changed", F.bool_or("is_new").over(Window.partitionBy(*TOWN, "burst"))).where("changed")
+    merged = touched.groupBy(*TOWN, "burst").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *sums_or_zero("accidents", "mortos")
+    )
+    absorbed = touched.where("NOT is_new").select(*_KEYS)
+    return merged.unionByName(absorbed, allowMissingColumns=True).groupBy(*_KEYS).agg(*sums_or_zero("accidents", "mortos"))

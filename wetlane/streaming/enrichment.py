@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from wetlane.functions.clock import seconds_between, wall_time
 from wetlane.operators.columns import prefix_columns
+from wetlane.operators.dates import distinct_dates, on_dates
 from wetlane.operators.joins import prefilter, salted_join
 from wetlane.plans.mart import enrich
 from wetlane.plans.staging import type_accidents
 from wetlane.plans.weather_hours import weather_hours, with_accident_hour
 from wetlane.schemas import CELL, CELL_HOUR, MART_WEATHER_COLUMNS, MATCH_FLAG, RAW_WEATHER_KEY, typed_schema
 from wetlane.sources.committed import AppendTable
+from wetlane.sources.workspace import materialize
 from wetlane.streaming.job import StreamJob
-from wetlane.streaming.memory import append_unseen, on_dates_of
+from wetlane.streaming.memory import PartedTable, add_unseen
 
 _REPORT = ("id_origen", "data_inversa", "horario", "uf")
 JOINED_MEASURES = ("precipitation", "weather_code", "temperature_2m")
@@ -27,7 +29,8 @@ def enriched_updates_job(updates: DataFrame, hours: DataFrame, folder: str) -> S
     reports = with_accident_hour(typed).withColumn("delay_seconds", seconds_between(wall_time(), F.col("received_at")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append(enrich(batch, _relevant_to(hours, batch)), batch_id)
+        same_dates = hours.where(on_dates("fecha", distinct_dates(batch, "fecha")))
+        table.append(enrich(batch, prefilter(same_dates, batch, CELL_HOUR)), batch_id)
 
     return StreamJob(reports, store, table.read, folder)
 
@@ -41,8 +44,8 @@ def accident_weather_job(raw_accidents: DataFrame, raw_weather: DataFrame, folde
     """
     spark = raw_accidents.sparkSession
     accident_columns = (*_REPORT, *CELL_HOUR)
-    accidents = AppendTable(spark, f"{folder}/accidents", typed_schema(accident_columns))
-    hours = AppendTable(spark, f"{folder}/hours", typed_schema((*CELL_HOUR, *JOINED_MEASURES)))
+    accidents = PartedTable(spark, f"{folder}/accidents", typed_schema(accident_columns), F.col("fecha"))
+    hours = PartedTable(spark, f"{folder}/hours", typed_schema((*CELL_HOUR, *JOINED_MEASURES)), F.col("fecha"))
     matches = AppendTable(spark, f"{folder}/matches", typed_schema((*accident_columns, *JOINED_MEASURES)))
 
     typed = with_accident_hour(type_accidents(raw_accidents, (*_REPORT, *CELL)))
@@ -52,12 +55,11 @@ def accident_weather_job(raw_accidents: DataFrame, raw_weather: DataFrame, folde
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        accidents.append(batch.where("is_accident").sortWithinPartitions("fecha"), batch_id)
+        accidents.add(new_accidents := materialize(batch.where("is_accident").select(*accident_columns)), batch_id)
         new_readings = batch.where("NOT is_accident").select(*readings.columns)
-        append_unseen(hours, weather_hours(new_readings, JOINED_MEASURES), CELL_HOUR, batch_id)
-        new_accidents, new_hours = accidents.read_step(batch_id), hours.read_step(batch_id)
-        earlier_hours = _relevant_to(hours.read(before=batch_id), new_accidents)
-        waiting = _relevant_to(accidents.read(before=batch_id + 1), new_hours)
+        new_hours = add_unseen(hours, weather_hours(new_readings, JOINED_MEASURES), CELL_HOUR, batch_id)
+        earlier_hours = hours.read(batch_id, hours.parts_of(new_accidents))
+        waiting = accidents.read(batch_id + 1, accidents.parts_of(new_hours))
         at_once = salted_join(new_accidents, earlier_hours, CELL_HOUR, "inner")
         matches.append(at_once.unionByName(salted_join(waiting, new_hours, CELL_HOUR, "inner")), batch_id)
 
@@ -70,8 +72,3 @@ def accident_weather_job(raw_accidents: DataFrame, raw_weather: DataFrame, folde
         return prefix_columns(shown, JOINED_MEASURES, "clima_")
 
     return StreamJob(both, store, result, folder)
-
-
-def _relevant_to(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The part of a large stored table that a batch can match, so that the rest is neither read nor shuffled."""
-    return prefilter(on_dates_of(stored, batch), batch, CELL_HOUR)

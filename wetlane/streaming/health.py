@@ -3,36 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wetlane.functions.aggregates import percent, row_count
-from wetlane.functions.clock import hour_number, start_of_hour
-from wetlane.sources.committed import AppendTable, KeyedTable
+from wetlane.functions.aggregates import percent
+from wetlane.functions.clock import HOUR, start_of_hour, wall_seconds
 from wetlane.streaming.job import StreamJob
-from wetlane.streaming.memory import append_unseen, on_dates_of
+from wetlane.streaming.memory import PartedTable, add_to_totals, add_unseen
 
 CALL = ("request_id", "attempt", "sent_at", "http_status")
 
+_COUNTED = {
+    "n_calls": "true",
+    "n_answered": "http_status = 200",
+    "n_throttled": "http_status = 429",
+    "n_timeout": "http_status IS NULL",
+    "n_refused": "http_status NOT IN (200, 429)",
+    "n_retries": "attempt > 1",
+}
+
 
 def fetch_health_job(call_log: DataFrame, folder: str) -> StreamJob:
     """Answered, throttled, timed-out and refused calls per clock hour. A call logged twice counts once."""
-    spark = call_log.sparkSession
-    logged = call_log.selectExpr(*CALL, "date(sent_at) AS fecha", "hour(sent_at) AS hora")
-    calls = AppendTable(spark, f"{folder}/calls", logged.schema)
-    totals = KeyedTable(spark, f"{folder}/totals", _hourly_totals(logged).schema, ["hour_start"])
+    spark, logged = call_log.sparkSession, call_log.select(*CALL)
+    calls = PartedTable(spark, f"{folder}/calls", logged.schema, F.to_date("sent_at"))
+    totals = PartedTable(spark, f"{folder}/totals", _tallies(logged).schema, F.to_date("hour_start"), ["hour_start"])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(calls, batch.distinct(), CALL, batch_id)
-        totals.merge(_hourly_totals(on_dates_of(calls.read(before=batch_id + 1), batch)), batch_id)
-
-    return StreamJob(logged, store, totals.read, folder)
-
-
-def _hourly_totals(calls: DataFrame) -> DataFrame:
-    totals = calls.groupBy(start_of_hour(hour_number()).alias("hour_start")).agg(
-        row_count("n_calls"),
-        F.expr("count_if(http_status = 200) AS n_answered"),
-        F.expr("count_if(http_status = 429) AS n_throttled"),
-        F.expr("count_if(http_status IS NULL) AS n_timeout"),
-        F.expr("count_if(http_status NOT IN (200, 429)) AS n_refused"),
-        F.expr("count_if(attempt > 1) AS n_retries"),
-    )
-    return totals.withColumn("throttled_pct", percent("n_throttled", "n_calls"))
+        add_to_totals(totals, _tallies(add_unseen(calls, batch.distinct(), CALL, batch_id)), batch_id)
+
+    def result() -> DataFrame:
+        return totals.read().withColumn("throttled_pct", percent("n_throttled", "n_calls"))
+
+    return StreamJob(logged, store, result, folder)
+
+
+def _tallies(calls: DataFrame) -> DataFrame:
+    hour_start = start_of_hour(F.floor(wall_seconds(F.col("sent_at")) / HOUR)).alias("hour_start")
+    return calls.select(hour_start, *(F.expr(f"bigint({counted}) AS {name}") for name, counted in _COUNTED.items()))

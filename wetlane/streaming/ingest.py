@@ -1,45 +1,41 @@
 """Streams that land new files and new weather hours."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wetlane.plans.weather_hours import unplaced_weather, weather_hours
 from wetlane.schemas import ACCIDENT_COLUMNS, CELL_HOUR, MEASURES, text_schema, typed_schema
-from wetlane.sources.accident_files import as_raw_accidents, is_source, source_records
+from wetlane.sources.accident_files import as_raw_accidents, list_sources, source_records
 from wetlane.sources.committed import AppendTable
-from wetlane.sources.delimited import file_name
+from wetlane.sources.intake import FileIntake
 from wetlane.streaming.job import StreamJob
-from wetlane.streaming.memory import append_unseen
+from wetlane.streaming.memory import PartedTable, add_unseen
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
-
-def accident_files_job(spark: SparkSession, watched: str, folder: str, files_per_batch: int = 10_000) -> StreamJob:
+def accident_files_job(spark: SparkSession, watched: str, folder: str) -> StreamJob:
     """Append the records of each source file that appears in `watched` to a raw table, once.
 
-    The stream carries only paths, at most `files_per_batch` at a time. The batch reader opens the
-    files, so a large one is still split.
+    Spark's file source would pass over some names and fail on others. So the stream only sets the
+    pace and numbers the batches, and each batch claims the files that have arrived since the last.
     """
     table = AppendTable(spark, f"{folder}/accidents", text_schema(("file_name", *ACCIDENT_COLUMNS)))
-    # By default Spark would ignore a late file whose modification time is a week behind the newest.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    files = reader.load(watched, "binaryFile", _BINARY_FILE)
+    intake = FileIntake(spark, f"{folder}/files")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        paths = [row.path for row in batch.where(is_source()).collect()]
-        if paths:
-            table.append(as_raw_accidents(source_records(spark, paths), keep=["file_name"]), batch_id)
+    def store(_: DataFrame, batch_id: int) -> None:
+        if (files := intake.claim(list_sources(spark, watched, required=False), batch_id)) is not None:
+            table.append(as_raw_accidents(source_records(files), keep=["file_name"]), batch_id)
 
-    return StreamJob(files.select("path", file_name()), store, table.read, folder)
+    return StreamJob(spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1), store, table.read, folder)
 
 
 def weather_hours_job(raw_weather: DataFrame, folder: str) -> StreamJob:
     """Type a stream of raw weather and store each cell and hour once. Unplaced rows are set aside."""
     spark = raw_weather.sparkSession
-    hours = AppendTable(spark, f"{folder}/hours", typed_schema((*CELL_HOUR, *MEASURES)))
+    hours = PartedTable(spark, f"{folder}/hours", typed_schema((*CELL_HOUR, *MEASURES)), F.col("fecha"))
     unplaced = AppendTable(spark, f"{folder}/unplaced", raw_weather.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         unplaced.append(unplaced_weather(batch), batch_id)
-        append_unseen(hours, weather_hours(batch), CELL_HOUR, batch_id)
+        add_unseen(hours, weather_hours(batch), CELL_HOUR, batch_id)
 
     return StreamJob(raw_weather, store, hours.read, folder)

@@ -7,11 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wetlane.sources.filesystem import visible_names
+from wetlane.sources.named_files import names_in
 from wetlane.sources.workspace import scratch_folder
 
-_MIN_FILE_ROWS = 30_000
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -40,14 +38,10 @@ class StreamJob:
 def table_stream(spark: SparkSession, path: str, schema: str, portions: int = 3) -> DataFrame:
     """Replay a Parquet table as a stream of about `portions` batches.
 
-    Spark streams whole files, so a table with too few of them is first spread over more.
+    Spark streams whole files, so the table is first written as files of even size.
     """
-    table = spark.read.schema(schema).parquet(path)
-    n_files = len(table.inputFiles())
-    if n_files < max(portions, 2):
-        portion_rows = math.ceil(table.count() / portions)
-        files_per_portion = min(spark.sparkContext.defaultParallelism, portion_rows // _MIN_FILE_ROWS + 1)
-        path = scratch_folder(spark, "portions")
-        table.write.option("maxRecordsPerFile", math.ceil(portion_rows / files_per_portion)).parquet(path)
-        n_files = len(visible_names(spark, path))
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(n_files / portions)).parquet(path)
+    table, folder = spark.read.schema(schema).parquet(path), scratch_folder(spark, "portions")
+    n_files = portions * spark.sparkContext.defaultParallelism
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder)
+    n_written = sum(name.endswith(".parquet") for name in names_in(folder))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", math.ceil(n_written / portions)).parquet(folder)

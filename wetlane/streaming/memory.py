@@ -1,22 +1,105 @@
-"""Stored tables as a stream's long-term memory."""
+"""Stored tables as a stream's long-term memory, of which a batch reads only the parts that it touches."""
 
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wetlane.operators.dates import distinct_dates, on_dates
+from wetlane.functions.aggregates import sums_or_zero
 from wetlane.operators.joins import lookup_join
-from wetlane.sources.committed import AppendTable
+from wetlane.operators.ranking import first_per_key
+from wetlane.sources.filesystem import literal_path, make_folder, qualified
+from wetlane.sources.named_files import names_in, open_file, publishing
 from wetlane.sources.workspace import materialize
 
 
-def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows with a `fecha` of the batch. Files are sorted by it, so most of the others are not read."""
-    return stored.where(on_dates("fecha", distinct_dates(batch, "fecha")))
+class PartedTable:
+    """Parquet partitioned by `part`, a date or a bucket number, to which every batch adds once.
 
+    A batch writes a new folder and then commits it by publishing an index of each part's folders.
+    It reads only the index of the batch before it, which makes a replay harmless. A part that has
+    `most_folders` is compacted when next added to, so no cost grows with the number of batches.
 
-def append_unseen(table: AppendTable, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-    """Append the `rows`, whose `keys` are distinct, that no earlier batch had, however long ago that was."""
+    With `keys`, a row replaces the earlier one with its keys, which must lie in the same part, and
+    one that fails the SQL condition `live` removes it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        part: Column,
+        keys: Sequence[str] = (),
+        live: str = "true",
+        most_folders: int = 8,
+    ):
+        self.spark, self.folder = spark, qualified(spark, folder)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keys, self.live, self.most_folders = keys, live, most_folders
+        self._part = F.coalesce(part.cast("string"), F.lit("none")).alias("part")
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The calendar or the number of buckets bounds them, whatever the number of rows."""
+        return {part for (part,) in rows.select(self._part).distinct().collect()}
+
+    def read(self, before: int | None = None, parts: Iterable[str] | None = None) -> DataFrame:
+        """The given `parts`, or all, as they were `before` a batch, or are now."""
+        return self._current(self._scan(self._index(before), parts)).drop("_batch")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the batch's `rows`, whose keys, if the table has any, are distinct."""
+        index, name = self._index(before=batch_id), f"{batch_id:08d}-{uuid.uuid4().hex}"
+        rows = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("_batch"))
+        full = {part for part, folders in index.items() if len(folders) >= self.most_folders}
+        if full:
+            rows = materialize(rows)
+            full &= self.parts_of(rows)
+            rows = rows.union(self._current(self._scan(index, full)))
+        written = rows.select("*", self._part).hint("rebalance", "part")
+        written.write.partitionBy("part").parquet(f"{self.folder}/rows/{name}")
+
+        index = {part: folders for part, folders in index.items() if part not in full}
+        for entry in names_in(f"{self.folder}/rows/{name}"):
+            if entry.startswith("part="):
+                index.setdefault(entry.removeprefix("part="), []).append(name)
+        make_folder(self.spark, f"{self.folder}/index")
+        with publishing(f"{self.folder}/index", str(batch_id)) as file:
+            file.write(json.dumps(index).encode())
+
+    def _index(self, before: int | None) -> dict[str, list[str]]:
+        if before is None:
+            before = max(map(int, filter(str.isdigit, names_in(f"{self.folder}/index"))), default=-1) + 1
+        if before == 0:
+            return {}
+        with open_file(f"{self.folder}/index/{before - 1}") as file:
+            return json.load(file)
+
+    def _scan(self, index: dict[str, list[str]], parts: Iterable[str] | None) -> DataFrame:
+        wanted = index if parts is None else parts
+        paths = [f"{self.folder}/rows/{name}/part={part}" for part in wanted for name in index.get(part, ())]
+        reader = self.spark.read.schema(self.schema.toNullable().add("_batch", "long"))
+        rows = reader.option("recursiveFileLookup", True).parquet(*map(literal_path, paths))
+        return rows if paths else rows.where("false")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, self.keys, [F.desc("_batch")]).where(self.live) if self.keys else rows
+
+
+def add_unseen(table: PartedTable, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+    """Add and return the `rows`, whose `keys` are distinct, that no earlier batch had, however long ago that was."""
     rows = materialize(rows)
-    seen = on_dates_of(table.read(before=batch_id), rows).select(*keys)
-    table.append(lookup_join(rows, seen, keys, "left_anti").sortWithinPartitions("fecha"), batch_id)
+    seen = table.read(batch_id, table.parts_of(rows)).select(*keys)
+    table.add(unseen := materialize(lookup_join(rows, seen, keys, "left_anti")), batch_id)
+    return unseen
+
+
+def add_to_totals(table: PartedTable, changes: DataFrame, batch_id: int) -> None:
+    """Sum `changes` by the table's keys, and add them to its other columns."""
+    totals = sums_or_zero(*(name for name in table.schema.names if name not in table.keys))
+    changes = materialize(changes.groupBy(*table.keys).agg(*totals))
+    so_far = lookup_join(table.read(batch_id, table.parts_of(changes)), changes.select(*table.keys), table.keys, "left_semi")
+    table.add(changes.unionByName(so_far).groupBy(*table.keys).agg(*totals), batch_id)

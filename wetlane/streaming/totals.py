@@ -1,66 +1,69 @@
 """Streams that keep stored totals current."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wetlane.functions.aggregates import row_count, sums, sums_or_zero
+from wetlane.functions.aggregates import row_count, sums
 from wetlane.functions.clock import wall_time
 from wetlane.functions.text import is_given
-from wetlane.operators.joins import lookup_join, prefilter
 from wetlane.operators.versions import newer_versions
 from wetlane.plans.staging import type_accidents
 from wetlane.schemas import CASUALTY_COLUMNS, HIGHWAY, UPDATE_VERSION
 from wetlane.sources.committed import KeyedTable
+from wetlane.sources.workspace import materialize
 from wetlane.streaming.job import StreamJob
-
-
-def _stored_totals(totals: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
-    """Merge the groups that each batch changes in a streaming aggregation into a stored table."""
-    table = KeyedTable(totals.sparkSession, f"{folder}/totals", totals.schema, keys)
-    return StreamJob(totals, table.merge, table.read, folder)
+from wetlane.streaming.memory import PartedTable, add_to_totals
 
 
 def daily_totals_job(raw_accidents: DataFrame, folder: str) -> StreamJob:
     """Accidents and casualties by the accident's own date, state and reported condition."""
     keys = ["data_inversa", "uf", "condicao_metereologica"]
     typed = type_accidents(raw_accidents, [*keys, *CASUALTY_COLUMNS])
-    return _stored_totals(typed.groupBy(*keys).agg(row_count(), *sums(*CASUALTY_COLUMNS)), keys, folder)
+    totals = typed.groupBy(*keys).agg(row_count(), *sums(*CASUALTY_COLUMNS))
+    table = KeyedTable(totals.sparkSession, f"{folder}/totals", totals.schema, keys)
+    return StreamJob(totals, table.merge, table.read, folder)
 
 
 def highway_alerts_job(raw_accidents: DataFrame, folder: str, hours: int = 3, min_accidents: int = 3) -> StreamJob:
-    """An alert for each highway and period of `hours`, starting on any full hour, with enough accidents."""
+    """An alert for each highway and period of `hours`, starting on any full hour, with enough accidents.
+
+    The periods' counts are stored by date, so a late row is added to them however late it is.
+    """
     typed = type_accidents(raw_accidents, [*HIGHWAY, "data_inversa", "horario", "mortos"])
     periods = (
         typed.where(is_given(*HIGHWAY))
         .withColumn("happened_at", wall_time())
-        .groupBy(*HIGHWAY, F.window("happened_at", f"{hours} hours", "1 hour"))
-        .agg(row_count(), *sums_or_zero("mortos"))
-        .selectExpr(*HIGHWAY, "window.start AS period_start", "accidents", "mortos")
+        .withColumn("period", F.window("happened_at", f"{hours} hours", "1 hour"))
+        .selectExpr(*HIGHWAY, "period.start AS period_start", "1L AS accidents", "bigint(mortos) AS mortos")
     )
-    return _stored_totals(periods.where(F.col("accidents") >= min_accidents), [*HIGHWAY, "period_start"], folder)
+    keys = [*HIGHWAY, "period_start"]
+    table = PartedTable(periods.sparkSession, f"{folder}/periods", periods.schema, F.to_date("period_start"), keys)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        add_to_totals(table, batch, batch_id)
+
+    return StreamJob(periods, store, lambda: table.read().where(F.col("accidents") >= min_accidents), folder)
 
 
-def corrected_totals_job(updates: DataFrame, folder: str) -> StreamJob:
+def corrected_totals_job(updates: DataFrame, folder: str, buckets: int = 64) -> StreamJob:
     """Daily totals per state in which only the current version of each report counts.
 
     A newer version adds itself and takes back what the version before it had added, even in another
-    group. A group that loses its last report is removed.
+    group. A group that loses its last report is removed. Reports are stored in `buckets` by id, a
+    number to choose by the size that they will reach, since a folder must keep it.
     """
     spark, group, counts = updates.sparkSession, ["uf", "data_inversa"], ["accidents", "mortos", "feridos"]
     typed = type_accidents(updates.where(is_given("id")), ["id", *UPDATE_VERSION, *group, "mortos", "feridos"])
     reports = typed.withColumn("accidents", F.lit(1)).withColumns({name: F.col(name).cast("bigint") for name in counts})
-    current = KeyedTable(spark, f"{folder}/reports", reports.schema, ["id"])
-    totals = KeyedTable(spark, f"{folder}/totals", reports.select(*group, *counts).schema, group, live="accidents > 0")
+    current = PartedTable(spark, f"{folder}/reports", reports.schema, F.pmod(F.xxhash64("id"), buckets), ["id"])
+    totals = PartedTable(
+        spark, f"{folder}/totals", reports.select(*group, *counts).schema, F.col("data_inversa"), group, "accidents > 0"
+    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        known = prefilter(current.read(before=batch_id), batch, ["id"])
-        current.merge(newer_versions(batch, known, ["id"], UPDATE_VERSION), batch_id)
-        added = current.merges.read_step(batch_id)
+        known = materialize(current.read(batch_id, current.parts_of(batch)).join(batch, "id", "left_semi"))
+        current.add(added := materialize(newer_versions(batch, known, ["id"], UPDATE_VERSION)), batch_id)
         taken_back = known.join(added, "id", "left_semi").selectExpr(*group, *(f"-{name} AS {name}" for name in counts))
-        changes = added.select(*group, *counts).union(taken_back).groupBy(*group).agg(*sums(*counts))
-        so_far = lookup_join(totals.read(before=batch_id), changes.select(*group), group, "left_semi")
-        totals.merge(changes.union(so_far).groupBy(*group).agg(*sums_or_zero(*counts)), batch_id)
+        add_to_totals(totals, added.select(*group, *counts).union(taken_back), batch_id)
 
     return StreamJob(reports, store, totals.read, folder)
