@@ -5,10 +5,11 @@ import pytest
 
 from tests.builders import accidents, weather
 from tests.comparison import assert_same_rows
-from wetlane.plans.mart import MART, build_mart, publish_models
+from wetlane.plans.layers import audit_layers, publish_dataset, publish_models
+from wetlane.plans.mart import MART, build_mart
 from wetlane.plans.staging import UnreadableValue, stage_accidents, stage_weather
 from wetlane.plans.weather_hours import compact_weather, weather_hours
-from wetlane.sources.warehouse import Warehouse
+from wetlane.sources.raw_tables import sync_tables
 
 
 def test_na_is_null_only_in_typed_columns_and_severity(spark):
@@ -35,9 +36,8 @@ def test_the_kept_weather_row_is_the_first_as_text_with_nulls_last(spark):
     assert_same_rows(weather_hours(raw, ["weather_code"]).select("weather_code"), [(3,)])
 
 
-def test_two_spellings_double_the_accident_but_make_one_weather_hour(spark, tmp_path):
+def test_two_spellings_double_the_accident_but_make_one_weather_hour(spark, warehouse):
     raw = weather(spark, {}, {}, {"latitude": "-7.30"}, {"timestamp": "cut"})
-    warehouse = Warehouse(spark, str(tmp_path))
     assert_same_rows(build_mart(accidents(spark, {}), raw).select("id_accidente"), [(1,), (1,)])
     assert_same_rows(compact_weather(raw, warehouse).select("n_rows", "n_versions"), [(3, 1)])
     assert_same_rows(warehouse.read("staging", "clima_unplaced").select("timestamp"), [("cut",)])
@@ -57,11 +57,37 @@ def test_matching_by_cell_and_started_hour(spark):
     )
 
 
-def test_publishing_makes_three_views_and_replaces_the_mart(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
-    publish_models(accidents(spark, {"data_inversa": "2025-01-01"}), weather(spark), warehouse)
-    models = publish_models(accidents(spark, {}, {"data_inversa": None}), weather(spark, {}), warehouse)
-    widths = {"stg_accidentes": 33, "stg_clima": 16, "int_accidentes_clima": 43, "marts.obt_accidentes": 40}
-    assert {name: len(spark.table(name).columns) for name in widths} == widths
-    for mart in (models[MART], spark.table("marts.obt_accidentes")):
-        assert_same_rows(mart.select("data_inversa"), [(date(2026, 1, 5),), (None,)])
+@pytest.mark.parametrize("prefix", ["", "own_"])
+def test_publishing_makes_three_lasting_views_and_replaces_the_mart(spark, warehouse, prefix):
+    warehouse.layer_schemas = {layer: f" {prefix}{layer} " for layer in warehouse.layer_schemas}
+    for reports in ([{"data_inversa": "2025-01-01"}], [{}, {"data_inversa": None}]):
+        sync_tables(warehouse, {"accidentes_raw": accidents(spark, *reports), "clima_raw": weather(spark, {})})
+        models = publish_models(warehouse)
+    widths = {"staging.stg_accidentes": 33, "intermediate.int_accidentes_clima": 43, "marts.obt_accidentes": 40}
+    later = spark.newSession()
+    for rows, width in [(models[MART], 40), *((later.table(prefix + name), width) for name, width in widths.items())]:
+        assert len(rows.columns) == width
+        assert_same_rows(rows.select("data_inversa"), [(date(2026, 1, 5),), (None,)])
+    assert_same_rows(later.table(f"{prefix}staging.stg_clima"), stage_weather(weather(spark, {})))
+
+
+def test_the_views_hold_the_same_rows_as_the_models(spark, awkward_dir):
+    models = publish_dataset(spark, awkward_dir)
+    assert_same_rows(spark.table("staging.stg_clima"), models["stg_clima"])
+    assert_same_rows(spark.table("intermediate.int_accidentes_clima").select(*models[MART].columns), models[MART])
+
+
+def test_the_audit_shows_stale_accidents_and_doubled_deaths(spark, warehouse):
+    reports = accidents(spark, {"mortos": "2"}, {"data_inversa": "2026-01-06"}, {"data_inversa": None})
+    sync_tables(warehouse, {"accidentes_raw": reports, "clima_raw": weather(spark, {}, {"latitude": "-7.30"})})
+    publish_models(warehouse)
+    warehouse.append("raw", "clima_raw", weather(spark, {}, *({"timestamp": f"2026-01-0{day}T04:00"} for day in (6, 7))))
+    assert_same_rows(
+        audit_layers(spark.newSession()),
+        [
+            (date(2026, 1, 5), 1, 2, 2, 2, 2, 2, 2, 0),
+            (date(2026, 1, 6), 1, 1, 1, 1, 1, 0, 0, 1),
+            (date(2026, 1, 7), 0, 1, 0, 0, 0, 0, 0, 0),
+            (None, 1, 0, 1, 1, 0, 0, 0, 0),
+        ],
+    )

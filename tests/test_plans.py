@@ -1,7 +1,7 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -9,6 +9,7 @@ from tests.builders import accidents, weather
 from wetlane.analytics import queries
 from wetlane.analytics.dashboard import panels
 from wetlane.analytics.filters import DashboardFilter
+from wetlane.operators.dates import may_start_with_dates
 from wetlane.plans.mart import build_mart, read_mart, store_mart
 from wetlane.plans.staging import type_accidents
 from wetlane.plans.weather_hours import with_weather
@@ -33,6 +34,20 @@ def test_the_mart_needs_no_python_no_single_task_and_no_pairing(spark, tiny_dir,
     assert re.search("WindowGroupLimit .*Partial", plan)
 
 
+def test_the_weather_join_scans_the_accidents_once_after_counting_their_hours(spark, tiny_dir, plan_of):
+    plan = plan_of(with_weather(type_accidents(raw_accidents(spark, tiny_dir)), raw_weather(spark, tiny_dir)))
+    assert plan.count("accidentes_raw.parquet") == plan.count("clima_raw.parquet") == 1
+
+
+def test_any_number_of_dates_is_pushed_down_to_raw_weather(spark, plan_of):
+    days = [date(2026, 1, 1) + timedelta(ahead) for ahead in range(900)]
+    raw = write_scratch_table(weather(spark, *({"timestamp": f"{day}T23:00"} for day in days)), "weather")
+    wanted = [day for day in days if day.toordinal() % 3]
+    chosen = raw.where(may_start_with_dates("timestamp", [*wanted, None]))
+    assert sorted(row.timestamp[:10] for row in chosen.collect()) == list(map(str, wanted))
+    assert re.search(r"PushedFilters: \[Or.*GreaterThanOrEqual\(timestamp,2026-01", plan_of(chosen))
+
+
 def test_a_rain_report_reads_only_the_rain_column(spark, tiny_dir, plan_of):
     plan = plan_of(queries.highway_black_spots(spark, tiny_dir))
     assert "ReadSchema: struct<latitude:string,longitude:string,timestamp:string,precipitation:string>" in plan

@@ -9,7 +9,10 @@ from wetlane.functions.aggregates import percent, row_count, sums, sums_or_zero
 from wetlane.functions.clock import weekday_number
 from wetlane.operators.joins import lookup_join
 from wetlane.operators.ranking import ascending, share_of_total, top_k
-from wetlane.schemas import CASUALTY_COLUMNS, MATCH_FLAG
+from wetlane.plans.staging import stage_weather
+from wetlane.plans.weather_hours import with_accident_hour
+from wetlane.schemas import CASUALTY_COLUMNS, CELL_HOUR
+from wetlane.sources.workspace import materialize
 
 
 def top_causes(accidents: DataFrame, k: int = 5) -> DataFrame:
@@ -37,13 +40,22 @@ def by_weekday(accidents: DataFrame) -> DataFrame:
     return counts.withColumns(shares).orderBy(ascending("weekday_no", "dia_semana"))
 
 
-def casualties_by_condition(mart: DataFrame) -> DataFrame:
-    """Casualties per reported condition, beside the heaviest rain that was measured under it."""
-    return mart.groupBy("condicao_metereologica").agg(
-        row_count(),
-        *sums(*CASUALTY_COLUMNS),
-        F.count_if(MATCH_FLAG).alias("n_matched"),
-        F.max("clima_precipitation").alias("max_precipitation"),
+def casualties_by_condition(accidents: DataFrame, raw_weather: DataFrame) -> DataFrame:
+    """Casualties per reported condition, beside the heaviest rain that was measured under it.
+
+    The figures are the mart's, where an accident counts once for each weather row that it matches.
+    Both sides are summed per cell and hour first, so the join has no hot key.
+    """
+    condition = "condicao_metereologica"
+    totals = with_accident_hour(accidents).groupBy(*CELL_HOUR, condition).agg(row_count(), *sums(*CASUALTY_COLUMNS))
+    totals = materialize(totals)
+    hours = stage_weather(raw_weather, wanted=totals).groupBy(*CELL_HOUR).agg(
+        row_count("matches"), F.max("precipitation").alias("precipitation")
+    )
+    return totals.join(hours, list(CELL_HOUR), "left").groupBy(condition).agg(
+        *(F.expr(f"sum({name} * coalesce(matches, 1)) AS {name}") for name in ("accidents", *CASUALTY_COLUMNS)),
+        F.expr("coalesce(sum(accidents * matches), 0) AS n_matched"),
+        F.max("precipitation").alias("max_precipitation"),
     )
 
 

@@ -17,7 +17,7 @@ from wetlane.analytics import (
     weather_history,
 )
 from wetlane.analytics.filters import DashboardFilter
-from wetlane.plans.mart import enrich_from_raw, read_mart, store_mart
+from wetlane.plans.mart import read_mart, store_mart
 from wetlane.plans.staging import stage_accidents, stage_weather, type_accidents
 from wetlane.plans.weather_hours import weather_hours, with_weather
 from wetlane.schemas import HIGHWAY, NUMERIC_MEASURES
@@ -78,8 +78,7 @@ def weekday_accidents_and_deaths(spark: SparkSession, data_dir: str) -> DataFram
 
 def casualties_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead and injured per weather condition that officers reported, with the heaviest rain measured under it."""
-    enriched = enrich_from_raw(_accidents(spark, data_dir), raw_weather(spark, data_dir))
-    return breakdowns.casualties_by_condition(enriched)
+    return breakdowns.casualties_by_condition(_accidents(spark, data_dir), raw_weather(spark, data_dir))
 
 
 def severity_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from wetlane.cli.arguments import build_parser
 from wetlane.cli.commands import ChecksFailed
 from wetlane.plans.staging import UnreadableValue
 from wetlane.session import build_session
+from wetlane.sources.warehouse import ForeignTable
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         args.command(build_session(args.master), args)
     except ChecksFailed:
         return 1
-    except (AnalysisException, FileNotFoundError, UnreadableValue) as problem:
+    except (AnalysisException, FileNotFoundError, ForeignTable, UnreadableValue) as problem:
         log.error("%s failed: %s", args.command.__name__, problem)
         return 1
     except Exception:

@@ -56,9 +56,25 @@ def _call_options(parser: ArgumentParser) -> None:
 def _database_options(parser: ArgumentParser) -> None:
     parser.add_argument("--jdbc-url")
     parser.add_argument("--connections", type=int, default=8)
+    parser.add_argument(
+        "--ranges",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("TABLE", "COLUMN", "BOUND,BOUND,..."),
+        help="read this table in ranges of an indexed column",
+    )
     _credential_options(parser)
 
 
+def _converted_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--converted", action="store_true", help="load the folder's NAME_utf8.csv files instead")
+
+
+def _updates_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--updates", help="Parquet table of late and corrected reports")
+
+
 def _guard_option(parser: ArgumentParser) -> None:
     parser.add_argument("--if-empty", action="store_true", help="leave a table that has rows as it is")
 
@@ -116,13 +132,16 @@ def build_parser() -> ArgumentParser:
             add_options(own)
 
     folders = ["accident_folder", "converted_folder"]
-    add(commands.run, folders, _warehouse_options, _extraction_options, _strict_option, _bound_options)
+    whole_job = _warehouse_options, _extraction_options, _strict_option, _bound_options
+    add(commands.run, folders, *whole_job)
+    add(commands.update, ["accident_folder"], _updates_option, *whole_job)
     add(commands.convert, ["source", "converted_folder"])
-    add(commands.load_accidents, ["accident_folder"], _warehouse_options)
+    add(commands.load_accidents, ["accident_folder"], _warehouse_options, _converted_option)
     add(commands.extract, [], _warehouse_options, _extraction_options)
     add(commands.load_weather, ["weather_folder"], _warehouse_options, _guard_option)
     add(commands.sync, [], _warehouse_options, _database_options)
     add(commands.build, [], _warehouse_options, _strict_option)
+    add(commands.audit, [], _warehouse_options)
     add(commands.check, [], _warehouse_options, _bound_options)
     add(commands.dashboard, [], _warehouse_options, _filter_options)
     add(commands.refresh, ["updates"], _warehouse_options)

@@ -19,14 +19,17 @@ from wetlane.extraction.offline import recorded_archive
 from wetlane.extraction.providers import STRATUM, coverage, trial_sample
 from wetlane.extraction.services import HttpService
 from wetlane.maintenance.mart import StoredMart
-from wetlane.plans.full_run import RunResult, check_models, run_all
-from wetlane.plans.mart import MART, STAGED_ACCIDENTS, STAGED_WEATHER, publish_models
+from wetlane.operators.columns import literal_rows
+from wetlane.plans.corrections import corrected_accidents, keep_corrections
+from wetlane.plans.full_run import RunResult, check_models, run_all, run_update
+from wetlane.plans.layers import STAGED_ACCIDENTS, STAGED_WEATHER, audit_layers, publish_models
+from wetlane.plans.mart import MART
 from wetlane.plans.staging import stage_accidents, stage_weather
 from wetlane.plans.weather_hours import weather_hours
 from wetlane.quality.suite import Bounds
 from wetlane.schemas import ACCIDENT_COLUMNS, UPDATE_SCHEMA, WEATHER_COLUMNS
-from wetlane.sources.accident_files import as_raw_accidents, convert_sources, source_records
-from wetlane.sources.database import read_database
+from wetlane.sources.accident_files import as_raw_accidents, convert_sources, list_sources, load_converted, source_records
+from wetlane.sources.database import range_shares, read_database
 from wetlane.sources.dataset import TABLE_SCHEMAS, raw_weather, table_path
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, arrival_report, land, sync_tables
 from wetlane.sources.warehouse import LAYER_SCHEMAS, Warehouse
@@ -62,14 +65,24 @@ def run(spark: SparkSession, args: Namespace) -> None:
     _report(run_all(args.accident_folder, args.converted_folder, extraction, warehouse, bounds, args.strict))
 
 
+def update(spark: SparkSession, args: Namespace) -> None:
+    """Add new files, corrections and pending weather to a warehouse, then rebuild and check the mart."""
+    extraction, warehouse, bounds = _extraction(spark, args), _warehouse(spark, args), _from_options(Bounds, args)
+    _report(run_update(args.accident_folder, _updates(spark, args), extraction, warehouse, bounds, args.strict))
+
+
 def convert(spark: SparkSession, args: Namespace) -> None:
     """Convert a folder of Latin-1 accident files, or one file, to UTF-8."""
-    convert_sources(spark, args.source, args.converted_folder)
+    convert_sources(list_sources(spark, args.source), args.converted_folder)
 
 
 def load_accidents(spark: SparkSession, args: Namespace) -> None:
-    """Replace the landed accident table by the delivered files."""
-    land(_warehouse(spark, args), RAW_ACCIDENTS, as_raw_accidents(source_records(spark, [args.accident_folder])))
+    """Replace the landed accident table by the delivered files, or by converted ones."""
+    warehouse = _warehouse(spark, args)
+    if args.converted:
+        load_converted(warehouse, args.accident_folder)
+    else:
+        land(warehouse, RAW_ACCIDENTS, as_raw_accidents(source_records(list_sources(spark, args.accident_folder))))
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
@@ -91,24 +104,29 @@ def sync(spark: SparkSession, args: Namespace) -> None:
     warehouse, columns = _warehouse(spark, args), {RAW_ACCIDENTS: ACCIDENT_COLUMNS, RAW_WEATHER: WEATHER_COLUMNS}
 
     def source(name: str) -> DataFrame:
-        if args.jdbc_url:
-            return read_database(spark, args.jdbc_url, name, columns[name], args.credentials, args.connections)
-        return warehouse.read("landing", name)
+        if not args.jdbc_url:
+            return warehouse.read("landing", name)
+        cuts = {table: range_shares(args.jdbc_url, column, bounds.split(",")) for table, column, bounds in args.ranges}
+        return read_database(spark, args.jdbc_url, name, columns[name], args.credentials, args.connections, cuts.get(name))
 
     _show(arrival_report(sync_tables(warehouse, {name: source(name) for name in columns})))
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
-    """Build the mart from the raw layer."""
-    warehouse = _warehouse(spark, args)
-    publish_models(warehouse.read("raw", RAW_ACCIDENTS), warehouse.read("raw", RAW_WEATHER), warehouse, args.strict)
+    """Publish the views and build the mart from the raw layer and the kept corrections."""
+    publish_models(_warehouse(spark, args), args.strict)
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Show per date how the mart compares with the views that the catalog holds."""
+    _show(audit_layers(spark, _warehouse(spark, args)).orderBy("fecha"))
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
     """Run the 15 data checks on the staged raw layer and the stored mart."""
     warehouse = _warehouse(spark, args)
     models = {
-        STAGED_ACCIDENTS: stage_accidents(warehouse.read("raw", RAW_ACCIDENTS)),
+        STAGED_ACCIDENTS: stage_accidents(corrected_accidents(warehouse, warehouse.read("raw", RAW_ACCIDENTS))),
         STAGED_WEATHER: stage_weather(warehouse.read("raw", RAW_WEATHER)),
         MART: _mart(warehouse).read(),
     }
@@ -122,16 +140,18 @@ def dashboard(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Apply a Parquet table of late and corrected reports to the stored mart."""
-    warehouse, updates = _warehouse(spark, args), spark.read.schema(UPDATE_SCHEMA).parquet(args.updates)
+    """Keep a Parquet table of late and corrected reports, and apply it to the stored mart."""
+    warehouse, delivered = _warehouse(spark, args), _updates(spark, args)
+    updates = keep_corrections(warehouse, delivered).join(delivered, "id", "left_semi")
     log.info("rewrote %d dates", len(_mart(warehouse).refresh(updates, warehouse.read("raw", RAW_WEATHER))))
     warehouse.rescan("marts", MART)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Give the weather in a folder to the stored mart's rows that have none."""
-    warehouse = _warehouse(spark, args)
-    log.info("filled %d rows", _mart(warehouse).backfill(read_weather_files(spark, args.weather_folder)).count())
+    """Add the weather in a folder to the raw layer, and give it to the stored mart's rows that have none."""
+    warehouse, weather = _warehouse(spark, args), read_weather_files(spark, args.weather_folder)
+    warehouse.append("raw", RAW_WEATHER, weather)
+    log.info("filled %d rows", _mart(warehouse).backfill(weather).count())
     warehouse.rescan("marts", MART)
 
 
@@ -179,6 +199,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, {**LAYER_SCHEMAS, **dict(args.schema)})
 
 
+def _updates(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(UPDATE_SCHEMA).parquet(args.updates) if args.updates else literal_rows(spark, [], UPDATE_SCHEMA)
+
+
 def _mart(warehouse: Warehouse) -> StoredMart:
     return StoredMart(warehouse.spark, warehouse.path_of("marts", MART))
 

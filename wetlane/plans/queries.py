@@ -4,14 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wetlane.extraction.offline import offline_extraction
 from wetlane.plans import staging
-from wetlane.plans.full_run import run_all
-from wetlane.plans.mart import MART, publish_models
+from wetlane.plans.full_run import run_all, run_update
+from wetlane.plans.layers import audit_layers, publish_dataset, publish_models
+from wetlane.plans.mart import MART
 from wetlane.plans.weather_hours import compact_weather
-from wetlane.sources.dataset import raw_accidents, raw_weather, unpack_folder
-from wetlane.sources.warehouse import scratch_warehouse
+from wetlane.sources.dataset import raw_accidents, raw_weather, read_table, unpack_folder
+from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, sync_tables
+from wetlane.sources.warehouse import Warehouse, scratch_warehouse
+from wetlane.sources.weather_files import read_weather_files
 from wetlane.sources.workspace import scratch_folder
 
 
+def _standing_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = scratch_warehouse(spark)
+    sync_tables(warehouse, {name: read_table(spark, data_dir, name) for name in (RAW_ACCIDENTS, RAW_WEATHER)})
+    publish_models(warehouse)
+    return warehouse
+
+
 def stage_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per raw accident, with its own key and the cell in which its weather is sought."""
     return staging.stage_accidents(raw_accidents(spark, data_dir))
@@ -32,7 +42,7 @@ def unique_weather_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_accident_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mart: accidents beside the weather of their cell and hour, so that reports need no join."""
-    return publish_models(raw_accidents(spark, data_dir), raw_weather(spark, data_dir), scratch_warehouse(spark))[MART]
+    return publish_dataset(spark, data_dir)[MART]
 
 
 def run_full_elt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +50,21 @@ def run_full_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     accident_folder = unpack_folder(spark, data_dir, "accident_files")
     extraction = offline_extraction(spark, data_dir, unpack_folder(spark, data_dir, "weather_files"))
     return run_all(accident_folder, scratch_folder(spark, "converted"), extraction, scratch_warehouse(spark)).mart
+
+
+def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart of a standing warehouse, without keys, after new files, corrections and freshly fetched weather."""
+    accident_folder = unpack_folder(spark, data_dir, "accident_files")
+    extraction = offline_extraction(spark, data_dir, unpack_folder(spark, data_dir, "weather_files"))
+    updates = read_table(spark, data_dir, "accident_updates")
+    return run_update(accident_folder, updates, extraction, _standing_warehouse(spark, data_dir)).mart.drop("id_accidente")
+
+
+def audit_published_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a later session sees per date in each layer, once more weather was loaded but nothing rebuilt.
+
+    It shows which dates of the mart are out of date, and where it counts deaths twice.
+    """
+    warehouse = _standing_warehouse(spark, data_dir)
+    warehouse.append("raw", RAW_WEATHER, read_weather_files(spark, unpack_folder(spark, data_dir, "weather_files")))
+    return audit_layers(spark.newSession())

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wetlane.functions import parsing
-from wetlane.functions.grid import grid_cell
+from wetlane.functions.grid import grid_cell, grid_cell_sql
 from wetlane.functions.text import null_marker
-from wetlane.functions.weather_codes import standard_label
+from wetlane.functions.weather_codes import standard_label, standard_label_sql
 from wetlane.operators.columns import with_costly_columns
 from wetlane.operators.joins import prefilter
 from wetlane.operators.numbering import number_rows
@@ -37,7 +37,13 @@ STRICT_WEATHER_COLUMNS = {
     "timestamp": parsing.parse_timestamp,
 }
 
-_MEASURE_READERS = {"double": parsing.parse_double, "int": parsing.parse_whole, "boolean": parsing.parse_flag}
+_MEASURE_READERS = {"double": parsing.double_sql, "int": parsing.whole_sql, "boolean": parsing.flag_sql}
+_WEATHER_KEYS = {
+    "lat_r": grid_cell_sql(parsing.double_sql("latitude")),
+    "lon_r": grid_cell_sql(parsing.double_sql("longitude")),
+    "timestamp_utc": parsing.timestamp_sql("timestamp"),
+}
+_WEATHER_HOUR = ("date(timestamp_utc) AS fecha", "hour(timestamp_utc) AS hora")
 
 
 class UnreadableValue(ValueError):
@@ -96,16 +102,16 @@ def next_key(accidents: DataFrame) -> int:
 
 def with_weather_keys(raw: DataFrame) -> DataFrame:
     """Raw weather plus its cell, date and hour. Despite its name, `timestamp_utc` is local wall-clock time."""
-    keys = {
-        "lat_r": grid_cell(parsing.parse_double("latitude")),
-        "lon_r": grid_cell(parsing.parse_double("longitude")),
-        "timestamp_utc": parsing.parse_timestamp("timestamp"),
-    }
-    return with_costly_columns(raw, keys).selectExpr("*", "date(timestamp_utc) AS fecha", "hour(timestamp_utc) AS hora")
+    keys = {name: F.expr(value) for name, value in _WEATHER_KEYS.items()}
+    return with_costly_columns(raw, keys).selectExpr("*", *_WEATHER_HOUR)
+
+
+def _typed_measure(name: str) -> str:
+    return f"{_MEASURE_READERS[MEASURE_TYPES[name]](name)} AS {name}"
 
 
 def typed_measures(measures: Sequence[str] = MEASURES) -> list[Column]:
-    return [_MEASURE_READERS[MEASURE_TYPES[name]](name).alias(name) for name in measures]
+    return [F.expr(_typed_measure(name)) for name in measures]
 
 
 def stage_weather(raw: DataFrame, wanted: DataFrame | None = None, strict: bool = False) -> DataFrame:
@@ -126,6 +132,22 @@ def stage_weather(raw: DataFrame, wanted: DataFrame | None = None, strict: bool
     return typed.withColumn("weather_desc", standard_label()).select(*STAGED_WEATHER_COLUMNS)
 
 
+def staged_weather_sql(raw_table: str) -> str:
+    """`stage_weather` of a stored table, as the text of a view."""
+    keys = (f"{value} AS {name}" for name, value in _WEATHER_KEYS.items())
+    order = (f"{name} NULLS LAST" for name in MEASURES)
+    return f"""
+        WITH ranked AS (
+            SELECT *, row_number() OVER (PARTITION BY {", ".join(RAW_WEATHER_KEY)} ORDER BY {", ".join(order)}) AS rank
+            FROM {raw_table}
+        ), typed AS (
+            SELECT {", ".join([*keys, *map(_typed_measure, MEASURES)])} FROM ranked WHERE rank = 1
+        )
+        SELECT {", ".join(STAGED_WEATHER_COLUMNS)}
+        FROM (SELECT *, {", ".join(_WEATHER_HOUR)}, {standard_label_sql()} AS weather_desc FROM typed)
+    """
+
+
 def unreadable_values(raw: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
     """`column_name` and `raw_value` of every non-null value that its column's reader rejects."""
     rejected = raw.select(*(F.when(read(name).isNull(), F.col(name)).alias(name) for name, read in readers.items()))

@@ -16,6 +16,7 @@ from wetlane.operators.ranking import ascending, first_per_key
 from wetlane.plans.staging import typed_measures, with_weather_keys
 from wetlane.schemas import CELL_HOUR, MEASURES
 from wetlane.sources.warehouse import Warehouse
+from wetlane.sources.workspace import materialize
 
 # Shuffling and sorting in this order leaves the hours sorted by date, by which stored copies can then be skipped.
 _DATE_FIRST = ("fecha", "lat_r", "lon_r", "hora")
@@ -45,16 +46,27 @@ def with_accident_hour(accidents: DataFrame) -> DataFrame:
     return accidents.withColumns({"fecha": F.col("data_inversa"), "hora": hour_of_day()})
 
 
-def attach_hours(accidents: DataFrame, hours: DataFrame) -> DataFrame:
-    """Typed accidents with the columns of their weather row and `has_weather`. Null keys match nothing."""
+def accident_hours(accidents: DataFrame) -> DataFrame:
+    """The cell hours of typed accidents with the `count` of each, computed once.
+
+    They tell both which weather is needed and which keys are hot.
+    """
+    return materialize(with_accident_hour(accidents).groupBy(*CELL_HOUR).count())
+
+
+def attach_hours(accidents: DataFrame, hours: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Typed accidents with the columns of their weather row and `has_weather`. Null keys match nothing.
+
+    `counts` are their `accident_hours`, if the caller has them.
+    """
     flagged = hours.where(all_present(*CELL_HOUR)).withColumn("has_weather", F.lit(True))
-    return salted_join(with_accident_hour(accidents), flagged, CELL_HOUR).fillna({"has_weather": False})
+    return salted_join(with_accident_hour(accidents), flagged, CELL_HOUR, counts=counts).fillna({"has_weather": False})
 
 
 def with_weather(accidents: DataFrame, raw_weather: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Each typed accident once, with the `measures` of its weather hour and `has_weather`."""
-    wanted = with_accident_hour(accidents).select(*CELL_HOUR)
-    return attach_hours(accidents, weather_hours(raw_weather, measures, wanted))
+    wanted = accident_hours(accidents)
+    return attach_hours(accidents, weather_hours(raw_weather, measures, wanted.drop("count")), wanted)
 
 
 def with_accident_totals(hours: DataFrame, accidents: DataFrame) -> DataFrame:

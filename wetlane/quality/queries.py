@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wetlane.functions import parsing
-from wetlane.plans.mart import publish_models
+from wetlane.plans.layers import publish_dataset
 from wetlane.plans.staging import STRICT_ACCIDENT_COLUMNS, STRICT_WEATHER_COLUMNS, stage_accidents, type_accidents
 from wetlane.quality import consistency, raw_audits, suite, weather_gaps
 from wetlane.quality.checks import Matches, run_checks
 from wetlane.schemas import HIGHWAY
 from wetlane.sources.dataset import raw_accidents, raw_weather, read_table
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER
-from wetlane.sources.warehouse import scratch_warehouse
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures and verdict of each of the 15 standard checks, on a freshly written mart and its staged inputs."""
-    models = publish_models(raw_accidents(spark, data_dir), raw_weather(spark, data_dir), scratch_warehouse(spark))
-    return run_checks(models, suite.standard_suite())
+    return run_checks(publish_dataset(spark, data_dir), suite.standard_suite())
 
 
 def check_raw_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
