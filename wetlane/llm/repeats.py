@@ -8,7 +8,8 @@ are dealt into shards in such a way that equal windows meet:
 2. Each other anchor gets a *home*, one of the blocks of text that it occurs in. Consecutive windows
    with the same home travel there as one *segment*, so a copied passage is shuffled only once.
 3. A task builds the index of the earliest segments of its homes, streams the matching statistics of
-   the later ones, and marks the long matches. What stays unmarked goes into the next index.
+   the later ones, and marks the long matches. The unmatched rest can only repeat itself, which an
+   index of its own shows.
 
 The home of a frequent anchor is split into parts. What survives in them goes through the steps again,
 now with whole windows as anchors. Every such round leaves one copy per part, so few are needed.
@@ -34,7 +35,7 @@ from wetlane.sources.workspace import write_scratch_table
 _BLOCK_BYTES = 4096
 _BLOCK_MASK = 2**31 // _BLOCK_BYTES - 1
 _ANCHOR_SLICE_BYTES = 2**16
-_INDEX_BYTES = 2**21
+_INDEX_BYTES = 2**20
 _MULTIPLIER = 0x2545F4914F6CDD1D
 
 
@@ -49,7 +50,7 @@ class RepeatRemover:
 
     min_bytes: int = 100
     anchor_bytes: int = 32
-    copies_per_part: int = 256
+    copies_per_part: int = 128
 
     def __post_init__(self) -> None:
         if min(self.min_bytes, self.anchor_bytes) < 1 or self.copies_per_part < 4:
@@ -158,23 +159,24 @@ class RepeatRemover:
     def _repeated_windows(self, texts: Texts, homes: np.ndarray) -> np.ndarray:
         """True at the start of each window that also starts earlier among these segments, given in corpus order."""
         repeated = np.zeros(len(texts.data), bool)
-        starts, lengths, indexed_per_home = texts.offsets[:-1], np.diff(texts.offsets), 1
-        while len(starts):
-            early = _rank_among_equals(homes) < indexed_per_home
-            index = RunLengthIndex(symbols_of(texts.excerpts(starts[early], lengths[early])))
-            repeated[ranges(starts[early], lengths[early] + 1)[index.repeats(self.min_bytes)]] = True
-            if early.all():
-                break
-
-            starts, lengths, homes = starts[~early], lengths[~early], homes[~early]
-            statistics = index.matching_statistics(symbols_of(texts.excerpts(starts, lengths)), self.min_bytes)
-            places, offsets = ranges(starts, lengths + 1), offsets_of(lengths + 1)
-            unmatched = statistics < self.min_bytes
-            repeated[places[~unmatched]] = True
-            unmatched[ranges(offsets[1:] - self.min_bytes, np.full(len(starts), self.min_bytes))] = False
+
+        def build_index(starts: np.ndarray, lengths: np.ndarray) -> RunLengthIndex:
+            index = RunLengthIndex(symbols_of(texts.excerpts(starts, lengths)))
+            repeated[ranges(starts, lengths + 1)[index.repeats(self.min_bytes)]] = True
+            return index
+
+        earliest = np.sort(np.unique(homes, return_index=True)[1])
+        originals = build_index(texts.offsets[earliest], np.diff(texts.offsets)[earliest])
+        starts, lengths = np.delete(texts.offsets[:-1], earliest), np.delete(np.diff(texts.offsets), earliest)
+        statistics = originals.matching_statistics(symbols_of(texts.excerpts(starts, lengths)), self.min_bytes)
+        places, offsets = ranges(starts, lengths + 1), offsets_of(lengths + 1)
+        repeated[places[statistics == self.min_bytes]] = True
+
+        unmatched = statistics < self.min_bytes
+        unmatched[ranges(offsets[1:] - self.min_bytes, np.full(len(starts), self.min_bytes))] = False
+        if unmatched.any():
             rest = Spans.where(unmatched, offsets)
-            starts, lengths, homes = places[rest.starts], rest.ends - rest.starts + self.min_bytes - 1, homes[rest.owners]
-            indexed_per_home *= 16
+            build_index(places[rest.starts], rest.ends - rest.starts + self.min_bytes - 1)
         return repeated
 
     def _as_ranges(self, segments: pa.RecordBatch, windows: np.ndarray, with_text: bool) -> pa.RecordBatch:
@@ -214,14 +216,6 @@ def _window_anchors(data: np.ndarray, anchor_bytes: int, window_bytes: int) -> t
     return anchors, at_end
 
 
-def _rank_among_equals(values: np.ndarray) -> np.ndarray:
-    """How many earlier values equal each one."""
-    order = np.argsort(values, kind="stable")
-    ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(values)) - np.searchsorted(values[order], values[order])
-    return ranks
-
-
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by `shard`, regrouped into about an index's worth without parting a shard."""
     held, size = [], 0

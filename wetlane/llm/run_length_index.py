@@ -16,7 +16,8 @@ SEPARATOR = 0
 
 _SYMBOL_BITS = 9
 _FOREIGN = 257
-_LANE_SYMBOLS = 512
+_LANE_SYMBOLS = 1000
+_SHORT_MATCH = 16
 
 
 def symbols_of(strings: Texts) -> np.ndarray:
@@ -46,13 +47,16 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 
 class RunLengthIndex:
-    """Holds the text, for measuring matches, and a few numbers per run. The suffix array is dropped."""
+    """Holds the text, for measuring matches, a bit per row and a few numbers per run. The suffix array is dropped."""
 
     def __init__(self, text: np.ndarray):
         suffixes = suffix_array(text)
         transform = text[suffixes - 1]
         self._text = text
-        self._run_starts = np.append(np.flatnonzero(run_heads(transform) | (transform == SEPARATOR)), len(text))
+        heads = run_heads(transform) | (transform == SEPARATOR)
+        self._run_starts = np.append(np.flatnonzero(heads), len(text)).astype(np.int32)
+        self._head_bits = np.packbits(np.pad(heads, (0, -len(heads) % 64)), bitorder="little").view("<u8")
+        self._heads_before = offsets_of(np.bitwise_count(self._head_bits))
         self._run_symbols = transform[self._run_starts[:-1]]
         self._first_samples, self._last_samples = suffixes[self._run_starts[:-1]], suffixes[self._run_starts[1:] - 1]
         by_symbol = np.argsort(self._run_symbols, kind="stable")
@@ -75,23 +79,25 @@ class RunLengthIndex:
         stream[stream == SEPARATOR] = _FOREIGN
         theirs, ours = sliding_window_view(stream, most), sliding_window_view(np.pad(self._text, (1, most)), most)
 
-        def match_before(samples: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-            agree = ours[samples] == wanted
-            return np.where(agree.all(axis=1), most, agree.argmin(axis=1))
+        def match_before(samples: np.ndarray, places: np.ndarray) -> np.ndarray:
+            """How far `other` from `places` on matches the text from just before `samples` on. Few matches are long."""
+            matched = _leading_trues(ours[samples, :_SHORT_MATCH] == theirs[places, :_SHORT_MATCH])
+            longer = np.flatnonzero(matched == _SHORT_MATCH)
+            matched[longer] = _leading_trues(ours[samples[longer]] == theirs[places[longer]])
+            return matched
 
         rows, lengths = np.zeros_like(lanes), np.zeros_like(lanes)
         found = np.empty((_LANE_SYMBOLS + most, len(lanes)), np.int32)
         for step in reversed(range(len(found))):
-            symbols = stream[lanes + step]
-            runs = np.searchsorted(self._run_starts, rows, "right") - 1
+            symbols, runs = stream[step::_LANE_SYMBOLS][: len(lanes)], self._runs_of(rows)
             rows += self._shifts[runs]
             lengths = np.minimum(lengths + 1, most)
             stuck = np.flatnonzero(self._run_symbols[runs] != symbols)
             if len(stuck):
                 # The best match now lies at the nearest end of a run of that symbol, above or below.
                 above, below = self._nearest_runs(runs[stuck], symbols[stuck])
-                wanted = theirs[lanes[stuck] + step]
-                up, down = match_before(self._last_samples[above], wanted), match_before(self._first_samples[below], wanted)
+                up = match_before(self._last_samples[above], lanes[stuck] + step)
+                down = match_before(self._first_samples[below], lanes[stuck] + step)
                 from_above = self._run_starts[above + 1] - 1 + self._shifts[above]
                 rows[stuck] = np.where(up > down, from_above, self._run_starts[below] + self._shifts[below])
                 lengths[stuck] = np.maximum(up, down)
@@ -114,6 +120,10 @@ class RunLengthIndex:
         counts = np.clip(self._common_lengths(heres, befores) - least + 1, 0, to_next_sample)
         return _all_but_first(ranges(heres, counts), ranges(befores, counts))
 
+    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
+        words = rows >> 6
+        return self._heads_before[words] + np.bitwise_count(self._head_bits[words] << (~rows & 63).view(np.uint64)) - 1
+
     def _nearest_runs(self, runs: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The closest runs of `symbols` before and after `runs`. Where there is none, any other run."""
         places = np.searchsorted(self._runs_by_symbol, symbols.astype(np.int64) << 32 | runs)
@@ -125,13 +135,17 @@ class RunLengthIndex:
         lengths, going = np.zeros(len(lefts), np.int64), np.arange(len(lefts))
         while len(going):
             left = blocks[lefts[going] + lengths[going]]
-            agree = (left == blocks[rights[going] + lengths[going]]) & (left != SEPARATOR)
-            whole = agree.all(axis=1)
-            lengths[going] += np.where(whole, blocks.shape[1], agree.argmin(axis=1))
-            going = going[whole]
+            matched = _leading_trues((left == blocks[rights[going] + lengths[going]]) & (left != SEPARATOR))
+            lengths[going] += matched
+            going = going[matched == blocks.shape[1]]
         return lengths
 
 
+def _leading_trues(rows: np.ndarray) -> np.ndarray:
+    first_false = rows.argmin(axis=1)
+    return np.where(rows[:, 0] & (first_false == 0), rows.shape[1], first_false)
+
+
 def _all_but_first(positions: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
     """Links from `positions` to their `neighbours` form chains. Give all members but each chain's smallest."""
     members, places = np.unique(np.append(positions, neighbours), return_inverse=True)
