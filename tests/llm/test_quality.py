@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
+from tests.conftest import dataset
 from tests.llm.corpora import as_frame, as_table, odd_documents, prose
 from tests.llm.gradients import assert_gradients
 from wetlane.llm import quality, tables
@@ -26,13 +27,14 @@ def model(spark):
     return OrdinalTrainer().fit(docs, literal_rows(spark, [(number, number % 3) for number in range(150)] + odd, RATING))
 
 
-def test_held_out_documents_are_graded_like_their_labels(spark, data_dir):
+def test_held_out_documents_are_graded_like_their_labels(spark):
+    data_dir = dataset("sf0.1")
     docs, grades = tables.documents(spark, data_dir), grades_from_flags(tables.labels(spark, data_dir))
     scored = OrdinalTrainer().fit(docs, grades.where("doc_id % 4 != 0")).score(docs, CLEAN)
     held_out = scored.join(grades.where("doc_id % 4 = 0"), "doc_id").groupBy("grade")
     toxic, junk, clean = sorted(held_out.agg(F.avg("expected_grade"), F.expr("avg(int(keep))")).collect())
     assert toxic[1] < junk[1] < clean[1]
-    assert toxic[2] < 0.35 and junk[2] < 0.15 and clean[2] > 0.97
+    assert toxic[2] < 0.06 and junk[2] < 0.06 and clean[2] > 0.985
 
 
 def test_one_insult_counts_at_the_end_of_a_very_long_text(spark, model):
@@ -65,12 +67,12 @@ def test_the_sample_is_bounded_per_label_whatever_the_partitioning(spark):
 
 
 def test_the_likelihood_gradients_match_finite_differences():
-    grades = np.arange(12) % 4
+    grades, importance = np.arange(12) % 4, np.linspace(0.5, 2, 12)
     weights = {"margins": np.linspace(-2, 3, 12), "cuts": np.array([-1.0, 0.3, -0.5])}
 
     def loss():
-        bounds = np.array([-np.inf, *quality._thresholds(weights["cuts"]), np.inf])
-        return -np.log(sigmoid(weights["margins"] - bounds[grades]) - sigmoid(weights["margins"] - bounds[grades + 1])).sum()
+        margins, bounds = weights["margins"], np.array([-np.inf, *quality._thresholds(weights["cuts"]), np.inf])
+        return -importance @ np.log(sigmoid(margins - bounds[grades]) - sigmoid(margins - bounds[grades + 1]))
 
-    gradients = quality._likelihood_gradients(weights["margins"], grades, weights["cuts"])
+    gradients = quality._likelihood_gradients(*weights.values(), grades, importance)
     assert_gradients(loss, weights, dict(zip(weights, gradients, strict=True)))

@@ -8,7 +8,7 @@ The model is fitted on a bounded sample of the rated documents. Scoring reads ev
 and shuffles nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,14 +112,16 @@ class OrdinalModel:
 class OrdinalTrainer:
     """Fits on at most `sample_rows` documents and `sample_bytes` of text for each of the `grades`.
 
-    A feature takes part if its G statistic against the grades reaches `least_evidence`, and an L1
-    `penalty` then zeroes most of the rest. Otherwise noise would add up over a long text.
+    A feature takes part if its G statistic against the grades reaches `least_evidence`, and for a
+    word also `least_skew` per document that has it. An L1 `penalty` then zeroes most of the rest.
+    Otherwise noise, and common words that merely tell a text's length, would add up over a long text.
     """
 
     grades: int = 3
     sample_rows: int = 3000
     sample_bytes: int = 2**23
     least_evidence: float = 8.0
+    least_skew: float = 1.5
     penalty: float = 0.25
     steps: int = 300
 
@@ -132,21 +134,26 @@ class OrdinalTrainer:
         valid = ratings.where(F.col("doc_id").isNotNull() & F.col("grade").between(0, self.grades - 1))
         drawn = sample_per_label(valid.selectExpr("doc_id", "int(grade) AS label"), "doc_id", self.sample_rows)
         rated = docs.select("doc_id", text_or_empty()).join(F.broadcast(drawn), "doc_id").distinct()
-        return self.fit_sample(collect_sample(rated, self.sample_bytes))
+        totals = dict(valid.groupBy(F.col("grade").cast("int")).agg(F.count_distinct("doc_id")).collect())
+        return self.fit_sample(collect_sample(rated, self.sample_bytes), totals)
 
-    def fit_sample(self, sample: pa.Table) -> OrdinalModel:
-        """Maximise the likelihood of the `label` of each `text`, by Adam with soft thresholding."""
+    def fit_sample(self, sample: pa.Table, totals: Mapping[int, int]) -> OrdinalModel:
+        """Maximise the likelihood of the `label` of each `text`, by Adam with soft thresholding.
+
+        Each grade weighs as its `totals` among all ratings, so the probabilities hold for the corpus.
+        """
         # The first threshold and the logarithms of the gaps, which keeps the thresholds in order.
         cuts = np.append(-self.grades, np.zeros(self.grades - 2))
         if not sample.num_rows:
             return OrdinalModel(np.empty(0, np.int64), np.empty(0), _thresholds(cuts))
         grades = sample["label"].to_numpy()
+        stands_for = np.array([totals[grade] for grade in grades]) / np.bincount(grades)[grades]
         buckets, (rows, columns, values) = self._design_matrix(sample, grades)
         weights = np.zeros(len(buckets))
         optimiser = Adam({"weights": weights, "cuts": cuts})
         for rate in np.linspace(0.3, 0.01, self.steps):
             margins = np.bincount(rows, weights[columns] * values, len(grades))
-            by_margin, by_cut = _likelihood_gradients(margins, grades, cuts)
+            by_margin, by_cut = _likelihood_gradients(margins, cuts, grades, stands_for / stands_for.mean())
             by_weight = np.bincount(columns, by_margin[rows] * values, len(weights))
             optimiser.step({"weights": by_weight, "cuts": by_cut}, rate)
             optimiser.shrink("weights", rate * self.penalty)
@@ -167,7 +174,8 @@ class OrdinalTrainer:
             own = buckets[(grades == grade)[rows]]
             seen, expected = np.bincount(own, minlength=len(overall))[frequent], overall[frequent] * len(own) / len(rows)
             evidence += 2 * seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-12))
-        telling = frequent[evidence >= self.least_evidence]
+        skewed = (evidence >= self.least_skew * overall[frequent]) | (frequent >= _WORD_BUCKETS)
+        telling = frequent[(evidence >= self.least_evidence) & skewed]
         kept = np.isin(buckets, telling, kind="table")
         return telling, (rows[kept].astype(np.intp), np.searchsorted(telling, buckets[kept]), values[kept])
 
@@ -176,13 +184,15 @@ def _thresholds(cuts: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(cuts[0], np.exp(cuts[1:])))
 
 
-def _likelihood_gradients(margins: np.ndarray, grades: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients of the negative log-likelihood by each margin and by the `cuts`."""
+def _likelihood_gradients(
+    margins: np.ndarray, cuts: np.ndarray, grades: np.ndarray, importance: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients of the weighted negative log-likelihood by each margin and by the `cuts`."""
     bounds = np.concatenate([[-np.inf], _thresholds(cuts), [np.inf]])
     lower, upper = bounds[grades], bounds[grades + 1]
     reaches, exceeds = sigmoid(margins - lower), sigmoid(margins - upper)
     narrowness = np.exp(lower - upper) / -np.expm1(lower - upper)
-    by_bound = np.bincount(grades, 1 - reaches + narrowness, len(bounds))
-    by_bound -= np.bincount(grades + 1, exceeds + narrowness, len(bounds))
+    by_bound = np.bincount(grades, importance * (1 - reaches + narrowness), len(bounds))
+    by_bound -= np.bincount(grades + 1, importance * (exceeds + narrowness), len(bounds))
     from_here_on = np.cumsum(by_bound[-2:0:-1])[::-1]
-    return reaches + exceeds - 1, from_here_on * np.append(1, np.exp(cuts[1:]))
+    return importance * (reaches + exceeds - 1), from_here_on * np.append(1, np.exp(cuts[1:]))
