@@ -16,7 +16,9 @@ from tests.llm.corpora import as_frame, as_table, odd_documents, prose, stored_d
 from wetlane.llm import queries
 from wetlane.llm.bin_completion import BinCompletion, best_fit_decreasing
 from wetlane.llm.packing import Packer, standard_packer
-from wetlane.llm.tokenizing import WordCachedTokenizer, encode
+from wetlane.llm.tokenizing import WordwiseTokenizer, read_definition
+
+FRAGMENTS = [*" \n\t\xa0\u2003\u3000\x1c\x85aé1'.", "  ", " b", "'s", "<|endoftext|>"]
 
 
 @cache
@@ -33,7 +35,7 @@ def fewest_bins(lengths, capacity):
     best = [(1, 0)]
     for subset in range(1, 2 ** len(lengths)):
         steps = ((*best[subset ^ 1 << item], length) for item, length in enumerate(lengths) if subset >> item & 1)
-        best.append(min((bins, used + size) if used + size <= capacity else (bins + 1, size) for bins, used, size in steps))
+        best.append(min((n, used + size) if used + size <= capacity else (n + 1, size) for n, used, size in steps))
     return best[-1][0]
 
 
@@ -43,7 +45,8 @@ def test_the_query_places_every_piece_once_and_without_gaps(spark, tiny_dir, tmp
     for doc_id, text in rows:
         ids = [*ids_of(text), 2]
         for piece, (start, end) in enumerate(pairwise([0, *reversed(range(len(ids), 0, -1024))])):
-            expected.append((doc_id, piece, start, end - start, zlib.crc32(struct.pack(f"<{end - start}I", *ids[start:end]))))
+            checksum = zlib.crc32(struct.pack(f"<{end - start}I", *ids[start:end]))
+            expected.append((doc_id, piece, start, end - start, checksum))
 
     found = queries.packed_pieces(spark, write_dataset(tmp_path, documents=as_table(rows))).collect()
     assert_same_rows([row[:5] for row in found], expected)
@@ -55,7 +58,7 @@ def test_the_query_places_every_piece_once_and_without_gaps(spark, tiny_dir, tmp
 
 def test_sequences_from_many_shards_hold_every_document_and_stay_tight(spark):
     rows = [(number, prose(number, number % 11)) for number in range(400)]
-    packer = Packer(standard_packer().tokenizer, end_id=7, capacity=64, shard_pieces=100)
+    packer = Packer(standard_packer().tokenizer_definition, end_id=7, capacity=64, shard_pieces=100)
     sequences = packer.sequences(as_frame(spark, rows)).collect()
     unpacked = [
         (doc_id, row.ids[start:end])
@@ -71,17 +74,22 @@ def test_an_empty_table_has_no_pieces(spark):
     assert standard_packer().pack(as_frame(spark, [])).isEmpty()
 
 
-@given(st.lists(st.lists(st.sampled_from([*" \n\t\xa0 　\x1c\x85aé1'.", "  ", "'s", "<|endoftext|>"])).map("".join), min_size=1))
-@settings(deadline=None, database=None, max_examples=300)
-def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
-    for ids, bounds in encode(tokenizer(), [pa.array(texts)] * 2):
+@pytest.fixture(scope="module")
+def wordwise():
+    return WordwiseTokenizer(standard_packer().tokenizer_definition)
+
+
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@settings(deadline=None, database=None, max_examples=500)
+def test_encoding_word_by_word_equals_encoding_whole_texts(wordwise, texts):
+    for ids, bounds in wordwise.encode([pa.array(texts)] * 2):
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(ids_of, texts))
 
 
 def test_a_tokenizer_that_may_merge_across_words_is_refused(tmp_path):
     (tmp_path / "other.json").write_text(json.dumps(json.loads(tokenizer().to_str()) | {"pre_tokenizer": None}))
     with pytest.raises(ValueError, match="byte-level"):
-        WordCachedTokenizer.from_file(str(tmp_path / "other.json"))
+        read_definition(str(tmp_path / "other.json"))
 
 
 @given(st.lists(st.integers(1, 30) | st.integers(6, 14), min_size=1, max_size=10), st.integers(30, 33))

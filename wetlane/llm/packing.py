@@ -8,7 +8,7 @@ is solved by bin completion. Only lengths are shuffled for that, unless the call
 import os
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain, pairwise
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wetlane.llm.arrays import offsets_of, ranges, slices
 from wetlane.llm.bin_completion import BinCompletion
 from wetlane.llm.documents import keyed_texts
-from wetlane.llm.tokenizing import WordCachedTokenizer, encode
+from wetlane.llm.tokenizing import WordwiseTokenizer, read_definition
 from wetlane.operators.numbering import number_rows
 from wetlane.sources.workspace import write_scratch_table
 
@@ -35,7 +35,7 @@ class Packer:
     a shard of `shard_pieces` stops after `steps_per_piece` steps for each, with its best packing so far.
     """
 
-    tokenizer: WordCachedTokenizer
+    tokenizer_definition: str = field(repr=False)
     end_id: int
     capacity: int = 1024
     shard_pieces: int = 8192
@@ -57,14 +57,14 @@ class Packer:
         )
 
     def pieces(self, docs: DataFrame, with_ids: bool = False) -> DataFrame:
-        """`doc_id`, `piece` from 0, the `start` in its document, `length`, and `ids_crc32` over little-endian uint32."""
+        """`doc_id`, `piece` from 0, `start` in its document, `length`, and `ids_crc32` of little-endian uint32."""
 
         def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tokenizer = None
             for large in slices(batches, _DICTIONARY_BYTES):
-                tokenizer = tokenizer or self.tokenizer.load()
+                tokenizer = tokenizer or WordwiseTokenizer(self.tokenizer_definition)
                 parts = list(slices([large]))
-                for part, (ids, bounds) in zip(parts, encode(tokenizer, [part["text"] for part in parts]), strict=True):
+                for part, (ids, bounds) in zip(parts, tokenizer.encode([part["text"] for part in parts]), strict=True):
                     pieces = self._cut(part["doc_id"], ids, bounds)
                     yield pieces if with_ids else pieces.drop_columns("ids")
 
@@ -101,7 +101,8 @@ class Packer:
 
     def _pack_shard(self, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("number")
-        bins = BinCompletion(shard["length"].to_pylist(), self.capacity, self.steps_per_piece * self.shard_pieces).solve()
+        steps = self.steps_per_piece * self.shard_pieces
+        bins = BinCompletion(shard["length"].to_pylist(), self.capacity, steps).solve()
         slots = np.fromiter(chain.from_iterable(bins), np.int64)
         sizes = np.array([len(items) for items in bins])
         first_slots = np.repeat(offsets_of(sizes)[:-1], sizes)
@@ -115,6 +116,6 @@ class Packer:
 
 
 def standard_packer(tokenizer_dir: str | None = None) -> Packer:
-    """Sequences of 1024 byte-level BPE tokens, with id 2 after each document. The folder defaults to `TOKENIZER_DIR`."""
+    """Sequences of 1024 BPE tokens, with id 2 after each document. The folder defaults to `TOKENIZER_DIR`."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return Packer(WordCachedTokenizer.from_file(path), end_id=2)
+    return Packer(read_definition(path), end_id=2)

@@ -2,8 +2,6 @@
 
 import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,57 +12,69 @@ from wetlane.llm.arrays import Texts, byte_set, offsets_of, ranges
 
 # The bytes that a white-space character can start with in UTF-8.
 _MAY_START_SPACE = byte_set(b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3")
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
 
 
-@dataclass(frozen=True)
-class WordCachedTokenizer:
-    """A `tokenizers` definition. It travels with the tasks, so only the driver reads its file."""
+def read_definition(path: str) -> str:
+    """The text of a `tokenizers` file. It travels with the tasks, so they need no copy of the file.
 
-    definition: str
+    Refuses tokenizers whose tokens could reach across the space before a word.
+    """
+    definition = Path(path).read_text(encoding="utf-8")
+    parts = json.loads(definition)
+    splitter = parts["pre_tokenizer"] or {}
+    by_word = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
+    spanning = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in parts["added_tokens"])
+    if not by_word or spanning or any(parts[step] for step in ("normalizer", "truncation", "padding")):
+        raise ValueError(f"{path} is not a plain byte-level tokenizer")
+    return definition
 
-    @classmethod
-    def from_file(cls, path: str) -> "WordCachedTokenizer":
-        """Refuses tokenizers whose tokens could reach across the space before a word."""
-        definition = Path(path).read_text(encoding="utf-8")
-        parts = json.loads(definition)
-        splitter = parts["pre_tokenizer"] or {}
-        by_word = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-        spanning = [token for token in parts["added_tokens"] if " " in token["content"] or token["lstrip"] or token["rstrip"]]
-        if not by_word or spanning or any(parts[step] for step in ("normalizer", "truncation", "padding")):
-            raise ValueError(f"{path} is not a plain byte-level tokenizer")
-        return cls(definition)
 
-    def load(self) -> Tokenizer:
-        return Tokenizer.from_str(self.definition)
+class WordwiseTokenizer:
+    """Gives the same ids as the tokenizer of that `definition` does for whole texts, without added special tokens."""
 
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        # A byte-level token spells each of its bytes as one character.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        added = self._tokenizer.get_added_tokens_decoder()
+        sizes |= {number: len(token.content.encode()) for number, token in added.items()}
+        self._token_bytes = np.zeros(max(sizes) + 1, np.int32)
+        self._token_bytes[list(sizes)] = list(sizes.values())
 
-def encode(tokenizer: Tokenizer, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each column of texts their ids, without added special tokens, and where those of each text begin."""
-    split = [_split_before_words(Texts.of(column)) for column in columns]
-    coded = pa.chunked_array([words for words, _ in split]).dictionary_encode().combine_chunks()
-    ids, lengths = _encode_words(tokenizer, coded.dictionary)
-    firsts, codes = offsets_of(lengths), coded.indices.to_numpy()
-    for (words, bounds), start in zip(split, offsets_of([len(words) for words, _ in split]), strict=False):
-        own = codes[start : start + len(words)]
-        yield ids[ranges(firsts[own], lengths[own])], offsets_of(lengths[own])[bounds]
+    def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each column of texts their ids, and where those of each text begin."""
+        split = [_split_before_words(Texts.of(column)) for column in columns]
+        coded = pa.chunked_array([words for words, _ in split]).dictionary_encode().combine_chunks()
+        ids, firsts = self._encode_words(Texts.of(coded.dictionary))
+        lengths, codes = np.diff(firsts), coded.indices.to_numpy()
+        for (words, bounds), start in zip(split, offsets_of([len(words) for words, _ in split]), strict=False):
+            own = codes[start : start + len(words)]
+            yield ids[ranges(firsts[own], lengths[own])], offsets_of(lengths[own])[bounds]
+
+    def _encode_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """A call costs as much as a word, so words go in runs, and the tokens' sizes tell where each ends."""
+        joins = _word_starts(words.data)[words.offsets] & (np.diff(words.offsets, append=len(words.data)) > 1)
+        joins[::_WORDS_PER_CALL] = False
+        runs = Texts(words.data, words.offsets[~joins]).to_arrow().cast(pa.string()).to_pylist()
+        encoded = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.concatenate([np.empty(0, np.uint32), *(np.array(own, np.uint32) for own in encoded)])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets)
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each position and the end: whether it is a space that no white space follows.
+
+    A byte-level pre-tokenizer always cuts there.
+    """
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
+    return starts
 
 
 def _split_before_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that no white space follows, where a byte-level pre-tokenizer always cuts too."""
-    cut = np.zeros(len(texts.data) + 1, bool)
-    spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-    cut[spaces[~_MAY_START_SPACE[texts.data[spaces + 1]]]] = True
+    cut = _word_starts(texts.data)
     cut[texts.offsets] = True
     cuts = np.flatnonzero(cut)
     return Texts(texts.data, cuts).to_arrow(), np.searchsorted(cuts, texts.offsets)
-
-
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids, lengths = [np.empty(0, np.uint32)], []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoded = [word.ids for word in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-        lengths.extend(map(len, encoded))
-    return np.concatenate(ids), np.array(lengths, np.int64)
