@@ -22,6 +22,8 @@ def test_words_and_their_hashes_follow_the_bytes_alone(strings):
 @given(TEXTS)
 @settings(deadline=None, database=None)
 def test_slices_keep_all_rows_and_exceed_their_size_by_one_row_at_most(strings):
-    parts = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": pa.array(strings, pa.string())})], 50)]
+    parts = [
+        part["text"].to_pylist() for part in slices([pa.record_batch({"text": pa.array(strings, pa.string())})], 50)
+    ]
     assert [text for part in parts for text in part] == strings
     assert all(len("".join(part[:-1]).encode()) < 50 for part in parts)

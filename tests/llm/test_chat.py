@@ -36,8 +36,12 @@ def test_the_machine_objects_to_the_right_turns(spark, block_turns):
         3: {"user": None, "system": "out of order", "start": "unknown role", None: "unknown role"},
         4: {"start": "unknown role", "user": "out of order", "assistant": None, "tool": "unfinished"},
     }
-    judged = [(key, turn, *verdict) for key, roles in conversations.items() for turn, verdict in enumerate(roles.items())]
-    found = format_turns(turns(spark, [(key, 3 * turn - 4, role, "") for key, turn, role, _ in judged]), block_turns=block_turns)
+    judged = [
+        (key, turn, *verdict) for key, roles in conversations.items() for turn, verdict in enumerate(roles.items())
+    ]
+    found = format_turns(
+        turns(spark, [(key, 3 * turn - 4, role, "") for key, turn, role, _ in judged]), block_turns=block_turns
+    )
     assert_same_rows(found.drop("segments"), [(key, turn, problem) for key, turn, _, problem in judged])
 
 

@@ -27,7 +27,9 @@ def test_the_query_equals_its_sql_and_runs_no_python(spark, tiny_dir, tmp_path):
     }
     found = queries.benchmark_contamination(spark, write_dataset(tmp_path, **tables))
     assert_same_rows(found, run_sql(str(tmp_path), statement("benchmark_contamination"), **tables))
-    assert not re.search("Python|InArrow|Pandas|Cartesian|NestedLoop", found._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|InArrow|Pandas|Cartesian|NestedLoop", found._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**26], ids=["shuffled", "broadcast"])
@@ -53,7 +55,9 @@ def test_no_occurrence_is_missed_in_texts_full_of_ties(spark, broadcast_bytes):
 def test_only_the_quoting_text_of_an_id_is_dropped(spark):
     clean = [(1, "plain words"), (2, None), (2, None), (None, "the answers")]
     docs = as_frame(spark, [*clean, (1, "So: THE answer!"), (None, "the-answer")])
-    assert_same_rows(Decontaminator().drop_contaminated(docs, literal_rows(spark, [(1, "the answer")], ITEM)), as_table(clean))
+    assert_same_rows(
+        Decontaminator().drop_contaminated(docs, literal_rows(spark, [(1, "the answer")], ITEM)), as_table(clean)
+    )
 
 
 def test_either_table_may_be_empty(spark):

@@ -39,7 +39,9 @@ def edited(text, seed, n_edits):
 def test_the_query_equals_comparing_all_pairs(spark, tiny_dir, tmp_path):
     words = prose(1, 14).split()
     at_the_threshold = [(9100, " ".join(words[:12])), (9101, " ".join(words)), (9102, " ".join(words[:10]).upper())]
-    rows = stored_documents(tiny_dir) + odd_documents() + at_the_threshold + [(9103, edited(prose(9004, 30_000), 1, 99))]
+    rows = stored_documents(tiny_dir) + odd_documents() + at_the_threshold + [
+        (9103, edited(prose(9004, 30_000), 1, 99))
+    ]
     found = queries.near_duplicates(spark, write_dataset(tmp_path, documents=as_table(rows)))
     assert_same_rows(found, by_comparing_all_pairs(rows))
 

@@ -36,7 +36,11 @@ def by_plain_patterns(text):
         return {"card": 13 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}.get(kind, True)
 
     patterns = [(kind, pattern) for kind, pattern in PLAIN_PATTERNS.items() if kind != "email" or "@" in text]
-    return [(kind, *match.span()) for kind, pattern in patterns for match in re.finditer(pattern, text) if is_valid(kind, match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern in patterns
+        for match in re.finditer(pattern, text) if is_valid(kind, match[0])
+    ]
 
 
 def story(seed, name, introduction="Dr. "):
@@ -100,7 +104,9 @@ def test_huge_runs_neither_hang_nor_overflow():
 
 def test_beliefs_and_gradients_are_exact_on_a_chain_and_close_around_a_loop():
     generator, labels = np.random.default_rng(0), np.array([1, 0, 2, 1])
-    weights = {name: generator.normal(0, 0.6, (rows, 3)) for name, rows in {"features": 4, "chain": 3, "skip": 3}.items()}
+    weights = {
+        name: generator.normal(0, 0.6, (rows, 3)) for name, rows in {"features": 4, "chain": 3, "skip": 3}.items()
+    }
     labellings = np.array(list(product(range(3), repeat=4)))
 
     def exact(skip_edges):
@@ -116,4 +122,6 @@ def test_beliefs_and_gradients_are_exact_on_a_chain_and_close_around_a_loop():
     for mentions, edges, tolerance in (([], [], 1e-9), ([0, 3], [(0, 3)], 0.02)):
         marginals = [exact(edges) @ (labellings == label) for label in range(3)]
         np.testing.assert_allclose(beliefs(mentions).marginals, marginals, atol=tolerance)
-    assert_gradients(lambda: -np.log(exact([])[(labellings == labels).all(axis=1)][0]), weights, beliefs([]).gradients(labels))
+    assert_gradients(
+        lambda: -np.log(exact([])[(labellings == labels).all(axis=1)][0]), weights, beliefs([]).gradients(labels)
+    )

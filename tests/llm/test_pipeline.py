@@ -23,7 +23,9 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
         [(303, f"{prose(303, 40)} {prose(500, 12)}")],
     ]
     rows = clean + [row for dropped in dropped_by_stage for row in dropped]
-    flags = [(number, int(not 40 <= number < 80), int(number < 40)) for number in range(160) if number % 8] + [(203, None, None)]
+    flags = [
+        (number, int(not 40 <= number < 80), int(number < 40)) for number in range(160) if number % 8
+    ] + [(203, None, None)]
     labels = pa.table(list(zip(*flags, strict=True)), LABELS)
     folder = write_dataset(tmp_path, documents=as_table(rows), labels=labels, benchmark=BENCHMARK)
 

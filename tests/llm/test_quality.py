@@ -22,9 +22,13 @@ def graded(seed, grade, n_words=60):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    docs = as_frame(spark, [(number, graded(number, number % 3, 20 + number)) for number in range(150)] + odd_documents())
+    docs = as_frame(
+        spark, [(number, graded(number, number % 3, 20 + number)) for number in range(150)] + odd_documents()
+    )
     odd = [(None, 1), (0, 0), (9001, None), (9002, 7), (9008, 2), (9009, 2), (12345, 0)]
-    return OrdinalTrainer().fit(docs, literal_rows(spark, [(number, number % 3) for number in range(150)] + odd, RATING))
+    return OrdinalTrainer().fit(
+        docs, literal_rows(spark, [(number, number % 3) for number in range(150)] + odd, RATING)
+    )
 
 
 def test_held_out_documents_are_graded_like_their_labels(spark):
@@ -60,7 +64,9 @@ def test_without_ratings_every_text_is_kept_and_without_documents_none(spark):
 
 
 def test_the_sample_is_bounded_per_label_whatever_the_partitioning(spark):
-    rows = spark.range(3000).selectExpr("id % 2000 AS doc_id", "CASE WHEN id < 5 THEN 'rare' WHEN id > 9 THEN 'usual' END AS label")
+    rows = spark.range(3000).selectExpr(
+        "id % 2000 AS doc_id", "CASE WHEN id < 5 THEN 'rare' WHEN id > 9 THEN 'usual' END AS label"
+    )
     sample = sample_per_label(rows, "doc_id", 200).collect()
     assert sorted(row.label for row in sample) == ["rare"] * 5 + ["usual"] * 200
     assert_same_rows(sample_per_label(rows.repartition(5), "doc_id", 200), sample)

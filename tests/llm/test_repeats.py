@@ -38,7 +38,9 @@ def by_remembering_every_window(rows, size):
 
 def test_the_query_equals_remembering_every_window(spark, tiny_dir, tmp_path):
     passage = prose(1, 60).replace("é", "e")
-    edges = [(9100, f"<{passage[:100]}>"), (9101, f"[{passage[:100]}]"), (9102, f"({passage[:99]})"), (-5, passage[:50])]
+    edges = [
+        (9100, f"<{passage[:100]}>"), (9101, f"[{passage[:100]}]"), (9102, f"({passage[:99]})"), (-5, passage[:50])
+    ]
     rows = stored_documents(tiny_dir) + odd_documents() + edges + [(9103, "new " + prose(9004, 30_000)[5000:30_000])]
     expected = [
         (doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
@@ -49,7 +51,9 @@ def test_the_query_equals_remembering_every_window(spark, tiny_dir, tmp_path):
 
 def test_frequent_passages_are_settled_over_several_rounds(spark):
     generator, passage = random.Random(3), prose(2, 12)
-    texts = ["".join(generator.choices("ab", k=30)) + passage + "".join(generator.choices("ab", k=9)) for _ in range(40)]
+    texts = [
+        "".join(generator.choices("ab", k=30)) + passage + "".join(generator.choices("ab", k=9)) for _ in range(40)
+    ]
     rows = [(None, passage), *enumerate(texts)]
     found = RepeatRemover(min_bytes=12, anchor_bytes=5, copies_per_part=8).remove(as_frame(spark, rows))
     expected = [
@@ -74,7 +78,9 @@ def test_the_suffix_array_sorts_the_suffixes(strings):
 @settings(deadline=None, database=None, max_examples=40)
 def test_matching_statistics_are_the_longest_indexed_prefixes(indexed, streamed, most):
     expected = [
-        max(size for size in range(min(most, len(text) - at) + 1) if any(text[at : at + size] in own for own in indexed))
+        max(
+            size for size in range(min(most, len(text) - at) + 1) if any(text[at : at + size] in own for own in indexed)
+        )
         for text in streamed
         for at in range(len(text) + 1)
     ]

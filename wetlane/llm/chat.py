@@ -145,11 +145,11 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     `turns_sha256` is over each turn's role and text, each followed by a line feed, and `loss_sha256`
     over the unescaped text under the loss mask. A digest cannot be split, so the turns of a
-    conversation stream through one task, a few at a time.
+    conversation stream through one task, one at a time.
     """
 
     def digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        turns = (turn for batch in batches for at in range(0, len(batch), 256) for turn in batch.slice(at, 256).to_pylist())
+        turns = (turn.as_py() for batch in batches for turn in batch.to_struct_array())
         digests = (_digest(*conversation, template) for conversation in groupby(turns, lambda turn: turn["conv_id"]))
         for rows in batched(digests, 4096):
             yield pa.record_batch(list(zip(*rows, strict=True)), _DIGESTS)

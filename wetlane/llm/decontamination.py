@@ -134,4 +134,5 @@ def _common_prefix(left: str, right: str) -> Column:
 def _bytes_in_memory(fingerprints: DataFrame) -> int:
     """An upper bound on the size of the items' fingerprints as Spark rows."""
     words = "concat(item_behind, item_ahead, array(string(item_id)))"
-    return fingerprints.selectExpr(f"sum(128 + 16 * size({words}) + octet_length(array_join({words}, '')))").first()[0] or 0
+    row_bytes = F.expr(f"128 + 16 * size({words}) + octet_length(array_join({words}, ''))")
+    return fingerprints.agg(F.sum(row_bytes)).first()[0] or 0

@@ -26,6 +26,7 @@ from wetlane.llm.arrays import NOT_SPACE, Spans, Texts, offsets_of, slices
 from wetlane.llm.documents import keyed_texts
 from wetlane.llm.gru import Gru, initial_weights
 from wetlane.llm.learning import Adam, Weights
+from wetlane.operators.columns import literal_rows
 from wetlane.operators.joins import lookup_join
 from wetlane.sources.workspace import write_scratch_table
 
@@ -36,6 +37,7 @@ _END_TOKEN = b""
 _LONGEST_LISTED_WORD = 64
 _BATCH_BYTES = 2**24
 _AVERAGING_TASKS = 8
+_UNUSED_UNIT_MASS = 1e-9
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[pa.ChunkedArray, np.ndarray]:
@@ -181,8 +183,8 @@ class LanguageModelTrainer:
         lexicon = self._lexicon(counts, counts.where(level > too_rare))
 
         weights = initial_weights(lexicon.masses.reshape(self.classes, self.classes), self.hidden)
-        shuffled = texts.select("text", F.xxhash64("key").alias("lot"))
-        streams = write_scratch_table(shuffled.mapInArrow(partial(_encode, lexicon), "lot bigint, units binary"), "units")
+        drawn = texts.select("text", F.xxhash64("key").alias("lot"))
+        streams = write_scratch_table(drawn.mapInArrow(partial(_encode, lexicon), "lot bigint, units binary"), "units")
         for number, rate in enumerate(self.learning_rates):
             weights = self._train_round(streams.where(F.pmod("lot", len(self.learning_rates)) == number), weights, rate)
         n_types, n_tokens = (sum(row[column] for row in levels) for column in (1, 2))
@@ -196,14 +198,15 @@ class LanguageModelTrainer:
         listed_counts = np.append(ends, words["count"].to_numpy())
         word_units = min(self.word_units, len(listed))
 
-        own_unit = F.array_contains(F.lit(np.array([token.hex().upper() for token in listed[:word_units].to_pylist()])), F.hex("token"))
-        by_spelling = counts.where(~own_unit).groupBy("spelling").agg(F.sum(F.col("count") + SMOOTHING).alias("mass"))
+        own_units = literal_rows(counts.sparkSession, list(zip(listed[:word_units].to_pylist())), "token binary")
+        others = counts.join(F.broadcast(own_units), "token", "left_anti")
+        by_spelling = others.groupBy("spelling").agg(F.sum(F.col("count") + SMOOTHING).alias("mass"))
         by_spelling = write_scratch_table(by_spelling, "spellings")
         common = by_spelling.orderBy(F.desc("mass"), "spelling").limit(self.classes**2 - word_units - 1).toArrow()
         other = (by_spelling.agg(F.sum("mass")).first()[0] or 0) - common["mass"].to_numpy().sum()
         masses = SMOOTHING + np.concatenate([listed_counts[:word_units], common["mass"].to_numpy(), [other]])
-        unused = np.full(self.classes**2 - len(masses), 1e-9)
-        return Lexicon(listed, listed_counts, word_units, common["spelling"].combine_chunks(), np.append(masses, unused))
+        masses = np.pad(masses, (0, self.classes**2 - len(masses)), constant_values=_UNUSED_UNIT_MASS)
+        return Lexicon(listed, listed_counts, word_units, common["spelling"].combine_chunks(), masses)
 
     def _train_round(self, streams: DataFrame, weights: Weights, rate: float) -> Weights:
         """The mean of the tasks' improved weights, each counting by its tokens. It is summed in two steps."""
@@ -221,7 +224,8 @@ class LanguageModelTrainer:
         improved = streams.mapInArrow(improve, "sums binary").repartition(_AVERAGING_TASKS)
         for total in _add_up(improved.mapInArrow(_add_up, "sums binary").toArrow().to_batches()):
             sums = np.frombuffer(total["sums"][0].as_py())
-            parts = np.split((sums[1:] / sums[0]).astype(np.float32), np.cumsum([part.size for part in weights.values()]))
+            mean = (sums[1:] / sums[0]).astype(np.float32)
+            parts = np.split(mean, np.cumsum([part.size for part in weights.values()]))
             return {name: part.reshape(old.shape) for (name, old), part in zip(weights.items(), parts, strict=False)}
         return weights
 

@@ -69,7 +69,7 @@ def sample_per_label(rows: DataFrame, identity: str, most_rows: int) -> DataFram
 def collect_sample(sample: DataFrame, most_bytes: int) -> pa.Table:
     """The `label` and `text` of a sample, in the order of their lots, up to `most_bytes` of text per label."""
     fitting = sample.where(F.octet_length("text") <= most_bytes)
-    so_far = Window.partitionBy("label").orderBy("lot", "text").rowsBetween(Window.unboundedPreceding, 0)
-    within = fitting.withColumn("so_far", F.sum(F.octet_length("text")).over(so_far)).where(F.col("so_far") <= most_bytes)
+    by_lot = Window.partitionBy("label").orderBy("lot", "text").rowsBetween(Window.unboundedPreceding, 0)
+    within = fitting.withColumn("fits", F.sum(F.octet_length("text")).over(by_lot) <= most_bytes).where("fits")
     order = [(name, "ascending") for name in ("lot", "label", "text")]
     return within.select("lot", "label", "text").toArrow().sort_by(order).drop_columns("lot")

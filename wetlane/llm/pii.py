@@ -64,7 +64,8 @@ class _Tokens:
         data, starts, ends, documents = self._texts.data, self._spans.starts, self._spans.ends, self._spans.owners
         lengths = ends - starts
         running = np.cumsum(_TALLIES[data], dtype="<u4")
-        digits, capitals, connectors, at_signs = (running[ends - 1] - running[starts - 1]).view(np.uint8).reshape(-1, 4).T
+        tallies = running[ends - 1] - running[starts - 1]
+        digits, capitals, connectors, at_signs = tallies.view(np.uint8).reshape(-1, 4).T
         numeric = digits + connectors == lengths
         sort = (np.minimum(capitals, 2) + 3 * (digits > 0) + 3 * numeric + 9 * (at_signs > 0)).astype(np.uint64)
         shape = sort + (32 * np.minimum(lengths, 24) + 1024 * np.minimum(connectors, 4, dtype=int)).astype(np.uint64)
@@ -176,7 +177,8 @@ class PiiTrainer:
     def fit_sample(self, sample: pa.Table) -> PiiTagger:
         random, weights = np.random.default_rng(0), initial_weights(len(LABELS))
         optimiser = Adam(weights)
-        lessons = [(_Tokens(part["text"]), _rule_spans(part["text"])) for part in slices(sample.to_batches(), _TRAINING_BYTES)]
+        columns = (part["text"] for part in slices(sample.to_batches(), _TRAINING_BYTES))
+        lessons = [(_Tokens(column), _rule_spans(column)) for column in columns]
         for rate, (tokens, ruled) in zip(np.linspace(0.15, 0.02, self.steps), cycle(lessons), strict=False):
             truth = tokens.labels(ruled)
             hubs, spokes = tokens.graph.skip_edges(truth)

@@ -33,7 +33,8 @@ _STYLE_SCALE = 4
 def grades_from_flags(labels: DataFrame) -> DataFrame:
     """`doc_id` and its `grade` from the 0/1 flags `toxic` and `quality`. Null where a missing flag leaves it open."""
     toxic, good = F.col("toxic") == 1, F.col("quality") == 1
-    return labels.select("doc_id", F.when(toxic, TOXIC).when(~toxic & ~good, JUNK).when(~toxic & good, CLEAN).alias("grade"))
+    grade = F.when(toxic, TOXIC).when(~toxic & ~good, JUNK).when(~toxic & good, CLEAN)
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def _features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,10 +79,10 @@ class OrdinalModel:
         Repeated rows score alike, and other columns are ignored.
         """
         scored = docs.select("doc_id", self._margin().alias("margin"), (text_or_empty() != "").alias("has_text"))
-        tails = [self._tail(F.col("margin"), grade + 1) for grade in range(len(self.thresholds))]
+        tails = (self._tail(F.col("margin"), grade + 1) for grade in range(len(self.thresholds)))
         tail = self._tail(F.col("margin"), least_grade)
-        keep = F.col("has_text") & (tail >= least_probability)
-        return scored.select("doc_id", sum(tails).alias("expected_grade"), tail.alias("tail_probability"), keep.alias("keep"))
+        keep = (F.col("has_text") & (tail >= least_probability)).alias("keep")
+        return scored.select("doc_id", sum(tails).alias("expected_grade"), tail.alias("tail_probability"), keep)
 
     def select(self, docs: DataFrame, least_grade: int, least_probability: float = 0.5) -> DataFrame:
         """The rows of `docs`, with all their columns, that `score` keeps."""
@@ -172,7 +173,8 @@ class OrdinalTrainer:
         evidence = np.zeros(len(frequent))
         for grade in range(self.grades):
             own = buckets[(grades == grade)[rows]]
-            seen, expected = np.bincount(own, minlength=len(overall))[frequent], overall[frequent] * len(own) / len(rows)
+            seen = np.bincount(own, minlength=len(overall))[frequent]
+            expected = overall[frequent] * len(own) / len(rows)
             evidence += 2 * seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-12))
         skewed = (evidence >= self.least_skew * overall[frequent]) | (frequent >= _WORD_BUCKETS)
         telling = frequent[(evidence >= self.least_evidence) & skewed]

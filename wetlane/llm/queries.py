@@ -78,7 +78,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = PiiTrainer().fit(docs).find(docs).withColumn("base", F.expr("filter(spans, s -> s.source = 'pattern')"))
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')".format
     counts = (f"bigint(size(filter(base, s -> s.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in PATTERNS)
-    return found.selectExpr("doc_id", *counts, f"sha2({listed('base')}, 256) AS base_sha256", f"{listed('spans')} AS spans")
+    digest = f"sha2({listed('base')}, 256) AS base_sha256"
+    return found.selectExpr("doc_id", *counts, digest, f"{listed('spans')} AS spans")
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,11 @@ class RepeatRemover:
             segments = self._segments(survivors, survivors, ["key", "start"], self.min_bytes)
 
     def _segments(self, scanned: DataFrame, pieces: DataFrame, piece: list[str], anchor_bytes: int) -> DataFrame:
-        """The parts of `pieces` that may repeat, each with its `shard`. `scanned` is the same, repeated rows allowed."""
+        """The parts of `pieces` that may repeat, each with its `shard`.
+
+        The columns `piece` name a piece. Anchors are taken from `scanned`, the same pieces before
+        their repeated rows are shuffled away.
+        """
         schema = f"key {KEY_TYPE}, start bigint, runs array<struct<anchor: bigint, first: int, size: int>>"
         runs = scanned.mapInArrow(partial(self._anchor_runs, anchor_bytes), schema).select(*piece, F.inline("runs"))
         block = F.xxhash64(*piece).bitwiseAND(~_BLOCK_MASK) + F.expr(f"first DIV {_BLOCK_BYTES}")
@@ -239,13 +243,13 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for mark in marks or ():
                 marked[offset + mark["start"] : offset + mark["end"]] = True
         runs = Spans.where(marked, texts.offsets)
-        origins = texts.offsets[runs.owners]
+        origins, removed_before = texts.offsets[runs.owners], offsets_of(runs.ends - runs.starts)[runs.bounds]
         yield pa.record_batch(
             {
                 "key": batch["key"],
                 "n_bytes": np.diff(texts.offsets),
                 "removed": _lists(runs.bounds, {"start": runs.starts - origins, "end": runs.ends - origins}),
-                "kept": Texts(texts.data[~marked], texts.offsets - offsets_of(runs.ends - runs.starts)[runs.bounds]).to_arrow(),
+                "kept": Texts(texts.data[~marked], texts.offsets - removed_before).to_arrow(),
             }
         )
 
