@@ -195,7 +195,9 @@ def test_each_accident_gets_the_newest_matching_reply_of_each_provider(spark):
     answered = [("point", 2, "OK", 21.5), ("archive", 4, "HTTP 429", None)]
     assert_same_rows(
         found.select("id_accidente", "provider", "lookup_id", "status", "temp_c"),
-        [(key, *row) for key in (1, 2) for row in answered] + [(3, provider, None, "HTTP 404", None) for provider in BY_HAND],
+        [(key, *row) for key in (1, 2) for row in answered] + [
+            (3, provider, None, "HTTP 404", None) for provider in BY_HAND
+        ],
     )
     day = "start_date=2026-01-05&end_date=2026-01-05&timezone=America%2FSao_Paulo&wind_speed_unit=ms"
     asked = [["lat=0.0005&lon=-48.29&dt=1767598200&units=metric"], [f"latitude=0.0005&longitude=-48.29&{day}"]]

@@ -81,7 +81,9 @@ def test_the_audit_shows_stale_accidents_and_doubled_deaths(spark, warehouse):
     reports = accidents(spark, {"mortos": "2"}, {"data_inversa": "2026-01-06"}, {"data_inversa": None})
     sync_tables(warehouse, {"accidentes_raw": reports, "clima_raw": weather(spark, {}, {"latitude": "-7.30"})})
     publish_models(warehouse)
-    warehouse.append("raw", "clima_raw", weather(spark, {}, *({"timestamp": f"2026-01-0{day}T04:00"} for day in (6, 7))))
+    warehouse.append(
+        "raw", "clima_raw", weather(spark, {}, *({"timestamp": f"2026-01-0{day}T04:00"} for day in (6, 7)))
+    )
     assert_same_rows(
         audit_layers(spark.newSession()),
         [

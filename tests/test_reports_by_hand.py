@@ -28,7 +28,7 @@ EARLY_RIO_PANELS = [
 
 @pytest.fixture(scope="module")
 def four_reports(spark):
-    """Each has one injured, and unless it says otherwise is a sleepy driver's in Rio on a rainy Monday."""
+    """Each has one injured, and unless it says otherwise was caused by sleep, in Rio on a rainy Monday."""
     in_april = {"data_inversa": "2026-04-05", "dia_semana": SUNDAY, "causa_acidente": "Óleo", "municipio": "CAMPO"}
     elsewhere = {"uf": "SP", "condicao_metereologica": None, "mortos": "NA"}
     return type_accidents(accidents(spark, {}, {"mortos": "2"}, in_april | {"mortos": "1"}, elsewhere))
@@ -36,7 +36,9 @@ def four_reports(spark):
 
 def rain(spark, amounts):
     """Weather of the usual cell, by day of January and hour."""
-    hours = ({"timestamp": f"2026-01-{day:02d}T{hour:02d}:00", "precipitation": mm} for (day, hour), mm in amounts.items())
+    hours = (
+        {"timestamp": f"2026-01-{day:02d}T{hour:02d}:00", "precipitation": mm} for (day, hour), mm in amounts.items()
+    )
     return weather(spark, *hours)
 
 
@@ -58,7 +60,10 @@ def test_dashboard_of_one_state_leaves_out_the_current_month(four_reports):
 
 
 def test_dashboard_per_saved_filter(spark, four_reports):
-    saved = [(1, "RJ", None, date(2026, 4, 4), None, None, None), (2, None, date(2026, 5, 1), date(2026, 1, 1), None, None, None)]
+    saved = [
+        (1, "RJ", None, date(2026, 4, 4), None, None, None),
+        (2, None, date(2026, 5, 1), date(2026, 1, 1), None, None, None),
+    ]
     found = dashboard.panels_per_filter(four_reports, literal_rows(spark, saved, TABLE_SCHEMAS["dashboard_filters"]))
     assert_same_rows(found, [(1, *row) for row in EARLY_RIO_PANELS])
 
@@ -110,14 +115,18 @@ def test_state_against_national_shares(four_reports):
 
 
 def test_casualties_count_once_for_each_spelling_of_their_weather(spark, four_reports):
-    found = breakdowns.casualties_by_condition(four_reports, weather(spark, {}, {"latitude": "-7.30", "precipitation": "4"}))
+    found = breakdowns.casualties_by_condition(
+        four_reports, weather(spark, {}, {"latitude": "-7.30", "precipitation": "4"})
+    )
     assert_same_rows(found, [("Chuva", 5, 5, 5, 0, 4, 4.0), (None, 2, None, 2, 0, 2, 4.0)])
 
 
 def test_daily_trend_goes_by_calendar_days_and_starts_each_year_anew(spark):
     days = ["2025-12-30", "2025-12-30", "2026-01-05", "2026-01-06", "2026-01-13", None]
     assert_same_rows(
-        breakdowns.daily_trend(type_accidents(accidents(spark, *({"data_inversa": day, "mortos": "1"} for day in days)))),
+        breakdowns.daily_trend(
+            type_accidents(accidents(spark, *({"data_inversa": day, "mortos": "1"} for day in days)))
+        ),
         [
             ("RJ", date(2025, 12, 30), 2, 2, 2, 0, None, 2),
             ("RJ", date(2026, 1, 5), 1, 1, 3, 0, None, 1),
@@ -135,7 +144,9 @@ def test_rain_relative_risk(spark):
 
 
 def test_rain_spells_cross_midnight_and_end_at_a_dry_or_missing_hour(spark):
-    hours = weather_hours(rain(spark, {(4, 23): "1", (5, 0): "3", (5, 1): "0", (5, 2): "5", (5, 4): "2"}), ["precipitation"])
+    hours = weather_hours(
+        rain(spark, {(4, 23): "1", (5, 0): "3", (5, 1): "0", (5, 2): "5", (5, 4): "2"}), ["precipitation"]
+    )
     assert_same_rows(
         weather_history.rain_spells(hours, type_accidents(accidents(spark, {}, {}, {"horario": "00:59:59"}))),
         [
@@ -165,7 +176,11 @@ def test_frequent_factors(spark):
     reports = with_weather(type_accidents(accidents(spark, *(bare | change for change in changes))), weather(spark))
     assert_same_rows(
         factors.frequent_factors(reports, min_percent=50),
-        [("causa_acidente=Sono", 1, 3, 1, 4 / 3), ("layout=Reta", 1, 3, 1, 4 / 3), ("causa_acidente=Sono|layout=Reta", 2, 2, 1, 2.0)],
+        [
+            ("causa_acidente=Sono", 1, 3, 1, 4 / 3),
+            ("layout=Reta", 1, 3, 1, 4 / 3),
+            ("causa_acidente=Sono|layout=Reta", 2, 2, 1, 2.0),
+        ],
     )
 
 

@@ -124,8 +124,12 @@ def test_a_late_row_joins_two_bursts(spark, feed):
 
 
 def test_a_burst_of_several_days_is_found_from_either_end(spark, feed):
-    hourly = [{"data_inversa": f"2026-01-0{day}", "horario": f"{hour:02d}:30:00"} for day in range(1, 6) for hour in range(24)]
-    portions = [[accidents(spark, *rows)] for rows in (hourly[1:20], hourly[20:-1], [hourly[-1]], [hourly[0], hourly[50]])]
+    hourly = [
+        {"data_inversa": f"2026-01-0{day}", "horario": f"{hour:02d}:30:00"} for day in range(1, 6) for hour in range(24)
+    ]
+    portions = [
+        [accidents(spark, *rows)] for rows in (hourly[1:20], hourly[20:-1], [hourly[-1]], [hourly[0], hourly[50]])
+    ]
     expected = [("RJ", "VILA", datetime(2026, 1, 1, 0, 30), datetime(2026, 1, 5, 23, 30), 121, 0)]
     assert_same_rows(feed(bursts.bursts_job, *portions), expected)
 
@@ -137,7 +141,9 @@ def history(spark, kind, days):
     if kind == "calls":
         calls = [(1, 1, datetime(day.year, day.month, day.day), 200) for day in stamps]
         return literal_rows(spark, calls, "request_id bigint, attempt int, sent_at timestamp_ntz, http_status int")
-    return {"accidents": accidents, "updates": updates}[kind](spark, *({"id": str(day), "data_inversa": str(day)} for day in stamps))
+    return {"accidents": accidents, "updates": updates}[kind](
+        spark, *({"id": str(day), "data_inversa": str(day)} for day in stamps)
+    )
 
 
 @pytest.mark.parametrize(

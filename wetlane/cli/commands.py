@@ -28,7 +28,13 @@ from wetlane.plans.staging import stage_accidents, stage_weather
 from wetlane.plans.weather_hours import weather_hours
 from wetlane.quality.suite import Bounds
 from wetlane.schemas import ACCIDENT_COLUMNS, UPDATE_SCHEMA, WEATHER_COLUMNS
-from wetlane.sources.accident_files import as_raw_accidents, convert_sources, list_sources, load_converted, source_records
+from wetlane.sources.accident_files import (
+    as_raw_accidents,
+    convert_sources,
+    list_sources,
+    load_converted,
+    source_records,
+)
 from wetlane.sources.database import range_shares, read_database
 from wetlane.sources.dataset import TABLE_SCHEMAS, raw_weather, table_path
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, arrival_report, land, sync_tables
@@ -104,10 +110,10 @@ def sync(spark: SparkSession, args: Namespace) -> None:
     warehouse, columns = _warehouse(spark, args), {RAW_ACCIDENTS: ACCIDENT_COLUMNS, RAW_WEATHER: WEATHER_COLUMNS}
 
     def source(name: str) -> DataFrame:
-        if not args.jdbc_url:
+        if not (url := args.jdbc_url):
             return warehouse.read("landing", name)
-        cuts = {table: range_shares(args.jdbc_url, column, bounds.split(",")) for table, column, bounds in args.ranges}
-        return read_database(spark, args.jdbc_url, name, columns[name], args.credentials, args.connections, cuts.get(name))
+        cuts = {table: range_shares(url, column, bounds.split(",")) for table, column, bounds in args.ranges}
+        return read_database(spark, url, name, columns[name], args.credentials, args.connections, cuts.get(name))
 
     _show(arrival_report(sync_tables(warehouse, {name: source(name) for name in columns})))
 
@@ -200,7 +206,9 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 
 def _updates(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(UPDATE_SCHEMA).parquet(args.updates) if args.updates else literal_rows(spark, [], UPDATE_SCHEMA)
+    if args.updates is None:
+        return literal_rows(spark, [], UPDATE_SCHEMA)
+    return spark.read.schema(UPDATE_SCHEMA).parquet(args.updates)
 
 
 def _mart(warehouse: Warehouse) -> StoredMart:

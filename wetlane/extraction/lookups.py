@@ -124,8 +124,8 @@ def send_lookups(lookups: DataFrame, provider: str, service: Service, policy: Ca
     """
     latitude, longitude, moment = plain_decimal("latitude"), plain_decimal("longitude"), _readable_moment()
     if provider == POINT:
-        epoch = local_epoch(F.concat(moment["fecha"].cast("string"), F.lit(" "), moment["horario"]).cast("timestamp_ntz"))
-        query = F.format_string("lat=%s&lon=%s&dt=%d&units=metric", latitude, longitude, epoch)
+        instant = F.concat(moment["fecha"].cast("string"), F.lit(" "), moment["horario"]).cast("timestamp_ntz")
+        query = F.format_string("lat=%s&lon=%s&dt=%d&units=metric", latitude, longitude, local_epoch(instant))
     else:
         day = archive_query(latitude, longitude, moment["fecha"].cast("string"), tuple(ARCHIVE_FIELDS.values()))
         query = F.concat(day, F.lit("&wind_speed_unit=ms"))

@@ -32,18 +32,18 @@ def forecast_accidents(accidents: DataFrame, first_day: date, days: int = 14, ha
     typical = national.groupBy(weekday).agg(F.percentile("actual", 0.5, frequency).alias("typical"))
 
     shares = _state_shares(past.select("uf", weekday, (F.col("actual") * weight).alias("weighted")))
-    ahead = shares.join(typical, "weekday").withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    by_weekday = shares.join(typical, "weekday").selectExpr("uf", "weekday", "typical * share AS forecast")
+    ahead = by_weekday.selectExpr("*", f"explode(sequence(0, {days - 1})) AS day").where("day % 7 = weekday")
     last_week = past.where("day >= -7").select("uf", weekday, F.col("actual").alias("last_week"))
-    compared = ahead.where("day % 7 = weekday").join(daily, ["uf", "day"], "left").join(last_week, ["uf", "weekday"], "left")
-    return compared.fillna(0, ["actual", "last_week"]).select(
-        "uf", F.date_add(F.lit(first_day), "day").alias("fecha"), "actual", F.expr("typical * share AS forecast"), "last_week"
-    )
+    compared = ahead.join(daily, ["uf", "day"], "left").join(last_week, ["uf", "weekday"], "left").fillna(0)
+    return compared.select("uf", F.date_add(F.lit(first_day), "day").alias("fecha"), "actual", "forecast", "last_week")
 
 
 def _state_shares(past: DataFrame) -> DataFrame:
     """Each state's `share` of the nation on each weekday, from seven rows of `weighted` accidents per state."""
     every_weekday = past.select("uf").distinct().withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
-    cells = past.unionByName(every_weekday, allowMissingColumns=True).groupBy("uf", "weekday").agg(*sums_or_zero("weighted"))
+    filled = past.unionByName(every_weekday, allowMissingColumns=True)
+    cells = filled.groupBy("uf", "weekday").agg(*sums_or_zero("weighted"))
 
     def total(*keys: str) -> Column:
         return F.sum("weighted").over(Window.partitionBy(*keys))

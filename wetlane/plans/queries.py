@@ -56,8 +56,8 @@ def update_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of a standing warehouse, without keys, after new files, corrections and freshly fetched weather."""
     accident_folder = unpack_folder(spark, data_dir, "accident_files")
     extraction = offline_extraction(spark, data_dir, unpack_folder(spark, data_dir, "weather_files"))
-    updates = read_table(spark, data_dir, "accident_updates")
-    return run_update(accident_folder, updates, extraction, _standing_warehouse(spark, data_dir)).mart.drop("id_accidente")
+    updates, warehouse = read_table(spark, data_dir, "accident_updates"), _standing_warehouse(spark, data_dir)
+    return run_update(accident_folder, updates, extraction, warehouse).mart.drop("id_accidente")
 
 
 def audit_published_layers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,9 @@ def names_in(folder: str) -> list[str]:
     return sorted(entry.base_name for entry in filesystem.get_file_info(FileSelector(inner, allow_not_found=True)))
 
 
-def list_files(spark: SparkSession, path: str, chosen: Callable[[str], bool] = bool, required: bool = True) -> DataFrame:
+def list_files(
+    spark: SparkSession, path: str, chosen: Callable[[str], bool] = bool, required: bool = True
+) -> DataFrame:
     """`file_name`, `path` and `size` of the files in a folder, or of a single file, whose names are `chosen`.
 
     If files are `required`, finding none raises `FileNotFoundError`.

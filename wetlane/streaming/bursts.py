@@ -67,9 +67,10 @@ def _changed_bursts(stored: DataFrame, arrived: DataFrame, gap_seconds: int) ->
     opens = F.coalesce(seconds_between(quiet_since, F.col("started_at")) > gap_seconds, F.lit(True))
     numbered = pieces.withColumn("opens", opens).withColumn("burst", F.count_if("opens").over(in_town))
 
-    touched = numbered.withColumn("changed", F.bool_or("is_new").over(Window.partitionBy(*TOWN, "burst"))).where("changed")
+    changed = F.bool_or("is_new").over(Window.partitionBy(*TOWN, "burst"))
+    touched, totals = numbered.withColumn("changed", changed).where("changed"), sums_or_zero("accidents", "mortos")
     merged = touched.groupBy(*TOWN, "burst").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *sums_or_zero("accidents", "mortos")
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *totals
     )
     absorbed = touched.where("NOT is_new").select(*_KEYS)
-    return merged.unionByName(absorbed, allowMissingColumns=True).groupBy(*_KEYS).agg(*sums_or_zero("accidents", "mortos"))
+    return merged.unionByName(absorbed, allowMissingColumns=True).groupBy(*_KEYS).agg(*totals)

@@ -101,5 +101,6 @@ def add_to_totals(table: PartedTable, changes: DataFrame, batch_id: int) -> None
     """Sum `changes` by the table's keys, and add them to its other columns."""
     totals = sums_or_zero(*(name for name in table.schema.names if name not in table.keys))
     changes = materialize(changes.groupBy(*table.keys).agg(*totals))
-    so_far = lookup_join(table.read(batch_id, table.parts_of(changes)), changes.select(*table.keys), table.keys, "left_semi")
+    stored = table.read(batch_id, table.parts_of(changes))
+    so_far = lookup_join(stored, changes.select(*table.keys), table.keys, "left_semi")
     table.add(changes.unionByName(so_far).groupBy(*table.keys).agg(*totals), batch_id)
