@@ -24,7 +24,7 @@ from wetlane.operators.numbering import number_rows
 from wetlane.sources.workspace import write_scratch_table
 
 # The texts that share one dictionary of distinct words.
-_DICTIONARY_BYTES = 2**25 + 2**23
+_DICTIONARY_BYTES = 12 * 2**20
 
 
 @dataclass(frozen=True)
@@ -67,6 +67,8 @@ class Packer:
                 for part, (ids, bounds) in zip(parts, tokenizer.encode([part["text"] for part in parts]), strict=True):
                     pieces = self._cut(part["doc_id"], ids, bounds)
                     yield pieces if with_ids else pieces.drop_columns("ids")
+                # Spark keeps a worker for later tasks, and with it whatever Arrow's allocator holds on to.
+                pa.default_memory_pool().release_unused()
 
         schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
         texts = keyed_texts(docs).select("key.doc_id", "text")

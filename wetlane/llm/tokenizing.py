@@ -1,6 +1,7 @@
 """Token ids from a byte-level BPE tokenizer, encoding each distinct word of a batch only once."""
 
 import json
+import os
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -24,7 +25,8 @@ def read_definition(path: str) -> str:
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
     by_word = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    spanning = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in parts["added_tokens"])
+    added = parts["added_tokens"]
+    spanning = any({" ", "\n"} & set(token["content"]) or token["lstrip"] or token["rstrip"] for token in added)
     if not by_word or spanning or any(parts[step] for step in ("normalizer", "truncation", "padding")):
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
     return definition
@@ -34,6 +36,8 @@ class WordwiseTokenizer:
     """Gives the same ids as the tokenizer of that `definition` does for whole texts, without added special tokens."""
 
     def __init__(self, definition: str):
+        # A task has one core, and every further thread would only keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         # A byte-level token spells each of its bytes as one character.
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
@@ -63,12 +67,12 @@ class WordwiseTokenizer:
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each position and the end: whether it is a space that no white space follows.
+    """For each position and the end: whether it is a space or line feed that no white space follows.
 
     A byte-level pre-tokenizer always cuts there.
     """
     starts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     starts[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
     return starts
 
