@@ -7,7 +7,7 @@ from itertools import accumulate, groupby, pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -80,6 +80,7 @@ def wordwise():
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+@example(["\n<|endoftext|>", "a\n\n<|endoftext|>"])
 @settings(deadline=None, database=None, max_examples=500)
 def test_encoding_word_by_word_equals_encoding_whole_texts(wordwise, texts):
     for ids, bounds in wordwise.encode([pa.array(texts)] * 2):

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from wetlane.llm.arrays import Texts, byte_set, offsets_of, ranges
 
 # The bytes that a white-space character can start with in UTF-8.
-_MAY_START_SPACE = byte_set(b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3")
+_SPACE_STARTS = b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
 _WORDS_PER_CALL = 256
 
 
@@ -45,10 +45,11 @@ class WordwiseTokenizer:
         sizes |= {number: len(token.content.encode()) for number, token in added.items()}
         self._token_bytes = np.zeros(max(sizes) + 1, np.int32)
         self._token_bytes[list(sizes)] = list(sizes.values())
+        self._starts_word = ~byte_set(_SPACE_STARTS + bytes(token.content.encode()[0] for token in added.values()))
 
     def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each column of texts their ids, and where those of each text begin."""
-        split = [_split_before_words(Texts.of(column)) for column in columns]
+        split = [self._split_before_words(Texts.of(column)) for column in columns]
         coded = pa.chunked_array([words for words, _ in split]).dictionary_encode().combine_chunks()
         ids, firsts = self._encode_words(Texts.of(coded.dictionary))
         lengths, codes = np.diff(firsts), coded.indices.to_numpy()
@@ -58,27 +59,25 @@ class WordwiseTokenizer:
 
     def _encode_words(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """A call costs as much as a word, so words go in runs, and the tokens' sizes tell where each ends."""
-        joins = _word_starts(words.data)[words.offsets] & (np.diff(words.offsets, append=len(words.data)) > 1)
+        joins = self._safe_cuts(words.data)[words.offsets] & (np.diff(words.offsets, append=len(words.data)) > 1)
         joins[::_WORDS_PER_CALL] = False
         runs = Texts(words.data, words.offsets[~joins]).to_arrow().cast(pa.string()).to_pylist()
         encoded = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
         ids = np.concatenate([np.empty(0, np.uint32), *(np.array(own, np.uint32) for own in encoded)])
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets)
 
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """For each position and the end: whether it is a space or line feed that no white space follows.
-
-    A byte-level pre-tokenizer always cuts there.
-    """
-    starts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    starts[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
-    return starts
-
-
-def _split_before_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
-    cut = _word_starts(texts.data)
-    cut[texts.offsets] = True
-    cuts = np.flatnonzero(cut)
-    return Texts(texts.data, cuts).to_arrow(), np.searchsorted(cuts, texts.offsets)
+    def _safe_cuts(self, data: np.ndarray) -> np.ndarray:
+        """For each position and the end, whether a byte-level pre-tokenizer is sure to cut there.
+
+        It is so before a space or line feed that neither white space nor an added token follows.
+        """
+        cuts = np.zeros(len(data) + 1, bool)
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        cuts[spaces[self._starts_word[data[spaces + 1]]]] = True
+        return cuts
+
+    def _split_before_words(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        cut = self._safe_cuts(texts.data)
+        cut[texts.offsets] = True
+        cuts = np.flatnonzero(cut)
+        return Texts(texts.data, cuts).to_arrow(), np.searchsorted(cuts, texts.offsets)
