@@ -80,7 +80,7 @@ def wordwise():
 
 
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
-@example(["\n<|endoftext|>", "a\n\n<|endoftext|>"])
+@example(["\n\n", "a\n\n<|endoftext|>"])
 @settings(deadline=None, database=None, max_examples=500)
 def test_encoding_word_by_word_equals_encoding_whole_texts(wordwise, texts):
     for ids, bounds in wordwise.encode([pa.array(texts)] * 2):

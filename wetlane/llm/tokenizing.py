@@ -78,6 +78,7 @@ class WordwiseTokenizer:
 
     def _split_before_words(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
         cut = self._safe_cuts(texts.data)
+        cut[texts.offsets - 1] = False
         cut[texts.offsets] = True
         cuts = np.flatnonzero(cut)
         return Texts(texts.data, cuts).to_arrow(), np.searchsorted(cuts, texts.offsets)
