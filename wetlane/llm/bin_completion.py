@@ -39,10 +39,14 @@ def least_bins(counts: Sequence[int], capacity: int) -> int:
 
 
 class BinCompletion:
-    """Packs items of 1 to `capacity`. The packing is optimal unless the search uses up its `steps`."""
+    """Packs items of 1 to `capacity`. The packing is optimal unless the search is cut short.
 
-    def __init__(self, lengths: Sequence[int], capacity: int, steps: int):
-        self._lengths, self._capacity, self._steps = lengths, capacity, steps
+    That happens after `steps` in all, or after `patience` steps that neither lead deeper nor to a better packing.
+    """
+
+    def __init__(self, lengths: Sequence[int], capacity: int, steps: int, patience: int = 100_000):
+        self._lengths, self._capacity, self._steps, self._patience = lengths, capacity, steps, patience
+        self._note_progress()
         self._counts = [0] * (capacity + 1)
         self._left = 0
         self._put_back(lengths)
@@ -53,8 +57,8 @@ class BinCompletion:
         if len(best) == bound:
             return best
         # One entry per open level: its fillings, and the waste of the bins above it.
-        levels, path = [(self._fillings(self._capacity), 0)], []
-        while levels and len(best) > bound and self._steps > 0:
+        levels, path, deepest = [(self._fillings(self._capacity), 0)], [], 0
+        while levels and len(best) > bound and self._steps > self._give_up_at:
             fillings, waste = levels[-1]
             allowed = (len(best) - 1) * self._capacity - total
             if len(path) == len(levels):
@@ -65,12 +69,18 @@ class BinCompletion:
                 continue
             self._take(filled)
             path.append(filled)
+            if len(path) > deepest or not self._left:
+                deepest = len(path)
+                self._note_progress()
             if self._left:
                 levels.append((self._fillings(allowed - waste), waste))
             else:
                 best = list(path)
         return best
 
+    def _note_progress(self) -> None:
+        self._give_up_at = max(self._steps - self._patience, 0)
+
     def _take(self, items: Sequence[int]) -> None:
         for length in items:
             self._counts[length] -= 1
@@ -112,7 +122,7 @@ class BinCompletion:
     def _subsets(self, start: Bin, target: int, sums: list[tuple[int, int]]) -> Iterator[Bin]:
         """`start` with each multiset of the other items left that adds up to `target`."""
         pending = [(start, target, len(sums) - 1)]
-        while pending and self._steps > 0:
+        while pending and self._steps > self._give_up_at:
             self._steps -= 1
             chosen, missing, place = pending.pop()
             length, reachable = sums[place]

@@ -32,7 +32,7 @@ class Packer:
     """Each document is its token ids and then `end_id`, so a null or empty text is one token.
 
     A document longer than `capacity` is cut into full pieces, with the remainder first. The search in
-    a shard of `shard_pieces` stops after `steps_per_piece` steps for each, with its best packing so far.
+    a shard of `shard_pieces` takes at most `steps_per_piece` steps for each, and keeps its best packing.
     """
 
     tokenizer_definition: str = field(repr=False)
