@@ -18,6 +18,8 @@ from wetlane.llm.bin_completion import BinCompletion, best_fit_decreasing
 from wetlane.llm.packing import Packer, standard_packer
 from wetlane.llm.tokenizing import WordwiseTokenizer, read_definition
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 FRAGMENTS = [*" \n\t\xa0\u2003\u3000\x1c\x85aé1'.", "  ", " b", "'s", "<|endoftext|>"]
 
 

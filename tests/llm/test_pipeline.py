@@ -1,4 +1,5 @@
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from tests.comparison import assert_same_rows
@@ -6,6 +7,8 @@ from tests.llm.corpora import as_table, prose, write_dataset
 from wetlane.llm import tables
 from wetlane.sources.workspace import write_scratch_table
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 LABELS = pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()})
 BENCHMARK = pa.table({"item_id": [1, 2], "text": [prose(500, 12), None]})
 

@@ -5,10 +5,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wetlane.operators.joins import lookup_join
-
 Weights = dict[str, np.ndarray]
 
+_MOST_LABELS = 500
+
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
@@ -59,9 +59,11 @@ def sample_per_label(rows: DataFrame, identity: str, most_rows: int) -> DataFram
     """
     labelled = rows.where("label IS NOT NULL").withColumn("lot", F.pmod(F.xxhash64(identity), F.lit(2**52)) / 2**52)
     odds = labelled.groupBy("label").agg((1.25 * most_rows / F.count_distinct("lot")).alias("odds"))
-    # Collected, the few labels have a known size, by which Spark joins them without shuffling the texts.
-    odds = rows.sparkSession.createDataFrame(odds.toArrow(), odds.schema)
-    drawn = lookup_join(labelled, odds, ["label"]).where("lot < odds").drop("odds").distinct()
+    per_label = odds.limit(_MOST_LABELS + 1).toArrow()
+    if per_label.num_rows > _MOST_LABELS:
+        raise ValueError(f"more than {_MOST_LABELS} distinct labels; is this the right column?")
+    with_odds = labelled.join(F.broadcast(rows.sparkSession.createDataFrame(per_label, odds.schema)), "label")
+    drawn = with_odds.where("lot < odds").drop("odds").distinct()
     rank = F.row_number().over(Window.partitionBy("label").orderBy("lot", *rows.columns))
     return drawn.withColumn("rank", rank).where(F.col("rank") <= most_rows).drop("rank")
 
