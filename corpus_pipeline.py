@@ -2,8 +2,12 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared
 working folder and read again, so a lost executor costs no more than its share of one stage.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wetlane.llm import tables
@@ -12,6 +16,7 @@ from wetlane.llm.exact_dedup import drop_copies
 from wetlane.llm.jaccard_join import JaccardJoin
 from wetlane.llm.packing import standard_packer
 from wetlane.llm.quality import CLEAN, OrdinalTrainer, grades_from_flags
+from wetlane.session import build_session
 from wetlane.sources.workspace import write_scratch_table
 
 
@@ -55,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = write_scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, de-duplicate, decontaminate and pack a corpus.")
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
