@@ -1,4 +1,4 @@
-"""The queries restated in plain DuckDB SQL, as a second opinion for the tests.
+"""The queries restated in plain DuckDB SQL, as a second opinion for the tests. It is not packaged.
 
 Each statement lies in the `sql` folder of the package that holds its query. `${name}` stands for
 the statement of that name, so shared steps such as staging are written once.
