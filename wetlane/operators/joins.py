@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 _BITMAP_WORD_BITS = 20
 
 _ROWS_PER_SALT = 250
+# Salts fall into partitions at random, so it takes many to fill them evenly.
+_SALTS_PER_PARTITION = 16
 
 
 def _hash(columns: Sequence[str]) -> str:
@@ -62,8 +64,8 @@ def salted_join(
     counts = rows.groupBy(key_hash).count() if counts is None else counts.select(key_hash, "count")
     # Ties are broken, since both sides must see the very same hot keys.
     hottest = counts.where(f"count > {_ROWS_PER_SALT}").orderBy(F.desc("count"), "_hot").limit(partitions)
-    salts = F.expr(f"int(least(ceil(sum(count) / {_ROWS_PER_SALT}), {partitions})) AS _salts")
-    hot = hottest.groupBy("_hot").agg(salts)
+    salts = F.least(F.ceil(F.sum("count") / _ROWS_PER_SALT), F.lit(_SALTS_PER_PARTITION * partitions))
+    hot = hottest.groupBy("_hot").agg(salts.cast("int").alias("_salts"))
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         marked = side.join(F.broadcast(hot), F.expr(f"{_hash(keys)} = _hot"), "left")
