@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wetlane.llm.arrays import WORD_BYTES, Texts, mix, offsets_of, run_heads, slices
+from wetlane.llm.arrays import WORD_BYTES, Texts, mix, run_heads, slices
 from wetlane.llm.documents import text_or_empty
 from wetlane.llm.learning import Adam, collect_sample, sample_per_label, sigmoid
 
@@ -149,7 +149,8 @@ class OrdinalTrainer:
             return OrdinalModel(np.empty(0, np.int64), np.empty(0), _thresholds(cuts))
         grades = sample["label"].to_numpy()
         stands_for = np.array([totals[grade] for grade in grades]) / np.bincount(grades)[grades]
-        buckets, (rows, columns, values) = self._design_matrix(sample, grades)
+        buckets = self._telling_buckets(sample)
+        rows, columns, values = _design_matrix(sample, buckets)
         weights = np.zeros(len(buckets))
         optimiser = Adam({"weights": weights, "cuts": cuts})
         for rate in np.linspace(0.3, 0.01, self.steps):
@@ -160,26 +161,30 @@ class OrdinalTrainer:
             optimiser.shrink("weights", rate * self.penalty)
         return OrdinalModel(buckets[weights != 0], weights[weights != 0], _thresholds(cuts))
 
-    def _design_matrix(self, sample: pa.Table, grades: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """The buckets that tell grades apart, and the sample's features in them as row, column and value."""
-        parts = list(slices(sample.to_batches()))
-        firsts = offsets_of([part.num_rows for part in parts]).tolist()
-        features = [_features(part["text"]) for part in parts]
-        rows = np.concatenate([rows + first for (rows, _, _), first in zip(features, firsts, strict=False)])
-        buckets, values = (np.concatenate([part[field] for part in features]) for field in (1, 2))
-
-        overall = np.bincount(buckets)
-        frequent = np.flatnonzero(overall > 1)
-        evidence = np.zeros(len(frequent))
-        for grade in range(self.grades):
-            own = buckets[(grades == grade)[rows]]
-            seen = np.bincount(own, minlength=len(overall))[frequent]
-            expected = overall[frequent] * len(own) / len(rows)
-            evidence += 2 * seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-12))
-        skewed = (evidence >= self.least_skew * overall[frequent]) | (frequent >= _WORD_BUCKETS)
-        telling = frequent[(evidence >= self.least_evidence) & skewed]
-        kept = np.isin(buckets, telling, kind="table")
-        return telling, (rows[kept].astype(np.intp), np.searchsorted(telling, buckets[kept]), values[kept])
+    def _telling_buckets(self, sample: pa.Table) -> np.ndarray:
+        """The buckets that tell grades apart."""
+        counts = np.zeros((self.grades, _BUCKETS), np.min_scalar_type(sample.num_rows))
+        for part in slices(sample.to_batches()):
+            rows, buckets, _ = _features(part["text"])
+            np.add.at(counts, (part["label"].to_numpy()[rows], buckets), 1)
+        shares = counts.sum(axis=1, keepdims=True) / max(counts.sum(), 1)
+        frequent = np.flatnonzero(counts.sum(axis=0, dtype=counts.dtype) > 1)
+        seen = counts[:, frequent].astype(np.float64)
+        overall = seen.sum(axis=0)
+        evidence = 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(shares * overall, 1e-12))).sum(axis=0)
+        skewed = (evidence >= self.least_skew * overall) | (frequent >= _WORD_BUCKETS)
+        return frequent[(evidence >= self.least_evidence) & skewed]
+
+
+def _design_matrix(sample: pa.Table, chosen: np.ndarray) -> list[np.ndarray]:
+    """The sample's features in the `chosen` buckets as row, column and value. The others are never all in memory."""
+    entries, first = [], 0
+    for part in slices(sample.to_batches()):
+        rows, buckets, values = _features(part["text"])
+        kept = np.isin(buckets, chosen, kind="table")
+        entries.append((first + rows[kept].astype(np.intp), np.searchsorted(chosen, buckets[kept]), values[kept]))
+        first += part.num_rows
+    return [np.concatenate(field) for field in zip(*entries, strict=True)]
 
 
 def _thresholds(cuts: np.ndarray) -> np.ndarray:
