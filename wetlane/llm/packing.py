@@ -24,7 +24,7 @@ from wetlane.operators.numbering import number_rows
 from wetlane.sources.workspace import write_scratch_table
 
 # The texts that share one dictionary of distinct words.
-_DICTIONARY_BYTES = 12 * 2**20
+_DICTIONARY_BYTES = 2**23
 
 
 @dataclass(frozen=True)
