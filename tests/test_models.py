@@ -6,6 +6,7 @@ import pytest
 
 from tests.builders import accidents, weather
 from tests.comparison import as_rows, assert_same_rows, run_sql
+from tests.conftest import dataset
 from wetlane.models import odds, plausibility, queries, severity
 from wetlane.models.conditions import CONDITIONS
 from wetlane.models.forecast import forecast_accidents, forecast_errors
@@ -107,8 +108,9 @@ def test_dataset_odds_solve_the_likelihood_equations(spark, data_dir):
     assert found["std_error"].to_numpy() == pytest.approx(np.sqrt(np.diag(covariance)))
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
-    errors = forecast_errors(forecast_accidents(type_accidents(raw_accidents(spark, data_dir)), CUTOFF))
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_forecast_beats_repeating_the_last_week(spark, scale):
+    errors = forecast_errors(forecast_accidents(type_accidents(raw_accidents(spark, dataset(scale))), CUTOFF))
     assert errors.model < errors.baseline
 
 
