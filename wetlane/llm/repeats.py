@@ -35,7 +35,8 @@ from wetlane.sources.workspace import write_scratch_table
 _BLOCK_BYTES = 4096
 _BLOCK_MASK = 2**31 // _BLOCK_BYTES - 1
 _ANCHOR_SLICE_BYTES = 2**16
-_INDEX_BYTES = 2**20
+# An index is read at random, so it should stay in the CPU's cache.
+_INDEX_BYTES = 2**19
 _MULTIPLIER = 0x2545F4914F6CDD1D
 
 
@@ -223,7 +224,7 @@ def _window_anchors(data: np.ndarray, anchor_bytes: int, window_bytes: int) -> t
 def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by `shard`, regrouped into about an index's worth without parting a shard."""
     held, size = [], 0
-    for batch in slices(batches):
+    for batch in slices(batches, _INDEX_BYTES // 4):
         shards = batch["shard"].to_numpy()
         last_shard = np.searchsorted(shards, shards[-1])
         if size + batch["text"].nbytes >= _INDEX_BYTES and last_shard:

@@ -16,7 +16,7 @@ SEPARATOR = 0
 
 _SYMBOL_BITS = 9
 _FOREIGN = 257
-_LANE_SYMBOLS = 1000
+_LANE_SYMBOLS = 500
 _SHORT_MATCH = 16
 
 
