@@ -52,6 +52,22 @@ def test_no_occurrence_is_missed_in_texts_full_of_ties(spark, broadcast_bytes):
     assert_same_rows(report.select("key.doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+def test_a_quote_is_found_at_both_ends_of_a_huge_text(spark):
+    quote = prose(1, 10)
+    docs = as_frame(spark, [(1, f"{quote} {prose(2, 300_000)} {quote}")])
+    report = Decontaminator().report(docs, literal_rows(spark, [(7, quote)], ITEM))
+    assert_same_rows(report.drop("key"), [(300_020, 20, [7])])
+
+
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    codes = [*range(0x100), 0x2028, 0x3000, 0xFFFF, 0x1F600]
+    docs = as_frame(spark, [(code, f"a{chr(code)}b") for code in codes])
+    report = Decontaminator().report(docs, literal_rows(spark, [(1, "a b")], ITEM))
+    parting = {code for code in range(0x80) if not chr(code).isalnum()}
+    expected = [(code, 2, 2) if code in parting else (code, 1, 0) for code in codes]
+    assert_same_rows(report.select("key.doc_id", "n_words", "n_hit"), expected)
+
+
 def test_only_the_quoting_text_of_an_id_is_dropped(spark):
     clean = [(1, "plain words"), (2, None), (2, None), (None, "the answers")]
     docs = as_frame(spark, [*clean, (1, "So: THE answer!"), (None, "the-answer")])

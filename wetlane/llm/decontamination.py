@@ -18,7 +18,7 @@ from wetlane.operators.joins import lookup_join, salted_join
 from wetlane.sources.workspace import write_scratch_table
 
 # ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 _POSITION_MASK = 2**31 - 1
 
@@ -98,24 +98,35 @@ class Decontaminator:
         far as a window that holds its k-gram can reach.
         """
         k = guarantee if guarantee <= 3 else max(3, guarantee // 2)
-        # With the position in the low bits, the minimum names its k-gram, and ties go to the leftmost.
-        hashes = f"""transform(sequence(0, size(words) - {k}),
-            i -> xxhash64(slice(words, i + 1, {k})) & {~_POSITION_MASK}L | i)"""
-        minima = f"""array_distinct(transform(sequence(1, size(words) - {guarantee - 1}),
-            i -> array_min(slice(hashes, i, {guarantee - k + 1}))))"""
-        hashed = texts.withColumn("hashes", _once(F.expr(f"IF(size(words) >= {guarantee}, {hashes}, NULL)")))
-        winnowed = hashed.withColumn("minima", _once(F.expr(f"IF(hashes IS NULL, NULL, {minima})"))).drop("hashes")
-        kept = winnowed.withColumn("minimum", F.explode("minima"))
-        placed = kept.withColumn("position", F.expr(f"int(minimum & {_POSITION_MASK})"))
         reach = f"least(position, {self.window - k})"
-        return placed.selectExpr(
-            "* EXCEPT (words, minima, minimum)",
-            f"xxhash64(slice(words, position + 1, {k})) AS fingerprint",
+        return _winnow(texts, k, guarantee - k + 1).selectExpr(
+            "* EXCEPT (words)",
+            f"{_kgram_hash('position', k)} AS fingerprint",
             f"reverse(slice(words, position - {reach} + 1, {reach})) AS behind",
             f"slice(words, position + 1, {self.window}) AS ahead",
         )
 
 
+def _kgram_hash(position: str, k: int) -> str:
+    return f"xxhash64({', '.join(f'words[{position} + {step}]' for step in range(k))})"
+
+
+def _winnow(texts: DataFrame, k: int, width: int) -> DataFrame:
+    """One row with its `position` for each k-gram of `words` that has the smallest hash of some `width` in a row.
+
+    The windows are rows, not array elements, since Spark compiles expressions on rows but interprets lambdas.
+    """
+    # With the position in the low bits, the minimum names its k-gram, and ties go to the leftmost.
+    hashes = f"transform(sequence(0, size(words) - {k}), i -> {_kgram_hash('i', k)} & {~_POSITION_MASK}L | i)"
+    hashed = texts.where(f"size(words) >= {width + k - 1}").withColumn("hashes", _once(F.expr(hashes)))
+    windows = hashed.withColumn("head", F.explode(F.expr(f"sequence(0, size(hashes) - {width})")))
+    minimum = reduce(F.least, (F.expr(f"hashes[head + {step}]") for step in range(width)))
+    # A minimum is new if it has just entered the window, or a smaller one has just left.
+    is_new = f"head = 0 OR minimum = hashes[head + {width - 1}] OR get(hashes, head - 1) < minimum"
+    kept = windows.withColumn("minimum", _once(minimum)).where(is_new)
+    return kept.selectExpr("* EXCEPT (hashes, head, minimum)", f"int(minimum & {_POSITION_MASK}) AS position")
+
+
 def _once(value: Column) -> Column:
     """The value through a generator, which keeps Catalyst from copying its expression into each use."""
     return F.explode_outer(F.array(value))
