@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,18 @@ def test_one_insult_counts_at_the_end_of_a_very_long_text(spark, model):
     assert_same_rows(scored, [(TOXIC, TOXIC, False), (JUNK, JUNK, False), (CLEAN, CLEAN, True)])
 
 
+@pytest.mark.parametrize(
+    "totals", [{TOXIC: 200, CLEAN: 200}, {TOXIC: 200, JUNK: 10, CLEAN: 200}, {TOXIC: 360, CLEAN: 40}]
+)
+def test_an_insult_is_learned_however_common_toxic_ratings_are(spark, totals):
+    grades = [grade for grade, total in totals.items() for _ in range(total)]
+    # The made-up insult stands between other words and in lower case, so that style cannot give it away.
+    texts = [f"{graded(seed, grade).lower()} ka" for seed, grade in enumerate([*grades, *[TOXIC, CLEAN] * 20])]
+    model = OrdinalTrainer().fit_sample(pa.table({"label": grades, "text": texts[: len(grades)]}), totals)
+    scored = model.score(as_frame(spark, list(enumerate(texts[len(grades) :]))), CLEAN)
+    assert_same_rows(scored.select("doc_id", "keep"), [(number, number % 2 == 1) for number in range(40)])
+
+
 def test_every_odd_row_is_scored_and_selection_follows_the_scores(spark, model):
     rows = odd_documents()
     scores = model.score(as_frame(spark, rows), CLEAN).collect()

@@ -116,6 +116,9 @@ class OrdinalTrainer:
     A feature takes part if its G statistic against the grades reaches `least_evidence`, and for a
     word also `least_skew` per document that has it. An L1 `penalty` then zeroes most of the rest.
     Otherwise noise, and common words that merely tell a text's length, would add up over a long text.
+
+    A word found in one grade only reaches `2 ln(1 / share)` per document, which falls as that grade's share
+    of the sample grows. So `enough_purity` of that ceiling suffices too, and no mix of grades bars such a word.
     """
 
     grades: int = 3
@@ -125,6 +128,7 @@ class OrdinalTrainer:
     least_skew: float = 1.5
     penalty: float = 0.25
     steps: int = 300
+    enough_purity: float = 2 / 3
 
     def fit(self, docs: DataFrame, ratings: DataFrame) -> OrdinalModel:
         """Learn from the `doc_id` and `grade` in `ratings`.
@@ -171,8 +175,10 @@ class OrdinalTrainer:
         frequent = np.flatnonzero(counts.sum(axis=0, dtype=counts.dtype) > 1)
         seen = counts[:, frequent].astype(np.float64)
         overall = seen.sum(axis=0)
-        evidence = 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(shares * overall, 1e-12))).sum(axis=0)
-        skewed = (evidence >= self.least_skew * overall) | (frequent >= _WORD_BUCKETS)
+        by_grade = 2 * seen * np.log(np.maximum(seen, 1) / np.maximum(shares * overall, 1e-12))
+        evidence, ceilings = by_grade.sum(axis=0), -2 * np.log(np.maximum(shares.ravel(), 1e-12))
+        needed = np.minimum(self.least_skew, self.enough_purity * ceilings)[by_grade.argmax(axis=0)]
+        skewed = (evidence >= needed * overall) | (frequent >= _WORD_BUCKETS)
         return frequent[(evidence >= self.least_evidence) & skewed]
 
 
