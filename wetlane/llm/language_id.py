@@ -17,9 +17,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wetlane.llm.arrays import Texts, ranges, slices
+from wetlane.llm.arrays import Texts, offsets_of, ranges, slices
 from wetlane.llm.documents import text_or_empty
-from wetlane.llm.learning import Adam, Weights, collect_sample, rows_gradient, sample_per_label, softmax
+from wetlane.llm.learning import Adam, Weights, collect_excerpts, rows_gradient, sample_per_label, softmax
 
 UNDETERMINED = "und"
 
@@ -118,10 +118,11 @@ class ByteConvTrainer:
     def fit(self, docs: DataFrame, label: str = "lang") -> ByteConvNet:
         """Learn from the rows with a non-null `label` and a letter in their text. Copies count once."""
         labelled = docs.where(F.col("text").rlike(_LETTER)).select(F.col(label).cast("string").alias("label"), "text")
-        return self.fit_sample(collect_sample(sample_per_label(labelled, "text", self.sample_rows), self.sample_bytes))
+        drawn = sample_per_label(labelled, "text", self.sample_rows)
+        return self.fit_sample(collect_excerpts(drawn, self.sample_bytes))
 
     def fit_sample(self, sample: pa.Table) -> ByteConvNet:
-        """Adam on random windows of each `text`. Some are cut short, as the last window of a text is."""
+        """Adam on random windows, drawn evenly per language. Some are cut short, as the last window of a text is."""
         random = np.random.default_rng(0)
         languages = sorted(set(sample["label"].to_pylist()))
         in_filter = np.arange(max(self.widths) * self.embedding)[:, None] < self.embedding * np.repeat(
@@ -138,9 +139,11 @@ class ByteConvTrainer:
 
         texts = Texts.of(pc.ascii_lower(sample["text"].combine_chunks()))
         labels = pc.index_in(sample["label"], pa.array(languages, pa.string())).to_numpy()
+        by_language, counts = np.argsort(labels, kind="stable"), np.bincount(labels)
         optimiser = Adam(network.weights)
         for rate in np.linspace(0.02, 0.001, self.steps_per_language * len(languages)):
-            picked = random.integers(len(texts), size=_WINDOWS_PER_BATCH)
+            taught = random.integers(len(languages), size=_WINDOWS_PER_BATCH)
+            picked = by_language[offsets_of(counts)[taught] + random.integers(counts[taught])]
             firsts, ends = texts.offsets[picked], texts.offsets[picked + 1]
             sizes = np.minimum(random.integers(4, 2 * self.window, len(picked)), np.minimum(ends - firsts, self.window))
             groups = network.byte_groups(texts, random.integers(firsts, ends - sizes + 1), sizes)

@@ -1,5 +1,8 @@
 """What the trained models share: an optimiser, link functions, and bounded samples of labelled rows."""
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 Weights = dict[str, np.ndarray]
 
 _MOST_LABELS = 500
+_WINDOW_BYTES = 256
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -68,10 +72,68 @@ def sample_per_label(rows: DataFrame, identity: str, most_rows: int) -> DataFram
     return drawn.withColumn("rank", rank).where(F.col("rank") <= most_rows).drop("rank")
 
 
+def collect_excerpts(sample: DataFrame, most_bytes: int) -> pa.Table:
+    """The `label` and `text` of every row of a sample, in the order of their lots, within `most_bytes` per label.
+
+    A text that is longer than its fair share fills that share with windows spread from its start to its end.
+    """
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch["text"], batch["share"].to_pylist(), strict=True)
+            texts = pa.array([_spread_windows(text.as_py(), share) for text, share in pairs], pa.string())
+            yield batch.select(["lot", "label"]).append_column("text", texts)
+
+    shared = _with_fair_share(sample, most_bytes).selectExpr("lot", "label", "binary(text) AS text", "share")
+    return _collect_by_lot(shared.mapInArrow(shorten, sample.select("lot", "label", "text").schema.toNullable()))
+
+
 def collect_sample(sample: DataFrame, most_bytes: int) -> pa.Table:
-    """The `label` and `text` of a sample, in the order of their lots, up to `most_bytes` of text per label."""
-    fitting = sample.where(F.octet_length("text") <= most_bytes)
-    by_lot = Window.partitionBy("label").orderBy("lot", "text").rowsBetween(Window.unboundedPreceding, 0)
-    within = fitting.withColumn("fits", F.sum(F.octet_length("text")).over(by_lot) <= most_bytes).where("fits")
+    """The `label` and whole `text` of a sample, in the order of their lots, up to `most_bytes` of text per label.
+
+    This is for labels that hang on a few words, which an excerpt could lose. Every text within its fair share
+    is taken. The longer ones queue for the rest by their place in the draw times their size, and one that does
+    not fit is passed over. A label none of whose texts fits gets its shortest, so no label is lost.
+    """
+
+    def admit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = Counter()
+        for batch in batches:
+            taken = np.zeros(batch.num_rows, bool)
+            for row, (label, size) in enumerate(zip(batch["label"].tolist(), batch["size"].tolist(), strict=True)):
+                if not used[label] or used[label] + size <= most_bytes:
+                    taken[row] = True
+                    used[label] += size
+            yield batch.filter(taken)
+
+    place = F.row_number().over(Window.partitionBy("label").orderBy("lot", "text"))
+    turns = _with_fair_share(sample, most_bytes).withColumn("turn", place * F.expr("IF(size > share, size, 0)"))
+    queue = turns.repartition("label").sortWithinPartitions(
+        F.greatest("size", F.lit(most_bytes)), "turn", "lot", "text"
+    )
+    return _collect_by_lot(queue.mapInArrow(admit, queue.schema))
+
+
+def _with_fair_share(sample: DataFrame, most_bytes: int) -> DataFrame:
+    """Add each text's `size`, and the `share` of `most_bytes` that shorter texts leave to each long one of a label."""
+    in_label = Window.partitionBy("label")
+    by_size = in_label.orderBy("size")
+    spent = F.sum("size").over(by_size.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    waiting = F.count("*").over(in_label) - F.row_number().over(by_size) + 1
+    sized = sample.select("lot", "label", "text", F.octet_length("text").cast("bigint").alias("size"))
+    offered = sized.withColumn("share", F.floor((most_bytes - spent) / waiting))
+    return offered.withColumn("share", F.max("share").over(in_label))
+
+
+def _spread_windows(data: bytes, most_bytes: int) -> str:
+    """A character that a window's edge cuts through is left out."""
+    if len(data) > most_bytes:
+        count = max(most_bytes // _WINDOW_BYTES, 1)
+        size = (most_bytes + 1) // count - 1
+        data = b" ".join(data[start : start + size] for start in np.linspace(0, len(data) - size, count, dtype=int))
+    return data.decode(errors="ignore")
+
+
+def _collect_by_lot(sample: DataFrame) -> pa.Table:
     order = [(name, "ascending") for name in ("lot", "label", "text")]
-    return within.select("lot", "label", "text").toArrow().sort_by(order).drop_columns("lot")
+    return sample.select("lot", "label", "text").toArrow().sort_by(order).drop_columns("lot")
