@@ -79,6 +79,28 @@ def test_a_label_spreads_to_distant_and_similar_mentions_of_its_own_document_onl
     assert of_stranger == []
 
 
+@pytest.mark.parametrize(
+    ("cue", "value", "again", "kind"),
+    [
+        ("Dr. ", "Lee", "Lee", "name"),
+        ("Dr. ", "Ann Lee", "Lee", "name"),
+        ("Dr. ", "Quenby", "quenby", "name"),
+        ("Dr. ", "Élodie", "Élodie", "name"),
+        ("Dr. ", "Иванов", "ИВАНОВ", "name"),
+        ("password: ", "correcthorse", "correcthorse", "secret"),
+        ("password: ", "so!correcthorse", "so!correcthorse", "secret"),
+    ],
+)
+def test_what_a_cue_found_is_found_again_whatever_its_length_or_case(tagger, cue, value, again, kind):
+    later = f"{prose(2, 200)} so {again} vi."
+    text = f"{prose(1, 8)} {cue}{value} so. {later}"
+    spans, of_stranger = tagger.tag(pa.array([text, later]))
+    assert [(text[span.start : span.end], span.kind, span.source) for span in spans] == [
+        (value, kind, "cue"), (again, kind, "tagger"),
+    ]
+    assert of_stranger == []
+
+
 def test_masking_merges_overlapping_spans(spark, tagger):
     docs = as_frame(spark, [(1, "é ann@example.org, +12.34.56.78.90!"), (2, None)])
     assert_same_rows(tagger.find(docs, with_masked=True).select("masked"), [["é [EMAIL], [PHONE]!"], [""]])

@@ -22,7 +22,7 @@ from wetlane.llm.arrays import WORD_BYTES, Spans, Texts, byte_set, mix, offsets_
 from wetlane.llm.documents import KEY_TYPE, keyed_texts
 from wetlane.llm.learning import Adam, Weights, collect_sample, sample_per_label
 from wetlane.llm.pii_rules import KINDS, TRIGGER, Span, rule_spans
-from wetlane.llm.skip_chain import FEATURE_BITS, Beliefs, TokenGraph, initial_weights
+from wetlane.llm.skip_chain import ECHO_FEATURES, FEATURE_BITS, Beliefs, TokenGraph, initial_weights
 from wetlane.sources.workspace import write_scratch_table
 
 LABELS = ("none", *KINDS)
@@ -50,7 +50,7 @@ def _rule_spans(column: pa.Array) -> list[list[Span]]:
 class _Tokens:
     """The tokens of some texts: runs of letters and digits, joined by single connectors as in an address."""
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, ruled: list[list[Span]]):
         framed = pc.binary_join_element_wise(_MARGIN, column.cast(pa.string()), _MARGIN, "")
         self._texts, lowered = Texts.of(framed), Texts.of(pc.ascii_lower(framed))
         in_word = WORD_BYTES[self._texts.data]
@@ -58,9 +58,10 @@ class _Tokens:
         between = np.flatnonzero(in_word[:-2] & ~in_word[1:-1] & in_word[2:]) + 1
         inside[between] = _CONNECTORS[self._texts.data[between]]
         self._spans = Spans.where(inside, self._texts.offsets)
-        self.graph = self._describe(lowered, in_word, inside)
+        cued = self.labels([[span for span in spans if span.source == "cue"] for spans in ruled])
+        self.graph = self._describe(lowered, in_word, inside, cued)
 
-    def _describe(self, lowered: Texts, in_word: np.ndarray, inside: np.ndarray) -> TokenGraph:
+    def _describe(self, lowered: Texts, in_word: np.ndarray, inside: np.ndarray, cued: np.ndarray) -> TokenGraph:
         data, starts, ends, documents = self._texts.data, self._spans.starts, self._spans.ends, self._spans.owners
         lengths = ends - starts
         running = np.cumsum(_TALLIES[data], dtype="<u4")
@@ -78,11 +79,24 @@ class _Tokens:
         multipliers = mix(np.arange(1, len(templates) + 1, dtype=np.uint64)) | 1
         features = (templates * multipliers[:, None] >> (64 - FEATURE_BITS)).view(np.int64)
 
-        # Mentions are similar if they agree apart from case and connectors. Plain lower-case words are none.
-        mentions = np.flatnonzero((sort > 0) & (lengths > 3))
-        places = ranges(starts[mentions], lengths[mentions])
-        bare = Texts(lowered.data[places[in_word[places]]], offsets_of(in_word[places])[offsets_of(lengths[mentions])])
-        return TokenGraph(features, documents, mentions, bare.hashes(bare.offsets[:-1], bare.offsets[1:]))
+        def bare(tokens: np.ndarray) -> Texts:
+            places = ranges(starts[tokens], lengths[tokens])
+            kept = in_word[places]
+            return Texts(lowered.data[places[kept]], offsets_of(kept)[offsets_of(lengths[tokens])])
+
+        # Mentions are similar if they agree apart from case and connectors. Short and plain lower-case words
+        # are mentions only if they repeat what a cue found in their document.
+        striking, has_cue = (sort > 0) & (lengths > 3), np.isin(documents, documents[cued > 0])
+        elsewhere, by_cue = np.flatnonzero(striking & ~has_cue), np.flatnonzero(has_cue)
+        forms = _hashes(Texts.of(pc.utf8_lower(pc.utf8_upper(bare(by_cue).to_arrow().cast(pa.string())))))
+        repeated = _repeated_labels(forms, documents[by_cue], cued[by_cue])
+        linked = striking[by_cue] | (repeated > 0)
+        mentions = np.append(elsewhere, by_cue[linked])
+
+        # The look of a plain word would outvote its skip edge, so a repeat is described by what it repeats.
+        echoes = (repeated > 0) & (cued[by_cue] == 0)
+        features[:, by_cue[echoes]] = ECHO_FEATURES + repeated[echoes]
+        return TokenGraph(features, documents, mentions, np.append(_hashes(bare(elsewhere)), forms[linked]))
 
     def labels(self, spans_by_text: list[list[Span]]) -> np.ndarray:
         """The label of the first span that touches each token, or 0."""
@@ -112,6 +126,29 @@ class _Tokens:
         return first + np.flatnonzero(self._texts.data[first:end] & 0xC0 != 0x80)
 
 
+def _tokens_and_rule_spans(column: pa.Array) -> tuple[_Tokens, list[list[Span]]]:
+    ruled = _rule_spans(column)
+    return _Tokens(column, ruled), ruled
+
+
+def _hashes(texts: Texts) -> np.ndarray:
+    return texts.hashes(texts.offsets[:-1], texts.offsets[1:])
+
+
+def _repeated_labels(forms: np.ndarray, documents: np.ndarray, cued: np.ndarray) -> np.ndarray:
+    """For every token of some documents, the label of a `cued` token of its form in the same one, or 0.
+
+    A piece of a secret, like the `a` of `a!horse`, may be any common word, so it counts only beside its neighbour.
+    """
+    name, secret = LABELS.index("name"), LABELS.index("secret")
+    keys = mix(forms + documents.astype(np.uint64))
+    pairs = mix(keys) + np.roll(keys, -1)
+    goes_on = (cued == secret) & np.roll((cued == secret) & ~run_heads(documents), -1)
+    whole, paired = (cued == secret) & ~goes_on & ~np.roll(goes_on, 1), np.isin(pairs, pairs[goes_on])
+    of_secret = np.isin(keys, keys[whole]) | paired | np.roll(paired, 1)
+    return np.select([of_secret, np.isin(keys, keys[cued == name])], [secret, name])
+
+
 def mask(text: str, spans: list[Span]) -> str:
     """The text with `[KIND]` in place of each span. Overlapping spans become one."""
     parts, done = [], 0
@@ -147,7 +184,7 @@ class PiiTagger:
         return keyed_texts(docs).mapInArrow(tag_batches, f"{schema}, masked string" if with_masked else schema)
 
     def tag(self, column: pa.Array) -> list[list[Span]]:
-        tokens, ruled = _Tokens(column), _rule_spans(column)
+        tokens, ruled = _tokens_and_rule_spans(column)
         observed = tokens.labels(ruled)
         marginals = Beliefs(self.weights, tokens.graph, observed).marginals
         labels = np.zeros_like(observed)
@@ -178,7 +215,7 @@ class PiiTrainer:
         random, weights = np.random.default_rng(0), initial_weights(len(LABELS))
         optimiser = Adam(weights)
         columns = (part["text"] for part in slices(sample.to_batches(), _TRAINING_BYTES))
-        lessons = [(_Tokens(column), _rule_spans(column)) for column in columns]
+        lessons = [_tokens_and_rule_spans(column) for column in columns]
         for rate, (tokens, ruled) in zip(np.linspace(0.15, 0.02, self.steps), cycle(lessons), strict=False):
             truth = tokens.labels(ruled)
             hubs, spokes = tokens.graph.skip_edges(truth)

@@ -13,6 +13,8 @@ from wetlane.llm.arrays import run_heads
 from wetlane.llm.learning import Weights, rows_gradient, softmax
 
 FEATURE_BITS = 16
+# After the hashed features comes one for each label, for a token that repeats a value known to have that label.
+ECHO_FEATURES = 2**FEATURE_BITS
 
 _ITERATIONS = 4
 # What it costs two mentions to disagree, until training says otherwise.
@@ -23,6 +25,7 @@ def initial_weights(n_labels: int) -> Weights:
     """A field that leans to label 0, which means no entity, and to agreement along skip edges."""
     features = np.zeros((2**FEATURE_BITS, n_labels), np.float32)
     features[:, 0] = 1
+    features = np.vstack([features, np.eye(n_labels, dtype=np.float32)])
     skip = _DISAGREEMENT * (np.eye(n_labels, dtype=np.float32) - 1)
     return {"features": features, "chain": np.zeros_like(skip), "skip": skip}
 
