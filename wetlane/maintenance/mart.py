@@ -69,7 +69,7 @@ class StoredMart:
     def backfill(self, new_raw_weather: DataFrame) -> DataFrame:
         """Give newly fetched weather to the rows that had none, and return those rows as stored."""
         self._finish_last_change()
-        hours = materialize(weather_hours(new_raw_weather))
+        hours = materialize(weather_hours(write_scratch_table(new_raw_weather, "weather")))
         stored = self.read()
         lacking = (
             stored.where(on_dates(MART_PARTITION, distinct_dates(hours, "fecha")) & ~F.col(MATCH_FLAG))
@@ -79,10 +79,11 @@ class StoredMart:
         filled = materialize(enrich(lacking, hours).where(MATCH_FLAG).select(*MART_COLUMNS))
         dates = distinct_dates(filled, MART_PARTITION)
         touched = on_dates(MART_PARTITION, dates)
+        filled_keys = filled.select("id_accidente").hint("merge")
         if dates:
-            kept = stored.where(touched).join(filled, "id_accidente", "left_anti")
+            kept = stored.where(touched).join(filled_keys, "id_accidente", "left_anti")
             self._replace_dates(dates, kept.unionByName(filled))
-        return self.read().where(touched).join(filled, "id_accidente", "left_semi")
+        return self.read().where(touched).join(filled_keys, "id_accidente", "left_semi")
 
     def _replace_dates(self, dates: Dates, rows: DataFrame) -> None:
         """Each date gets a row without a key in the journal, so that one that ends up empty is recorded too."""

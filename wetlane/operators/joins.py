@@ -58,6 +58,9 @@ def salted_join(
     `counts` has the `keys` and their `count` in `rows`; without it, `rows` are read once more. The
     salt is a hash of the `spread_by` columns, or else the input partition, which parts even
     identical rows. A retried task repeats either exactly.
+
+    Neither side is ever broadcast. Spark would decide that by the size of the files behind a side,
+    which for parsed, exploded or checkpointed rows says little about the memory that they need.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.expr(f"{_hash(keys)} AS _hot")
@@ -74,7 +77,7 @@ def salted_join(
     origin = _hash(spread_by) if spread_by else "spark_partition_id()"
     spread = with_salt(rows, f"int(pmod({origin}, coalesce(_salts, 1)))")
     copied = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return lookup_join(spread, copied, [*keys, "_salt"], how).drop("_salt")
+    return lookup_join(spread, copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
