@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import accidents, weather
+from wetlane.analytics.nearby_weather import nearest_cell_weather
 from wetlane.maintenance import mart
 from wetlane.plans.mart import store_mart
+from wetlane.plans.staging import stage_accidents
 
 
 @pytest.fixture
@@ -49,3 +51,9 @@ def test_backfill_broadcasts_neither_weather_nor_accidents(spark, plan_after_run
     assert [row.clima_precipitation for row in filled.collect()] == [1.5]
     assert not broadcast_tables(plan_after_running(filled))
     assert not broadcast_tables(plan_after_running(steps[-1][0]))
+
+
+def test_the_nearest_cell_is_found_without_broadcasting_searches_or_weather(spark, plan_after_running):
+    nearest = nearest_cell_weather(stage_accidents(accidents(spark, {})), weather(spark, {"latitude": "-7.32"}))
+    assert not broadcast_tables(plan_after_running(nearest))
+    assert [row.steps_squared for row in nearest.collect()] == [4]

@@ -38,7 +38,8 @@ def nearest_cell_weather(
         searches = searches.withColumn(f"{axis}_block", F.explode(F.array_distinct(F.array(*ends))))
 
     searched = prefilter(with_weather_keys(raw_weather).withColumns(own_block), searches, block_hour)
-    hours = pick_hours(searched, measures).withColumns(own_block)
+    # Spark takes the exploded searches for far smaller than they are, and would broadcast them.
+    hours = pick_hours(searched, measures).withColumns(own_block).hint("merge")
     candidates = searches.join(hours.withColumnsRenamed({"lat_r": "weather_lat", "lon_r": "weather_lon"}), block_hour)
     offsets = {f"{axis}_steps": grid_steps(F.expr(f"abs(weather_{axis} - {axis}_r)")) for axis in _AXES}
     nearest = (
