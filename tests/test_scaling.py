@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from tests.builders import accidents, weather
 from wetlane.analytics.nearby_weather import nearest_cell_weather
 from wetlane.maintenance import mart
+from wetlane.models.regimes import learn_regimes
 from wetlane.plans.mart import store_mart
 from wetlane.plans.staging import stage_accidents
+from wetlane.plans.weather_hours import weather_hours
+from wetlane.sources.workspace import write_scratch_table
 
 
 @pytest.fixture
@@ -39,6 +43,28 @@ def inputs_of(monkeypatch):
     return watch
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr("wetlane.operators.spread.ROWS_PER_TASK", 200)
+
+
+@pytest.fixture(scope="module")
+def many_days(spark):
+    """2,400 hours, a day in each of 100 cells. Some come again, respelled and with other measures."""
+    hours = [
+        {"latitude": f"{-7 - cell / 100:.2f}", "timestamp": f"2026-01-05T{hour:02}:00", "temperature_2m": f"{hour}"}
+        for cell in range(100)
+        for hour in range(24)
+    ]
+    respelled = [hour | {"longitude": "-48.290", "precipitation": None} for hour in hours[::7]]
+    revised = [hour | {"precipitation": "1.25", "weather_code": "3"} for hour in hours[::5]]
+    return write_scratch_table(weather(spark, *hours, *hours[::11], *respelled, *revised).coalesce(1), "weather")
+
+
+def largest_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def broadcast_tables(plan):
     """The broadcast joins, other than those with the bounded list of hot keys or the bounded bitmap."""
     return [join for join in re.findall("BroadcastHashJoin.*", plan) if not re.search("_hot#|_word#", join)]
@@ -57,3 +83,11 @@ def test_the_nearest_cell_is_found_without_broadcasting_searches_or_weather(spar
     nearest = nearest_cell_weather(stage_accidents(accidents(spark, {})), weather(spark, {"latitude": "-7.32"}))
     assert not broadcast_tables(plan_after_running(nearest))
     assert [row.steps_squared for row in nearest.collect()] == [4]
+
+
+def test_regimes_are_learned_from_all_hours_in_small_tasks(many_days, small_tasks, inputs_of, tmp_path):
+    hours = write_scratch_table(weather_hours(many_days).coalesce(1), "hours")
+    fits = inputs_of(KMeans, "fit")
+    model = learn_regimes(hours, str(tmp_path))
+    assert sum(model.stages[-1].summary.clusterSizes) == 2400
+    assert largest_task(fits[0][1]) <= 480

@@ -6,7 +6,8 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
 from wetlane.operators.columns import literal_rows
-from wetlane.schemas import CELL_HOUR
+from wetlane.operators.spread import deal, task_count
+from wetlane.schemas import CELL_DAY, CELL_HOUR
 
 REGIME_MEASURES = [
     "precipitation", "temperature_2m", "relative_humidity_2m",
@@ -22,9 +23,16 @@ def learn_regimes(hours: DataFrame, folder: str, n_regimes: int = 6, seed: int =
     stages = [
         VectorAssembler(inputCols=REGIME_MEASURES, outputCol="measures"),
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-        KMeans(k=n_regimes, seed=seed, tol=0.01),
     ]
-    model = Pipeline(stages=stages).fit(hours.dropna(subset=REGIME_MEASURES))
+    measured = hours.dropna(subset=REGIME_MEASURES)
+    scaling = Pipeline(stages=stages).fit(measured)
+    # K-means caches each task's hours and reads them in every pass. Blocks make those passes smaller.
+    k_means = KMeans(k=n_regimes, seed=seed, tol=0.01, solver="block")
+    examples = deal(measured, task_count(measured), *CELL_DAY).select(*REGIME_MEASURES).persist()
+    try:
+        model = PipelineModel([*scaling.stages, k_means.fit(scaling.transform(examples))])
+    finally:
+        examples.unpersist()
     model.save(f"{folder}/model")
 
     _, scaler, clusters = model.stages
