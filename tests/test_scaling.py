@@ -1,6 +1,7 @@
 """What keeps the driver, single tasks and shuffles small as tables grow. All rows are made up for the tests."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.ml.clustering import KMeans
@@ -10,9 +11,12 @@ from tests.builders import accidents, weather
 from wetlane.analytics.nearby_weather import nearest_cell_weather
 from wetlane.maintenance import mart
 from wetlane.models.regimes import learn_regimes
+from wetlane.plans.layers import publish_models
 from wetlane.plans.mart import store_mart
 from wetlane.plans.staging import stage_accidents
 from wetlane.plans.weather_hours import weather_hours
+from wetlane.schemas import MART_COLUMNS, RAW_WEATHER_KEY
+from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, sync_tables
 from wetlane.sources.workspace import write_scratch_table
 
 
@@ -61,6 +65,19 @@ def many_days(spark):
     return write_scratch_table(weather(spark, *hours, *hours[::11], *respelled, *revised).coalesce(1), "weather")
 
 
+@pytest.fixture(scope="module")
+def uneven_days(spark, many_days):
+    """`many_days` with one hour fetched 600 times, 300 rows without any key and two with unreadable ones."""
+    refetched = [{"precipitation": f"0.{copy % 3}"} for copy in range(600)]
+    keyless = [dict.fromkeys(RAW_WEATHER_KEY)] * 300
+    odd = weather(spark, *refetched, *keyless, {"latitude": "-7,3"}, {"timestamp": "soon"})
+    return write_scratch_table(many_days.union(odd).coalesce(2), "weather")
+
+
+def same_rows(left, right):
+    return Counter(map(repr, left)) == Counter(map(repr, right))
+
+
 def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -91,3 +108,16 @@ def test_regimes_are_learned_from_all_hours_in_small_tasks(many_days, small_task
     model = learn_regimes(hours, str(tmp_path))
     assert sum(model.stages[-1].summary.clusterSizes) == 2400
     assert largest_task(fits[0][1]) <= 480
+
+
+def test_the_views_shuffle_only_the_weather_that_is_asked_for(
+    spark, warehouse, uneven_days, small_tasks, plan_after_running
+):
+    sync_tables(warehouse, {RAW_ACCIDENTS: accidents(spark, {}, {"horario": None}), RAW_WEATHER: uneven_days})
+    models = publish_models(warehouse)
+    staged, joined = spark.table("staging.stg_clima"), spark.table("intermediate.int_accidentes_clima")
+    assert "precipitation" not in plan_after_running(staged.groupBy("fecha").count())
+    before_shuffle = re.search(r"partial_min.*?FileScan", plan_after_running(joined), re.DOTALL)[0]
+    assert "LeftSemi" in before_shuffle
+    assert same_rows(staged.collect(), models["stg_clima"].collect())
+    assert same_rows(joined.select(*MART_COLUMNS).collect(), models["obt_accidentes"].collect())
