@@ -13,7 +13,7 @@ from wetlane.maintenance import mart
 from wetlane.models.regimes import learn_regimes
 from wetlane.plans.layers import publish_models
 from wetlane.plans.mart import store_mart
-from wetlane.plans.staging import stage_accidents
+from wetlane.plans.staging import stage_accidents, stage_weather, weather_spread
 from wetlane.plans.weather_hours import weather_hours
 from wetlane.schemas import MART_COLUMNS, RAW_WEATHER_KEY
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, sync_tables
@@ -82,6 +82,12 @@ def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def holds_a_weather_split(plan):
+    """Whether a task sorts or aggregates raw weather as it comes from the files, however much that is."""
+    before_scan = plan[: re.search(r"FileScan parquet \[latitude", plan).start()]
+    return bool(re.search("Sort|Aggregate", before_scan.rpartition("Exchange")[2]))
+
+
 def broadcast_tables(plan):
     """The broadcast joins, other than those with the bounded list of hot keys or the bounded bitmap."""
     return [join for join in re.findall("BroadcastHashJoin.*", plan) if not re.search("_hot#|_word#", join)]
@@ -121,3 +127,16 @@ def test_the_views_shuffle_only_the_weather_that_is_asked_for(
     assert "LeftSemi" in before_shuffle
     assert same_rows(staged.collect(), models["stg_clima"].collect())
     assert same_rows(joined.select(*MART_COLUMNS).collect(), models["obt_accidentes"].collect())
+
+
+def test_weather_is_staged_in_small_tasks(many_days, small_tasks, plan_after_running):
+    staged = stage_weather(many_days)
+    assert not holds_a_weather_split(plan_after_running(staged))
+    assert largest_task(staged) <= 560
+
+
+def test_dealing_keeps_the_staged_rows_and_leaves_out_hot_days(uneven_days, request):
+    expected = stage_weather(uneven_days).collect()
+    request.getfixturevalue("small_tasks")
+    assert same_rows(stage_weather(uneven_days).collect(), expected)
+    assert len(weather_spread(uneven_days).hot) == 2

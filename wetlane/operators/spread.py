@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from wetlane.operators.joins import hash_sql
 
+# Takes rows and key columns, and returns one row per key.
+Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 ROWS_PER_TASK = 1_000_000
 
 # A bundle is hot if it fills this share of a task. So many rows per task are looked at to find those.
@@ -50,6 +53,14 @@ class Spread(NamedTuple):
     def is_hot(self) -> str:
         return f"{self.bundle} IN ({', '.join(map(str, self.hot))})" if self.hot else "false"
 
+    def reduce(self, rows: DataFrame, keys: Sequence[str], reducer: Reducer) -> DataFrame:
+        """The result of `reducer` for all `rows`."""
+        if self.tasks == 1:
+            return reducer(rows, keys)
+        calm = rows.where(f"NOT {self.is_hot}").withColumn("_bundle", F.expr(self.bundle))
+        reduced = reducer(deal(calm, self.tasks, "_bundle"), [*keys, "_bundle"]).drop("_bundle")
+        return reduced.unionByName(reducer(rows.where(self.is_hot), keys)) if self.hot else reduced
+
     def aggregate_sql(self, table: str, keys: Sequence[str], aggregates: str) -> str:
         """The query for the `keys` of `table` with their `aggregates`."""
         listed = ", ".join(keys)

@@ -1,6 +1,7 @@
 """Staging: raw text becomes typed accidents and typed weather. No row is dropped for a bad value."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,7 +138,8 @@ def stage_weather(raw: DataFrame, wanted: DataFrame | None = None, strict: bool
     if wanted is not None:
         keyed = prefilter(keyed, wanted, CELL_HOUR)
     # The typed keys follow from the text. Naming them lets filters on them run before the shuffle.
-    kept = first_per_key(keyed, ["timestamp_utc", *CELL, *RAW_WEATHER_KEY], ascending(*MEASURES))
+    keys = ["timestamp_utc", *CELL, *RAW_WEATHER_KEY]
+    kept = weather_spread(raw).reduce(keyed, keys, partial(first_per_key, order=ascending(*MEASURES)))
     typed = kept.select(*CELL_HOUR, "timestamp_utc", *typed_measures())
     return typed.withColumn("weather_desc", standard_label()).select(*STAGED_WEATHER_COLUMNS)
 
