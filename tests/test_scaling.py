@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import accidents, weather
 from wetlane.analytics.nearby_weather import nearest_cell_weather
+from wetlane.analytics.weather_history import code_counts
 from wetlane.maintenance import mart
 from wetlane.models.regimes import learn_regimes
 from wetlane.plans.layers import publish_models
@@ -140,3 +141,9 @@ def test_dealing_keeps_the_staged_rows_and_leaves_out_hot_days(uneven_days, requ
     request.getfixturevalue("small_tasks")
     assert same_rows(stage_weather(uneven_days).collect(), expected)
     assert len(weather_spread(uneven_days).hot) == 2
+
+
+def test_weather_codes_are_counted_in_small_tasks(many_days, small_tasks, plan_after_running):
+    counts = code_counts(stage_weather(many_days))
+    assert not holds_a_weather_split(plan_after_running(counts))
+    assert {row.weather_code: row.n_hours for row in counts.collect()} == {3: 480, 61: 1920 + 343}
