@@ -16,6 +16,7 @@ from wetlane.plans.layers import publish_models
 from wetlane.plans.mart import store_mart
 from wetlane.plans.staging import stage_accidents, stage_weather, weather_spread
 from wetlane.plans.weather_hours import weather_hours
+from wetlane.quality import consistency
 from wetlane.schemas import MART_COLUMNS, RAW_WEATHER_KEY
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, sync_tables
 from wetlane.sources.workspace import write_scratch_table
@@ -147,3 +148,11 @@ def test_weather_codes_are_counted_in_small_tasks(many_days, small_tasks, plan_a
     counts = code_counts(stage_weather(many_days))
     assert not holds_a_weather_split(plan_after_running(counts))
     assert {row.weather_code: row.n_hours for row in counts.collect()} == {3: 480, 61: 1920 + 343}
+
+
+def test_reports_are_grouped_without_a_copy_of_all_reports_in_each_task(spark, plan_after_running, inputs_of):
+    graphs = inputs_of(consistency, "connected_components")
+    raw = accidents(spark, {}, {"horario": "05:00:00"}, {"id": "2"}, {"id": "3", "horario": "06:00:00"})
+    groups = consistency.report_groups(stage_accidents(raw))
+    assert not broadcast_tables(plan_after_running(graphs[0][0]) + plan_after_running(groups))
+    assert sorted(groups.collect()) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wetlane.functions.aggregates import percent, row_count
 from wetlane.functions.text import all_present, is_given
 from wetlane.operators.components import connected_components
-from wetlane.operators.joins import salted_join
+from wetlane.operators.joins import prefilter, salted_join
+from wetlane.sources.workspace import write_scratch_table
 
 # Each rule is null if a column that it names is null.
 CASUALTY_RULES = {
@@ -43,11 +44,13 @@ def report_groups(accidents: DataFrame) -> DataFrame:
     same_event = _links_to_first(accidents.where(all_present(*EVENT)), EVENT)
     components = connected_components(same_id.union(same_event)).withColumnRenamed("node", "id_accidente")
     sized = salted_join(components, components.groupBy("component").agg(row_count("size")), ["component"])
-    return accidents.join(sized, "id_accidente", "left").selectExpr(
+    return accidents.join(sized.hint("merge"), "id_accidente", "left").selectExpr(
         "id_accidente", "coalesce(component, id_accidente) AS group_id", "coalesce(size, 1) AS group_size"
     )
 
 
 def _links_to_first(accidents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    firsts = accidents.groupBy(*keys).agg(F.min("id_accidente").alias("a"), row_count("n")).where("n > 1")
-    return salted_join(accidents, firsts, keys, "inner").selectExpr("a", "id_accidente AS b")
+    firsts = accidents.groupBy(*keys).agg(F.min("id_accidente").alias("a"), row_count("count"))
+    shared = write_scratch_table(firsts.where("count > 1"), "shared_values")
+    linked = salted_join(prefilter(accidents, shared, keys), shared, keys, "inner", counts=shared)
+    return linked.selectExpr("a", "id_accidente AS b")
