@@ -12,12 +12,14 @@ from wetlane.analytics.nearby_weather import nearest_cell_weather
 from wetlane.analytics.weather_history import code_counts
 from wetlane.maintenance import mart
 from wetlane.models.regimes import learn_regimes
+from wetlane.operators.columns import literal_rows
 from wetlane.plans.layers import publish_models
 from wetlane.plans.mart import store_mart
 from wetlane.plans.staging import stage_accidents, stage_weather, weather_spread
 from wetlane.plans.weather_hours import weather_hours
 from wetlane.quality import consistency
 from wetlane.schemas import MART_COLUMNS, RAW_WEATHER_KEY
+from wetlane.sources.committed import KeyedTable
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, sync_tables
 from wetlane.sources.workspace import write_scratch_table
 
@@ -156,3 +158,20 @@ def test_reports_are_grouped_without_a_copy_of_all_reports_in_each_task(spark, p
     groups = consistency.report_groups(stage_accidents(raw))
     assert not broadcast_tables(plan_after_running(graphs[0][0]) + plan_after_running(groups))
     assert sorted(groups.collect()) == [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1)]
+
+
+def test_a_merge_leaves_untouched_rows_out_of_the_shuffle(spark, tmp_path, plan_after_running):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value string", ["id"])
+    table.replace(spark.range(1000).selectExpr("nullif(id, 0) AS id", "'old' AS value"))
+    table.merge(literal_rows(spark, [(None, "new"), (1, "new"), (1000, "new")], "id bigint, value string"))
+    rows = table.read()
+    first_branch = plan_after_running(rows).partition("FileScan")[0]
+    assert re.search("_word#.*LeftAnti", first_branch) and "Exchange" not in first_branch
+    expected = [(None, "new"), (1, "new"), (1000, "new"), *((key, "old") for key in range(2, 1000))]
+    assert same_rows(map(tuple, rows.collect()), expected)
+
+
+def test_dealing_keeps_the_weather_hours(uneven_days, request):
+    expected = weather_hours(uneven_days).collect()
+    request.getfixturevalue("small_tasks")
+    assert same_rows(weather_hours(uneven_days).collect(), expected)

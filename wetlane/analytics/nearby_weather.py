@@ -9,7 +9,7 @@ from wetlane.functions.clock import HOUR, hour_number, wall_seconds, wall_time
 from wetlane.functions.grid import grid_steps
 from wetlane.functions.text import all_present
 from wetlane.operators.joins import prefilter, salted_join
-from wetlane.plans.staging import with_weather_keys
+from wetlane.plans.staging import weather_spread, with_weather_keys
 from wetlane.plans.weather_hours import pick_hours, weather_hours, with_accident_hour
 from wetlane.schemas import CELL, CELL_DAY, CELL_HOUR
 
@@ -39,7 +39,7 @@ def nearest_cell_weather(
 
     searched = prefilter(with_weather_keys(raw_weather).withColumns(own_block), searches, block_hour)
     # Spark takes the exploded searches for far smaller than they are, and would broadcast them.
-    hours = pick_hours(searched, measures).withColumns(own_block).hint("merge")
+    hours = pick_hours(searched, weather_spread(raw_weather), measures).withColumns(own_block).hint("merge")
     candidates = searches.join(hours.withColumnsRenamed({"lat_r": "weather_lat", "lon_r": "weather_lon"}), block_hour)
     offsets = {f"{axis}_steps": grid_steps(F.expr(f"abs(weather_{axis} - {axis}_r)")) for axis in _AXES}
     nearest = (

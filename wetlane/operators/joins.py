@@ -1,6 +1,6 @@
 """Joins that stay balanced when the large side has hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,9 +87,15 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     unwanted key whose bit is set stays, with all of its rows. With hundreds of millions of wanted
     keys every bit is set, and the filter does nothing.
     """
-    _require_same_types(rows, wanted, keys)
-    word, bits, is_set = map(F.expr, _bitmap_sql(keys))
-    return rows.join(F.broadcast(wanted.groupBy(word).agg(bits)), is_set, "left_semi")
+    return _bitmap_join(rows, wanted, keys, "left_semi")
+
+
+def without_keys(
+    rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], join: Callable[..., DataFrame] = lookup_join
+) -> DataFrame:
+    """The anti `join` of stored `rows` with far fewer `unwanted` ones. Only what a `prefilter` keeps is shuffled."""
+    doubtful = join(prefilter(rows, unwanted, keys), unwanted.select(*keys).hint("merge"), keys, "left_anti")
+    return _bitmap_join(rows, unwanted, keys, "left_anti").unionByName(doubtful)
 
 
 def prefilter_sql(rows: str, wanted: str, keys: Sequence[str]) -> str:
@@ -99,6 +105,12 @@ def prefilter_sql(rows: str, wanted: str, keys: Sequence[str]) -> str:
     return f"SELECT /*+ BROADCAST(bitmap) */ * FROM {rows} LEFT SEMI JOIN ({bitmap}) bitmap ON {is_set}"
 
 
+def _bitmap_join(rows: DataFrame, listed: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    _require_same_types(rows, listed, keys)
+    word, bits, is_set = map(F.expr, _bitmap_sql(keys))
+    return rows.join(F.broadcast(listed.groupBy(word).agg(bits)), is_set, how)
+
+
 def _bitmap_sql(keys: Sequence[str]) -> tuple[str, str, str]:
     """The bitmap's `_word` for a key, the aggregate for a word's `_bits`, and whether a key's bit is set."""
     word = f"shiftrightunsigned({hash_sql(keys)}, {64 - _BITMAP_WORD_BITS})"

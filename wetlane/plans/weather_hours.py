@@ -4,6 +4,7 @@ Among the raw rows of a cell and hour, the first by its ten raw measure texts is
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from wetlane.functions.clock import hour_of_day
 from wetlane.functions.text import all_present
 from wetlane.operators.joins import prefilter, salted_join
 from wetlane.operators.ranking import ascending, first_per_key
-from wetlane.plans.staging import typed_measures, with_weather_keys
+from wetlane.operators.spread import Spread
+from wetlane.plans.staging import typed_measures, weather_spread, with_weather_keys
 from wetlane.schemas import CELL_HOUR, MEASURES
 from wetlane.sources.warehouse import Warehouse
 from wetlane.sources.workspace import materialize
@@ -22,12 +24,12 @@ from wetlane.sources.workspace import materialize
 _DATE_FIRST = ("fecha", "lat_r", "lon_r", "hora")
 
 
-def pick_hours(keyed: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Weather hours with the typed `measures`, from rows of `with_weather_keys`."""
+def pick_hours(keyed: DataFrame, spread: Spread, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Weather hours with the typed `measures`, from rows of `with_weather_keys` and their `weather_spread`."""
     # Later measures only break ties between rows that agree on those asked for, so they are never read.
     deciding = MEASURES[: max(map(MEASURES.index, measures)) + 1]
     placed = keyed.where(all_present(*CELL_HOUR)).select(*CELL_HOUR, *deciding)
-    kept = first_per_key(placed, _DATE_FIRST, ascending(*deciding))
+    kept = spread.reduce(placed, _DATE_FIRST, partial(first_per_key, order=ascending(*deciding)))
     return kept.select(*CELL_HOUR, *typed_measures(measures))
 
 
@@ -38,7 +40,8 @@ def weather_hours(raw: DataFrame, measures: Sequence[str] = MEASURES, wanted: Da
     left out, which saves most of the work: few of the stored hours saw an accident.
     """
     keyed = with_weather_keys(raw)
-    return pick_hours(keyed if wanted is None else prefilter(keyed, wanted, wanted.columns), measures)
+    needed = keyed if wanted is None else prefilter(keyed, wanted, wanted.columns)
+    return pick_hours(needed, weather_spread(raw), measures)
 
 
 def with_accident_hour(accidents: DataFrame) -> DataFrame:

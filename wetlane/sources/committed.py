@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wetlane.operators.joins import lookup_join, salted_join
+from wetlane.operators.joins import lookup_join, salted_join, without_keys
 from wetlane.operators.ranking import first_per_key
 from wetlane.sources.filesystem import finished_outputs, literal_path
 
@@ -112,4 +112,4 @@ class KeyedTable:
             return base
         merged = reduce(DataFrame.union, merges)
         latest = (merged if len(merges) == 1 else first_per_key(merged, self.keys, [F.desc("_step")])).drop("_step")
-        return self._join(base, latest.select(*self.keys), self.keys, "left_anti").union(latest.where(self.live))
+        return without_keys(base, latest, self.keys, self._join).union(latest.where(self.live))
