@@ -22,6 +22,7 @@ from wetlane.schemas import MART_COLUMNS, RAW_WEATHER_KEY
 from wetlane.sources.committed import KeyedTable
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, sync_tables
 from wetlane.sources.workspace import write_scratch_table
+from wetlane.streaming import enrichment
 
 
 @pytest.fixture
@@ -175,3 +176,15 @@ def test_dealing_keeps_the_weather_hours(uneven_days, request):
     expected = weather_hours(uneven_days).collect()
     request.getfixturevalue("small_tasks")
     assert same_rows(weather_hours(uneven_days).collect(), expected)
+
+
+def test_the_stream_join_shuffles_only_hours_that_saw_an_accident(spark, many_days, inputs_of, tmp_path):
+    def as_stream(rows, name):
+        rows.write.parquet(str(tmp_path / name))
+        return spark.readStream.schema(rows.schema).parquet(str(tmp_path / name))
+
+    joins = inputs_of(enrichment, "salted_join")
+    streams = as_stream(accidents(spark, {}, {"latitude": "1"}), "accidents"), as_stream(many_days, "weather")
+    joined = enrichment.accident_weather_job(*streams, str(tmp_path / "job")).catch_up()
+    assert sorted(row.clima_join_match for row in joined.collect()) == [False, True]
+    assert max(hours.count() for _, hours, *_ in joins) == 1

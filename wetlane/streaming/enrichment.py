@@ -60,11 +60,11 @@ def accident_weather_job(raw_accidents: DataFrame, raw_weather: DataFrame, folde
         new_hours = add_unseen(hours, weather_hours(new_readings, JOINED_MEASURES), CELL_HOUR, batch_id)
         earlier_hours = hours.read(batch_id, hours.parts_of(new_accidents))
         waiting = accidents.read(batch_id + 1, accidents.parts_of(new_hours))
-        at_once = salted_join(new_accidents, earlier_hours, CELL_HOUR, "inner")
-        matches.append(at_once.unionByName(salted_join(waiting, new_hours, CELL_HOUR, "inner")), batch_id)
+        at_once = _join_hours(new_accidents, earlier_hours, "inner")
+        matches.append(at_once.unionByName(_join_hours(waiting, new_hours, "inner")), batch_id)
 
     def result() -> DataFrame:
-        waiting = salted_join(accidents.read(), hours.read().select(*CELL_HOUR), CELL_HOUR, "left_anti")
+        waiting = _join_hours(accidents.read(), hours.read().select(*CELL_HOUR), "left_anti")
         everything = matches.read().withColumn(MATCH_FLAG, F.lit(True)).unionByName(
             waiting.withColumn(MATCH_FLAG, F.lit(False)), allowMissingColumns=True
         )
@@ -72,3 +72,8 @@ def accident_weather_job(raw_accidents: DataFrame, raw_weather: DataFrame, folde
         return prefix_columns(shown, JOINED_MEASURES, "clima_")
 
     return StreamJob(both, store, result, folder)
+
+
+def _join_hours(accidents: DataFrame, hours: DataFrame, how: str) -> DataFrame:
+    """Few hours saw an accident, so most are discarded before the shuffle."""
+    return salted_join(accidents, prefilter(hours, accidents, CELL_HOUR), CELL_HOUR, how)
