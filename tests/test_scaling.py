@@ -188,3 +188,9 @@ def test_the_stream_join_shuffles_only_hours_that_saw_an_accident(spark, many_da
     joined = enrichment.accident_weather_job(*streams, str(tmp_path / "job")).catch_up()
     assert sorted(row.clima_join_match for row in joined.collect()) == [False, True]
     assert max(hours.count() for _, hours, *_ in joins) == 1
+
+
+def test_the_hours_stored_for_a_stream_are_picked_in_small_tasks(many_days, small_tasks, plan_after_running):
+    hours = weather_hours(many_days)
+    assert not holds_a_weather_split(plan_after_running(hours))
+    assert largest_task(hours) <= 480
