@@ -8,6 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from tests.builders import accidents, weather
+from wetlane.analytics.estimates import monthly_quantiles
 from wetlane.analytics.nearby_weather import nearest_cell_weather
 from wetlane.analytics.weather_history import code_counts
 from wetlane.maintenance import mart
@@ -18,7 +19,7 @@ from wetlane.plans.mart import store_mart
 from wetlane.plans.staging import stage_accidents, stage_weather, weather_spread
 from wetlane.plans.weather_hours import weather_hours
 from wetlane.quality import consistency
-from wetlane.schemas import MART_COLUMNS, RAW_WEATHER_KEY
+from wetlane.schemas import MART_COLUMNS, NUMERIC_MEASURES, RAW_WEATHER_KEY
 from wetlane.sources.committed import KeyedTable
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, sync_tables
 from wetlane.sources.workspace import write_scratch_table
@@ -194,3 +195,9 @@ def test_the_hours_stored_for_a_stream_are_picked_in_small_tasks(many_days, smal
     hours = weather_hours(many_days)
     assert not holds_a_weather_split(plan_after_running(hours))
     assert largest_task(hours) <= 480
+
+
+def test_quantiles_see_every_hour_once_from_small_tasks(many_days, small_tasks, plan_after_running):
+    quantiles = monthly_quantiles(weather_hours(many_days, NUMERIC_MEASURES))
+    assert not holds_a_weather_split(plan_after_running(quantiles))
+    assert {row.n_values for row in quantiles.collect()} == {2400}
