@@ -17,7 +17,7 @@ from wetlane.operators.columns import literal_rows
 from wetlane.plans.layers import publish_models
 from wetlane.plans.mart import store_mart
 from wetlane.plans.staging import stage_accidents, stage_weather, weather_spread
-from wetlane.plans.weather_hours import weather_hours
+from wetlane.plans.weather_hours import counted_weather_hours, weather_hours
 from wetlane.quality import consistency
 from wetlane.schemas import MART_COLUMNS, NUMERIC_MEASURES, RAW_WEATHER_KEY
 from wetlane.sources.committed import KeyedTable
@@ -201,3 +201,10 @@ def test_quantiles_see_every_hour_once_from_small_tasks(many_days, small_tasks,
     quantiles = monthly_quantiles(weather_hours(many_days, NUMERIC_MEASURES))
     assert not holds_a_weather_split(plan_after_running(quantiles))
     assert {row.n_values for row in quantiles.collect()} == {2400}
+
+
+def test_hours_are_counted_with_one_shuffle(many_days, uneven_days, plan_after_running, request):
+    expected = counted_weather_hours(uneven_days).collect()
+    request.getfixturevalue("small_tasks")
+    assert plan_after_running(counted_weather_hours(many_days)).count("Exchange") == 1
+    assert same_rows(counted_weather_hours(uneven_days).collect(), expected)

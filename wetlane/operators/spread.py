@@ -53,12 +53,12 @@ class Spread(NamedTuple):
     def is_hot(self) -> str:
         return f"{self.bundle} IN ({', '.join(map(str, self.hot))})" if self.hot else "false"
 
-    def reduce(self, rows: DataFrame, keys: Sequence[str], reducer: Reducer) -> DataFrame:
-        """The result of `reducer` for all `rows`."""
+    def reduce(self, rows: DataFrame, keys: Sequence[str], reducer: Reducer, dealt: Reducer | None = None) -> DataFrame:
+        """The result of `reducer` for all `rows`. `dealt` may give it more cheaply for keys that lie in one task."""
         if self.tasks == 1:
             return reducer(rows, keys)
         calm = rows.where(f"NOT {self.is_hot}").withColumn("_bundle", F.expr(self.bundle))
-        reduced = reducer(deal(calm, self.tasks, "_bundle"), [*keys, "_bundle"]).drop("_bundle")
+        reduced = (dealt or reducer)(deal(calm, self.tasks, "_bundle"), [*keys, "_bundle"]).drop("_bundle")
         return reduced.unionByName(reducer(rows.where(self.is_hot), keys)) if self.hot else reduced
 
     def aggregate_sql(self, table: str, keys: Sequence[str], aggregates: str) -> str:

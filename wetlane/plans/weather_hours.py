@@ -6,7 +6,7 @@ Among the raw rows of a cell and hour, the first by its ten raw measure texts is
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wetlane.functions.aggregates import row_count, sums
@@ -15,7 +15,7 @@ from wetlane.functions.text import all_present
 from wetlane.operators.joins import prefilter, salted_join
 from wetlane.operators.ranking import ascending, first_per_key
 from wetlane.operators.spread import Spread
-from wetlane.plans.staging import typed_measures, weather_spread, with_weather_keys
+from wetlane.plans.staging import FIRST_MEASURES, typed_measures, weather_spread, with_weather_keys
 from wetlane.schemas import CELL_HOUR, MEASURES
 from wetlane.sources.warehouse import Warehouse
 from wetlane.sources.workspace import materialize
@@ -86,12 +86,28 @@ def unplaced_weather(raw: DataFrame) -> DataFrame:
 def counted_weather_hours(raw: DataFrame) -> DataFrame:
     """Weather hours with `n_rows`, the raw rows behind each, and `n_versions`, how many of those differ."""
     placed = with_weather_keys(raw).where(all_present(*CELL_HOUR))
-    versions = placed.groupBy(*CELL_HOUR, *MEASURES).agg(row_count("n_rows"))
-    nulls_last = ", ".join(f"{name} IS NULL, {name}" for name in MEASURES)
-    hours = versions.groupBy(*CELL_HOUR).agg(
-        F.expr(f"min(struct({nulls_last})) AS kept"), *sums("n_rows"), row_count("n_versions")
+    hours = weather_spread(raw).reduce(placed, _DATE_FIRST, _count_by_aggregates, dealt=_count_in_order)
+    return hours.select(*CELL_HOUR, *typed_measures(), "n_rows", "n_versions")
+
+
+def _count_by_aggregates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two aggregates, so that no task meets all rows or all versions of an hour."""
+    versions = rows.groupBy(*keys, *MEASURES).agg(row_count("n_rows"))
+    hours = versions.groupBy(*keys).agg(F.expr(f"{FIRST_MEASURES} AS kept"), *sums("n_rows"), row_count("n_versions"))
+    return hours.select("*", "kept.*").select(*keys, *MEASURES, "n_rows", "n_versions")
+
+
+def _count_in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One sort, backwards: the row to keep comes last, where its number and its rank are the two counts."""
+    backwards = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_first, MEASURES))
+    counted = rows.select(
+        *keys,
+        *MEASURES,
+        F.row_number().over(backwards).cast("bigint").alias("n_rows"),
+        F.dense_rank().over(backwards).cast("bigint").alias("n_versions"),
+        F.lead("hora").over(backwards).isNull().alias("_last"),
     )
-    return hours.select("*", "kept.*").select(*CELL_HOUR, *typed_measures(), "n_rows", "n_versions")
+    return counted.where("_last").drop("_last")
 
 
 def compact_weather(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
