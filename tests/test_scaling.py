@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import accidents, weather
 from wetlane.analytics.estimates import monthly_quantiles
 from wetlane.analytics.nearby_weather import nearest_cell_weather
-from wetlane.analytics.weather_history import code_counts
+from wetlane.analytics.weather_history import DAILY_MEASURES, code_counts, daily_summary
 from wetlane.maintenance import mart
 from wetlane.models.regimes import learn_regimes
 from wetlane.operators.columns import literal_rows
@@ -208,3 +208,9 @@ def test_hours_are_counted_with_one_shuffle(many_days, uneven_days, plan_after_r
     request.getfixturevalue("small_tasks")
     assert plan_after_running(counted_weather_hours(many_days)).count("Exchange") == 1
     assert same_rows(counted_weather_hours(uneven_days).collect(), expected)
+
+
+def test_days_are_summed_up_in_small_tasks(many_days, small_tasks, plan_after_running):
+    days = daily_summary(weather_hours(many_days, DAILY_MEASURES))
+    assert not holds_a_weather_split(plan_after_running(days))
+    assert [(day.missing_hours, day.mean_temperature) for day in days.collect()] == [([], 11.5)] * 100
