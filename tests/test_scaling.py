@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import accidents, weather
 from wetlane.analytics.estimates import monthly_quantiles
-from wetlane.analytics.nearby_weather import nearest_cell_weather
+from wetlane.analytics.nearby_weather import interpolated_weather, nearest_cell_weather
 from wetlane.analytics.weather_history import DAILY_MEASURES, code_counts, daily_summary
 from wetlane.maintenance import mart
 from wetlane.models.regimes import learn_regimes
@@ -214,3 +214,11 @@ def test_days_are_summed_up_in_small_tasks(many_days, small_tasks, plan_after_ru
     days = daily_summary(weather_hours(many_days, DAILY_MEASURES))
     assert not holds_a_weather_split(plan_after_running(days))
     assert [(day.missing_hours, day.mean_temperature) for day in days.collect()] == [([], 11.5)] * 100
+
+
+def test_interpolation_does_not_shuffle_an_accidents_readings_again(spark, many_days, small_tasks, plan_after_running):
+    raw = accidents(spark, {}, {"id": "2", "horario": "23:30:00"}, {"id": "3", "horario": None})
+    blended = interpolated_weather(stage_accidents(raw), many_days)
+    plan = plan_after_running(blended)
+    assert "hashpartitioning(id_accidente" not in plan and not holds_a_weather_split(plan)
+    assert {row.id_accidente: row.temperature_2m for row in blended.collect()} == {1: 4.5, 2: 23.0, 3: None}

@@ -81,21 +81,23 @@ def interpolated_weather(
 ) -> DataFrame:
     """Each measure at the accident's exact second, from its nearest readings within `max_hours` on either side."""
     near = with_readings(accidents, raw_weather, measures, max_hours, max_hours)
-    readings = near.select("id_accidente", wall_seconds(wall_time()).alias("second"), F.inline_outer("readings"))
-    timed = readings.withColumn("ahead", F.col("hour_no") * HOUR - F.col("second"))
+    timed = near.select("id_accidente", wall_seconds(wall_time()).alias("second"), "readings")
 
-    def closest(name: str, side: str) -> str:
-        usable = f"{name} IS NOT NULL AND ahead {side} AND abs(ahead) <= {max_hours * HOUR}"
-        return f"min(IF({usable}, struct(abs(ahead) AS gap, {name} AS value), NULL))"
+    def closest(name: str, side: str, end: int) -> str:
+        ahead = f"(r.hour_no * {HOUR} - second)"
+        usable = f"r.{name} IS NOT NULL AND {ahead} {side} AND abs({ahead}) <= {max_hours * HOUR}"
+        gaps = f"transform(filter(readings, r -> {usable}), r -> struct(abs({ahead}) AS gap, r.{name} AS value))"
+        return f"try_element_at({gaps}, {end})"
 
     def blend(name: str) -> str:
         before, after = f"{name}_before", f"{name}_after"
         between = f"{before}.value + ({after}.value - {before}.value) * {before}.gap / ({before}.gap + {after}.gap)"
         return f"coalesce({between}, {before}.value, {after}.value) AS {name}"
 
-    sides = timed.groupBy("id_accidente").agg(
-        *(F.expr(f"{closest(name, '<= 0')} AS {name}_before") for name in measures),
-        *(F.expr(f"{closest(name, '> 0')} AS {name}_after") for name in measures),
+    sides = timed.selectExpr(
+        "id_accidente",
+        *(f"{closest(name, '<= 0', -1)} AS {name}_before" for name in measures),
+        *(f"{closest(name, '> 0', 1)} AS {name}_after" for name in measures),
     )
     return sides.selectExpr("id_accidente", *map(blend, measures))
 
