@@ -24,6 +24,7 @@ from wetlane.sources.committed import KeyedTable
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, sync_tables
 from wetlane.sources.workspace import write_scratch_table
 from wetlane.streaming import enrichment
+from wetlane.streaming.memory import PartedTable, add_unseen
 
 
 @pytest.fixture
@@ -222,3 +223,14 @@ def test_interpolation_does_not_shuffle_an_accidents_readings_again(spark, many_
     plan = plan_after_running(blended)
     assert "hashpartitioning(id_accidente" not in plan and not holds_a_weather_split(plan)
     assert {row.id_accidente: row.temperature_2m for row in blended.collect()} == {1: 4.5, 2: 23.0, 3: None}
+
+
+def test_new_rows_of_a_stream_are_not_shuffled_to_find_the_repeats(spark, tmp_path, plan_after_running):
+    table = PartedTable(spark, str(tmp_path), "id bigint, value int", F.col("id") % 2)
+    for batch_id, end in enumerate([10, 100]):
+        batch = spark.range(end).selectExpr("nullif(id, 0) AS id", f"{batch_id} AS value")
+        unseen = add_unseen(table, batch, ["id"], batch_id)
+    first_branch = plan_after_running(unseen).partition("FileScan")[0]
+    assert re.search("_word#.*LeftAnti", first_branch) and "Exchange" not in first_branch
+    assert sorted(row.id for row in unseen.collect()) == list(range(10, 100))
+    assert same_rows(map(tuple, table.read().collect()), [(key or None, int(key >= 10)) for key in range(100)])

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wetlane.functions.aggregates import sums_or_zero
-from wetlane.operators.joins import lookup_join
+from wetlane.operators.joins import lookup_join, without_keys
 from wetlane.operators.ranking import first_per_key
+from wetlane.operators.spread import deal, task_count
 from wetlane.sources.filesystem import literal_path, make_folder, qualified
 from wetlane.sources.named_files import names_in, open_file, publishing
-from wetlane.sources.workspace import materialize
+from wetlane.sources.workspace import materialize, write_scratch_table
 
 
 class PartedTable:
@@ -90,11 +91,19 @@ class PartedTable:
 
 
 def add_unseen(table: PartedTable, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-    """Add and return the `rows`, whose `keys` are distinct, that no earlier batch had, however long ago that was."""
-    rows = materialize(rows)
-    seen = table.read(batch_id, table.parts_of(rows)).select(*keys)
-    table.add(unseen := materialize(lookup_join(rows, seen, keys, "left_anti")), batch_id)
-    return unseen
+    """Add and return the `rows`, whose `keys` are distinct, that no earlier batch had, however long ago that was.
+
+    The repeats are found among the keys alone, so that most whole rows are shuffled only to be stored.
+    """
+    rows = write_scratch_table(rows, "batch")
+    if batch_id:
+        seen = table.read(batch_id, table.parts_of(rows))
+        both = rows.selectExpr(*keys, "true AS _new").union(seen.selectExpr(*keys, "false AS _new"))
+        sides = deal(both, task_count(both), F.xxhash64(*keys)).groupBy(F.xxhash64(*keys), *keys)
+        repeats = sides.agg(F.expr("min(_new) != max(_new) AS _twice")).where("_twice").select(*keys)
+        rows = without_keys(rows, write_scratch_table(repeats, "repeats"), keys)
+    table.add(rows, batch_id)
+    return rows
 
 
 def add_to_totals(table: PartedTable, changes: DataFrame, batch_id: int) -> None:
