@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import accidents, weather
 from wetlane.analytics.estimates import monthly_quantiles
 from wetlane.analytics.nearby_weather import interpolated_weather, nearest_cell_weather
+from wetlane.analytics.weather_effects import rate_by_weather
 from wetlane.analytics.weather_history import DAILY_MEASURES, code_counts, daily_summary
 from wetlane.maintenance import mart
 from wetlane.models.regimes import learn_regimes
@@ -234,3 +235,10 @@ def test_new_rows_of_a_stream_are_not_shuffled_to_find_the_repeats(spark, tmp_pa
     assert re.search("_word#.*LeftAnti", first_branch) and "Exchange" not in first_branch
     assert sorted(row.id for row in unseen.collect()) == list(range(10, 100))
     assert same_rows(map(tuple, table.read().collect()), [(key or None, int(key >= 10)) for key in range(100)])
+
+
+def test_exposure_is_counted_without_sorting_the_hours_again(spark, many_days, small_tasks, plan_after_running):
+    rates = rate_by_weather(stage_accidents(accidents(spark, {}, {})), many_days)
+    plan = plan_after_running(rates)
+    assert "ShuffledHashJoin" in plan and not holds_a_weather_split(plan)
+    assert sorted((row.n_hours, row.accidents) for row in rates.collect()) == [(480, 0), (1920, 2)]

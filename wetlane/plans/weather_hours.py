@@ -75,7 +75,8 @@ def with_weather(accidents: DataFrame, raw_weather: DataFrame, measures: Sequenc
 def with_accident_totals(hours: DataFrame, accidents: DataFrame) -> DataFrame:
     """Each weather hour once, with its number of typed `accidents` and their `mortos`; null without any."""
     per_hour = with_accident_hour(accidents).groupBy(*_DATE_FIRST).agg(row_count(), *sums("mortos"))
-    return hours.join(per_hour, list(_DATE_FIRST), "left")
+    # Hashing a task's few accident hours spares it from sorting its many weather hours.
+    return hours.join(per_hour.hint("shuffle_hash"), list(_DATE_FIRST), "left")
 
 
 def unplaced_weather(raw: DataFrame) -> DataFrame:
