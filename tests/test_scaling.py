@@ -12,6 +12,8 @@ from wetlane.analytics.estimates import monthly_quantiles
 from wetlane.analytics.nearby_weather import interpolated_weather, nearest_cell_weather
 from wetlane.analytics.weather_effects import rate_by_weather
 from wetlane.analytics.weather_history import DAILY_MEASURES, code_counts, daily_summary
+from wetlane.extraction.calls import CallPolicy, send_requests
+from wetlane.extraction.services import Reply, Service
 from wetlane.maintenance import mart
 from wetlane.models.regimes import learn_regimes
 from wetlane.operators.columns import literal_rows
@@ -242,3 +244,24 @@ def test_exposure_is_counted_without_sorting_the_hours_again(spark, many_days, s
     plan = plan_after_running(rates)
     assert "ShuffledHashJoin" in plan and not holds_a_weather_split(plan)
     assert sorted((row.n_hours, row.accidents) for row in rates.collect()) == [(480, 0), (1920, 2)]
+
+
+def test_a_lane_holds_few_large_requests_at_a_time(spark, monkeypatch):
+    class Agreeable(Service):
+        @staticmethod
+        def call(request, attempt, timeout):
+            return Reply(200)
+
+    requests = spark.range(200).selectExpr("id", "repeat(string(id % 10), 100000) AS query")
+    map_in_arrow, large_batches = type(requests).mapInArrow, spark.sparkContext.accumulator(0)
+
+    def weigh(batch):
+        large_batches.add(int(batch.nbytes > 2_000_000))
+        return batch
+
+    def weighed(rows, lane, schema):
+        return map_in_arrow(rows, lambda batches: lane(map(weigh, batches)), schema)
+
+    monkeypatch.setattr(type(requests), "mapInArrow", weighed)
+    assert send_requests(requests, Agreeable(), CallPolicy(pause=0, lanes=1)).count() == 200
+    assert large_batches.value == 0
