@@ -7,16 +7,18 @@ import pytest
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
-from tests.builders import accidents, weather
+from tests.builders import accidents, updates, weather
 from wetlane.analytics.estimates import monthly_quantiles
 from wetlane.analytics.nearby_weather import interpolated_weather, nearest_cell_weather
 from wetlane.analytics.weather_effects import rate_by_weather
 from wetlane.analytics.weather_history import DAILY_MEASURES, code_counts, daily_summary
 from wetlane.extraction.calls import CallPolicy, send_requests
-from wetlane.extraction.services import Reply, Service
+from wetlane.extraction.services import RecordedArchive, Reply, Service
 from wetlane.maintenance import mart
 from wetlane.models.regimes import learn_regimes
 from wetlane.operators.columns import literal_rows
+from wetlane.plans import staging
+from wetlane.plans.corrections import corrected_accidents, keep_corrections
 from wetlane.plans.layers import publish_models
 from wetlane.plans.mart import store_mart
 from wetlane.plans.staging import stage_accidents, stage_weather, weather_spread
@@ -24,6 +26,7 @@ from wetlane.plans.weather_hours import counted_weather_hours, weather_hours
 from wetlane.quality import consistency
 from wetlane.schemas import MART_COLUMNS, NUMERIC_MEASURES, RAW_WEATHER_KEY
 from wetlane.sources.committed import KeyedTable
+from wetlane.sources.dataset import TABLE_SCHEMAS
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, sync_tables
 from wetlane.sources.workspace import write_scratch_table
 from wetlane.streaming import enrichment
@@ -265,3 +268,32 @@ def test_a_lane_holds_few_large_requests_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(type(requests), "mapInArrow", weighed)
     assert send_requests(requests, Agreeable(), CallPolicy(pause=0, lanes=1)).count() == 200
     assert large_batches.value == 0
+
+
+def test_corrections_leave_other_accidents_out_of_the_shuffle(spark, warehouse, plan_after_running):
+    keep_corrections(warehouse, updates(spark, {"id": "2", "mortos": "5"}))
+    raw = write_scratch_table(accidents(spark, {}, {}, {"id": "2"}, {"id": "2"}, {"id": None}), "accidents")
+    corrected = corrected_accidents(warehouse, raw).select("id", "mortos")
+    assert "Exchange" not in plan_after_running(corrected).partition("FileScan")[0]
+    assert same_rows(map(tuple, corrected.collect()), [("1", "0"), ("1", "0"), ("2", "5"), (None, "0")])
+
+
+def test_publishing_sizes_up_the_weather_once(spark, warehouse, inputs_of):
+    sync_tables(warehouse, {RAW_ACCIDENTS: accidents(spark, {}), RAW_WEATHER: weather(spark, {})})
+    passes = inputs_of(staging, "plan_spread")
+    assert [row.clima_join_match for row in publish_models(warehouse)["obt_accidentes"].collect()] == [True]
+    assert len(passes) == 1
+
+
+def test_a_step_reads_only_its_dates_of_the_recorded_archive(spark, plan_after_running, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", "2000")
+    recorded = [(f"2026-01-0{day}", 1.0, 2.0, f'{{"day":{day}}}') for day in range(1, 6)]
+    days = write_scratch_table(literal_rows(spark, recorded, TABLE_SCHEMAS["archive_days"]), "days")
+    archive = RecordedArchive(days, literal_rows(spark, [], TABLE_SCHEMAS["service_faults"]))
+    schema = "fecha string, batch_no int, latitudes array<double>, longitudes array<double>"
+    requests = literal_rows(spark, [(f"2026-01-0{day}", 1, [1.0], [2.0]) for day in (2, 4)], schema)
+    prepared = archive.prepare(requests)
+    plan = plan_after_running(prepared)
+    assert "GreaterThanOrEqual(fecha,2026-01-02)" in plan and "LessThanOrEqual(fecha,2026-01-04)" in plan
+    assert sorted(row.locations for row in prepared.collect()) == ['{"day":2}', '{"day":4}']
+    assert archive.prepare(requests.limit(0)).isEmpty()
