@@ -87,6 +87,17 @@ def uneven_days(spark, many_days):
     return write_scratch_table(many_days.union(odd).coalesce(2), "weather")
 
 
+@pytest.fixture(scope="module")
+def refetched_days(spark, many_days):
+    """`many_days` and, in the same file, a later day that was fetched 100 times in two versions."""
+    hours = [
+        {"timestamp": f"2026-01-06T{hour:02}:00", "temperature_2m": f"{hour}", "weather_code": code}
+        for hour in range(24)
+        for code in ("63", "51")
+    ]
+    return write_scratch_table(many_days.union(weather(spark, *hours * 50)).coalesce(1), "weather")
+
+
 def same_rows(left, right):
     return Counter(map(repr, left)) == Counter(map(repr, right))
 
@@ -101,6 +112,11 @@ def holds_a_weather_split(plan):
     return bool(re.search("Sort|Aggregate", before_scan.rpartition("Exchange")[2]))
 
 
+def holds_any_weather_split(plan):
+    """`holds_a_weather_split` for every scan of the plan, such as the one for hot days."""
+    return any(map(holds_a_weather_split, re.findall(r".*?FileScan parquet \[latitude", plan, re.DOTALL)))
+
+
 def broadcast_tables(plan):
     """The broadcast joins, other than those with the bounded list of hot keys or the bounded bitmap."""
     return [join for join in re.findall("BroadcastHashJoin.*", plan) if not re.search("_hot#|_word#", join)]
@@ -297,3 +313,16 @@ def test_a_step_reads_only_its_dates_of_the_recorded_archive(spark, plan_after_r
     assert "GreaterThanOrEqual(fecha,2026-01-02)" in plan and "LessThanOrEqual(fecha,2026-01-04)" in plan
     assert sorted(row.locations for row in prepared.collect()) == ['{"day":2}', '{"day":4}']
     assert archive.prepare(requests.limit(0)).isEmpty()
+
+
+def test_codes_of_refetched_days_are_counted_in_small_tasks(refetched_days, small_tasks, plan_after_running):
+    counts = code_counts(stage_weather(refetched_days))
+    assert not holds_any_weather_split(plan_after_running(counts))
+    assert {row.weather_code: row.n_hours for row in counts.collect()} == {3: 480, 51: 24, 61: 1920 + 343}
+
+
+def test_the_staging_view_scatters_refetched_days(spark, warehouse, refetched_days, small_tasks, plan_after_running):
+    raw = warehouse.replace("raw", RAW_WEATHER, refetched_days)
+    staged = spark.sql(staging.staged_weather_sql(warehouse.name_of("raw", RAW_WEATHER), weather_spread(raw)))
+    assert not re.search(r"Sort(?:(?!Exchange).)*FileScan", plan_after_running(staged), re.DOTALL)
+    assert same_rows(staged.collect(), stage_weather(raw).collect())

@@ -6,12 +6,14 @@ times that in the memory of a task that sorts or caches them.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wetlane.operators.joins import hash_sql
+from wetlane.operators.ranking import first_per_key
 
 # Takes rows and key columns, and returns one row per key.
 Reducer = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -35,12 +37,18 @@ def deal(rows: DataFrame, tasks: int, *keys: Column | str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
+def _share_sql(columns: Sequence[str]) -> str:
+    """A number that parts rows by the `columns` and their input split. A retried task repeats it exactly."""
+    return f"xxhash64({hash_sql(columns)}, spark_partition_id())"
+
+
 class Spread(NamedTuple):
     """How to reduce a table to one row per key when most keys have few rows.
 
     Reducing before the shuffle would save little there, and would hold a whole input split in memory.
     So bundles of related keys are first dealt to `tasks`, which also keeps similar rows together and
-    the shuffle small. Only hot bundles are reduced before their shuffle, so that no task gets one whole.
+    the shuffle small. A hot bundle is too much for one task, and so are the hot rows of one split, since
+    repeats take next to no room in a file. They are scattered over all `tasks` and shrink there first.
 
     `bundle` is the SQL for a row's bundle number, which must follow from its key.
     """
@@ -59,7 +67,19 @@ class Spread(NamedTuple):
             return reducer(rows, keys)
         calm = rows.where(f"NOT {self.is_hot}").withColumn("_bundle", F.expr(self.bundle))
         reduced = (dealt or reducer)(deal(calm, self.tasks, "_bundle"), [*keys, "_bundle"]).drop("_bundle")
-        return reduced.unionByName(reducer(rows.where(self.is_hot), keys)) if self.hot else reduced
+        if not self.hot:
+            return reduced
+        hot = rows.where(self.is_hot).withColumn("_share", F.expr(_share_sql(rows.columns)))
+        return reduced.unionByName(reducer(deal(hot, self.tasks, "_share"), keys).drop("_share"))
+
+    def first(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+        """`first_per_key` of all `rows`. Copies of a hot row are merged by hashing, so that no task sorts them."""
+        pick = partial(first_per_key, order=order)
+
+        def pick_among_copies(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+            return pick(hot.distinct(), keys)
+
+        return self.reduce(rows, keys, pick_among_copies if self.hot else pick, dealt=pick)
 
     def aggregate_sql(self, table: str, keys: Sequence[str], aggregates: str) -> str:
         """The query for the `keys` of `table` with their `aggregates`."""
@@ -73,7 +93,11 @@ class Spread(NamedTuple):
                 FROM {table} WHERE NOT {self.is_hot}
             ) GROUP BY _bundle, {listed}
         """
-        return f"{reduced} UNION ALL {select} {table} WHERE {self.is_hot} GROUP BY {listed}" if self.hot else reduced
+        scattered = f"""
+            SELECT /*+ REPARTITION({self.tasks}, _share) */ *, {_share_sql(keys)} AS _share
+            FROM {table} WHERE {self.is_hot}
+        """
+        return f"{reduced} UNION ALL {select} ({scattered}) GROUP BY {listed}" if self.hot else reduced
 
 
 def plan_spread(rows: DataFrame, with_keys: Callable[[DataFrame], DataFrame], bundle_by: Sequence[str]) -> Spread:

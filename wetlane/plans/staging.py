@@ -1,7 +1,6 @@
 """Staging: raw text becomes typed accidents and typed weather. No row is dropped for a bad value."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from wetlane.functions.weather_codes import standard_label, standard_label_sql
 from wetlane.operators.columns import with_costly_columns
 from wetlane.operators.joins import prefilter, prefilter_sql
 from wetlane.operators.numbering import number_rows
-from wetlane.operators.ranking import ascending, first_per_key
+from wetlane.operators.ranking import ascending
 from wetlane.operators.spread import Spread, plan_spread
 from wetlane.schemas import (
     ACCIDENT_COLUMNS,
@@ -141,7 +140,7 @@ def stage_weather(
         keyed = prefilter(keyed, wanted, CELL_HOUR)
     # The typed keys follow from the text. Naming them lets filters on them run before the shuffle.
     keys = ["timestamp_utc", *CELL, *RAW_WEATHER_KEY]
-    kept = (spread or weather_spread(raw)).reduce(keyed, keys, partial(first_per_key, order=ascending(*MEASURES)))
+    kept = (spread or weather_spread(raw)).first(keyed, keys, ascending(*MEASURES))
     typed = kept.select(*CELL_HOUR, "timestamp_utc", *typed_measures())
     return typed.withColumn("weather_desc", standard_label()).select(*STAGED_WEATHER_COLUMNS)
 
