@@ -326,3 +326,13 @@ def test_the_staging_view_scatters_refetched_days(spark, warehouse, refetched_da
     staged = spark.sql(staging.staged_weather_sql(warehouse.name_of("raw", RAW_WEATHER), weather_spread(raw)))
     assert not re.search(r"Sort(?:(?!Exchange).)*FileScan", plan_after_running(staged), re.DOTALL)
     assert same_rows(staged.collect(), stage_weather(raw).collect())
+
+
+def test_copies_of_refetched_hours_are_merged_before_any_sort(refetched_days, plan_after_running, request):
+    expected = weather_hours(refetched_days).collect()
+    request.getfixturevalue("small_tasks")
+    hours = weather_hours(refetched_days)
+    plan = plan_after_running(hours)
+    assert not holds_any_weather_split(plan)
+    assert "HashAggregate" in plan.rpartition("Sort")[2]
+    assert same_rows(hours.collect(), expected)

@@ -4,7 +4,6 @@ Among the raw rows of a cell and hour, the first by its ten raw measure texts is
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from wetlane.functions.aggregates import row_count, sums
 from wetlane.functions.clock import hour_of_day
 from wetlane.functions.text import all_present
 from wetlane.operators.joins import prefilter, salted_join
-from wetlane.operators.ranking import ascending, first_per_key
+from wetlane.operators.ranking import ascending
 from wetlane.operators.spread import Spread
 from wetlane.plans.staging import FIRST_MEASURES, typed_measures, weather_spread, with_weather_keys
 from wetlane.schemas import CELL_HOUR, MEASURES
@@ -29,7 +28,7 @@ def pick_hours(keyed: DataFrame, spread: Spread, measures: Sequence[str] = MEASU
     # Later measures only break ties between rows that agree on those asked for, so they are never read.
     deciding = MEASURES[: max(map(MEASURES.index, measures)) + 1]
     placed = keyed.where(all_present(*CELL_HOUR)).select(*CELL_HOUR, *deciding)
-    kept = spread.reduce(placed, _DATE_FIRST, partial(first_per_key, order=ascending(*deciding)))
+    kept = spread.first(placed, _DATE_FIRST, ascending(*deciding))
     return kept.select(*CELL_HOUR, *typed_measures(measures))
 
 
