@@ -336,3 +336,9 @@ def test_copies_of_refetched_hours_are_merged_before_any_sort(refetched_days, pl
     assert not holds_any_weather_split(plan)
     assert "HashAggregate" in plan.rpartition("Sort")[2]
     assert same_rows(hours.collect(), expected)
+
+
+def test_quantiles_see_refetched_hours_once_from_small_tasks(refetched_days, small_tasks, plan_after_running):
+    quantiles = monthly_quantiles(weather_hours(refetched_days, NUMERIC_MEASURES))
+    assert not holds_any_weather_split(plan_after_running(quantiles))
+    assert {row.n_values for row in quantiles.collect()} == {2424}
