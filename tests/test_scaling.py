@@ -342,3 +342,10 @@ def test_quantiles_see_refetched_hours_once_from_small_tasks(refetched_days, sma
     quantiles = monthly_quantiles(weather_hours(refetched_days, NUMERIC_MEASURES))
     assert not holds_any_weather_split(plan_after_running(quantiles))
     assert {row.n_values for row in quantiles.collect()} == {2424}
+
+
+def test_refetched_days_are_summed_up_in_small_tasks(refetched_days, small_tasks, plan_after_running):
+    days = daily_summary(weather_hours(refetched_days, DAILY_MEASURES))
+    assert not holds_any_weather_split(plan_after_running(days))
+    assert [(day.missing_hours, day.mean_temperature) for day in days.collect()] == [([], 11.5)] * 101
+    assert Counter(day.main_code for day in days.collect()) == {51: 1, 61: 100}
