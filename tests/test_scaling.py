@@ -349,3 +349,14 @@ def test_refetched_days_are_summed_up_in_small_tasks(refetched_days, small_tasks
     assert not holds_any_weather_split(plan_after_running(days))
     assert [(day.missing_hours, day.mean_temperature) for day in days.collect()] == [([], 11.5)] * 101
     assert Counter(day.main_code for day in days.collect()) == {51: 1, 61: 100}
+
+
+@pytest.mark.parametrize("table", ["many_days", "uneven_days", "refetched_days"])
+def test_days_are_summed_up_where_their_hours_were_picked(table, plan_after_running, request):
+    raw = request.getfixturevalue(table)
+    expected = daily_summary(weather_hours(raw, DAILY_MEASURES)).collect()
+    request.getfixturevalue("small_tasks")
+    days = daily_summary(weather_hours(raw, DAILY_MEASURES))
+    after_picking = plan_after_running(days).partition("Window")[0]
+    assert "HashAggregate" in after_picking and not re.search("Exchange|Sort|ObjectHashAggregate", after_picking)
+    assert same_rows(days.collect(), expected)

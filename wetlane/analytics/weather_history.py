@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wetlane.functions.aggregates import row_count, sums, sums_or_zero
 from wetlane.functions.clock import hour_bit, hour_number, hours_in, start_of_hour
 from wetlane.functions.weather_codes import standard_label, verbose_label
+from wetlane.operators.joins import hash_sql
 from wetlane.plans.weather_hours import with_accident_totals
 from wetlane.schemas import CELL, CELL_DAY
 
@@ -20,8 +21,13 @@ def code_counts(weather: DataFrame) -> DataFrame:
 
 
 def daily_summary(hours: DataFrame) -> DataFrame:
-    """Weather hours rolled up to one row per cell and day. Of equally frequent codes, the largest is the main one."""
-    days = hours.groupBy(*CELL_DAY).agg(
+    """Weather hours rolled up to one row per cell and day. Of equally frequent codes, the largest is the main one.
+
+    Grouping by the day's hash as well keeps it in the task to which `weather_hours` dealt it.
+    """
+    # One slot per hour has a fixed size. To collect a list for each day, Spark would sort all hours again.
+    codes = F.array(*(F.expr(f"max(IF(hora = {hour}, weather_code, NULL))") for hour in range(24)))
+    days = hours.groupBy(*CELL_DAY, F.expr(hash_sql(CELL_DAY)).alias("_bundle")).agg(
         hours_in(F.bitwise_not(F.bit_or(hour_bit()))).alias("missing_hours"),
         *sums("precipitation"),
         F.expr("int(count_if(precipitation > 0)) AS wet_hours"),
@@ -29,10 +35,10 @@ def daily_summary(hours: DataFrame) -> DataFrame:
         F.avg("temperature_2m").alias("mean_temperature"),
         F.max("temperature_2m").alias("max_temperature"),
         F.max("wind_gusts_10m").alias("max_gust"),
-        F.collect_list("weather_code").alias("codes"),
+        F.array_compact(codes).alias("codes"),
     )
     by_frequency = "transform(array_distinct(codes), code -> struct(-size(array_remove(codes, code)), code AS code))"
-    return days.withColumn("main_code", F.expr(f"array_max({by_frequency}).code")).drop("codes")
+    return days.withColumn("main_code", F.expr(f"array_max({by_frequency}).code")).drop("_bundle", "codes")
 
 
 def rain_spells(hours: DataFrame, accidents: DataFrame) -> DataFrame:

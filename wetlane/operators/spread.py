@@ -65,22 +65,34 @@ class Spread(NamedTuple):
         """The result of `reducer` for all `rows`. `dealt` may give it more cheaply for keys that lie in one task."""
         if self.tasks == 1:
             return reducer(rows, keys)
-        calm = rows.where(f"NOT {self.is_hot}").withColumn("_bundle", F.expr(self.bundle))
-        reduced = (dealt or reducer)(deal(calm, self.tasks, "_bundle"), [*keys, "_bundle"]).drop("_bundle")
-        if not self.hot:
-            return reduced
-        hot = rows.where(self.is_hot).withColumn("_share", F.expr(_share_sql(rows.columns)))
-        return reduced.unionByName(reducer(deal(hot, self.tasks, "_share"), keys).drop("_share"))
+        reduced = self._reduce_dealt(rows.where(f"NOT {self.is_hot}"), keys, dealt or reducer)
+        return reduced.unionByName(self._reduce_hot(rows, keys, reducer)) if self.hot else reduced
+
+    def first(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], gather: bool = False) -> DataFrame:
+        """`first_per_key` of all `rows`. Copies of a hot row are merged by hashing, so that no task sorts them.
 
-    def first(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-        """`first_per_key` of all `rows`. Copies of a hot row are merged by hashing, so that no task sorts them."""
+        With `gather`, which suits bundles of few keys, what remains of the hot bundles is dealt along with
+        the other rows. Every bundle then ends in one task, and grouping by `bundle` needs no further shuffle.
+        """
         pick = partial(first_per_key, order=order)
 
         def pick_among_copies(hot: DataFrame, keys: Sequence[str]) -> DataFrame:
             return pick(hot.distinct(), keys)
 
+        if gather and self.hot:
+            shrunk = self._reduce_hot(rows, keys, pick_among_copies)
+            return self._reduce_dealt(rows.where(f"NOT {self.is_hot}").unionByName(shrunk), keys, pick)
         return self.reduce(rows, keys, pick_among_copies if self.hot else pick, dealt=pick)
 
+    def _reduce_dealt(self, rows: DataFrame, keys: Sequence[str], reducer: Reducer) -> DataFrame:
+        # Spark forgets that rows were dealt by a column once it is dropped, but remembers an expression over the keys.
+        bundle = F.expr(self.bundle)
+        return reducer(deal(rows, self.tasks, bundle).withColumn("_bundle", bundle), [*keys, "_bundle"]).drop("_bundle")
+
+    def _reduce_hot(self, rows: DataFrame, keys: Sequence[str], reducer: Reducer) -> DataFrame:
+        hot = rows.where(self.is_hot).withColumn("_share", F.expr(_share_sql(rows.columns)))
+        return reducer(deal(hot, self.tasks, "_share"), keys).drop("_share")
+
     def aggregate_sql(self, table: str, keys: Sequence[str], aggregates: str) -> str:
         """The query for the `keys` of `table` with their `aggregates`."""
         listed = ", ".join(keys)

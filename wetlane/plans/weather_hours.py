@@ -28,7 +28,7 @@ def pick_hours(keyed: DataFrame, spread: Spread, measures: Sequence[str] = MEASU
     # Later measures only break ties between rows that agree on those asked for, so they are never read.
     deciding = MEASURES[: max(map(MEASURES.index, measures)) + 1]
     placed = keyed.where(all_present(*CELL_HOUR)).select(*CELL_HOUR, *deciding)
-    kept = spread.first(placed, _DATE_FIRST, ascending(*deciding))
+    kept = spread.first(placed, _DATE_FIRST, ascending(*deciding), gather=True)
     return kept.select(*CELL_HOUR, *typed_measures(measures))
 
 
