@@ -1,6 +1,7 @@
 """What keeps the driver, single tasks and shuffles small as tables grow. All rows are made up for the tests."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import accidents, updates, weather
 from wetlane.analytics.estimates import monthly_quantiles
 from wetlane.analytics.nearby_weather import interpolated_weather, nearest_cell_weather
+from wetlane.analytics.queries import approx_weather_quantiles
 from wetlane.analytics.weather_effects import rate_by_weather
 from wetlane.analytics.weather_history import DAILY_MEASURES, code_counts, daily_summary
 from wetlane.extraction.calls import CallPolicy, send_requests
@@ -26,7 +28,7 @@ from wetlane.plans.weather_hours import counted_weather_hours, weather_hours
 from wetlane.quality import consistency
 from wetlane.schemas import MART_COLUMNS, NUMERIC_MEASURES, RAW_WEATHER_KEY
 from wetlane.sources.committed import KeyedTable
-from wetlane.sources.dataset import TABLE_SCHEMAS
+from wetlane.sources.dataset import TABLE_SCHEMAS, table_path
 from wetlane.sources.raw_tables import RAW_ACCIDENTS, RAW_WEATHER, sync_tables
 from wetlane.sources.workspace import write_scratch_table
 from wetlane.streaming import enrichment
@@ -351,6 +353,41 @@ def test_refetched_days_are_summed_up_in_small_tasks(refetched_days, small_tasks
     assert Counter(day.main_code for day in days.collect()) == {51: 1, 61: 100}
 
 
+def test_no_task_merges_all_sketches_of_a_month(spark, refetched_days, plan_after_running, request, tmp_path):
+    refetched_days.write.parquet(table_path(str(tmp_path), "clima_raw"))
+    expected = approx_weather_quantiles(spark, str(tmp_path)).where("measure != 'temperature_2m'").collect()
+    request.getfixturevalue("small_tasks")
+    quantiles = approx_weather_quantiles(spark, str(tmp_path))
+    sketch_keys = re.findall(r"keys=\[(.*?)\], functions=.*percentile_approx", plan_after_running(quantiles))
+    assert sketch_keys and all("task#" in keys for keys in sketch_keys)
+    rows = quantiles.collect()
+    assert same_rows([row for row in rows if row.measure != "temperature_2m"], expected)
+    temperatures = {row.percentile: row.estimate for row in rows if row.measure == "temperature_2m"}
+    assert temperatures == {5: 1.0, 25: 5.0, 50: 11.0, 75: 17.0, 95: 22.0, 99: 23.0}
+
+
+@pytest.mark.parametrize("rank_error", [0.001, 0.03])
+def test_quantiles_of_unequal_tasks_keep_their_rank_error(spark, rank_error):
+    def task_of(start, end, date="DATE '2026-01-05'"):
+        absent = (f"double(NULL) AS {name}" for name in NUMERIC_MEASURES if name != "precipitation")
+        value = f"IF(id % 10 = 9, NULL, sqrt({start} + id * 7919 % {end - start})) AS precipitation"
+        return spark.range(start, end, numPartitions=1).selectExpr(f"{date} AS fecha", value, *absent)
+
+    hours = task_of(0, 1, "DATE '2026-02-05'")
+    for start, end in [(0, 3), (3, 60_000), (55_000, 70_000), (70_000, 70_700), (9, 10)]:
+        hours = hours.union(task_of(start, end))
+    known = hours.dropna(subset="precipitation").selectExpr("month(fecha)", "precipitation").collect()
+    by_month = {month: sorted(value for its_month, value in known if its_month == month) for month in (1, 2)}
+    rows = monthly_quantiles(hours, range(101), rank_error, tasks=6).orderBy("month", "percentile").collect()
+    assert [row.measure for row in rows] == ["precipitation"] * 202
+    assert [row.estimate for row in rows[:101]] == sorted(row.estimate for row in rows[:101])
+    for row in rows:
+        values = by_month[row.month.month]
+        below, up_to = bisect_left(values, row.estimate), bisect_right(values, row.estimate)
+        assert row.n_values == len(values) and below < up_to
+        assert below / len(values) - rank_error <= row.percentile / 100 <= up_to / len(values) + rank_error
+
+
 @pytest.mark.parametrize("table", ["many_days", "uneven_days", "refetched_days"])
 def test_days_are_summed_up_where_their_hours_were_picked(table, plan_after_running, request):
     raw = request.getfixturevalue(table)

@@ -1,5 +1,6 @@
 """Estimates with a known error, from summaries whose size does not grow with the data."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -43,22 +44,59 @@ def distinct_places(summaries: DataFrame) -> DataFrame:
 
 
 def monthly_quantiles(
-    hours: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001
+    hours: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001, tasks: int = 1
 ) -> DataFrame:
-    """Percentiles of each numeric measure of the weather hours, per month, each off by at most `rank_error` in rank."""
-    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    """Percentiles of each numeric measure of the weather hours, per month, each off by at most `rank_error` in rank.
+
+    `tasks` is the `task_count` of the raw weather behind the hours. It decides how their sketches are combined.
+    """
+    dated = hours.withColumn("month", F.trunc("fecha", "month"))
+    if tasks == 1:
+        summaries = _sketched_quantiles(dated, ["month"], [percentile / 100 for percentile in percentiles], rank_error)
+    else:
+        summaries = _pooled_quantiles(dated, percentiles, rank_error)
+    labelled = summaries.withColumn("percentile", F.lit(list(percentiles)))
+    listed = labelled.select("month", "measure", "n_values", F.inline(F.arrays_zip("percentile", "estimate")))
+    return listed.select("month", "measure", "percentile", "n_values", "estimate")
+
+
+def _sketched_quantiles(
+    hours: DataFrame, keys: Sequence[str], fractions: Sequence[float], rank_error: float
+) -> DataFrame:
+    """Per `keys` and `measure`, its `n_values` and the list `estimate` with a value for each of the `fractions`."""
+    wanted = F.expr(f"array({', '.join(f'{fraction}D' for fraction in fractions)})")
 
     def summary(measure: str) -> Column:
-        estimates = F.percentile_approx(F.col(measure).cast("double"), fractions, round(1 / rank_error))
+        estimates = F.percentile_approx(F.col(measure).cast("double"), wanted, round(1 / rank_error))
         return F.struct(F.count(measure).alias("n_values"), estimates.alias("estimate")).alias(measure)
 
-    per_month = hours.groupBy(F.trunc("fecha", "month").alias("month")).agg(*map(summary, NUMERIC_MEASURES))
-    listed = (
-        per_month.unpivot("month", NUMERIC_MEASURES, "measure", "summary")
-        .select("month", "measure", "summary.*", F.lit(list(percentiles)).alias("percentile"))
-        .select("month", "measure", "n_values", F.inline(F.arrays_zip("percentile", "estimate")))
+    summaries = hours.groupBy(*keys).agg(*map(summary, NUMERIC_MEASURES))
+    return summaries.unpivot(list(keys), NUMERIC_MEASURES, "measure", "summary").select(*keys, "measure", "summary.*")
+
+
+def _pooled_quantiles(hours: DataFrame, percentiles: Sequence[int], rank_error: float) -> DataFrame:
+    """`_sketched_quantiles` per month without merging sketches, since a merged one grows with each that it takes in.
+
+    Every task's sketch is read at evenly spaced ranks, and those points are ranked together, weighted by
+    the values behind them. The sketches and the spacing each take half of the `rank_error`.
+    """
+    n_points = math.ceil(1 / rank_error)
+    fractions = [(point + 0.5) / n_points for point in range(n_points)]
+    numbered = hours.withColumn("task", F.spark_partition_id())
+    points = (
+        _sketched_quantiles(numbered, ["month", "task"], fractions, rank_error / 2)
+        .select("month", "measure", "n_values", F.explode("estimate").alias("value"))
+        .groupBy("month", "measure", "value")
+        .agg(F.sum("n_values").alias("weight"))
+    )
+    pool = Window.partitionBy("month", "measure")
+    ranked = points.withColumns(
+        {"reached": F.sum("weight").over(pool.orderBy("value")), "total": F.sum("weight").over(pool)}
+    )
+    estimates = (F.expr(f"min(IF(100 * reached >= {percentile} * total, value, NULL))") for percentile in percentiles)
+    return ranked.groupBy("month", "measure").agg(
+        F.expr(f"sum(weight) DIV {n_points} AS n_values"), F.array(*estimates).alias("estimate")
     )
-    return listed.select("month", "measure", "percentile", "n_values", "estimate")
 
 
 def busiest_cells(accidents: DataFrame, min_share: float = 0.001) -> DataFrame:

@@ -17,6 +17,7 @@ from wetlane.analytics import (
     weather_history,
 )
 from wetlane.analytics.filters import DashboardFilter
+from wetlane.operators.spread import task_count
 from wetlane.plans.mart import read_mart, store_mart
 from wetlane.plans.staging import stage_accidents, stage_weather, type_accidents
 from wetlane.plans.weather_hours import weather_hours, with_weather
@@ -200,7 +201,8 @@ def approx_distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_weather_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each weather measure per month, which say what counts as extreme in that season."""
-    return estimates.monthly_quantiles(weather_hours(raw_weather(spark, data_dir), NUMERIC_MEASURES))
+    raw = raw_weather(spark, data_dir)
+    return estimates.monthly_quantiles(weather_hours(raw, NUMERIC_MEASURES), tasks=task_count(raw))
 
 
 def approx_busiest_cells(spark: SparkSession, data_dir: str) -> DataFrame:
